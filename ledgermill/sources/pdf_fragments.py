@@ -1,0 +1,117 @@
+"""The positioned pieces of text in one PDF. Spark puts them into reading order afterwards.
+
+``pdfplumber`` is used where executors have it. Without it, a fallback reads the plain, unencrypted
+text PDFs that statement generators write, and raises an error for anything else.
+"""
+
+from __future__ import annotations
+
+import codecs
+import io
+import re
+import zlib
+from collections.abc import Iterator
+
+# Page number, distance from the left, distance from the top, text.
+Fragment = tuple[int, float, float, str]
+
+_OBJECT = re.compile(rb"(\d+) \d+ obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.S)
+_TOKEN = re.compile(rb"\((?:\\.|[^\\()]|\([^()]*\))*\)|<[0-9A-Fa-f\s]*>|/?[^\s()<>\[\]/]+", re.S)
+_CODE_PAIR = re.compile(rb"<([0-9A-Fa-f]+)>\s*<([0-9A-Fa-f]+)>")
+
+
+def read_fragments(content: bytes) -> list[Fragment]:
+    """All pieces of text in a PDF, in no particular order."""
+    try:
+        import pdfplumber
+    except ImportError:
+        return list(_PlainPdf(content).fragments())
+    with pdfplumber.open(io.BytesIO(content)) as document:
+        return [
+            (page.page_number, word["x0"], word["top"], word["text"])
+            for page in document.pages
+            for word in page.extract_words()
+        ]
+
+
+class _PlainPdf:
+    """Just enough of the format to find each page's text operators and character maps."""
+
+    def __init__(self, content: bytes):
+        if not content.startswith(b"%PDF-") or b"%%EOF" not in content or b"/Encrypt" in content:
+            raise ValueError("not a complete, unencrypted PDF")
+        objects = _OBJECT.findall(content)
+        self.heads = {number: head for number, head, _ in objects}
+        self.streams = {number: stream for number, _, stream in objects}
+        (self.catalog,) = _links(content[content.rfind(b"/Root") :], b"Root")
+
+    def fragments(self) -> Iterator[Fragment]:
+        for page_no, page in enumerate(self._pages(self.catalog), start=1):
+            program = b"\n".join(map(self._stream, _links(page, b"Contents")))
+            resources = b"".join([page, *(self.heads[n] for n in _links(page, b"Resources"))])
+            for (x, y), text in self._shown_text(program, resources).items():
+                yield page_no, x, -y, text
+
+    def _pages(self, number: bytes) -> Iterator[bytes]:
+        head = self.heads[number]
+        if re.search(rb"/Type\s*/Page\b", head):
+            yield head
+        for child in _links(head, b"Kids") or _links(head, b"Pages"):
+            yield from self._pages(child)
+
+    def _stream(self, number: bytes) -> bytes:
+        packed = b"/FlateDecode" in self.heads[number]
+        return zlib.decompress(self.streams[number]) if packed else self.streams[number]
+
+    def _characters(self, resources: bytes, font: bytes) -> dict[bytes, str]:
+        maps = [n for f in _links(resources, font) for n in _links(self.heads[f], b"ToUnicode")]
+        table = b"".join(map(self._stream, maps))
+        if b"beginbfrange" in table:
+            raise ValueError("this font's character map needs pdfplumber")
+        pairs = _CODE_PAIR.findall(table.partition(b"beginbfchar")[2])
+        return {_unhex(code): _unhex(text).decode("utf-16-be") for code, text in pairs}
+
+    def _shown_text(self, program: bytes, resources: bytes) -> dict[tuple[float, float], str]:
+        shown, operands, characters = {}, [], {}
+        x = y = leading = 0.0
+        for token in _TOKEN.findall(program):
+            if not token[:1].isalpha() and token != b"'":
+                operands.append(token)
+                continue
+            if token in (b"BT", b"Tm"):
+                x, y = map(float, operands[-2:] or (0, 0))
+            elif token in (b"Td", b"TD"):
+                x, y = x + float(operands[0]), y + float(operands[1])
+            elif token in (b"T*", b"'"):
+                y -= leading
+            elif token == b"Tf":
+                characters = self._characters(resources, operands[0][1:])
+            if token in (b"TL", b"TD"):
+                leading = abs(float(operands[-1]))
+            if token in (b"Tj", b"TJ", b"'"):
+                text = "".join(_decode(s, characters) for s in operands if s[:1] in b"(<")
+                shown[x, y] = shown.get((x, y), "") + text
+            operands = []
+        return shown
+
+
+def _links(head: bytes, key: bytes) -> list[bytes]:
+    """The numbers of the objects that a dictionary entry points to."""
+    entry = re.search(rb"/%s(\s*\[[^\]]*\]|\s+\d+ \d+ R)" % re.escape(key), head)
+    return re.findall(rb"(\d+) \d+ R", entry[1]) if entry else []
+
+
+def _unhex(digits: bytes) -> bytes:
+    return bytes.fromhex(digits.decode())
+
+
+def _decode(string: bytes, characters: dict[bytes, str]) -> str:
+    body = string[1:-1]
+    if string.startswith(b"<"):
+        codes = _unhex(body)
+    else:
+        codes = codecs.escape_decode(re.sub(rb"(\\\\)|\\([()])", rb"\1\2", body))[0]
+    if not characters:
+        return codes.decode("cp1252")
+    width = len(next(iter(characters)))
+    return "".join(characters[codes[at : at + width]] for at in range(0, len(codes), width))
