@@ -1,97 +1,110 @@
-"""Match a text against hundreds of regular expressions in about the time of one.
+"""Match texts against hundreds of regular expressions in about the time of a few.
 
-Most category rules are a shop's name or start with one. A single search finds all such keywords
-in a text, and only the rules whose keyword occurs are then tried.
+``rlike`` tries one alternative after another at every position, so its cost grows with the number
+of rules. Arrow matches a whole alternation in one linear pass and never backtracks. Each batch of
+texts is therefore tested against all patterns at once, then against halves of them, and so on.
+
+Case is ignored, accents are not, and a null or blank text matches nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
-from itertools import groupby
+import sys
+from collections.abc import Collection, Iterator, Sequence
+from itertools import batched, chain
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.text import SPACE_CHARACTERS, sql_string
-
-# Ignore Unicode case, and let only the line feed end a line.
-_FLAGS = "(?iud)"
-
-# Letters that match a Latin letter regardless of case but do not lower-case to it.
-_IRREGULAR_LETTERS = {"İ": "i", "ı": "i", "ſ": "s"}
-
-# Characters that stand for themselves in a pattern and whose case is settled by lower-casing.
-_PLAIN_RUN = re.compile(r"""[0-9A-Za-zÀ-įĲ-ňŊ-ž !"#%&',/:;<=>@_~-]*""")
-_ESCAPE_OR_CLASS = re.compile(r"\\[^Qc]|\[\^?[^\[\]\\^]+\]")
-_INNERMOST_GROUP = re.compile(r"\([^()]*\)")
-
-
-def required_keyword(pattern: str) -> str:
-    """Lower-case text that every match of ``pattern`` starts with; empty if there is none."""
-    outline, groups_removed = _ESCAPE_OR_CLASS.sub("", pattern), 1
-    if "|" in pattern and ("[" in outline or "\\" in outline):
-        return ""
-    while groups_removed:
-        outline, groups_removed = _INNERMOST_GROUP.subn("", outline)
-    if "|" in outline:
-        return ""
-    body = pattern.removeprefix("^")
-    keyword = _PLAIN_RUN.match(body).group()
-    last_is_optional = body[len(keyword) :].startswith(("?", "*", "{"))
-    return (keyword[:-1] if last_is_optional else keyword).lower()
-
-
-def matching_patterns(text: str, patterns: Sequence[str]) -> Column:
-    """The places, from 0, of all patterns found in the column named ``text``, ignoring case.
-
-    A null or blank text matches nothing. The expression is assembled as SQL, which is much
-    quicker to build than one Column object per pattern.
-    """
-    column = f"`{text}`"
-    keywords = [required_keyword(pattern) for pattern in patterns]
-    checks = " ".join(
-        f"WHEN {place} THEN {column} RLIKE {sql_string(_FLAGS + pattern)}"
-        for place, pattern in enumerate(patterns)
-        if pattern.lower() != keywords[place]
-    )
-    matches = _candidates(column, keywords)
-    if checks:
-        matches = f"filter({matches}, _place -> CASE _place {checks} ELSE true END)"
-    has_text = f"btrim({column}, {sql_string(SPACE_CHARACTERS)}) <> ''"
-    return F.expr(f"IF({has_text}, {matches}, {_int_array([])})")
-
-
-def _candidates(column: str, keywords: Sequence[str]) -> str:
-    """SQL for the places of the patterns that have no keyword or whose keyword is in the text."""
-    always = _int_array(place for place, keyword in enumerate(keywords) if not keyword)
-    distinct = sorted(set(keywords) - {""})
-    if not distinct:
-        return always
-    # The search reports the longest keyword at each position, which implies its own prefixes.
-    implied = ", ".join(
-        f"{sql_string(found)}, "
-        + _int_array(place for place, k in enumerate(keywords) if k and found.startswith(k))
-        for found in distinct
-    )
-    for letter, regular in _IRREGULAR_LETTERS.items():
-        column = f"replace({column}, '{letter}', '{regular}')"
-    initials = re.escape("".join(sorted({keyword[0] for keyword in distinct})))
-    search = sql_string(f"(?=[{initials}])(?=({_prefix_tree(distinct)}))")
-    found = f"regexp_extract_all(lower({column}), {search}, 1)"
-    return f"array_union(flatten(transform({found}, _word -> map({implied})[_word])), {always})"
-
-
-def _prefix_tree(words: Sequence[str]) -> str:
-    """A regular expression for the longest of the sorted ``words``, with shared prefixes merged."""
-    branches = [
-        re.escape(initial) + _prefix_tree([word[1:] for word in group])
-        for initial, group in groupby((word for word in words if word), key=lambda word: word[0])
-    ]
-    if branches and "" in words:
-        return f"(?:{'|'.join(branches)})?"
-    return f"(?:{'|'.join(branches)})" if len(branches) > 1 else "".join(branches)
-
-
-def _int_array(values: Iterable[int]) -> str:
-    return f"CAST(array({', '.join(map(str, values))}) AS ARRAY<INT>)"
+from ledgermill.functions.text import SPACE_CHARACTERS
+from ledgermill.runtime import ship_with_tasks
+
+ship_with_tasks(sys.modules[__name__])
+
+# Keeps each automaton well within the memory that Arrow allows it.
+_PATTERNS_PER_PASS = 256
+
+# Arrow knows only ASCII for these classes, and has no look-around or back-references.
+_BEYOND_ARROW = re.compile(r"\\[bBdDsSwW0-9]|\(\?(?!:)")
+
+
+def first_match(text: Column | str, groups: Sequence[Sequence[str]]) -> Column:
+    """The place, from 0, of the first group with a pattern that is found in ``text``; else null."""
+    slow = _slow_patterns(groups)
+
+    def first_matching_group(texts: pa.Array) -> pa.Array:
+        places = np.full(len(texts), -1, np.int32)
+        for place, rows in _hits(texts, groups, slow, first_only=True):
+            places[rows] = place
+        return pa.array(places, mask=places < 0)
+
+    return _evaluated_once(first_matching_group, "int")(text)
+
+
+def all_matches(text: Column | str, patterns: Sequence[str]) -> Column:
+    """The places, from 0 and ascending, of all patterns that are found in ``text``."""
+    groups = [[pattern] for pattern in patterns]
+    slow = _slow_patterns(groups)
+
+    def matching_patterns(texts: pa.Array) -> pa.Array:
+        hits = _hits(texts, groups, slow, first_only=False)
+        pairs = [np.empty(0, int), *(rows * len(groups) + place for place, rows in hits)]
+        rows, places = np.divmod(np.sort(np.concatenate(pairs)), len(groups))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), places.astype(np.int32))
+
+    return _evaluated_once(matching_patterns, "array<int>")(text)
+
+
+def _evaluated_once(function, result_type: str):
+    """Spark copies a deterministic function into every filter on its result, and runs it twice."""
+    return F.arrow_udf(function, result_type).asNondeterministic()
+
+
+def _slow_patterns(groups: Sequence[Sequence[str]]) -> set[str]:
+    """The patterns that are left to Python's ``re``. One that is invalid fails here, not in a task."""
+
+    def suits_arrow(pattern: str) -> bool:
+        try:
+            pc.match_substring_regex("", f"(?:{pattern})")
+        except pa.ArrowInvalid:
+            return False
+        return not _BEYOND_ARROW.search(pattern)
+
+    return {re.compile(p).pattern for p in chain.from_iterable(groups) if not suits_arrow(p)}
+
+
+def _hits(
+    texts: pa.Array, groups: Sequence[Sequence[str]], slow: Collection[str], first_only: bool
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group's place with the rows it matches, or only with those that no earlier one did."""
+    has_text = pc.not_equal(pc.utf8_ltrim(texts, SPACE_CHARACTERS), "").fill_null(False)
+    is_open = has_text.to_numpy(zero_copy_only=False).copy()
+
+    def descend(rows: np.ndarray, places: range) -> Iterator[tuple[int, np.ndarray]]:
+        rows = rows[is_open[rows]]
+        if rows.size:
+            rows = rows[_found(texts.take(rows), [p for at in places for p in groups[at]], slow)]
+        if rows.size and len(places) == 1:
+            is_open[rows] = not first_only
+            yield places[0], rows
+        elif rows.size:
+            yield from descend(rows, places[: len(places) // 2])
+            yield from descend(rows, places[len(places) // 2 :])
+
+    return descend(np.arange(len(texts)), range(len(groups)))
+
+
+def _found(texts: pa.Array, patterns: Sequence[str], slow: Collection[str]) -> np.ndarray:
+    """Whether any of the patterns is found in each text."""
+    found = np.zeros(len(texts), bool)
+    for some in batched((p for p in patterns if p not in slow), _PATTERNS_PER_PASS):
+        either = "|".join(f"(?:{pattern})" for pattern in some)
+        found |= np.asarray(pc.match_substring_regex(texts, either, ignore_case=True))
+    for pattern in (re.compile(p, re.IGNORECASE) for p in patterns if p in slow):
+        found |= [pattern.search(text) is not None for text in texts.to_pylist()]
+    return found

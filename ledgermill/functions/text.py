@@ -20,7 +20,7 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """The stripped text with each run of white space turned into one space."""
-    return F.regexp_replace(strip(text), f"{SPACE}+", " ")
+    return F.regexp_replace(strip(text), f"{SPACE}(?:{SPACE}+|(?<! ))", " ")
 
 
 def without_spaces(text: Column | str) -> Column:
@@ -36,8 +36,3 @@ def null_if_empty(text: Column | str) -> Column:
 def clip(text: Column | str, length: int) -> Column:
     """The text cut to the width of a stored column, in code points."""
     return F.substring(text, 1, length)
-
-
-def sql_string(value: str) -> str:
-    """``value`` as a Spark SQL string literal that no quoting or substitution rule can alter."""
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import count, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import amount_band
-from ledgermill.functions.patterns import matching_patterns
+from ledgermill.functions.patterns import all_matches, first_match
 from ledgermill.operators.skew import Groups
 from ledgermill.operators.staging import once_each, with_merchant_and_city
-from ledgermill.runtime import collect_bounded, materialize, spread
+from ledgermill.runtime import collect_bounded, materialize
 
 OTHER = "OTHER"
 
-# Rules are configuration and become part of the query plan.
+# Rules are configuration and travel with every task.
 MAX_RULES = 20_000
 
 # Sorts after every amount that the money type can hold.
@@ -46,16 +48,35 @@ class RuleBook:
         rows = collect_bounded(table.select(*Rule._fields), MAX_RULES, "category rules")
         return cls(tuple(sorted(Rule(*row) for row in rows)))
 
-    def match(self, rows: DataFrame, text: str) -> DataFrame:
-        """Add ``matched_rules``: the places in this book of all rules found in ``text``."""
-        matches = matching_patterns(text, [rule.rule_pattern for rule in self.rules])
-        # Generating the column keeps later filters from evaluating the rules a second time.
-        return spread(rows).select("*", F.explode(F.array(matches)).alias("matched_rules"))
+    @classmethod
+    def from_patterns(cls, patterns: Mapping[str, Sequence[str]]) -> RuleBook:
+        """Make rules from each category's patterns, with the categories in order of priority."""
+        ids = count(1)
+        return cls(
+            tuple(
+                Rule(priority, number, next(ids), category, pattern)
+                for priority, category in enumerate(patterns, start=1)
+                for number, pattern in enumerate(patterns[category], start=1)
+            )
+        )
+
+    @property
+    def patterns(self) -> list[str]:
+        """Every rule's regular expression, in order."""
+        return [rule.rule_pattern for rule in self.rules]
+
+    def category_of(self, text: Column | str) -> Column:
+        """The category of the first rule that is found in ``text``, else OTHER."""
+        runs = [
+            (category, [rule.rule_pattern for rule in rules])
+            for category, rules in groupby(self.rules, key=lambda rule: rule.category_code)
+        ]
+        winner = first_match(text, [patterns for _, patterns in runs])
+        return _category_at([category for category, _ in runs], winner)
 
     def category_at(self, place: Column) -> Column:
         """The category of the rule at ``place``; OTHER for null."""
-        codes = _constant([rule.category_code for rule in self.rules], "array<string>")
-        return F.coalesce(F.get(codes, place), F.lit(OTHER))
+        return _category_at([rule.category_code for rule in self.rules], place)
 
     def categories_before(self, priority: float) -> list[str]:
         """The distinct categories that are tried ahead of ``priority``, in order."""
@@ -65,8 +86,13 @@ class RuleBook:
 
 def categorize(rows: DataFrame, book: RuleBook, text: str = "raw_description") -> DataFrame:
     """Set ``category_code`` from the first rule found in ``text``, or to OTHER."""
-    category = book.category_at(F.array_min("matched_rules"))
-    return book.match(rows, text).withColumn("category_code", category).drop("matched_rules")
+    return rows.withColumn("category_code", book.category_of(text))
+
+
+def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """Set ``category_id`` from the dimension; null for a code that it lacks."""
+    ids = categories.select("category_code", "category_id")
+    return rows.drop("category_id").join(ids, "category_code", "left")
 
 
 def with_category_details(rows: DataFrame, categories: DataFrame) -> DataFrame:
@@ -89,16 +115,16 @@ def with_category_details(rows: DataFrame, categories: DataFrame) -> DataFrame:
 
 def explain_categories(staged: DataFrame, book: RuleBook) -> DataFrame:
     """For each staged row: its category, the winning pattern and the categories tried before."""
-    winner = F.array_min("matched_rules")
-    patterns = _constant([rule.rule_pattern for rule in book.rules], "array<string>")
+    winner = F.col("winner")
+    first_rule = first_match("raw_description", [[pattern] for pattern in book.patterns])
     priorities = [rule.category_priority for rule in book.rules]
     tried = {priority: book.categories_before(priority) for priority in set(priorities)}
     tried_by_rule = _constant([tried[priority] for priority in priorities], "array<array<string>>")
     everything = list(dict.fromkeys([*book.categories_before(float("inf")), OTHER]))
-    return book.match(once_each(staged, "raw_description"), "raw_description").select(
+    return once_each(staged.withColumn("winner", first_rule), "winner").select(
         "raw_id",
         book.category_at(winner).alias("category_code"),
-        F.get(patterns, winner).alias("matched_pattern"),
+        F.get(_constant(book.patterns, "array<string>"), winner).alias("matched_pattern"),
         F.coalesce(F.get(tried_by_rule, winner), F.lit(everything)).alias("checked_categories"),
     )
 
@@ -106,7 +132,7 @@ def explain_categories(staged: DataFrame, book: RuleBook) -> DataFrame:
 def uncategorized(staged: DataFrame, book: RuleBook) -> DataFrame:
     """The rows filed under OTHER, ranked within their account from the largest debit."""
     columns = ("account_id", "transaction_date", "raw_description", "amount_pln")
-    others = categorize(once_each(staged, *columns), book).where(F.col("category_code") == OTHER)
+    others = once_each(categorize(staged, book).where(F.col("category_code") == OTHER), *columns)
     others = materialize(with_merchant_and_city(others).select("raw_id", *columns, "merchant"))
     amount = F.coalesce("amount_pln", F.lit(_BEYOND_ALL_AMOUNTS))
     ranked = Groups.measure(others, "account_id").scan(
@@ -122,9 +148,10 @@ def rule_coverage(staged: DataFrame, rules: DataFrame) -> DataFrame:
     rule_ids = _constant([rule.rule_id for rule in book.rules], "array<bigint>")
     lost = book.category_at(place) != book.category_at(winner)
     counts = (
-        book.match(once_each(staged, "raw_description"), "raw_description")
-        .select(F.array_min("matched_rules").alias("winner"), F.explode("matched_rules"))
-        .groupBy(winner, F.col("col").alias("place"))
+        staged.withColumn("places", all_matches("raw_description", book.patterns))
+        .select("raw_id", F.get("places", 0).alias("winner"), F.explode("places").alias("place"))
+        .transform(once_each, "winner", "place")
+        .groupBy(winner, place)
         .count()
         .groupBy(F.get(rule_ids, place).alias("rule_id"))
         .agg(
@@ -170,6 +197,10 @@ def load_category_counts(categorized: DataFrame) -> DataFrame:
     )
 
 
+def _category_at(categories: list[str], place: Column) -> Column:
+    return F.coalesce(F.get(_constant(categories, "array<string>"), place), F.lit(OTHER))
+
+
 def _constant(values: list, array_type: str) -> Column:
     """A long list as one literal; ``F.lit`` would make a call into the JVM per element."""
     return F.from_json(F.lit(json.dumps(values)), array_type)

@@ -74,27 +74,25 @@ def monthly_share(facts: DataFrame) -> DataFrame:
 
 def category_month_to_date(facts: DataFrame) -> DataFrame:
     """Per expense: its category's spend so far that month, and the category's share of the month."""
-    key = ("account_id", "period", "category_code")
+    key, amount = ("account_id", "period"), F.col("abs_amount")
     spent = expenses(facts).withColumn("period", dates.period_of("transaction_date"))
-    month_spend = F.sum("category_spend").over(Window.partitionBy("account_id", "period"))
-    shares = (
-        spent.groupBy(*key)
-        .agg(F.sum("abs_amount").alias("category_spend"))
-        .select(*key, percentage(F.col("category_spend"), month_spend).alias("share"))
-    )
+    months = spent.groupBy(*key).agg(F.sum(amount).alias("month_spend"))
     groups = Groups.measure(spent, *key)
     scanned = groups.scan(
         spent,
         [F.col("transaction_date")],
         F.col("transaction_id"),
-        sum_before={"spent_before": F.col("abs_amount")},
+        per=["category_code"],
+        sum_before={"spent_before": amount},
+        overall={"category_spend": (F.sum, amount)},
     )
-    return groups.attach(scanned, shares, key, "transaction_id").select(
+    share = percentage(F.col("category_spend"), F.col("month_spend"))
+    return groups.attach(scanned, months, key, "transaction_id").select(
         "transaction_id",
         *_ACCOUNT_DAY,
         "category_code",
-        (F.col("spent_before") + F.col("abs_amount")).cast(TOTAL).alias("cumulative_monthly_spend"),
-        F.col("share").alias("category_share_this_month"),
+        (F.col("spent_before") + amount).cast(TOTAL).alias("cumulative_monthly_spend"),
+        share.alias("category_share_this_month"),
     )
 
 

@@ -20,9 +20,9 @@ _SHARED_VALUES = ("account_id", "transaction_date", "amount_pln", "balance_pln")
 def merge_overlaps(staged: DataFrame) -> DataFrame:
     """Each transaction once, from the earliest load that has it; true repeats stay."""
     alike = (*_SHARED_VALUES, "raw_description")
-    groups = Groups.measure(staged, *alike, "load_id")
+    groups = Groups.measure(staged, *alike)
     return (
-        _with_occurrence(once_each(staged, *groups.keys), groups)
+        _with_occurrence(once_each(groups.colocate(staged), *alike, "load_id"), groups)
         .groupBy(*alike, "occurrence")
         .agg(
             F.min_by("raw_id", "load_id").alias("raw_id"),
@@ -36,8 +36,9 @@ def merge_overlaps(staged: DataFrame) -> DataFrame:
 def overlap_impact(facts: DataFrame) -> DataFrame:
     """Per account and month: the facts that overlaps doubled, and spend with and without them."""
     alike = (*_SHARED_VALUES, "description_clean")
+    groups = Groups.measure(facts, *alike)
     transactions = (
-        _with_occurrence(facts, Groups.measure(facts, *alike, "load_id"))
+        _with_occurrence(groups.colocate(facts), groups)
         .groupBy(*alike, "occurrence")
         .agg(
             F.count("*").alias("times_loaded"),
@@ -53,6 +54,8 @@ def overlap_impact(facts: DataFrame) -> DataFrame:
     )
 
 
-def _with_occurrence(rows: DataFrame, alike_in_load: Groups) -> DataFrame:
-    numbered = alike_in_load.scan(rows, [], F.col("raw_id"), sum_before={"occurrence": F.lit(1)})
+def _with_occurrence(rows: DataFrame, look_alikes: Groups) -> DataFrame:
+    numbered = look_alikes.scan(
+        rows, [], F.col("raw_id"), per=["load_id"], sum_before={"occurrence": F.lit(1)}
+    )
     return numbered.withColumn("occurrence", F.col("occurrence") + 1)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from itertools import accumulate
 
@@ -65,14 +65,18 @@ def fill_slots(rows: DataFrame, keys: Sequence[str], slot: str, slots: range) ->
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, after: int
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    after: int,
+    hold: Callable[[DataFrame], DataFrame] = materialize,
 ) -> tuple[DataFrame, int]:
     """Number all rows ``after + 1, after + 2, ...`` in a unique order; also return their count.
 
     The rows are range-partitioned and numbered in parallel. Only one count per partition is
-    fetched, to turn places within partitions into consecutive numbers.
+    fetched, to turn places within partitions into consecutive numbers. ``hold`` fixes the places.
     """
-    placed = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = hold(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     place = F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1)
     sizes = dict(placed.groupBy(partition).count().collect())

@@ -48,6 +48,10 @@ class Groups:
         heavy = {bucket: math.ceil(size / fair) for bucket, size in sizes.items() if size > fair}
         return cls(keys, task_rows, heavy)
 
+    def colocate(self, rows: DataFrame) -> DataFrame:
+        """Shuffle once for all later steps within the groups, unless a group is too heavy for it."""
+        return rows if self.heavy_buckets else rows.repartition(*self.keys)
+
     def attach(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str
     ) -> DataFrame:
@@ -79,6 +83,7 @@ class Groups:
         order: Sequence[Column],
         row_id: Column,
         *,
+        per: Sequence[str] = (),
         sum_before: Mapping[str, Column] | None = None,
         previous: Mapping[str, Column] | None = None,
         overall: Mapping[str, tuple[Aggregate, Column]] | None = None,
@@ -87,7 +92,7 @@ class Groups:
 
         ``sum_before`` adds up a value over the group's earlier rows. ``previous`` gives a
         never-null value of the row before. ``overall`` applies ``F.sum``, ``F.min`` or ``F.max``
-        to the whole group.
+        to the whole group. ``per`` names further columns that subdivide the groups.
 
         ``row_id`` is an integer that no two rows of a group share. A heavy group is sliced by
         ``order`` and by ranges of ``row_id``, so no slice has more than ``task_rows`` rows.
@@ -106,7 +111,8 @@ class Groups:
             slices = {f"_slice_{i}": F.when(is_heavy, c) for i, c in enumerate([*order, id_range])}
         prepared = rows.withColumns({**sort_columns, **inputs, **slices})
         sliced = prepared.where("_is_heavy") if slices else prepared
-        scanned = _scan(prepared, sliced, self.keys, list(slices), list(sort_columns), measures)
+        keys = (*self.keys, *per)
+        scanned = _scan(prepared, sliced, keys, list(slices), list(sort_columns), measures)
         return scanned.drop("_is_heavy", *sort_columns, *slices)
 
 
@@ -124,7 +130,7 @@ class _Measures:
 
     def within(self, partition: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
         """The results as far as one slice can see."""
-        window = Window.partitionBy(*partition).orderBy(*order)
+        window = Window.partitionBy("_lead", *partition).orderBy(*order)
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         return {
@@ -159,17 +165,22 @@ def _scan(
     measures: _Measures,
 ) -> DataFrame:
     """Scan each slice, scan the slices' summaries one level up, and combine the two."""
+    # Sorts compare eight bytes first, and account numbers start alike. A leading hash does not.
+    lead = F.xxhash64(*keys, *slices).alias("_lead")
     if not slices:
-        return rows.withColumns(measures.within(keys, order))
+        return rows.select("*", lead).withColumns(measures.within(keys, order)).drop("_lead")
     # As one struct the key compares null-safely, and the window and the join share a shuffle.
     slice_key = F.struct(*keys, *slices).alias("_slice")
-    local = rows.select("*", slice_key).withColumns(measures.within(["_slice"], order))
+    local = rows.select("*", lead, slice_key).withColumns(measures.within(["_slice"], order))
     summaries = sliced_rows.groupBy(*keys, *slices).agg(*measures.summaries(order))
     carried = _scan(summaries, summaries, keys, slices[:-1], slices[-1:], measures).select(
-        slice_key, F.struct(*measures.names).alias("_carried")
+        lead, slice_key, F.struct(*measures.names).alias("_carried")
+    )
+    return (
+        local.join(carried, ["_lead", "_slice"], "left")
+        .withColumns(measures.completed(F.col("_carried")))
+        .drop("_lead", "_slice", "_carried")
     )
-    completed = measures.completed(F.col("_carried"))
-    return local.join(carried, "_slice", "left").withColumns(completed).drop("_slice", "_carried")
 
 
 def _bucket(keys: Sequence[str]) -> Column:

@@ -63,6 +63,12 @@ def with_merchant_and_city(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_description_fields(rows: DataFrame) -> DataFrame:
+    """Add all that is read from ``raw_description``, under the names that staging stores."""
+    described = with_merchant_and_city(with_type_and_number(rows))
+    return described.withColumnsRenamed({"merchant": "merchant_raw", "city": "city_raw"})
+
+
 def repair_amounts(staged: DataFrame) -> DataFrame:
     """Read missing amounts and balances again from the printed texts kept beside them."""
     complete = F.col("amount_pln").isNotNull() & F.col("balance_pln").isNotNull()
@@ -86,6 +92,7 @@ def of_logged_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
 def pending_rows(staged: DataFrame, facts: DataFrame) -> DataFrame:
     """The staged rows that no fact carries yet, whatever their processed flag says."""
     waiting = with_mart_presence(staged.distinct(), facts).where(~F.col("in_mart"))
+    # An anti-join would be moved below the distinct, and send all copies of a row to one task.
     return waiting.drop("in_mart")
 
 

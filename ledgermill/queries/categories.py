@@ -64,6 +64,9 @@ def staged_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def categorized_staging(tables: TableFolder, *columns: str) -> DataFrame:
-    """``raw_id``, ``columns`` and ``category_code`` of each distinct staged row."""
-    rows = once_each(tables.staged, *columns, "raw_description")
-    return categories.categorize(rows, tables.rule_book()).drop("raw_description")
+    """``raw_id``, ``columns`` and ``category_code`` of each distinct staged row.
+
+    Copies are removed last, so that the descriptions never enter a shuffle.
+    """
+    rows = categories.categorize(tables.staged, tables.rule_book())
+    return once_each(rows, *columns, "category_code")

@@ -13,7 +13,7 @@ from ledgermill.functions.dates import timestamp_literal
 from ledgermill.functions.money import or_zero
 from ledgermill.operators import aggregates
 from ledgermill.operators.relational import join_null_safe
-from ledgermill.plans import mart
+from ledgermill.plans import mart, replay
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly
 from ledgermill.plans.publish import publish_mart
 from ledgermill.plans.reports import write_reports
@@ -98,7 +98,7 @@ def replay_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply today's rules to the whole mart; one row per fact whose category changes."""
     tables = TableFolder(spark, data_dir)
     store = store_over(tables, schemas.FACTS, schemas.DIM_CATEGORIES)
-    return mart.replay_categories(store, tables.rule_book())
+    return replay.replay_categories(store, tables.rule_book())
 
 
 def touched_months(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import integrity, overlaps, staging
-from ledgermill.runtime import spread
 from ledgermill.sources.tables import TableFolder
 
 
@@ -16,14 +15,14 @@ def amount_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staged row's transaction type and reference number."""
-    rows = staging.once_each(TableFolder(spark, data_dir).staged, "raw_description")
-    return staging.with_type_and_number(rows).drop("raw_description")
+    rows = staging.with_type_and_number(TableFolder(spark, data_dir).staged)
+    return staging.once_each(rows, "transaction_type", "reference_number")
 
 
 def merchant_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant and city named by each staged card or mobile payment."""
-    rows = staging.once_each(TableFolder(spark, data_dir).staged, "raw_description")
-    return staging.with_merchant_and_city(spread(rows)).drop("raw_description")
+    rows = staging.with_merchant_and_city(TableFolder(spark, data_dir).staged)
+    return staging.once_each(rows, "merchant", "city")
 
 
 def processed_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,11 +65,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A large input already has a partition for every core and is not shuffled.
+    A large input already has a partition for every core and is not shuffled. Size is judged by the
+    tables that are read, since Spark's estimate for a join is the product of its sides.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(tables.apply(n).stats().sizeInBytes() for n in range(tables.size()))
+    return rows.repartition(cores) if input_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
 
 
 def collect_bounded(rows: DataFrame, at_most: int, what: str) -> list[Row]:

@@ -1,12 +1,14 @@
-"""Small metadata files on whatever file system Spark is configured for."""
+"""Metadata files and working tables on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from typing import Any
+from typing import Any, Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgermill.runtime import scratch_folder
 
 
 class Folder:
@@ -43,3 +45,27 @@ class Folder:
 
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+
+class Workspace(Folder):
+    """A job's intermediate tables, in a new folder that is removed when the ``with`` block ends.
+
+    The folder lies below ``spark.checkpoint.dir``, so the tables outlive any executor. Unlike
+    checkpoints they are compressed, are read column by column and do not pile up under a stream.
+    """
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark, "work"))
+        self._spark = spark
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._client.delete(self._entry(""), True)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and return them as read back."""
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        rows.write.parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)

@@ -18,6 +18,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import row_period
 from ledgermill.operators.relational import union_all
 from ledgermill.runtime import scratch_folder
 from ledgermill.schemas import Table
@@ -121,26 +122,26 @@ class Transaction(Snapshot):
             self._marks[name] = value
             self.is_changed = True
 
-    def append(self, table: Table, rows: DataFrame, months: Collection[int] = ()) -> None:
-        """Add rows. For a table kept by month, ``months`` names the periods they lie in."""
-        path = f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}"
-        rows = table.conform(rows)
-        writer = rows.write
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as read back."""
+        part = self._write(table, rows)
+        written = self._scan(table, [self._location(part)], is_adopted=False, months=None)
         if table.by_month:
-            writer = rows.sortWithinPartitions("year", "month").write.partitionBy("year")
-        writer.parquet(f"{self.store.root}/{path}")
-        self._add(table, Part(path, self.version, sorted(months)))
+            periods = written.select(row_period()).distinct().collect()
+            part = replace(part, months=sorted(period for (period,) in periods))
+        self._add(table, part)
+        return written
 
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
         """Let ``rows`` take the place of everything that the table holds for these periods."""
-        self.append(table, rows.where(_in_months(months)), months)
-        *earlier, added = self._parts[table.name]
+        added = self._write(table, rows.where(_in_months(months)))
         kept = []
-        for part in earlier:
+        for part in self.parts(table):
             if remaining := sorted(set(part.months).difference(months)):
                 is_trimmed = part.is_trimmed or len(remaining) < len(part.months)
                 kept.append(replace(part, months=remaining, is_trimmed=is_trimmed))
-        self._parts[table.name] = [*kept, added]
+        self._parts[table.name] = kept
+        self._add(table, replace(added, months=sorted(months)))
 
     def adopt(self, table: Table, path: str, months: Collection[int] = ()) -> None:
         """Count existing Parquet files as part of a table, without copying or changing them."""
@@ -153,6 +154,15 @@ class Transaction(Snapshot):
         parts = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
         return {"schemas": self._schemas, "marks": self._marks, "parts": parts}
 
+    def _write(self, table: Table, rows: DataFrame) -> Part:
+        part = Part(f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}", self.version)
+        rows = table.conform(rows)
+        writer = rows.write
+        if table.by_month:
+            writer = rows.sortWithinPartitions("year", "month").write.partitionBy("year")
+        writer.parquet(self._location(part))
+        return part
+
     def _add(self, table: Table, part: Part) -> None:
         self.create(table)
         self._parts[table.name].append(part)

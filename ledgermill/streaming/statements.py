@@ -12,8 +12,8 @@ from ledgermill.operators.categories import RuleBook
 from ledgermill.operators.statements import fingerprint
 from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.staging import stage_statements
-from ledgermill.runtime import materialize
 from ledgermill.schemas import ARCHIVED
+from ledgermill.sources.filesystem import Workspace
 from ledgermill.sources.inbox import Archive, Inbox
 from ledgermill.sources.store import Store
 from ledgermill.streaming.batches import start
@@ -39,7 +39,8 @@ def watch_inbox(
     """
 
     def handle(files: DataFrame, _batch_id: int) -> None:
-        ingest_arrivals(store, materialize(inbox.statements(files)), book)
+        with Workspace(store.spark) as work:
+            ingest_arrivals(store, work.hold(inbox.statements(files)), book, retry=False)
 
     writer = inbox.stream(files_per_batch).writeStream.foreachBatch(handle)
     return start(writer, checkpoint, interval)
@@ -50,7 +51,7 @@ def catch_up(
     inbox: Inbox,
     archive: Archive,
     checkpoint: str,
-    load: Callable[[Store, DataFrame], object] = stage_statements,
+    load: Callable[..., object] = stage_statements,
     files_per_batch: int | None = None,
 ) -> int:
     """Load and archive the statements waiting in the inbox, then stop. Return the run's number.
@@ -63,11 +64,12 @@ def catch_up(
         tx.set_mark(CATCH_UP_RUNS, run_no)
 
     def handle(waiting: DataFrame) -> None:
-        arrivals = materialize(waiting)
-        load(store, arrivals)
-        named = archive.with_free_names(arrivals)
-        with store.transaction() as tx:
-            tx.append(ARCHIVED, named.withColumn("run_no", F.lit(run_no)))
+        with Workspace(store.spark) as work:
+            arrivals = work.hold(waiting)
+            load(store, arrivals, retry=False)
+            named = archive.with_free_names(arrivals)
+            with store.transaction() as tx:
+                tx.append(ARCHIVED, named.withColumn("run_no", F.lit(run_no)))
         _move_handled_files(store, inbox, archive)
 
     _move_handled_files(store, inbox, archive)
