@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,13 @@ def without_spaces(text: Column | str) -> Column:
     return F.regexp_replace(text, f"{SPACE}+", "")
 
 
+def without_accents(text: Column | str) -> Column:
+    """The text with each accented Latin letter replaced by its base letter."""
+    accented = "".join(map(chr, range(ord("À"), ord("ž") + 1)))
+    plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
+    return F.translate(text, accented, plain)
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import period_label, row_period
 from ledgermill.functions.money import TOTAL, mean_amount, or_zero, percentage, total
+from ledgermill.functions.text import without_accents
 from ledgermill.operators.aggregates import monthly_spending
 from ledgermill.operators.ledger import expenses
 from ledgermill.operators.relational import join_null_safe, top_per_group
@@ -107,10 +108,13 @@ def top_merchants(facts: DataFrame, k: int = TOP_MERCHANTS) -> DataFrame:
     return leaders.select("account_id", "spend_rank", "merchant_name", "category_code", "total_spent")
 
 
-def merchant_leaderboard(facts: DataFrame, k: int = LEADERBOARD_MERCHANTS) -> DataFrame:
-    """Each account's ``k`` largest merchants with their visits, whatever case they are spelled in."""
-    named = facts.where(F.col("merchant_name") != "")
-    return _leading_merchants(named.withColumn("merchant_name", F.upper("merchant_name")), k).select(
+def merchant_leaderboard(
+    facts: DataFrame, k: int = LEADERBOARD_MERCHANTS, *, ignore_accents: bool = False
+) -> DataFrame:
+    """Each account's ``k`` largest merchants with their visits, however they are capitalized."""
+    name = F.upper(without_accents("merchant_name") if ignore_accents else "merchant_name")
+    named = facts.where(F.col("merchant_name") != "").withColumn("merchant_name", name)
+    return _leading_merchants(named, k).select(
         "account_id",
         "spend_rank",
         "merchant_name",

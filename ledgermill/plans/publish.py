@@ -132,12 +132,14 @@ def publish_mart(
 def sync_database(
     database: Database, facts: DataFrame, categories: DataFrame, forecasts: DataFrame
 ) -> DataFrame:
-    """Bring a database that holds a fact table up to date; return each table's control totals.
+    """Bring a database up to date with the mart; return each table's control totals.
 
     Facts and categories that it lacks are inserted. The aggregates are computed by Spark over the
     database's facts and the new ones, and upserted together with the current ``forecasts``.
     """
-    held = materialize(database.read(FACT_TRANSACTIONS, split_by="raw_id"))
+    held = FACT_TRANSACTIONS.empty(database.spark)
+    if database.has_table(FACT_TRANSACTIONS):
+        held = materialize(database.read(FACT_TRANSACTIONS, split_by="raw_id"))
     missing = FACT_TRANSACTIONS.conform(facts.join(held, "raw_id", "left_anti"))
     everything = held.unionByName(missing)
     monthly = with_month_over_month(monthly_spending(everything))
@@ -148,9 +150,7 @@ def sync_database(
         (database.upsert, DAILY, daily_cashflow(everything), DAY_KEY),
         (database.upsert, FORECASTS, forecasts, CATEGORY_MONTH_KEY),
     ]
-    written = run_together(
-        database.spark, *(partial(how, t.name, t.conform(rows), key) for how, t, rows, key in steps)
-    )
+    written = run_together(database.spark, *(partial(*step) for step in steps))
     totals = union_all(
         _control_totals(table.name, database.read(table), rows_written=count)
         for (_, table, _, _), count in zip(steps, written)

@@ -105,7 +105,7 @@ def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save new models, then load them, forecast three months with bounds and upsert the result."""
     store = store_over(TableFolder(spark, data_dir), FACTS)
-    retrain(store)
+    retrain(store, assess=False)
     return predict(store)
 
 

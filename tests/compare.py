@@ -9,6 +9,10 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgermill.operators.aggregates import daily_cashflow, monthly_spending, with_month_over_month
+from ledgermill.schemas import DAILY, FACTS, MONTHLY
+from ledgermill.sources.store import Store
+
 
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """The result of ``query`` in DuckDB, with the folder's tables as views."""
@@ -29,6 +33,13 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
         assert all(map(_same, got_row, want_row)), f"{got_row} is not {want_row}"
 
 
+def assert_aggregates_are_current(store: Store, facts: DataFrame | None = None) -> None:
+    """The stored monthly and daily tables equal a full rebuild from the store's or other facts."""
+    facts = store.read(FACTS) if facts is None else facts
+    assert_same_rows(store.read(MONTHLY), with_month_over_month(monthly_spending(facts)))
+    assert_same_rows(store.read(DAILY), daily_cashflow(facts))
+
+
 def _flat_types(table: pa.Table) -> list[tuple[str, str]]:
     return [(f.name, "list" if pa.types.is_list(f.type) else str(f.type)) for f in table.schema]
 
