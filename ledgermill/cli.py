@@ -220,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=purpose, description=purpose)
         own.set_defaults(command=command)
         own.add_argument("--store", required=True, help="the store's root folder")
-        own.add_argument("--output", help="new Parquet folder for the result, in place of a preview")
+        own.add_argument("--output", help="new Parquet folder for the whole result")
         for flag in flags:
             own.add_argument(flag, **OPTIONS[flag])
     return parser

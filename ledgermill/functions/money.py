@@ -61,6 +61,16 @@ def total(amount: Column | str) -> Column:
     return or_zero(F.sum(amount))
 
 
+def to_cents(amount: Column) -> Column:
+    """An amount as a whole number of cents."""
+    return (amount * 100).cast("long")
+
+
+def from_cents(cents: Column) -> Column:
+    """A whole number of cents as a sum of money."""
+    return (cents * Decimal("0.01")).cast(TOTAL)
+
+
 def mean_amount(amount_sum: Column, count: Column) -> Column:
     """An unrounded mean from an exact sum, so that it does not depend on the order of addition."""
     return F.try_divide(amount_sum.cast("double"), count)

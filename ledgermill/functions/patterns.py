@@ -66,7 +66,7 @@ def _evaluated_once(function, result_type: str):
 
 
 def _slow_patterns(groups: Sequence[Sequence[str]]) -> set[str]:
-    """The patterns that are left to Python's ``re``. One that is invalid fails here, not in a task."""
+    """The patterns that are left to Python's ``re``. An invalid one fails here, not in a task."""
 
     def suits_arrow(pattern: str) -> bool:
         try:

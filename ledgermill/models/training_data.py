@@ -22,6 +22,7 @@ SERIES_KEY = ("account_id", "category_code")
 LABEL = "total_spend"
 LAGS = ("lag_1m_spend", "lag_2m_spend", "lag_3m_spend")
 FEATURES = (*LAGS, "month", "quarter", "category_encoded", "lag_1m_total")
+AMOUNT_FEATURES = (*LAGS, "lag_1m_total")
 
 MAX_CATEGORIES = 10_000
 

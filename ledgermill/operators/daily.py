@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import TOTAL, expense_amount, or_zero, total
+from ledgermill.functions.money import expense_amount, from_cents, or_zero, to_cents, total
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -45,13 +45,14 @@ def fill_quiet_days(days: DataFrame) -> DataFrame:
 def with_rolling_sums(days: DataFrame) -> DataFrame:
     """Add the spend of the last 7 and 30 calendar days, of the week before, and the velocity.
 
-    Each sum is the difference of two running totals, so its cost does not grow with its span.
+    Each sum is the difference of two running totals, so its cost does not grow with its span. The
+    totals run in cents, which Spark adds up much faster than wide decimals.
     """
     by_day = Window.partitionBy("account_id").orderBy("_day_number")
 
     def spent_until(days_ago: int) -> Column:
         frame = by_day.rangeBetween(Window.unboundedPreceding, -days_ago)
-        return or_zero(F.sum("daily_spend").over(frame))
+        return F.coalesce(F.sum("_cents").over(frame), F.lit(0))
 
     this_week = spent_until(0) - spent_until(WEEK_DAYS)
     prior_week = spent_until(WEEK_DAYS) - spent_until(2 * WEEK_DAYS)
@@ -63,8 +64,9 @@ def with_rolling_sums(days: DataFrame) -> DataFrame:
     }
     return (
         days.withColumn("_day_number", F.unix_date("spend_date"))
-        .withColumns({name: amount.cast(TOTAL) for name, amount in sums.items()})
-        .drop("_day_number")
+        .withColumn("_cents", to_cents(F.col("daily_spend")))
+        .withColumns({name: from_cents(cents) for name, cents in sums.items()})
+        .drop("_day_number", "_cents")
     )
 
 

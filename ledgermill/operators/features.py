@@ -59,7 +59,8 @@ def ledger_order(facts: DataFrame) -> DataFrame:
 def rolling_spend(facts: DataFrame) -> DataFrame:
     """The account's spend over the 7 and 30 days that end with each fact's day."""
     days = with_rolling_sums(active_days(facts)).withColumnRenamed("spend_date", "transaction_date")
-    joined = Groups.measure(facts, *_ACCOUNT_DAY).attach(facts, days, _ACCOUNT_DAY, "transaction_id")
+    groups = Groups.measure(facts, *_ACCOUNT_DAY)
+    joined = groups.attach(facts, days, _ACCOUNT_DAY, "transaction_id")
     return joined.select("transaction_id", *_ACCOUNT_DAY, *_ROLLING)
 
 
@@ -73,7 +74,7 @@ def monthly_share(facts: DataFrame) -> DataFrame:
 
 
 def category_month_to_date(facts: DataFrame) -> DataFrame:
-    """Per expense: its category's spend so far that month, and the category's share of the month."""
+    """Per expense: its category's spend so far that month and share of the whole month."""
     key, amount = ("account_id", "period"), F.col("abs_amount")
     spent = expenses(facts).withColumn("period", dates.period_of("transaction_date"))
     months = spent.groupBy(*key).agg(F.sum(amount).alias("month_spend"))

@@ -116,7 +116,7 @@ def actual_vs_predicted(facts: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 def forecast_errors(monthly: DataFrame, forecasts: DataFrame) -> DataFrame:
     """The error of each current forecast whose month and category have actual spend."""
-    actual, lower, upper = F.col("total_spend"), F.col("prediction_lower"), F.col("prediction_upper")
+    actual, lower, upper = map(F.col, ("total_spend", "prediction_lower", "prediction_upper"))
     error = F.abs(actual - F.col("predicted_spend")).cast(TOTAL)
     within = F.when(lower.isNotNull() & upper.isNotNull(), actual.between(lower, upper))
     return join_null_safe(forecasts, monthly, CATEGORY_MONTH_KEY).select(

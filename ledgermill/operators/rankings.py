@@ -105,7 +105,8 @@ def category_drilldown(facts: DataFrame, k: int = DRILLDOWN_MERCHANTS) -> DataFr
 def top_merchants(facts: DataFrame, k: int = TOP_MERCHANTS) -> DataFrame:
     """Each account's ``k`` largest merchants, spelled as stored."""
     leaders = _leading_merchants(facts.where(F.col("merchant_name").isNotNull()), k)
-    return leaders.select("account_id", "spend_rank", "merchant_name", "category_code", "total_spent")
+    columns = ("account_id", "spend_rank", "merchant_name", "category_code", "total_spent")
+    return leaders.select(*columns)
 
 
 def merchant_leaderboard(

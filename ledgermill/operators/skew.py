@@ -49,7 +49,7 @@ class Groups:
         return cls(keys, task_rows, heavy)
 
     def colocate(self, rows: DataFrame) -> DataFrame:
-        """Shuffle once for all later steps within the groups, unless a group is too heavy for it."""
+        """Shuffle once for all later steps within the groups, unless one is too heavy for that."""
         return rows if self.heavy_buckets else rows.repartition(*self.keys)
 
     def attach(

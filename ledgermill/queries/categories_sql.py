@@ -14,7 +14,8 @@ CATEGORIZED_STAGING = f"({categorized(STAGED_ONCE)})"
 
 _LOOKS = """
     coalesce(category_label,
-        (SELECT category_label FROM dim_categories WHERE category_code = 'OTHER')) AS category_label,
+        (SELECT category_label FROM dim_categories WHERE category_code = 'OTHER'))
+        AS category_label,
     coalesce(category_color,
         (SELECT category_color FROM dim_categories WHERE category_code = 'OTHER')) AS category_color
 """

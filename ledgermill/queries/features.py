@@ -12,7 +12,7 @@ from ledgermill.sources.tables import TableFolder
 
 
 def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows with their category and all calendar, amount, rolling and balance features."""
+    """The staged rows with their category and calendar, amount, rolling and balance features."""
     columns = ("account_id", "transaction_date", "amount_pln", "balance_pln")
     return features.enrich(materialize(categorized_staging(TableFolder(spark, data_dir), *columns)))
 

@@ -80,14 +80,7 @@ FROM ({reports_sql.MONTHLY_SPENDING}) m LEFT JOIN ({TOUCHED_MONTHS}) t
   ON m.account_id IS NOT DISTINCT FROM t.account_id AND m.year = t.year AND m.month = t.month
 """
 
-REFRESH_DAILY_AGGREGATES = f"""
-SELECT account_id, transaction_date AS spend_date, year, month,
-       dayofweek(transaction_date)::INT AS day_of_week,
-       sum(spend)::DECIMAL(22, 2) AS total_expenses, sum(income)::DECIMAL(22, 2) AS total_income,
-       sum(amount_pln)::DECIMAL(22, 2) AS net_flow, count(*) AS transaction_count,
-       arg_max(balance_pln, transaction_id) AS closing_balance
-FROM {LEDGER} GROUP BY ALL
-"""
+REFRESH_DAILY_AGGREGATES = reports_sql.DAILY_CASHFLOW
 
 _SUITE = {
     "monthly_cashflow": reports_sql.MONTHLY_CASHFLOW,
@@ -121,3 +114,12 @@ MART_PUBLISH = " UNION ALL ".join(
                sum({control})::DECIMAL(22, 2) AS control_total FROM ({query})"""
     for name, kind, control, query in _PUBLISHED
 )
+
+CSV_EXPORT = """
+SELECT transaction_id, nullif(account_id, '') AS account_id, transaction_date, amount_pln,
+       balance_pln, nullif(transaction_type, '') AS transaction_type,
+       nullif(description_clean, '') AS description_clean,
+       nullif(merchant_name, '') AS merchant_name, nullif(city, '') AS city,
+       nullif(category_code, '') AS category_code, category_id, created_at
+FROM fact_transactions
+"""

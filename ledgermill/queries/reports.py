@@ -20,6 +20,12 @@ def monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.with_month_over_month(monthly)
 
 
+def daily_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cash flow and closing balance per account and day, straight from the facts."""
+    days = aggregates.daily_cashflow(TableFolder(spark, data_dir).facts)
+    return days.drop("closing_transaction_id")
+
+
 def monthly_cashflow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Income, expenses and net savings per account and month."""
     return cashflow.monthly_cashflow(TableFolder(spark, data_dir).facts)

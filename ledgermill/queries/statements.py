@@ -18,7 +18,7 @@ def statement_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statement_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All lines of all arrivals in order, told apart into headers, continuations and dated lines."""
+    """All lines of all arrivals in order, sorted into headers, continuations and dated lines."""
     return statements.statement_lines(TableFolder(spark, data_dir).files)
 
 

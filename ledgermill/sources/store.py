@@ -57,11 +57,6 @@ class Snapshot:
             for name, parts in commit.get("parts", {}).items()
         }
 
-    @property
-    def table_names(self) -> set[str]:
-        """The tables that have been created."""
-        return set(self._schemas)
-
     def mark(self, name: str, default: int = 0) -> int:
         """A number that commits with the tables, such as the last id issued or batch applied."""
         return self._marks.get(name, default)

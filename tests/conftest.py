@@ -16,6 +16,10 @@ from ledgermill.sources.store import Store
 from tests import awkward
 
 
+def pytest_addoption(parser) -> None:
+    parser.addoption("--all-trees", action="store_true", help="train full-size boosted models")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")

@@ -88,7 +88,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
     cents += [(random.randint(-999, 999), random.choice([3, 32, -160, 7001])) for _ in range(300)]
     pairs = [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in cents]
     rows = spark.createDataFrame(pairs, f"top {money.TOTAL}, bottom {money.TOTAL}")
-    for top, bottom, ratio in rows.select("*", money.rounded_ratio(rows.top, rows.bottom)).collect():
+    ratios = rows.select("*", money.rounded_ratio(rows.top, rows.bottom))
+    for top, bottom, ratio in ratios.collect():
         exact = (top / bottom).quantize(Decimal("0.0001"), ROUND_HALF_UP) if bottom else None
         assert ratio == exact
 

@@ -126,7 +126,8 @@ def test_the_mart_and_not_the_flag_decides_what_is_missing(store, tmp_path):
     flags = values(read_staging(store.snapshot()).distinct(), "raw_id", "is_processed")
     assert flags == [(1, 1), (2, 1), (3, 1), (4, 0)]
 
-    assert values(resume(store, BOOK), "load_id", "action") == [(1, "COMPLETE"), (404, "UNCOMMITTED")]
+    actions = values(resume(store, BOOK), "load_id", "action")
+    assert actions == [(1, "COMPLETE"), (404, "UNCOMMITTED")]
     assert_aggregates_are_current(store)
     settled = store.snapshot().version
     resume(store, BOOK)

@@ -106,7 +106,8 @@ def test_a_sync_sends_only_what_the_database_lacks(spark, awkward_dir, database)
     tables = TableFolder(spark, awkward_dir)
 
     def sync(facts) -> dict[str, int]:
-        totals = sync_database(database, facts, tables.categories, current_forecasts(tables.forecasts))
+        forecasts = current_forecasts(tables.forecasts)
+        totals = sync_database(database, facts, tables.categories, forecasts)
         return dict(values(totals, "object_name", "rows_written"))
 
     sync(tables.facts.where("raw_id <> 1000"))

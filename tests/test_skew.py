@@ -84,7 +84,8 @@ def test_a_salted_join_is_balanced_and_loses_no_row(skewed, tiny_tasks, fixed_sh
     sizes = skewed.groupBy("key").count()
     joined = Groups.measure(skewed, "key").attach(skewed, sizes, ["key"], "id")
     assert busiest_share(joined) < 0.2
-    assert_same_rows(joined, skewed.withColumn("count", F.count("*").over(Window.partitionBy("key"))))
+    group_size = F.count("*").over(Window.partitionBy("key"))
+    assert_same_rows(joined, skewed.withColumn("count", group_size))
 
 
 def test_rows_are_numbered_consecutively_across_partitions(skewed, fixed_shuffles):

@@ -70,6 +70,14 @@ def test_replacing_a_month_keeps_other_months_and_earlier_versions(spark, bare_s
     assert values(bare_store.snapshot(version=1).read(schemas.FACTS), "raw_id") == [1, 2]
 
 
+def test_a_folder_is_no_longer_in_use_once_all_its_months_are_replaced(bare_store):
+    add_facts(bare_store, [fact(1, "2026-04-01", -1)])
+    replaced = bare_store.snapshot().folders_in_use()
+    with bare_store.transaction() as tx:
+        tx.replace_months(schemas.FACTS, tx.read(schemas.FACTS), [APRIL])
+    assert replaced and replaced.isdisjoint(bare_store.snapshot().folders_in_use())
+
+
 def test_adopted_files_count_once_and_gain_the_derived_columns(bare_store, tmp_path):
     rows = [fact(41, "2026-04-04", -3)]
     path = write_table(tmp_path / "facts.parquet", schemas.FACT_TRANSACTIONS, rows)

@@ -97,7 +97,8 @@ def test_about_four_in_five_future_values_lie_within_the_bounds(forecasts):
     random = Random(5)
     rows = [row for number in range(NOISY_SERIES) for row in forecasts[f"noisy {number}"]]
     assert all(row.prediction_lower <= row.predicted_spend <= row.prediction_upper for row in rows)
-    hits = sum(row.prediction_lower <= random.gauss(500, 40) <= row.prediction_upper for row in rows)
+    bounds = [(row.prediction_lower, row.prediction_upper) for row in rows]
+    hits = sum(lower <= random.gauss(500, 40) <= upper for lower, upper in bounds)
     assert 0.72 < hits / len(rows) < 0.88
 
 
