@@ -2,13 +2,15 @@
 
 ``rlike`` tries one alternative after another at every position, so its cost grows with the number
 of rules. Arrow matches a whole alternation in one linear pass and never backtracks. Each batch of
-texts is therefore tested against all patterns at once, then against halves of them, and so on.
+texts is therefore tested against a few large blocks of patterns, and only the texts that a block
+matches go on to its parts.
 
 Case is ignored, accents are not, and a null or blank text matches nothing.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 from collections.abc import Collection, Iterator, Sequence
@@ -25,6 +27,8 @@ from ledgermill.runtime import ship_with_tasks
 
 ship_with_tasks(sys.modules[__name__])
 
+_PARTS_PER_BLOCK = 16
+
 # Keeps each automaton well within the memory that Arrow allows it.
 _PATTERNS_PER_PASS = 256
 
@@ -85,16 +89,17 @@ def _hits(
     has_text = pc.not_equal(pc.utf8_ltrim(texts, SPACE_CHARACTERS), "").fill_null(False)
     is_open = has_text.to_numpy(zero_copy_only=False).copy()
 
-    def descend(rows: np.ndarray, places: range) -> Iterator[tuple[int, np.ndarray]]:
-        rows = rows[is_open[rows]]
-        if rows.size:
-            rows = rows[_found(texts.take(rows), [p for at in places for p in groups[at]], slow)]
-        if rows.size and len(places) == 1:
-            is_open[rows] = not first_only
-            yield places[0], rows
-        elif rows.size:
-            yield from descend(rows, places[: len(places) // 2])
-            yield from descend(rows, places[len(places) // 2 :])
+    def descend(rows: np.ndarray, block: Sequence[int]) -> Iterator[tuple[int, np.ndarray]]:
+        for part in batched(block, math.ceil(len(block) / _PARTS_PER_BLOCK) or 1):
+            rows = rows[is_open[rows]]
+            if not rows.size:
+                return
+            hits = rows[_found(texts.take(rows), [p for at in part for p in groups[at]], slow)]
+            if len(part) > 1:
+                yield from descend(hits, part)
+            else:
+                is_open[hits] = not first_only
+                yield part[0], hits
 
     return descend(np.arange(len(texts)), range(len(groups)))
 

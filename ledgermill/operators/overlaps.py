@@ -6,13 +6,16 @@ load. The n-th look-alike of one load and the n-th of another are the same trans
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import year_and_month
-from ledgermill.functions.money import expense_amount, total
+from ledgermill.functions.money import expense_amount, or_zero, total
 from ledgermill.operators.skew import Groups
 from ledgermill.operators.staging import once_each
+from ledgermill.runtime import materialize
 
 _SHARED_VALUES = ("account_id", "transaction_date", "amount_pln", "balance_pln")
 
@@ -36,24 +39,40 @@ def merge_overlaps(staged: DataFrame) -> DataFrame:
 def overlap_impact(facts: DataFrame) -> DataFrame:
     """Per account and month: the facts that overlaps doubled, and spend with and without them."""
     alike = (*_SHARED_VALUES, "description_clean")
-    groups = Groups.measure(facts, *alike)
-    transactions = (
-        _with_occurrence(groups.colocate(facts), groups)
+    rows = facts.select(*alike, "load_id", "raw_id", expense_amount().alias("spend"))
+    suspects = materialize(_maybe_in_several_loads(rows, alike))
+    groups = Groups.measure(suspects, *alike)
+    surplus = (
+        _with_occurrence(groups.colocate(suspects), groups)
         .groupBy(*alike, "occurrence")
         .agg(
-            F.count("*").alias("times_loaded"),
-            F.sum(expense_amount()).alias("reported"),
-            F.min_by(expense_amount(), "load_id").alias("first_reported"),
+            (F.count("*") - 1).alias("surplus"),
+            (total("spend") - or_zero(F.min_by("spend", "load_id"))).alias("surplus_spend"),
         )
     )
-    return transactions.groupBy("account_id", *year_and_month("transaction_date")).agg(
-        F.sum("times_loaded").alias("transaction_count"),
-        F.sum(F.col("times_loaded") - 1).alias("surplus_count"),
-        total("reported").alias("reported_spend"),
-        total("first_reported").alias("deduplicated_spend"),
+    return (
+        rows.unionByName(surplus, allowMissingColumns=True)
+        .groupBy("account_id", *year_and_month("transaction_date"))
+        .agg(
+            F.count("load_id").alias("transaction_count"),
+            F.coalesce(F.sum("surplus"), F.lit(0)).alias("surplus_count"),
+            total("spend").alias("reported_spend"),
+            or_zero(total("spend") - total("surplus_spend")).alias("deduplicated_spend"),
+        )
     )
 
 
+def _maybe_in_several_loads(rows: DataFrame, alike: Sequence[str]) -> DataFrame:
+    """All rows with a look-alike in another load, and the few that only share a hash with one.
+
+    Most rows have none. Comparing hashes rules them out without sorting their descriptions.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*alike))
+    spans = hashed.groupBy("_hash").agg((F.min("load_id") < F.max("load_id")).alias("is_shared"))
+    shared = materialize(spans.where("is_shared").select("_hash"))
+    return hashed.join(shared, "_hash", "left_semi").drop("_hash")
+
+
 def _with_occurrence(rows: DataFrame, look_alikes: Groups) -> DataFrame:
     numbered = look_alikes.scan(
         rows, [], F.col("raw_id"), per=["load_id"], sum_before={"occurrence": F.lit(1)}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.relational import join_null_safe
 
-# A group of up to this many rows is left to one task.
+# A group of up to this many rows is always left to one task.
 TASK_ROWS_SETTING = "spark.ledgermill.groupRowsPerTask"
 DEFAULT_TASK_ROWS = 32_768
 
@@ -40,12 +40,15 @@ class Groups:
 
     @classmethod
     def measure(cls, rows: DataFrame, *keys: str) -> Groups:
-        """Find the heavy groups with one pass over the key columns."""
-        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
-        counts = rows.groupBy(_bucket(keys)).count().where(F.col("count") > task_rows)
-        sizes = dict(counts.collect())
-        fair = max(task_rows, _HEAVY_FACTOR * sum(sizes.values()) / BUCKETS)
-        heavy = {bucket: math.ceil(size / fair) for bucket, size in sizes.items() if size > fair}
+        """Find, in one pass over the keys, the groups that exceed a task's share of a shuffle."""
+        settings, size = rows.sparkSession.conf, F.col("count")
+        task_rows = int(settings.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+        counts = rows.groupBy(_bucket(keys).alias("bucket")).count()
+        sizes = dict(counts.groupBy(F.when(size > task_rows, counts.bucket)).sum("count").collect())
+        all_rows = sizes.pop(None, 0) + sum(sizes.values())
+        piece = max(task_rows, _HEAVY_FACTOR * all_rows / BUCKETS)
+        share = max(piece, all_rows / int(settings.get("spark.sql.shuffle.partitions")))
+        heavy = {bucket: math.ceil(n / piece) for bucket, n in sizes.items() if n > share}
         return cls(keys, task_rows, heavy)
 
     def colocate(self, rows: DataFrame) -> DataFrame:

@@ -60,8 +60,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new table below the shared folder, where no executor holds them.
+
+    Later steps read only the columns they need, and Spark plans their joins by the true size.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that must keep their partitions and their order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

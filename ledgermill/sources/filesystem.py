@@ -8,7 +8,7 @@ from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.runtime import scratch_folder
+from ledgermill.runtime import materialize, scratch_folder
 
 
 class Folder:
@@ -50,13 +50,12 @@ class Folder:
 class Workspace(Folder):
     """A job's intermediate tables, in a new folder that is removed when the ``with`` block ends.
 
-    The folder lies below ``spark.checkpoint.dir``, so the tables outlive any executor. Unlike
-    checkpoints they are compressed, are read column by column and do not pile up under a stream.
+    The folder lies below ``spark.checkpoint.dir``, so the tables outlive any executor, but do not
+    pile up under a job that runs for every batch of a stream.
     """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, scratch_folder(spark, "work"))
-        self._spark = spark
 
     def __enter__(self) -> Self:
         return self
@@ -66,6 +65,4 @@ class Workspace(Folder):
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
-        path = f"{self.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return materialize(rows, self.path)

@@ -27,6 +27,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "2",
+            # Checksum files would double the cost of the many small writes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.driver.memory": "3g",
             # The optimizing compiler does not pay for itself on a few hundred rows.

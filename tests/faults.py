@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
-from ledgermill.sources.filesystem import Folder
+from ledgermill.sources.store import Store
 
 
 class Stop(Exception):
@@ -15,16 +15,16 @@ class Stop(Exception):
 
 
 @contextmanager
-def stop_at_commit(number: int, *, just_after: bool = False) -> Iterator[None]:
-    """Raise ``Stop`` in place of the ``number``-th commit, or right after it."""
-    create_json, calls = Folder.create_json, count(1)
+def stop_at_commit(store: Store, number: int, *, just_after: bool = False) -> Iterator[None]:
+    """Raise ``Stop`` in place of the store's ``number``-th commit from now, or right after it."""
+    commit, calls = store._commits.create_json, count(1)
 
-    def create_or_stop(folder: Folder, name: str, content) -> None:
+    def commit_or_stop(name: str, content) -> None:
         is_due = next(calls) == number
         if just_after or not is_due:
-            create_json(folder, name, content)
+            commit(name, content)
         if is_due:
             raise Stop("stopped on purpose")
 
-    with patch.object(Folder, "create_json", create_or_stop):
+    with patch.object(store._commits, "create_json", commit_or_stop):
         yield

@@ -6,6 +6,7 @@ The statements are made up, and the broken ones are broken on purpose.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 import pytest
 
@@ -15,8 +16,11 @@ from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_
 from ledgermill.plans.ingest import ingest_folder
 from ledgermill.plans.mart import load_mart, resume
 from ledgermill.plans.replay import replay_categories
-from ledgermill.plans.setup import adopt_tables
+from ledgermill.plans.setup import adopt_tables, init_store
 from ledgermill.plans.staging import read_staging
+from ledgermill.runtime import run_together
+from ledgermill.sources.settings_files import read_categories
+from ledgermill.sources.store import Store
 from tests.builders import (
     ACCOUNT,
     BOOK,
@@ -93,18 +97,23 @@ def test_stored_rows_are_described_and_cut_but_categorized_whole(store, inbox):
     assert long_row.category_code == "DINING"
 
 
-@pytest.mark.parametrize("commit", [1, 2, 3], ids=["staging", "facts", "aggregates"])
-def test_a_run_after_a_stop_finishes_the_work(store, inbox, commit):
-    deliver(inbox, "march.pdf", BREAD, PAY)
-    with stop_at_commit(commit), pytest.raises(Stop):
+def test_a_run_after_a_stop_at_any_step_finishes_the_work(spark, tmp_path):
+    def stop_and_run_again(step: int) -> None:
+        store, inbox = Store(spark, str(tmp_path / f"store {step}")), tmp_path / f"inbox {step}"
+        init_store(store, read_categories(spark))
+        inbox.mkdir()
+        deliver(inbox, "march.pdf", BREAD, PAY)
+        with stop_at_commit(store, step), pytest.raises(Stop):
+            ingest(store, inbox)
+        assert store.read(schemas.STAGED).isEmpty() == store.read(schemas.LOADS).isEmpty()
+        deliver(inbox, "april.pdf", KIOSK)
         ingest(store, inbox)
-    assert store.read(schemas.STAGED).isEmpty() == store.read(schemas.LOADS).isEmpty()
-    deliver(inbox, "april.pdf", KIOSK)
-    ingest(store, inbox)
-    facts = store.read(schemas.FACTS).collect()
-    assert sorted(row.amount_pln for row in facts) == [-5, -2.5, 1000]
-    assert len({row.raw_id for row in facts}) == len({row.transaction_id for row in facts}) == 3
-    assert_aggregates_are_current(store)
+        facts = store.read(schemas.FACTS).collect()
+        assert sorted(row.amount_pln for row in facts) == [-5, -2.5, 1000], f"step {step}"
+        assert len({row.raw_id for row in facts}) == len({row.transaction_id for row in facts}) == 3
+        assert_aggregates_are_current(store)
+
+    run_together(spark, *(partial(stop_and_run_again, step) for step in (1, 2, 3)))
 
 
 def test_the_mart_and_not_the_flag_decides_what_is_missing(store, tmp_path):
