@@ -26,6 +26,7 @@ from ledgermill.plans.reports import write_reports
 from ledgermill.runtime import build_session
 from ledgermill.sources.csv_export import export_csv
 from ledgermill.sources.database import Database
+from ledgermill.sources.file_streams import few_listing_tasks
 from ledgermill.sources.inbox import Archive, Inbox
 from ledgermill.sources.settings_files import read_categories, read_rule_book
 from ledgermill.sources.store import Store
@@ -54,6 +55,12 @@ def init(store: Store, categories: str | None, tables: str | None) -> DataFrame:
     return store.read(schemas.DIM_CATEGORIES)
 
 
+def migrate(store: Store, url: str, user: str | None) -> None:
+    """Fill a new store with the facts of an existing relational mart."""
+    log.info("Copied %d facts", setup.import_facts(store, _database(store, url, user)))
+    refresh_aggregates(store)
+
+
 def ingest(store: Store, inbox: str, rules: str) -> DataFrame:
     """Load a folder of statements into staging, the facts and the aggregates."""
     book, categories = read_rule_book(store.spark, rules), store.read(schemas.DIM_CATEGORIES)
@@ -74,7 +81,8 @@ def watch(store: Store, inbox: str, rules: str, interval: str) -> None:
     """Ingest statements as they arrive, until stopped."""
     folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
     progress = f"{store.root}/_streams/watch"
-    statements.watch_inbox(store, folder, book, progress, interval).awaitTermination()
+    with few_listing_tasks(store.spark):
+        statements.watch_inbox(store, folder, book, progress, interval).awaitTermination()
 
 
 def catch_up(store: Store, inbox: str, rules: str, archive: str) -> DataFrame:
@@ -146,14 +154,13 @@ def publish(store: Store, schema: str) -> DataFrame:
 
 def sync(store: Store, url: str, user: str | None) -> DataFrame:
     """Bring a relational database up to date with the mart."""
-    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(store.spark, url, {key: value for key, value in login.items() if value})
     tables = (schemas.FACTS, schemas.DIM_CATEGORIES, schemas.FORECASTS)
-    return sync_database(database, *map(store.snapshot().read, tables))
+    return sync_database(_database(store, url, user), *map(store.snapshot().read, tables))
 
 
 COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     init: ("--categories", "--tables"),
+    migrate: ("--url", "--user"),
     ingest: ("--inbox", "--rules"),
     run: ("--inbox", "--rules", "--retrain", "--trees"),
     watch: ("--inbox", "--rules", "--interval"),
@@ -226,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(store: Store, url: str, user: str | None) -> Database:
+    login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(store.spark, url, {key: value for key, value in login.items() if value})
+
+
 def _facts(store: Store, combined: bool) -> DataFrame:
     facts = store.read(schemas.FACTS)
     return as_one_ledger(facts) if combined else facts

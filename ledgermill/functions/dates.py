@@ -6,6 +6,7 @@ A *period* is ``year * 12 + month``, so that consecutive months differ by one.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +37,7 @@ def period_of(date: Column | str) -> Column:
     return F.year(date) * 12 + F.month(date)
 
 
+@cache
 def row_period() -> Column:
     """The period of a row with ``year`` and ``month`` columns."""
     return F.col("year") * 12 + F.col("month")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,17 +36,20 @@ def parse_amount(text: Column | str) -> Column:
     return F.replace(number, F.lit(","), F.lit(".")).try_cast(MONEY)
 
 
+@cache
 def is_expense() -> Column:
     """Whether a row with ``amount_pln`` and ``category_code`` is spending. Never null."""
     amount = F.col("amount_pln")
     return amount.isNotNull() & (amount < 0) & ~F.col("category_code").isin(*NON_EXPENSE_CATEGORIES)
 
 
+@cache
 def expense_amount() -> Column:
     """The absolute amount of an expense; null for every other row."""
     return F.when(is_expense(), F.abs("amount_pln"))
 
 
+@cache
 def income_amount() -> Column:
     """The absolute amount of a row that is no expense, outgoing transfers included."""
     return F.when(~is_expense(), F.abs("amount_pln"))

@@ -58,27 +58,18 @@ class Groups:
     def attach(
         self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str
     ) -> DataFrame:
-        """Left-join ``lookup``, which has one row per ``on``; ``on`` includes the group keys.
+        """Left-join ``lookup``, which has one row per ``on``, in the same types as ``rows``.
 
-        Rows of heavy groups are salted by ``row_id`` and meet a copy of their lookup row.
+        ``on`` includes the group keys. Rows of heavy groups are salted by ``row_id`` and meet a
+        copy of their lookup row.
         """
-        if not self.heavy_buckets:
-            return join_null_safe(rows, lookup, on, "left")
-        buckets, tasks = zip(*self.heavy_buckets.items())
-        heavy = rows.sparkSession.createDataFrame(pa.table({"_bucket": buckets, "_tasks": tasks}))
-        copies = F.coalesce("_tasks", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            bucketed = side.withColumn("_bucket", _bucket(self.keys))
-            sized = bucketed.join(F.broadcast(heavy), "_bucket", "left")
-            return sized.select(*side.columns, salt.alias("_salt"))
-
-        return join_null_safe(
-            salted(rows, F.pmod(F.xxhash64(row_id), copies)),
-            salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), copies - 1))),
-            [*on, "_salt"],
-            "left",
-        ).drop("_salt")
+        if self.heavy_buckets:
+            tasks = F.coalesce("_tasks", F.lit(1))
+            rows = self._salted(rows, F.pmod(F.xxhash64(row_id), tasks))
+            lookup = self._salted(lookup, F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1)))
+            on = [*on, "_salt"]
+        left, right = (side.select("*", _sort_lead(on)) for side in (rows, lookup))
+        return join_null_safe(left, right, ["_lead", *on], "left").drop("_lead", "_salt")
 
     def scan(
         self,
@@ -118,6 +109,13 @@ class Groups:
         scanned = _scan(prepared, sliced, keys, list(slices), list(sort_columns), measures)
         return scanned.drop("_is_heavy", *sort_columns, *slices)
 
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        buckets, tasks = zip(*self.heavy_buckets.items())
+        heavy = rows.sparkSession.createDataFrame(pa.table({"_bucket": buckets, "_tasks": tasks}))
+        bucketed = rows.withColumn("_bucket", _bucket(self.keys))
+        sized = bucketed.join(F.broadcast(heavy), "_bucket", "left")
+        return sized.select(*rows.columns, salt.alias("_salt"))
+
 
 @dataclass(frozen=True)
 class _Measures:
@@ -168,8 +166,7 @@ def _scan(
     measures: _Measures,
 ) -> DataFrame:
     """Scan each slice, scan the slices' summaries one level up, and combine the two."""
-    # Sorts compare eight bytes first, and account numbers start alike. A leading hash does not.
-    lead = F.xxhash64(*keys, *slices).alias("_lead")
+    lead = _sort_lead([*keys, *slices])
     if not slices:
         return rows.select("*", lead).withColumns(measures.within(keys, order)).drop("_lead")
     # As one struct the key compares null-safely, and the window and the join share a shuffle.
@@ -186,5 +183,10 @@ def _scan(
     )
 
 
+def _sort_lead(keys: Sequence[str]) -> Column:
+    """A first sort key. Sorts compare eight bytes before all else, and accounts start alike."""
+    return F.xxhash64(*keys).alias("_lead")
+
+
 def _bucket(keys: Sequence[str]) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))

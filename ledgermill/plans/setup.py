@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import period_of
+from ledgermill.operators.ledger import with_row_features
 from ledgermill.runtime import run_together
 from ledgermill.schemas import (
     DAILY,
     DIM_CATEGORIES,
+    FACT_TRANSACTIONS,
     FACTS,
     LOADS,
     MONTHLY,
@@ -21,6 +23,7 @@ from ledgermill.schemas import (
     STAGED,
     Table,
 )
+from ledgermill.sources.database import Database
 from ledgermill.sources.store import Store
 
 CORE_TABLES = (LOADS, STAGED, PROCESSED, REJECTS, DIM_CATEGORIES, FACTS, MONTHLY, DAILY)
@@ -55,6 +58,19 @@ def adopt_tables(store: Store, sources: Sequence[tuple[Table, str]]) -> None:
                 tx.set_mark(name, max([tx.mark(name), *(month[name] for month in months)]))
 
 
+def import_facts(store: Store, database: Database) -> int:
+    """Start a store that has no rows yet from a database's fact table; return the facts copied."""
+    with store.transaction() as tx:
+        if any(tx.parts(table) for table in (LOADS, STAGED, FACTS)):
+            raise ValueError(f"{store.root} has rows, whose ids could clash with the database's")
+        facts = database.read(FACT_TRANSACTIONS, split_by="raw_id")
+        written = tx.append(FACTS, with_row_features(facts))
+        count, *highest = written.agg(F.count("*"), *map(F.max, ID_COLUMNS)).first()
+        for name, value in zip(ID_COLUMNS, highest):
+            tx.set_mark(name, value or 0)
+    return count
+
+
 def _highest_ids(store: Store, table: Table, path: str) -> list[Row]:
     """The table's highest ids: one row per month if it is kept by month, else one in all."""
     highest = [F.max(name).alias(name) for name in ID_COLUMNS if name in table.columns]

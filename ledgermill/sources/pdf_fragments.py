@@ -9,8 +9,10 @@ from __future__ import annotations
 import codecs
 import io
 import re
+import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 # Page number, distance from the left, distance from the top, text.
 Fragment = tuple[int, float, float, str]
@@ -44,6 +46,7 @@ class _PlainPdf:
         self.heads = {number: head for number, head, _ in objects}
         self.streams = {number: stream for number, _, stream in objects}
         (self.catalog,) = _links(content[content.rfind(b"/Root") :], b"Root")
+        self.font_decoder = cache(_font_decoder)
 
     def fragments(self) -> Iterator[Fragment]:
         for page_no, page in enumerate(self._pages(self.catalog), start=1):
@@ -63,16 +66,12 @@ class _PlainPdf:
         packed = b"/FlateDecode" in self.heads[number]
         return zlib.decompress(self.streams[number]) if packed else self.streams[number]
 
-    def _characters(self, resources: bytes, font: bytes) -> dict[bytes, str]:
-        maps = [n for f in _links(resources, font) for n in _links(self.heads[f], b"ToUnicode")]
-        table = b"".join(map(self._stream, maps))
-        if b"beginbfrange" in table:
-            raise ValueError("this font's character map needs pdfplumber")
-        pairs = _CODE_PAIR.findall(table.partition(b"beginbfchar")[2])
-        return {_unhex(code): _unhex(text).decode("utf-16-be") for code, text in pairs}
+    def _font(self, resources: bytes, name: bytes) -> Callable[[bytes], str]:
+        maps = [n for f in _links(resources, name) for n in _links(self.heads[f], b"ToUnicode")]
+        return self.font_decoder(b"".join(map(self._stream, maps)))
 
     def _shown_text(self, program: bytes, resources: bytes) -> dict[tuple[float, float], str]:
-        shown, operands, characters = {}, [], {}
+        shown, operands, font = {}, [], _font_decoder(b"")
         x = y = leading = 0.0
         for token in _TOKEN.findall(program):
             if not token[:1].isalpha() and token != b"'":
@@ -85,11 +84,11 @@ class _PlainPdf:
             elif token in (b"T*", b"'"):
                 y -= leading
             elif token == b"Tf":
-                characters = self._characters(resources, operands[0][1:])
+                font = self._font(resources, operands[0][1:])
             if token in (b"TL", b"TD"):
                 leading = abs(float(operands[-1]))
             if token in (b"Tj", b"TJ", b"'"):
-                text = "".join(_decode(s, characters) for s in operands if s[:1] in b"(<")
+                text = "".join(font(_string_bytes(s)) for s in operands if s[:1] in b"(<")
                 shown[x, y] = shown.get((x, y), "") + text
             operands = []
         return shown
@@ -105,13 +104,20 @@ def _unhex(digits: bytes) -> bytes:
     return bytes.fromhex(digits.decode())
 
 
-def _decode(string: bytes, characters: dict[bytes, str]) -> str:
-    body = string[1:-1]
+def _string_bytes(string: bytes) -> bytes:
     if string.startswith(b"<"):
-        codes = _unhex(body)
-    else:
-        codes = codecs.escape_decode(re.sub(rb"(\\\\)|\\([()])", rb"\1\2", body))[0]
-    if not characters:
-        return codes.decode("cp1252")
-    width = len(next(iter(characters)))
-    return "".join(characters[codes[at : at + width]] for at in range(0, len(codes), width))
+        return _unhex(string[1:-1])
+    return codecs.escape_decode(re.sub(rb"(\\\\)|\\([()])", rb"\1\2", string[1:-1]))[0]
+
+
+def _font_decoder(character_map: bytes) -> Callable[[bytes], str]:
+    """Turns a font's one-byte or two-byte codes into text; Windows-1252 if it has no map."""
+    if b"beginbfrange" in character_map:
+        raise ValueError("this font's character map needs pdfplumber")
+    pairs = _CODE_PAIR.findall(character_map.partition(b"beginbfchar")[2])
+    if not pairs:
+        return lambda codes: codes.decode("cp1252")
+    letter = {int(code, 16): _unhex(text).decode("utf-16-be") for code, text in pairs}.__getitem__
+    if len(pairs[0][0]) == 2:
+        return lambda codes: "".join(map(letter, codes))
+    return lambda codes: "".join(map(letter, struct.unpack(f">{len(codes) // 2}H", codes)))

@@ -13,6 +13,7 @@ from ledgermill.operators.statements import fingerprint
 from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.staging import stage_statements
 from ledgermill.schemas import ARCHIVED
+from ledgermill.sources.file_streams import few_listing_tasks
 from ledgermill.sources.filesystem import Workspace
 from ledgermill.sources.inbox import Archive, Inbox
 from ledgermill.sources.store import Store
@@ -75,7 +76,8 @@ def catch_up(
     _move_handled_files(store, inbox, archive)
     writer = inbox.stream(files_per_batch).writeStream
     writer = writer.foreachBatch(lambda files, _batch_id: handle(inbox.statements(files)))
-    start(writer, checkpoint, None).awaitTermination()
+    with few_listing_tasks(store.spark):
+        start(writer, checkpoint, None).awaitTermination()
     # A file stream never reads a path twice, so it misses a new file under an archived one's name.
     if inbox.listing():
         handle(inbox.read())

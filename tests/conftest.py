@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from contextlib import chdir
 
 import pytest
 from pyspark.sql import SparkSession
@@ -23,21 +24,18 @@ def pytest_addoption(parser) -> None:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     home = tmp_path_factory.mktemp("spark")
-    session = build_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.default.parallelism": "2",
-            # Checksum files would double the cost of the many small writes.
-            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-            "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "3g",
-            # The optimizing compiler does not pay for itself on a few hundred rows.
-            "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={home}"
-            ),
-        },
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "2",
+        # Checksum files would double the cost of the many small writes.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.driver.memory": "3g",
+        # The optimizing compiler does not pay for itself on a few hundred rows.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    # Started from elsewhere, the Python workers cannot import this package, just as on a cluster.
+    with chdir(home):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(home / "shared"))

@@ -16,6 +16,7 @@ from ledgermill.operators.aggregates import daily_cashflow
 from ledgermill.operators.forecasts import current_forecasts
 from ledgermill.plans.publish import publish_mart, sync_database
 from ledgermill.plans.reports import write_reports
+from ledgermill.plans.setup import import_facts
 from ledgermill.sources.csv_export import export_csv, read_export
 from ledgermill.sources.database import Database
 from ledgermill.sources.tables import TableFolder
@@ -127,3 +128,13 @@ def test_an_upsert_replaces_by_key_and_survives_a_task_that_wrote_twice(spark, d
         day = daily_cashflow(facts_frame(spark, [fact(1, "2026-04-01", amount, account_id=None)]))
         assert database.upsert(schemas.DAILY, day.union(day), ["account_id", "spend_date"]) == 1
     assert values(database.read(schemas.DAILY), "net_flow") == [-2]
+
+
+def test_a_single_account_database_becomes_the_start_of_a_store(spark, store, database):
+    held = facts_frame(spark, [fact(7, "2026-04-01", -3)]).drop("account_id")
+    held.toDF(*map(str.upper, held.columns)).write.jdbc(database.url, "fact_transactions")
+    assert import_facts(store, database) == 1
+    assert values(store.read(schemas.FACTS), "account_id", "abs_amount") == [(None, 3)]
+    assert store.snapshot().mark("raw_id") == 7
+    with pytest.raises(ValueError, match="has rows"):
+        import_facts(store, database)
