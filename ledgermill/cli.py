@@ -17,7 +17,7 @@ from ledgermill.models.forecasting import HORIZON_MONTHS
 from ledgermill.operators.aggregates import mart_health
 from ledgermill.operators.integrity import integrity_check
 from ledgermill.operators.ledger import as_one_ledger
-from ledgermill.plans import full_run, mart, prediction, setup, training
+from ledgermill.plans import compaction, full_run, mart, prediction, setup, training
 from ledgermill.plans.aggregates import refresh_aggregates
 from ledgermill.plans.ingest import ingest_arrivals, ingest_folder
 from ledgermill.plans.publish import DEFAULT_SCHEMA, publish_mart, sync_database
@@ -104,6 +104,11 @@ def refresh(store: Store) -> None:
     refresh_aggregates(store)
 
 
+def compact(store: Store) -> None:
+    """Merge the small folders that the loads since the last compaction left."""
+    compaction.compact(store)
+
+
 def replay(store: Store, rules: str) -> DataFrame:
     """Categorize the stored facts again after a change of the rules."""
     return replay_categories(store, read_rule_book(store.spark, rules))
@@ -167,6 +172,7 @@ COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     catch_up: ("--inbox", "--rules", "--archive"),
     resume: ("--rules",),
     refresh: (),
+    compact: (),
     replay: ("--rules",),
     health: ("--combined",),
     check: (),

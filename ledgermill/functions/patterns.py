@@ -5,7 +5,8 @@ of rules. Arrow matches a whole alternation in one linear pass and never backtra
 texts is therefore tested against a few large blocks of patterns, and only the texts that a block
 matches go on to its parts.
 
-Case is ignored, accents are not, and a null or blank text matches nothing.
+Patterns mean what they do in Python. Case is ignored, accents are not, and a null or blank text
+matches nothing.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ _PATTERNS_PER_PASS = 256
 # Arrow knows only ASCII for these classes, and has no look-around or back-references.
 _BEYOND_ARROW = re.compile(r"\\[bBdDsSwW0-9]|\(\?(?!:)")
 
+# A dollar sign, or an escape or character class in which one would stand for itself.
+_DOLLAR_OR_QUOTED = re.compile(r"\$|\\.|\[\^?\]?(?:\\.|[^\]])*\]")
+
 
 def first_match(text: Column | str, groups: Sequence[Sequence[str]]) -> Column:
     """The place, from 0, of the first group with a pattern that is found in ``text``; else null."""
@@ -74,7 +78,7 @@ def _slow_patterns(groups: Sequence[Sequence[str]]) -> set[str]:
 
     def suits_arrow(pattern: str) -> bool:
         try:
-            pc.match_substring_regex("", f"(?:{pattern})")
+            pc.match_substring_regex("", _for_arrow(pattern))
         except pa.ArrowInvalid:
             return False
         return not _BEYOND_ARROW.search(pattern)
@@ -108,8 +112,14 @@ def _found(texts: pa.Array, patterns: Sequence[str], slow: Collection[str]) -> n
     """Whether any of the patterns is found in each text."""
     found = np.zeros(len(texts), bool)
     for some in batched((p for p in patterns if p not in slow), _PATTERNS_PER_PASS):
-        either = "|".join(f"(?:{pattern})" for pattern in some)
+        either = "|".join(map(_for_arrow, some))
         found |= np.asarray(pc.match_substring_regex(texts, either, ignore_case=True))
     for pattern in (re.compile(p, re.IGNORECASE) for p in patterns if p in slow):
         found |= [pattern.search(text) is not None for text in texts.to_pylist()]
     return found
+
+
+def _for_arrow(pattern: str) -> str:
+    """The pattern as one alternative, in which ``$`` also matches before a final line feed."""
+    ends = _DOLLAR_OR_QUOTED.sub(lambda found: r"\n?$" if found[0] == "$" else found[0], pattern)
+    return f"(?:{ends})"

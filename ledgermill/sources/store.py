@@ -73,8 +73,13 @@ class Snapshot:
         self, table: Table, months: Collection[int] | None = None, after: int = 0
     ) -> DataFrame:
         """The table's rows, optionally only those of some periods or of later commits."""
+        return self._read_parts(table, self.parts(table, after), months)
+
+    def _read_parts(
+        self, table: Table, parts: list[Part], months: Collection[int] | None = None
+    ) -> DataFrame:
         scans = defaultdict(list)
-        for part in self.parts(table, after):
+        for part in parts:
             wanted = frozenset(part.months).intersection(part.months if months is None else months)
             if months is None or wanted:
                 whole = not part.is_trimmed and len(wanted) == len(part.months)
@@ -120,7 +125,7 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
         part = self._write(table, rows)
-        written = self._scan(table, [self._location(part)], is_adopted=False, months=None)
+        written = self._read_parts(table, [part])
         if table.by_month:
             periods = written.select(row_period()).distinct().collect()
             part = replace(part, months=sorted(period for (period,) in periods))
@@ -138,6 +143,19 @@ class Transaction(Snapshot):
         self._parts[table.name] = kept
         self._add(table, replace(added, months=sorted(months)))
 
+    def merge_parts(self, table: Table, versions: range) -> None:
+        """Rewrite the store's own folders from these commits as one, as old as their newest."""
+        held = self.parts(table)
+        small = [part for part in held if part.version in versions and not part.is_adopted]
+        if len(small) > 1:
+            clustering = ("year", "month") if table.by_month else ()
+            rows = self._read_parts(table, small).hint("rebalance", *clustering)
+            months = sorted({period for part in small for period in part.months})
+            merged = Part(self._write(table, rows).path, max(p.version for p in small), months)
+            paths = {part.path for part in small}
+            self._parts[table.name] = [part for part in held if part.path not in paths]
+            self._add(table, merged)
+
     def adopt(self, table: Table, path: str, months: Collection[int] = ()) -> None:
         """Count existing Parquet files as part of a table, without copying or changing them."""
         location = Folder(self.store.spark, path).path

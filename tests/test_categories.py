@@ -34,10 +34,11 @@ def test_matches_equal_those_of_a_loop_over_all_patterns(spark):
         return "".join(random.choices("abżŻó .1", k=length))
 
     patterns = [word(random.randint(3, 5)) for _ in range(300)]
-    patterns += ["^ab", "ó$", "a.*ż.?b", r"\.1", "[ab]ó(1|ż)", "bbb|óó"]
+    patterns += ["^ab", "ó$", "a.*ż.?b", r"\.1", "[ab]ó(1|ż)", "bbb|óó", "(x$|y)", r"z[$]\$"]
     patterns += [r"\bżó\b", r"ż\wa", "ab(?!a)", r"(ż)\1a", "(?<=ó)1"]
     random.shuffle(patterns)
-    texts = [None, "", " \xa0", *(word(random.randint(1, 12)) for _ in range(400))]
+    texts = [None, "", " \xa0", "ó\n", "x\n", "x\n\n", "x\r", "a\nżb", "z$$"]
+    texts += [word(random.randint(1, 12)) for _ in range(400)]
 
     groups = [patterns[start : start + 7] for start in range(0, len(patterns), 7)]
     matched = descriptions(spark, texts).select(

@@ -42,7 +42,7 @@ def test_from_an_empty_folder_to_a_published_forecast(spark, inbox, tmp_path, ca
     assert set(values(result("check"), "violations")) == {0}
     assert values(result("predict", "--months", 2), "month") == [8, 9]
 
-    assert call("train", "--if-due") == call("refresh") == 0
+    assert call("train", "--if-due") == call("refresh") == call("compact") == 0
     assert len(list((tmp_path / "store" / "models").iterdir())) == 1
     assert call("export", "--folder", tmp_path / "csv") == 0
     published = result("publish", "--schema", f"mart_{uuid.uuid4().hex}")

@@ -13,6 +13,7 @@ import pytest
 from ledgermill import schemas
 from ledgermill.operators.categories import RuleBook
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_aggregates
+from ledgermill.plans.compaction import compact
 from ledgermill.plans.ingest import ingest_folder
 from ledgermill.plans.mart import load_mart, resume
 from ledgermill.plans.replay import replay_categories
@@ -160,6 +161,18 @@ def test_a_back_dated_fact_corrects_its_month_and_the_next_and_rewrites_no_other
     assert_aggregates_are_current(store)
 
 
+def test_compaction_merges_counted_facts_and_leaves_the_others_to_be_counted(bare_store):
+    add_facts(bare_store, [fact(1, "2025-12-31", -1)])
+    add_facts(bare_store, [fact(2, "2026-01-01", -2)])
+    refresh_aggregates(bare_store)
+    add_facts(bare_store, [fact(3, "2026-01-01", -4)])
+    compact(bare_store)
+    assert len(bare_store.snapshot().parts(schemas.FACTS)) == 2
+    refresh_aggregates(bare_store)
+    assert values(bare_store.read(schemas.FACTS), "raw_id") == [1, 2, 3]
+    assert values(bare_store.read(schemas.MONTHLY), "total_spend") == [1, 6]
+
+
 def test_new_rules_move_facts_and_empty_the_months_they_leave(store):
     rows = [
         fact(1, "2026-03-01", -10, description_clean="przelew do piekarni"),
