@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Below this many input bytes per core, a scan or a coalesced shuffle leaves cores idle.
-_SPREAD_BYTES_PER_CORE = 32 << 20
+# Below this many compressed bytes per core, a few row groups or one huge file can leave cores idle.
+_SPREAD_BYTES_PER_CORE = 256 << 20
 
 
 def build_session(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.categories import RuleBook
@@ -124,6 +127,15 @@ def deliver(inbox: Path, name: str, *lines: str) -> None:
     (inbox / name).write_bytes(statement(*lines).encode())
 
 
+def two_trees() -> AbstractContextManager:
+    """Within the block, code that takes no boosting settings still trains only two trees."""
+
+    def learner(**settings) -> GBTRegressor:
+        return GBTRegressor(**settings).setMaxIter(2)
+
+    return patch("ledgermill.models.boosted.GBTRegressor", learner)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns' values in ascending order: plain for one column, as tuples for several."""
     fetched = rows.select(*columns).orderBy(*columns).collect()
