@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 import re
 import sys
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from itertools import batched, chain
 
 import numpy as np
@@ -33,8 +33,8 @@ _PARTS_PER_BLOCK = 16
 # Keeps each automaton well within the memory that Arrow allows it.
 _PATTERNS_PER_PASS = 256
 
-# Arrow knows only ASCII for these classes, and has no look-around or back-references.
-_BEYOND_ARROW = re.compile(r"\\[bBdDsSwW0-9]|\(\?(?!:)")
+# Arrow knows only ASCII for these classes, and has no look-around, back-references or ``{,n}``.
+_BEYOND_ARROW = re.compile(r"\\[bBdDsSwW0-9]|\(\?(?!:)|\{,")
 
 # A dollar sign, or an escape or character class in which one would stand for itself.
 _DOLLAR_OR_QUOTED = re.compile(r"\$|\\.|\[\^?\]?(?:\\.|[^\]])*\]")
@@ -68,7 +68,9 @@ def all_matches(text: Column | str, patterns: Sequence[str]) -> Column:
     return _evaluated_once(matching_patterns, "array<int>")(text)
 
 
-def _evaluated_once(function, result_type: str):
+def _evaluated_once(
+    function: Callable[[pa.Array], pa.Array], result_type: str
+) -> Callable[..., Column]:
     """Spark copies a deterministic function into every filter on its result, and runs it twice."""
     return F.arrow_udf(function, result_type).asNondeterministic()
 

@@ -15,7 +15,7 @@ from ledgermill.functions.money import amount_band
 from ledgermill.functions.patterns import all_matches, first_match
 from ledgermill.operators.skew import Groups
 from ledgermill.operators.staging import once_each, with_merchant_and_city
-from ledgermill.runtime import collect_bounded, materialize
+from ledgermill.runtime import broadcast_if_small, collect_bounded, materialize
 
 OTHER = "OTHER"
 
@@ -91,15 +91,13 @@ def categorize(rows: DataFrame, book: RuleBook, text: str = "raw_description") -
 
 def with_category_id(rows: DataFrame, categories: DataFrame) -> DataFrame:
     """Set ``category_id`` from the dimension; null for a code that it lacks."""
-    ids = categories.select("category_code", "category_id")
+    ids = broadcast_if_small(categories).select("category_code", "category_id")
     return rows.drop("category_id").join(ids, "category_code", "left")
 
 
 def with_category_details(rows: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add each code's id, label and colour. An unknown code gets no id and looks like OTHER.
-
-    No broadcast is forced: Spark broadcasts the dimension after checking its size.
-    """
+    """Add each code's id, label and colour. An unknown code gets no id and looks like OTHER."""
+    categories = broadcast_if_small(categories)
     looks = F.struct("category_label", "category_color")
     own = categories.select("category_code", "category_id", looks.alias("_own"))
     other = categories.select(F.col("category_code").alias("_stand_in"), looks.alias("_other"))

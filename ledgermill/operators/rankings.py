@@ -11,6 +11,7 @@ from ledgermill.functions.text import without_accents
 from ledgermill.operators.aggregates import monthly_spending
 from ledgermill.operators.ledger import expenses
 from ledgermill.operators.relational import join_null_safe, top_per_group
+from ledgermill.runtime import broadcast_if_small
 
 BREAKDOWN_CATEGORIES = 10
 TREND_CATEGORIES = 8
@@ -28,7 +29,7 @@ def category_totals(facts: DataFrame, categories: DataFrame) -> DataFrame:
     return (
         _spend_by(facts, "category_code")
         .withColumn("spend_rank", _category_rank())
-        .join(looks, "category_code", "left")
+        .join(broadcast_if_small(looks), "category_code", "left")
         .select(
             *_CATEGORY_KEY,
             "category_label",

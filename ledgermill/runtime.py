@@ -12,12 +12,15 @@ from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Below this many compressed bytes per core, a few row groups or one huge file can leave cores idle.
 _SPREAD_BYTES_PER_CORE = 256 << 20
 
+_BROADCAST_BYTES = 1 << 20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,13 +83,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores ahead of costly per-row work.
 
-    A large input already has a partition for every core and is not shuffled. Size is judged by the
-    tables that are read, since Spark's estimate for a join is the product of its sides.
+    A large input already has a partition for every core and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(tables.apply(n).stats().sizeInBytes() for n in range(tables.size()))
-    return rows.repartition(cores) if input_bytes < cores * _SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if _input_bytes(rows) < cores * _SPREAD_BYTES_PER_CORE else rows
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a table for broadcasting if it is small, and else leave the join to Spark."""
+    return F.broadcast(dimension) if _input_bytes(dimension) <= _BROADCAST_BYTES else dimension
 
 
 def collect_bounded(rows: DataFrame, at_most: int, what: str) -> list[Row]:
@@ -112,3 +117,9 @@ def ship_with_tasks(module: ModuleType) -> None:
 def utc_now() -> datetime:
     """The current UTC time without a zone, as the store's timestamps hold it."""
     return datetime.now(UTC).replace(tzinfo=None)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows``; Spark's own estimate multiplies a join's sides."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(tables.apply(n).stats().sizeInBytes() for n in range(tables.size()))

@@ -33,7 +33,7 @@ def watch_inbox(
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Ingest each statement as it arrives.
+    """Ingest each statement as it arrives. A path is read once, so every arrival needs its own.
 
     A replayed batch adds nothing twice: the log knows its contents, and each step of the ingest
     resumes where it stopped.

@@ -35,7 +35,7 @@ def test_matches_equal_those_of_a_loop_over_all_patterns(spark):
 
     patterns = [word(random.randint(3, 5)) for _ in range(300)]
     patterns += ["^ab", "ó$", "a.*ż.?b", r"\.1", "[ab]ó(1|ż)", "bbb|óó", "(x$|y)", r"z[$]\$"]
-    patterns += [r"\bżó\b", r"ż\wa", "ab(?!a)", r"(ż)\1a", "(?<=ó)1"]
+    patterns += [r"\bżó\b", r"ż\wa", "ab(?!a)", r"(ż)\1a", "(?<=ó)1", "1a{,2}1"]
     random.shuffle(patterns)
     texts = [None, "", " \xa0", "ó\n", "x\n", "x\n\n", "x\r", "a\nżb", "z$$"]
     texts += [word(random.randint(1, 12)) for _ in range(400)]

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.relational import number_rows
 from ledgermill.operators.skew import Groups
+from ledgermill.runtime import broadcast_if_small
 from tests.builders import values
 from tests.compare import assert_same_rows
+from tests.plans import plan_of
 
 ROWS = 6000
 
@@ -88,6 +90,12 @@ def test_a_salted_join_is_balanced_and_loses_no_row(skewed, tiny_tasks, fixed_sh
     assert_same_rows(joined, skewed.withColumn("count", group_size))
 
 
+@pytest.mark.parametrize(("size", "is_broadcast"), [(10, True), (10**9, False)])
+def test_only_a_small_dimension_is_broadcast(spark, skewed, fixed_shuffles, size, is_broadcast):
+    joined = skewed.join(broadcast_if_small(spark.range(size).toDF("day")), "day", "left")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+
+
 def test_rows_are_numbered_consecutively_across_partitions(skewed, fixed_shuffles):
     numbered, count = number_rows(skewed, ["day", "id"], "number", after=10)
     assert count == ROWS
