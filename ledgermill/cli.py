@@ -8,8 +8,10 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.models.boosted import BoostingSettings
@@ -20,16 +22,18 @@ from ledgermill.operators.ledger import as_one_ledger
 from ledgermill.plans import compaction, full_run, mart, prediction, setup, training
 from ledgermill.plans.aggregates import refresh_aggregates
 from ledgermill.plans.ingest import ingest_arrivals, ingest_folder
-from ledgermill.plans.publish import DEFAULT_SCHEMA, publish_mart, sync_database
+from ledgermill.plans.publish import DEFAULT_SCHEMA, publish_mart, publish_rolling_view
 from ledgermill.plans.replay import replay_categories
 from ledgermill.plans.reports import write_reports
-from ledgermill.runtime import build_session
+from ledgermill.plans.sync import sync_database
+from ledgermill.plans.withdrawal import withdraw_loads
+from ledgermill.runtime import StepsFailed, build_session
 from ledgermill.sources.csv_export import export_csv
 from ledgermill.sources.database import Database
-from ledgermill.sources.file_streams import few_listing_tasks
 from ledgermill.sources.inbox import Archive, Inbox
+from ledgermill.sources.pdf import Decoder
 from ledgermill.sources.settings_files import read_categories, read_rule_book
-from ledgermill.sources.store import Store
+from ledgermill.sources.store import ConcurrentWriteError, Store
 from ledgermill.sources.tables import TableFolder
 from ledgermill.streaming import statements
 
@@ -40,10 +44,6 @@ PASSWORD_VARIABLE = "LEDGERMILL_DB_PASSWORD"
 PREVIEW_ROWS = 20
 
 
-class StepsFailed(RuntimeError):
-    """Some steps of a job failed. What the others wrote stays in place."""
-
-
 def init(store: Store, categories: str | None, tables: str | None) -> DataFrame:
     """Create the store and seed its categories. Safe to repeat."""
     if tables:
@@ -61,39 +61,46 @@ def migrate(store: Store, url: str, user: str | None) -> None:
     refresh_aggregates(store)
 
 
-def ingest(store: Store, inbox: str, rules: str) -> DataFrame:
+def ingest(store: Store, inbox: str, rules: str, decoder: Decoder | None) -> DataFrame:
     """Load a folder of statements into staging, the facts and the aggregates."""
     book, categories = read_rule_book(store.spark, rules), store.read(schemas.DIM_CATEGORIES)
-    return ingest_folder(store, inbox, book, categories)
+    return ingest_folder(store, inbox, book, categories, decoder)
 
 
-def run(store: Store, inbox: str, rules: str, retrain: bool, trees: int) -> DataFrame:
+def run(
+    store: Store, inbox: str, rules: str, decoder: Decoder | None, retrain: bool, trees: int
+) -> DataFrame:
     """Ingest, write the reports, retrain if asked to, and forecast the next month."""
     book, categories = read_rule_book(store.spark, rules), store.read(schemas.DIM_CATEGORIES)
-    result = full_run.run_everything(
-        store, inbox, book, categories, train=retrain, boosting=BoostingSettings(trees=trees)
-    )
-    _raise_on(result.failures)
-    return result.accounts
+    settings = {"train": retrain, "boosting": BoostingSettings(trees=trees), "decoder": decoder}
+    return full_run.run_everything(store, inbox, book, categories, **settings).complete().accounts
 
 
-def watch(store: Store, inbox: str, rules: str, interval: str) -> None:
+def watch(store: Store, inbox: str, rules: str, decoder: Decoder | None, interval: str) -> None:
     """Ingest statements as they arrive, until stopped."""
     folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
-    progress = f"{store.root}/_streams/watch"
-    with few_listing_tasks(store.spark):
-        statements.watch_inbox(store, folder, book, progress, interval).awaitTermination()
+    progress = f"{store.root}/_sweeps/watch"
+    watching = statements.watch_inbox(store, folder, book, progress, interval, decoder=decoder)
+    watching.awaitTermination()
 
 
-def catch_up(store: Store, inbox: str, rules: str, archive: str) -> DataFrame:
+def catch_up(
+    store: Store, inbox: str, rules: str, decoder: Decoder | None, archive: str
+) -> DataFrame:
     """Ingest the statements that are waiting, move them to the archive, and stop."""
     spark, before = store.spark, store.snapshot().version
-    load = partial(ingest_arrivals, book=read_rule_book(spark, rules))
-    progress = f"{store.root}/_streams/catch-up"
+    load = partial(ingest_arrivals, book=read_rule_book(spark, rules), decoder=decoder)
+    progress = f"{store.root}/_sweeps/catch-up"
     statements.catch_up(store, Inbox(spark, inbox), Archive(spark, archive), progress, load)
     return store.snapshot().read(schemas.ARCHIVED, after=before)
 
 
+def withdraw(store: Store, loads: Sequence[int]) -> DataFrame:
+    """Take loads back out of the log, staging and the mart, and show the facts that went."""
+    named = store.read(schemas.LOADS).where(F.col("load_id").isin(*loads))
+    return withdraw_loads(store, named)
+
+
 def resume(store: Store, rules: str) -> DataFrame:
     """Compare all of staging with the mart and insert whatever a stop left behind."""
     return mart.resume(store, read_rule_book(store.spark, rules))
@@ -129,8 +136,7 @@ def reports(store: Store, combined: bool) -> DataFrame:
     """Write the standard reports below the store's folder 'reports'."""
     written = write_reports(_facts(store, combined), f"{store.root}/reports")
     log.info("Reports are in %s", written.folder)
-    _raise_on(written.failures)
-    return written.written["kpi_summary"]
+    return written.complete().written["kpi_summary"]
 
 
 def train(store: Store, if_due: bool, trees: int) -> None:
@@ -154,22 +160,25 @@ def export(store: Store, folder: str) -> None:
 def publish(store: Store, schema: str) -> DataFrame:
     """Publish the mart's tables and views in Spark's catalog."""
     facts, categories = map(store.snapshot().read, (schemas.FACTS, schemas.DIM_CATEGORIES))
-    return publish_mart(facts, categories, f"{store.root}/published", schema)
+    totals = publish_mart(facts, categories, f"{store.root}/published", schema)
+    publish_rolling_view(store.spark, schema)
+    return totals
 
 
 def sync(store: Store, url: str, user: str | None) -> DataFrame:
     """Bring a relational database up to date with the mart."""
-    tables = (schemas.FACTS, schemas.DIM_CATEGORIES, schemas.FORECASTS)
+    tables = (schemas.FACTS, schemas.DIM_CATEGORIES, schemas.FORECASTS, schemas.WITHDRAWN)
     return sync_database(_database(store, url, user), *map(store.snapshot().read, tables))
 
 
 COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     init: ("--categories", "--tables"),
     migrate: ("--url", "--user"),
-    ingest: ("--inbox", "--rules"),
-    run: ("--inbox", "--rules", "--retrain", "--trees"),
-    watch: ("--inbox", "--rules", "--interval"),
-    catch_up: ("--inbox", "--rules", "--archive"),
+    ingest: ("--inbox", "--rules", "--decoder"),
+    run: ("--inbox", "--rules", "--decoder", "--retrain", "--trees"),
+    watch: ("--inbox", "--rules", "--decoder", "--interval"),
+    catch_up: ("--inbox", "--rules", "--decoder", "--archive"),
+    withdraw: ("--loads",),
     resume: ("--rules",),
     refresh: (),
     compact: (),
@@ -188,10 +197,12 @@ OPTIONS = {
     "--archive": {"required": True, "help": "folder to which handled statements are moved"},
     "--categories": {"help": "Parquet table of categories, in place of the standard ones"},
     "--combined": {"action": "store_true", "help": "treat all accounts as one ledger"},
-    "--folder": {"required": True, "help": "folder that holds the exports"},
+    "--decoder": {"type": resolve_name, "help": "module:function that unpacks a PDF's words"},
+    "--folder": {"required": True, "help": "folder that holds the export"},
     "--if-due": {"action": "store_true", "help": "only if enough new transactions have arrived"},
     "--inbox": {"required": True, "help": "folder of statement files"},
     "--interval": {"default": "1 minute", "help": "how often to look for new files"},
+    "--loads": {"type": int, "nargs": "+", "required": True, "help": "ids from the load log"},
     "--model-version": {"help": "use the models of this version, or the last ones before it"},
     "--months": {"type": int, "default": HORIZON_MONTHS, "help": "months to forecast"},
     "--retrain": {"action": "store_true", "help": "retrain the models before forecasting"},
@@ -215,7 +226,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         if command is not init and not store.snapshot().version:
             raise FileNotFoundError(f"No store at {store.root}; create it with 'init'")
         result = command(store, **options)
-    except (FileNotFoundError, StepsFailed) as error:
+    except (FileNotFoundError, StepsFailed, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
     if result is not None and output:
@@ -247,8 +258,3 @@ def _database(store: Store, url: str, user: str | None) -> Database:
 def _facts(store: Store, combined: bool) -> DataFrame:
     facts = store.read(schemas.FACTS)
     return as_one_ledger(facts) if combined else facts
-
-
-def _raise_on(failures: Mapping[str, str]) -> None:
-    if failures:
-        raise StepsFailed(f"These steps failed: {', '.join(sorted(failures))}")

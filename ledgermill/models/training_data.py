@@ -7,7 +7,7 @@ rows to them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -64,9 +64,11 @@ class TrainingData:
     categories: tuple[str, ...]
 
     @classmethod
-    def from_monthly(cls, monthly: DataFrame) -> TrainingData:
+    def from_monthly(
+        cls, monthly: DataFrame, hold: Callable[[DataFrame], DataFrame] = materialize
+    ) -> TrainingData:
         """Derive the features once, for all the fits that follow."""
-        features = materialize(lag_features(monthly))
+        features = hold(lag_features(monthly))
         codes = features.select("category_code").distinct()
         rows = collect_bounded(codes, MAX_CATEGORIES, "categories")
         return cls(features, tuple(sorted(code for (code,) in rows)))

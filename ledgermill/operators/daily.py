@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import expense_amount, from_cents, or_zero, to_cents, total
+from ledgermill.operators.ledger import as_tallies
 
 WEEK_DAYS = 7
 MONTH_DAYS = 30
@@ -89,7 +90,8 @@ def spending_trend(facts: DataFrame) -> DataFrame:
     in_range = F.col("spend_date").between(
         F.min(expense_day).over(account), F.max(expense_day).over(account)
     )
-    days = active_days(facts, F.min_by("balance_pln", "transaction_id").alias("first_balance"))
+    first_balance = F.min_by("first_balance", "first_id").alias("first_balance")
+    days = active_days(as_tallies(facts), first_balance)
     return (
         with_rolling_sums(fill_quiet_days(days))
         .withColumn("rolling_30d_spend", F.when(in_range, F.col("rolling_30d_spend")))

@@ -56,6 +56,20 @@ def ledger_order(facts: DataFrame) -> DataFrame:
     return scanned.select("transaction_id", *_ACCOUNT_DAY, seq, _gap())
 
 
+def with_ledger_steps(facts: DataFrame) -> DataFrame:
+    """Add each fact's ``seq`` in its account's ledger and its ``balance_change``."""
+    scanned = Groups.measure(facts, "account_id").scan(
+        facts,
+        [F.col("transaction_date")],
+        F.col("transaction_id"),
+        sum_before={"seq": F.lit(1)},
+        previous={"previous_balance": F.col("balance_pln")},
+    )
+    change = (F.col("balance_pln") - F.col("previous_balance")).cast(TOTAL)
+    steps = {"seq": F.col("seq") + 1, "balance_change": change}
+    return scanned.withColumns(steps).drop("previous_balance")
+
+
 def rolling_spend(facts: DataFrame) -> DataFrame:
     """The account's spend over the 7 and 30 days that end with each fact's day."""
     days = with_rolling_sums(active_days(facts)).withColumnRenamed("spend_date", "transaction_date")
@@ -135,6 +149,13 @@ def enrich(categorized: DataFrame, row_id: str = "raw_id") -> DataFrame:
     )
 
 
+def enrich_each_statement(categorized: DataFrame, row_id: str = "raw_id") -> DataFrame:
+    """Like ``enrich``, but every ``load_id`` is a ledger of its own that sees no other rows."""
+    by_load = {"_account": F.col("account_id"), "account_id": F.col("load_id")}
+    enriched = enrich(categorized.withColumns(by_load), row_id)
+    return enriched.withColumn("account_id", F.col("_account")).drop("_account")
+
+
 def _day_features() -> dict[str, Column]:
     return {
         "day_name": dates.day_name(F.weekday("transaction_date")),

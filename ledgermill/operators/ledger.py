@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import calendar_columns, period_of
@@ -14,6 +14,44 @@ def expenses(facts: DataFrame) -> DataFrame:
     return facts.where(is_expense()).withColumn("abs_amount", F.abs("amount_pln"))
 
 
+def daily_tallies(facts: DataFrame) -> DataFrame:
+    """The facts summed per account, day, category and sign, in the form of ``as_tallies``.
+
+    A tally has the columns of a fact that reports use, with the id and balance of its last fact.
+    So reports that need neither merchants nor single rows can all start from this smaller table.
+    """
+    amount, number = F.col("amount_pln"), F.col("transaction_id")
+    key = "account_id", "transaction_date", "category_code", (amount < 0).alias("is_debit")
+    return facts.groupBy(*key).agg(
+        F.sum(amount).alias("amount_pln"),
+        F.max(number).alias("transaction_id"),
+        F.max_by("balance_pln", number).alias("balance_pln"),
+        F.count("*").alias("fact_count"),
+        F.max(F.abs(amount)).alias("largest_amount"),
+        F.min(number).alias("first_id"),
+        F.min_by("balance_pln", number).alias("first_balance"),
+    )
+
+
+def as_tallies(facts: DataFrame) -> DataFrame:
+    """Each fact as a tally of one. Rows that are tallies already stay as they are."""
+    if "fact_count" in facts.columns:
+        return facts
+    return facts.withColumns(
+        {
+            "fact_count": F.lit(1),
+            "largest_amount": F.abs("amount_pln"),
+            "first_id": F.col("transaction_id"),
+            "first_balance": F.col("balance_pln"),
+        }
+    )
+
+
+def expense_count() -> Column:
+    """Aggregate over tallies: the number of expenses, null if there is none."""
+    return F.sum(F.when(is_expense(), F.col("fact_count")))
+
+
 def as_one_ledger(facts: DataFrame) -> DataFrame:
     """File all facts under the null account, so that any operator treats them as one ledger."""
     return facts.withColumn("account_id", F.lit(None).cast("string"))

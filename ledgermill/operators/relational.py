@@ -5,7 +5,7 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ from ledgermill.runtime import materialize
 # monotonically_increasing_id keeps a row's place within its partition in this many low bits.
 _PLACE_BITS = 33
 
+# Ids are summarized in this many blocks, and then described by this many ranges.
+_ID_BLOCKS, _ID_RANGES = 4096, 32
+
+INSERT, UPDATE, DELETE = "insert", "update", "delete"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
@@ -36,6 +41,34 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def row_changes(held: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows to insert, update or delete, named in ``change``, so that one table is the other."""
+    old, new = (
+        rows.select(*key, F.struct(*wanted.columns).alias(name))
+        for name, rows in (("old", held), ("new", wanted))
+    )
+    change = F.when(F.isnull("old"), INSERT).when(F.isnull("new"), DELETE).otherwise(UPDATE)
+    return (
+        join_null_safe(new, old, key, "full")
+        .where(~F.equal_null("old", "new"))
+        .select(F.coalesce("new", "old").alias("row"), change.alias("change"))
+        .select("row.*", "change")
+    )
+
+
+def id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> Column:
+    """A filter of a few ranges that covers the rows' ids, for a Parquet reader to prune by.
+
+    The widest gaps between the ids are left out, so one stray id does not make a scan whole.
+    """
+    block = F.shiftright(name, ((highest - lowest) // _ID_BLOCKS).bit_length())
+    spans = sorted(span[1:] for span in rows.groupBy(block).agg(F.min(name), F.max(name)).collect())
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = sorted([0, *by_gap[: _ID_RANGES - 1], len(spans)])
+    ranges = (f"{name} BETWEEN {spans[a][0]} AND {spans[b - 1][1]}" for a, b in pairwise(cuts))
+    return F.expr(" OR ".join(ranges))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str
 ) -> DataFrame:

@@ -2,43 +2,78 @@
 
 Appended facts are *folded* into the rows they touch, which reads no earlier fact. Facts that may
 have been seen or changed before make the job *rebuild* the touched rows, which is safe to repeat.
-Either way only the touched months are rewritten.
+Either way rows are written only for the accounts and months that the facts touch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import period_of, period_start
+from ledgermill.functions.dates import period_of, period_start, year_and_month
 from ledgermill.operators.aggregates import (
     MONTH_KEY,
     daily_cashflow,
     monthly_spending,
-    touched_months,
     with_month_over_month,
 )
 from ledgermill.operators.daily import DAY_KEY
 from ledgermill.operators.ledger import months_of
 from ledgermill.operators.relational import join_null_safe
 from ledgermill.runtime import run_together
-from ledgermill.schemas import DAILY, FACTS, MONTHLY
+from ledgermill.schemas import DAILY, FACTS, MONTHLY, Table
 from ledgermill.sources.store import Snapshot, Store, Transaction
 
 # The last commit whose facts are counted in the aggregate tables.
 AGGREGATED_THROUGH = "aggregated_through"
 
 
+@dataclass(frozen=True)
+class Touched:
+    """The accounts and months in which some facts lie; ``months`` are their periods."""
+
+    facts: DataFrame
+    months: Collection[int]
+
+    def around(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
+        """The rows of a touched account and month, or of that account in a month nearby."""
+        return join_null_safe(rows, self._keys(before, after), MONTH_KEY, "left_semi")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The rows whose account and month are not touched."""
+        return join_null_safe(rows, self._keys(0, 0), MONTH_KEY, "left_anti")
+
+    def on_days(self, rows: DataFrame) -> DataFrame:
+        """The rows of an account and day with one of the facts."""
+        days = self.facts.select("account_id", "transaction_date").toDF(*DAY_KEY).distinct()
+        return join_null_safe(rows, days, DAY_KEY, "left_semi")
+
+    def stored(self, snapshot: Snapshot, table: Table, before: int, after: int) -> DataFrame:
+        """A table's rows ``around`` the touched ones. No other month is scanned."""
+        return self.around(snapshot.read(table, widened(self.months, before, after)), before, after)
+
+    def _keys(self, before: int, after: int) -> DataFrame:
+        own = self.facts.select("account_id", period_of("transaction_date").alias("at")).distinct()
+        nearby = own.withColumn("at", F.explode(F.sequence(own.at - before, own.at + after)))
+        return nearby.select("account_id", *year_and_month(period_start(F.col("at"))))
+
+
 def refresh_aggregates(store: Store) -> None:
     """Fold the facts committed since the last refresh into the monthly and daily tables."""
     with store.transaction() as tx:
-        counted = tx.mark(AGGREGATED_THROUGH)
-        if parts := tx.parts(FACTS, after=counted):
-            months = {period for part in parts for period in part.months}
-            fold_facts(tx, tx.read(FACTS, after=counted), months)
-            tx.set_mark(AGGREGATED_THROUGH, tx.version)
+        fold_uncounted_facts(tx)
+
+
+def fold_uncounted_facts(tx: Transaction) -> None:
+    """Bring both tables up to date with the facts, as part of a transaction."""
+    counted = tx.mark(AGGREGATED_THROUGH)
+    if parts := tx.parts(FACTS, after=counted):
+        months = {period for part in parts for period in part.months}
+        fold_facts(tx, tx.read(FACTS, after=counted), months)
+        tx.mark_this_commit(AGGREGATED_THROUGH)
 
 
 def current_monthly_spending(snapshot: Snapshot) -> DataFrame:
@@ -49,33 +84,46 @@ def current_monthly_spending(snapshot: Snapshot) -> DataFrame:
 
 def fold_facts(tx: Transaction, facts: DataFrame, months: Collection[int]) -> None:
     """Add facts that lie in ``months`` and have not been counted yet to both tables."""
-    monthly = monthly_spending(facts, tx.read(MONTHLY, widened(months, 1, 1)))
-    daily = daily_cashflow(facts, tx.read(DAILY, months))
+    touched = Touched(facts, months)
+    monthly = monthly_spending(facts, touched.stored(tx, MONTHLY, 1, 1))
+    daily = daily_cashflow(facts, touched.on_days(tx.read(DAILY, months)))
     run_together(
         tx.store.spark,
-        lambda: _write_monthly(tx, monthly, months),
-        lambda: tx.replace_months(DAILY, daily, months),
+        lambda: _write_monthly(tx, monthly, touched),
+        lambda: tx.upsert(DAILY, daily, months),
     )
 
 
+def rebuild_aggregates(tx: Transaction, facts: DataFrame, changed: DataFrame) -> None:
+    """Recompute both tables from ``facts`` where the ``changed`` ones lie, or lay.
+
+    The tables must have been current before this transaction changed the facts.
+    """
+    run_together(
+        tx.store.spark,
+        lambda: rebuild_monthly(tx, facts, changed),
+        lambda: rebuild_daily(tx, facts, changed),
+    )
+    tx.mark_this_commit(AGGREGATED_THROUGH)
+
+
 def rebuild_monthly(tx: Transaction, facts: DataFrame, received: DataFrame) -> None:
     """Recompute from ``facts`` the accounts and months in which the ``received`` ones lie."""
     if months := months_of(received):
-        rebuilt = monthly_spending(_within(facts, months))
+        touched, rebuilt = Touched(received, months), monthly_spending(_within(facts, months))
         if tx.parts(MONTHLY):
-            stored = tx.read(MONTHLY, widened(months, 1, 1))
-            rebuilt = _upserted(stored, rebuilt, touched_months(received).select(*MONTH_KEY))
-        _write_monthly(tx, rebuilt, months)
+            neighbours = touched.outside(touched.stored(tx, MONTHLY, 1, 1))
+            rebuilt = touched.around(rebuilt).union(neighbours.select(*rebuilt.columns))
+        _write_monthly(tx, rebuilt, touched, outdated=touched.stored(tx, MONTHLY, 0, 0))
 
 
 def rebuild_daily(tx: Transaction, facts: DataFrame, received: DataFrame) -> None:
     """Recompute from ``facts`` the accounts and days on which the ``received`` ones lie."""
     if months := months_of(received):
-        rebuilt = daily_cashflow(_within(facts, months))
+        touched, rebuilt = Touched(received, months), daily_cashflow(_within(facts, months))
         if tx.parts(DAILY):
-            days = received.select("account_id", "transaction_date").toDF(*DAY_KEY).distinct()
-            rebuilt = _upserted(tx.read(DAILY, months), rebuilt, days)
-        tx.replace_months(DAILY, rebuilt, months)
+            rebuilt = touched.on_days(rebuilt)
+        tx.upsert(DAILY, rebuilt, months, outdated=touched.on_days(tx.read(DAILY, months)))
 
 
 def widened(months: Collection[int], before: int, after: int) -> set[int]:
@@ -83,14 +131,14 @@ def widened(months: Collection[int], before: int, after: int) -> set[int]:
     return {period + step for period in months for step in range(-before, after + 1)}
 
 
-def _write_monthly(tx: Transaction, totals: DataFrame, changed: Collection[int]) -> None:
-    """Write the changed months and the ones after them, whose change columns depend on them."""
-    tx.replace_months(MONTHLY, with_month_over_month(totals), widened(changed, 0, 1))
-
-
-def _upserted(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame) -> DataFrame:
-    kept = join_null_safe(stored.select(*rebuilt.columns), touched, touched.columns, "left_anti")
-    return kept.unionByName(join_null_safe(rebuilt, touched, touched.columns, "left_semi"))
+def _write_monthly(
+    tx: Transaction, totals: DataFrame, touched: Touched, outdated: DataFrame | None = None
+) -> None:
+    """Write the touched months and the ones after them, whose change columns depend on them."""
+    rows = with_month_over_month(totals)
+    if tx.parts(MONTHLY):
+        rows = touched.around(rows, after=1)
+    tx.upsert(MONTHLY, rows, widened(touched.months, 0, 1), outdated)
 
 
 def _within(facts: DataFrame, months: Collection[int]) -> DataFrame:

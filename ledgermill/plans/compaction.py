@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from ledgermill.plans.aggregates import AGGREGATED_THROUGH
 from ledgermill.plans.mart import LOADED_THROUGH
-from ledgermill.schemas import FACTS, LOADS, PROCESSED, REJECTS, STAGED
+from ledgermill.schemas import (
+    DAILY,
+    FACTS,
+    LOADS,
+    MONTHLY,
+    PROCESSED,
+    REJECTS,
+    ROLLING,
+    SEEN,
+    STAGED,
+)
 from ledgermill.sources.store import Store
 
 # The last commit whose folders have been merged.
@@ -14,7 +24,8 @@ COMPACTED_THROUGH = "compacted_through"
 def compact(store: Store) -> None:
     """Merge what the loads since the last compaction appended. No row changes.
 
-    Each row is rewritten once. Loads that have not reached the aggregates yet wait for a later run.
+    Each appended row is rewritten once. Loads that have not reached the aggregates yet wait for a
+    later run. The aggregates lose their superseded rows, which every read has to pass over.
     """
     with store.transaction() as tx:
         unfinished = [
@@ -23,7 +34,9 @@ def compact(store: Store) -> None:
         ]
         first_unfinished = min((part.version for part in unfinished), default=tx.version)
         settled = range(tx.mark(COMPACTED_THROUGH) + 1, first_unfinished)
-        for table in (LOADS, STAGED, PROCESSED, REJECTS, FACTS):
+        for table in (LOADS, STAGED, PROCESSED, REJECTS, FACTS, SEEN):
             tx.merge_parts(table, settled)
         if tx.is_changed:
             tx.set_mark(COMPACTED_THROUGH, settled[-1])
+        for table in (MONTHLY, DAILY, ROLLING):
+            tx.merge_revisions(table)

@@ -1,4 +1,4 @@
-"""Handing the mart to SQL and dashboard clients, through Spark's catalog or a database."""
+"""Handing the mart to SQL and dashboard clients through Spark's catalog."""
 
 from __future__ import annotations
 
@@ -9,27 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import TOTAL
-from ledgermill.operators.aggregates import (
-    CATEGORY_MONTH_KEY,
-    daily_cashflow,
-    monthly_spending,
-    with_month_over_month,
-)
-from ledgermill.operators.daily import DAY_KEY
+from ledgermill.operators.aggregates import monthly_spending, with_month_over_month
+from ledgermill.operators.daily import MONTH_DAYS, WEEK_DAYS
 from ledgermill.operators.ledger import with_row_features
 from ledgermill.operators.rankings import LEADERBOARD_MERCHANTS
 from ledgermill.operators.relational import union_all
-from ledgermill.runtime import materialize, run_together
-from ledgermill.schemas import (
-    DAILY,
-    DIM_CATEGORIES,
-    FACT_TRANSACTIONS,
-    FACTS,
-    FORECASTS,
-    MONTHLY,
-    Table,
-)
-from ledgermill.sources.database import Database
+from ledgermill.runtime import run_together
+from ledgermill.schemas import DAILY, DIM_CATEGORIES, FACTS, FORECASTS, MONTHLY, Table
 from ledgermill.sources.filesystem import Folder
 
 DEFAULT_SCHEMA = "ledger_mart"
@@ -86,6 +72,31 @@ VIEWS = {
     """,
 }
 
+ROLLING_VIEW = "v_transactions_rolling"
+
+# The windows run over one row per account and day, however busy the account is.
+_FACTS_WITH_ROLLING_SPEND = """
+    SELECT facts.*, days.rolling_7d_spend, days.rolling_30d_spend
+    FROM {schema}.fact_transactions facts
+    JOIN (
+        SELECT account_id, transaction_date,
+               CAST(sum(spent) OVER (
+                   PARTITION BY account_id ORDER BY unix_date(transaction_date)
+                   RANGE {earlier_week_days} PRECEDING
+               ) AS {total}) AS rolling_7d_spend,
+               CAST(sum(spent) OVER (
+                   PARTITION BY account_id ORDER BY unix_date(transaction_date)
+                   RANGE {earlier_month_days} PRECEDING
+               ) AS {total}) AS rolling_30d_spend
+        FROM (
+            SELECT account_id, transaction_date, sum(IF(is_expense = 1, abs_amount, 0.00)) AS spent
+            FROM {schema}.fact_transactions
+            GROUP BY account_id, transaction_date
+        )
+    ) days
+    ON facts.account_id <=> days.account_id AND facts.transaction_date = days.transaction_date
+"""
+
 # The column by whose sum a client can check that it received an object whole.
 CONTROL_COLUMNS = {
     FACTS.name: "amount_pln",
@@ -124,47 +135,29 @@ def publish_mart(
         spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {definition}")
     kinds = {table.name: "table" for table, _ in tables} | dict.fromkeys(VIEWS, "view")
     return union_all(
-        _control_totals(name, spark.table(f"{schema}.{name}"), object_kind=kind)
+        control_totals(name, spark.table(f"{schema}.{name}"), object_kind=kind)
         for name, kind in kinds.items()
     )
 
 
-def sync_database(
-    database: Database, facts: DataFrame, categories: DataFrame, forecasts: DataFrame
-) -> DataFrame:
-    """Bring a database up to date with the mart; return each table's control totals.
+def publish_rolling_view(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> str:
+    """Define the published facts with their 7-day and 30-day spend as a view; return its name.
 
-    Facts and categories that it lacks are inserted. The aggregates are computed by Spark over the
-    database's facts and the new ones, and upserted together with the current ``forecasts``.
+    The sums are derived when the view is read, so a back-dated fact corrects earlier ones.
     """
-    held = FACT_TRANSACTIONS.empty(database.spark)
-    if database.has_table(FACT_TRANSACTIONS):
-        held = materialize(database.read(FACT_TRANSACTIONS, split_by="raw_id"))
-    missing = FACT_TRANSACTIONS.conform(facts.join(held, "raw_id", "left_anti"))
-    everything = held.unionByName(missing)
-    monthly = with_month_over_month(monthly_spending(everything))
-    steps = [
-        (database.insert_missing, FACT_TRANSACTIONS, missing, ["raw_id"]),
-        (database.insert_missing, DIM_CATEGORIES, categories, ["category_id"]),
-        (database.upsert, MONTHLY, monthly, CATEGORY_MONTH_KEY),
-        (database.upsert, DAILY, daily_cashflow(everything), DAY_KEY),
-        (database.upsert, FORECASTS, forecasts, CATEGORY_MONTH_KEY),
-    ]
-    written = run_together(database.spark, *(partial(*step) for step in steps))
-    totals = union_all(
-        _control_totals(table.name, database.read(table), rows_written=count)
-        for (_, table, _, _), count in zip(steps, written)
-    )
-    return materialize(totals.withColumn("rows_written", F.col("rows_written").cast("long")))
+    days = {"earlier_week_days": WEEK_DAYS - 1, "earlier_month_days": MONTH_DAYS - 1}
+    definition = _FACTS_WITH_ROLLING_SPEND.format(schema=schema, total=TOTAL, **days)
+    spark.sql(f"CREATE OR REPLACE VIEW {schema}.{ROLLING_VIEW} AS {definition}")
+    return f"{schema}.{ROLLING_VIEW}"
 
 
-def _point_table_at(spark: SparkSession, name: str, table: Table, folder: str) -> None:
-    at = {"folder": folder}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION :folder", at)
-    spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", at)
+def add_published_facts(facts: DataFrame, schema: str = DEFAULT_SCHEMA) -> None:
+    """Append facts to the published fact table. Its views follow; the monthly table does not."""
+    FACTS.conform(with_row_features(facts)).write.insertInto(f"{schema}.{FACTS.name}")
 
 
-def _control_totals(name: str, rows: DataFrame, **labels: str | int) -> DataFrame:
+def control_totals(name: str, rows: DataFrame, **labels: str | int) -> DataFrame:
+    """One row with an object's name, the labels, its row count and its control total."""
     control = F.sum(CONTROL_COLUMNS[name]) if name in CONTROL_COLUMNS else F.lit(None)
     return rows.agg(
         F.lit(name).alias("object_name"),
@@ -172,3 +165,9 @@ def _control_totals(name: str, rows: DataFrame, **labels: str | int) -> DataFram
         F.count("*").alias("row_count"),
         control.cast(TOTAL).alias("control_total"),
     )
+
+
+def _point_table_at(spark: SparkSession, name: str, table: Table, folder: str) -> None:
+    at = {"folder": folder}
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION :folder", at)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", at)

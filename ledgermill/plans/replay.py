@@ -10,11 +10,11 @@ from ledgermill.operators.categories import RuleBook, categorize, with_category_
 from ledgermill.operators.ledger import months_of, with_row_features
 from ledgermill.plans.aggregates import (
     AGGREGATED_THROUGH,
-    rebuild_daily,
-    rebuild_monthly,
+    fold_uncounted_facts,
+    rebuild_aggregates,
     refresh_aggregates,
 )
-from ledgermill.runtime import materialize, run_together
+from ledgermill.runtime import materialize
 from ledgermill.schemas import DIM_CATEGORIES, FACTS
 from ledgermill.sources.store import Store
 
@@ -54,20 +54,13 @@ def _rewrite(store: Store, book: RuleBook, changes: DataFrame, months: set[int])
 
     Matching the rules a second time costs less than shuffling the facts to meet the changes.
     """
-    is_aggregated = store.snapshot().mark(AGGREGATED_THROUGH) > 0
-    if is_aggregated:
-        refresh_aggregates(store)
     with store.transaction() as tx:
+        if is_aggregated := tx.mark(AGGREGATED_THROUGH) > 0:
+            fold_uncounted_facts(tx)
         facts = _refiled(tx.read(FACTS, months), book, tx.read(DIM_CATEGORIES))
         tx.replace_months(FACTS, with_row_features(facts), months)
         if is_aggregated:
-            rewritten = tx.read(FACTS, months)
-            run_together(
-                store.spark,
-                lambda: rebuild_monthly(tx, rewritten, changes),
-                lambda: rebuild_daily(tx, rewritten, changes),
-            )
-            tx.set_mark(AGGREGATED_THROUGH, tx.version)
+            rebuild_aggregates(tx, tx.read(FACTS, months), changes)
 
 
 def _refiled(facts: DataFrame, book: RuleBook, categories: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ def load_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_monthly_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw staged rows to monthly spend per category and its change from the month before."""
     tables = TableFolder(spark, data_dir)
-    rows = categorized_staging(tables, "account_id", "transaction_date", "amount_pln")
+    # Spark cannot move a filter past the rule matching, and credits are never spending.
+    debits = categories.categorize(tables.staged.where("amount_pln < 0"), tables.rule_book())
+    rows = once_each(debits, "account_id", "transaction_date", "amount_pln", "category_code")
     monthly = aggregates.with_month_over_month(aggregates.monthly_spending(rows))
     return monthly.drop("avg_transaction", "max_transaction", "min_transaction")
 

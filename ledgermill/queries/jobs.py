@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.functions.dates import timestamp_literal
-from ledgermill.functions.money import or_zero
-from ledgermill.operators import aggregates
+from ledgermill.functions.money import or_zero, total
+from ledgermill.operators import aggregates, features
 from ledgermill.operators.relational import join_null_safe
-from ledgermill.plans import mart, replay
+from ledgermill.operators.staging import PARTIAL
+from ledgermill.plans import mart, publish, replay, withdrawal
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly
-from ledgermill.plans.publish import publish_mart
+from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.reports import write_reports
 from ledgermill.plans.setup import adopt_tables, init_store
 from ledgermill.plans.staging import stage_statements
@@ -87,6 +88,50 @@ def mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chronological_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the new statements into an empty mart; each fact's place in time, however printed."""
+    tables = TableFolder(spark, data_dir)
+    store = store_over(tables, schemas.LOADS, schemas.DIM_CATEGORIES)
+    ingest_arrivals(store, arrivals_from_table(tables.files), tables.rule_book())
+    state = store.snapshot()
+    facts = state.read(schemas.FACTS)
+    days = state.read(schemas.DAILY).withColumnRenamed("spend_date", "transaction_date")
+    day_key = ["account_id", "transaction_date"]
+    return (
+        join_null_safe(features.with_ledger_steps(facts), days, day_key)
+        .join(state.read(schemas.STAGED).select("raw_id", "line_no"), "raw_id")
+        .join(state.read(schemas.LOADS).select("load_id", "file_id", "newest_first"), "load_id")
+        .select(
+            "file_id",
+            "line_no",
+            *day_key,
+            "balance_pln",
+            "newest_first",
+            "seq",
+            "balance_change",
+            "closing_balance",
+        )
+    )
+
+
+def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw all partial loads; per account and month that lost facts, what is left of it."""
+    store = store_over(TableFolder(spark, data_dir), schemas.LOADS, schemas.STAGED, schemas.FACTS)
+    faulty = store.read(schemas.LOADS).where(F.col("load_status") == PARTIAL)
+    removed = withdrawal.withdraw_loads(store, faulty)
+    key, count = aggregates.MONTH_KEY, F.count("*")
+    spend = total("total_spend").alias("total_spend")
+    closing_balance = F.max_by("closing_balance", "spend_date").alias("closing_balance")
+    report = removed.groupBy(*key).agg(count.alias("facts_removed"))
+    for table, figures in (
+        (schemas.FACTS, [count.alias("facts_left")]),
+        (schemas.MONTHLY, [count.alias("category_rows"), spend]),
+        (schemas.DAILY, [count.alias("active_days"), closing_balance]),
+    ):
+        report = join_null_safe(report, store.read(table).groupBy(*key).agg(*figures), key, "left")
+    return report.fillna(0, ["facts_left", "category_rows", "total_spend", "active_days"])
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the loads that a stop left between staging and the mart; one row per staged load."""
     tables = TableFolder(spark, data_dir)
@@ -127,13 +172,24 @@ def refresh_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the standard reports; one row per report and account, with its number of rows."""
     facts = TableFolder(spark, data_dir).facts
-    return write_reports(facts, scratch_folder(spark, "reports")).row_counts()
+    return write_reports(facts, scratch_folder(spark, "reports")).complete().row_counts()
 
 
 def mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart's tables and views in the catalog; one row of control totals for each."""
     tables = TableFolder(spark, data_dir)
-    return publish_mart(tables.facts, tables.categories, scratch_folder(spark, "published"))
+    return publish.publish_mart(tables.facts, tables.categories, scratch_folder(spark, "published"))
+
+
+def publish_rolling_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the mart as of a day ago with its rolling view, add the rest and read the view."""
+    tables, schema = TableFolder(spark, data_dir), "ledger_live"
+    earlier, received = _split_off_last_day(tables.facts)
+    publish.publish_mart(earlier, tables.categories, scratch_folder(spark, "published"), schema)
+    view = publish.publish_rolling_view(spark, schema)
+    publish.add_published_facts(received, schema)
+    copied = "transaction_id", "account_id", "transaction_date", "amount_pln", "category_code"
+    return spark.table(view).select(*copied, "is_expense", "rolling_7d_spend", "rolling_30d_spend")
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

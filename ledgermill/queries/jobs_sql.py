@@ -1,7 +1,7 @@
 """What the batch jobs must leave behind, computed from scratch in DuckDB SQL."""
 
 from ledgermill.queries import reports_sql
-from ledgermill.queries.common_sql import IS_EXPENSE, LEDGER, categorized, ledger
+from ledgermill.queries.common_sql import IS_EXPENSE, LEDGER, categorized, ledger, spend_over
 from ledgermill.queries.staging_sql import PENDING_ROWS, PROCESSED_FLAG
 from ledgermill.queries.statements_sql import (
     NEW_FILES,
@@ -123,3 +123,56 @@ SELECT transaction_id, nullif(account_id, '') AS account_id, transaction_date, a
        nullif(category_code, '') AS category_code, category_id, created_at
 FROM fact_transactions
 """
+
+CHRONOLOGICAL_LOAD = f"""
+WITH printed AS (
+    SELECT t.*, arrived_at,
+           lag(balance_pln) OVER file + amount_pln = balance_pln AS downwards,
+           balance_pln + lag(amount_pln) OVER file = lag(balance_pln) OVER file AS upwards
+    FROM ({STATEMENT_PARSE}) t JOIN statement_files USING (file_id)
+    WHERE file_id IN (SELECT file_id FROM ({NEW_FILES}))
+    WINDOW file AS (PARTITION BY file_id ORDER BY line_no)
+),
+files AS (
+    SELECT file_id,
+           CASE WHEN arg_min(transaction_date, line_no) = arg_max(transaction_date, line_no)
+                THEN count(*) FILTER (upwards) > count(*) FILTER (downwards)
+                ELSE arg_min(transaction_date, line_no) > arg_max(transaction_date, line_no)
+           END::INT AS newest_first
+    FROM printed GROUP BY file_id
+),
+ordered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY account_id
+        ORDER BY transaction_date, arrived_at, file_id, if(newest_first = 1, -line_no, line_no)
+    ) AS seq
+    FROM printed JOIN files USING (file_id)
+)
+SELECT file_id, line_no, account_id, transaction_date, balance_pln, newest_first, seq,
+       (balance_pln - lag(balance_pln) OVER (PARTITION BY account_id ORDER BY seq))::DECIMAL(22, 2)
+           AS balance_change,
+       arg_max(balance_pln, seq) OVER (PARTITION BY account_id, transaction_date) AS closing_balance
+FROM ordered
+"""
+
+WITHDRAW_LOADS = f"""
+SELECT account_id, year, month, count(*) FILTER (NOT stays) AS facts_removed,
+       count(*) FILTER (stays) AS facts_left,
+       count(DISTINCT category_code) FILTER (stays AND expense) AS category_rows,
+       coalesce(sum(spend) FILTER (stays), 0)::DECIMAL(22, 2) AS total_spend,
+       count(DISTINCT transaction_date) FILTER (stays) AS active_days,
+       arg_max(balance_pln, (transaction_date, transaction_id)) FILTER (stays) AS closing_balance
+FROM (
+    SELECT *,
+           load_id NOT IN (SELECT load_id FROM statement_loads WHERE load_status = 'PARTIAL') stays
+    FROM {LEDGER}
+)
+GROUP BY 1, 2, 3 HAVING facts_removed > 0
+"""
+
+PUBLISH_ROLLING_VIEW = f"""
+SELECT transaction_id, account_id, transaction_date, amount_pln, category_code,
+       expense::INT AS is_expense, {spend_over(6, day="transaction_date")} AS rolling_7d_spend,
+       {spend_over(29, day="transaction_date")} AS rolling_30d_spend
+FROM (SELECT *, spend AS daily_spend FROM {LEDGER})
+"""

@@ -2,16 +2,31 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.models import attribution, evaluation, forecasting, trend
 from ledgermill.models.boosted import SpendModel
 from ledgermill.models.training_data import LABEL, TrainingData, lag_features
 from ledgermill.operators.aggregates import CATEGORY_MONTH_KEY, monthly_spending
+from ledgermill.operators.forecasts import RETRAIN_THRESHOLD, TREND
+from ledgermill.operators.relational import join_null_safe
+from ledgermill.plans.mart import load_mart
 from ledgermill.plans.prediction import predict
-from ledgermill.plans.training import TrainingRun, retrain, save_spend_model, save_trend_models
+from ledgermill.plans.training import (
+    TrainingRun,
+    is_unseen,
+    retrain,
+    save_spend_model,
+    save_trend_models,
+    train_models,
+)
 from ledgermill.queries.jobs import store_over
-from ledgermill.schemas import FACTS, MODEL_REGISTRY
+from ledgermill.runtime import materialize
+from ledgermill.schemas import DIM_CATEGORIES, FACTS, LOADS, MODEL_REGISTRY, STAGED
 from ledgermill.sources.store import Store
 from ledgermill.sources.tables import TableFolder
 
@@ -77,7 +92,7 @@ def seasonal_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months ahead from each series' trend model, with 80 percent intervals."""
-    monthly = _monthly(spark, data_dir)
+    monthly = materialize(_monthly(spark, data_dir))
     models = trend.fit_seasonal_trends(lag_features(monthly))
     origins = forecasting.forecast_origins(monthly)
     return trend.forecast_trends(models, origins, forecasting.HORIZON_MONTHS)
@@ -102,10 +117,40 @@ def retrain_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(MODEL_REGISTRY).drop("trained_at", "run_folder")
 
 
+def retrain_during_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain while the waiting rows are loaded; per account, what the models have not seen."""
+    tables = TableFolder(spark, data_dir)
+    store = store_over(tables, LOADS, STAGED, FACTS, DIM_CATEGORIES)
+    # The pool is left first, so the load has ended, well or not, when the models are registered.
+    with store.transaction() as registration, ThreadPoolExecutor(1) as pool:
+        mart = store.snapshot()
+        load = pool.submit(inheritable_thread_target(spark)(load_mart), store, tables.rule_book())
+        train_models(mart, registration)
+    load.result()
+
+    state = store.snapshot()
+    ledgers = state.read(FACTS).groupBy("account_id").agg(
+        F.count("*").alias("total_transactions"), F.count_if(is_unseen(state)).alias("unseen")
+    )
+    registered = state.read(MODEL_REGISTRY).where(F.col("model_kind") == TREND)
+    trends = registered.groupBy("account_id").agg(
+        F.count("*").alias("trend_models"),
+        F.sum("n_samples").alias("trend_samples"),
+        F.max("last_month").alias("last_trained_month"),
+    )
+    return (
+        join_null_safe(ledgers, trends, ["account_id"], "left")
+        .fillna(0, ["trend_models", "trend_samples"])
+        .withColumn("unseen_transactions", F.col("unseen"))
+        .withColumn("retrain_due", (F.col("unseen") >= RETRAIN_THRESHOLD).cast("int"))
+        .drop("unseen")
+    )
+
+
 def predict_spending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save new models, then load them, forecast three months with bounds and upsert the result."""
     store = store_over(TableFolder(spark, data_dir), FACTS)
-    retrain(store, assess=False)
+    retrain(store)
     return predict(store)
 
 

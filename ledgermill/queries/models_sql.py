@@ -1,6 +1,7 @@
 """Those model queries in DuckDB SQL whose results no fitting leaves open."""
 
 from ledgermill.queries.common_sql import LEDGER
+from ledgermill.queries.staging_sql import PENDING_ROWS
 
 MONTHLY_LAG_FEATURES = f"""
 WITH months AS (
@@ -48,3 +49,16 @@ SELECT * EXCLUDE (rise, base, noise), if(abs(rise) < 0.0001, 0, rise) AS slope,
        if(abs(base) < 0.0001, 0, base) AS intercept, if(noise < 0.0001, 0, noise) AS residual_std
 FROM fits
 """
+
+RETRAIN_DURING_LOAD = f"""
+SELECT account_id, count(is_new) AS total_transactions, count(n_samples) AS trend_models,
+       coalesce(sum(n_samples), 0)::BIGINT AS trend_samples, max(last_month) AS last_trained_month,
+       count(*) FILTER (is_new) AS unseen_transactions,
+       (unseen_transactions >= 30)::INT AS retrain_due
+FROM (
+    SELECT account_id, false AS is_new FROM fact_transactions
+    UNION ALL BY NAME SELECT account_id, true AS is_new FROM ({PENDING_ROWS})
+    UNION ALL BY NAME SELECT account_id, n_samples, last_month FROM ({TREND_FIT})
+)
+GROUP BY account_id
+"""

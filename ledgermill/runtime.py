@@ -22,6 +22,16 @@ _SPREAD_BYTES_PER_CORE = 256 << 20
 _BROADCAST_BYTES = 1 << 20
 
 
+class StepsFailed(RuntimeError):
+    """Some steps of a job failed. What the others wrote stays in place."""
+
+
+def raise_on(failures: Mapping[str, str]) -> None:
+    """Raise ``StepsFailed`` with each failed step's name and error, if there is any."""
+    if failures:
+        raise StepsFailed("; ".join(f"{step} failed: {error}" for step, error in failures.items()))
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -33,6 +43,7 @@ def build_session(
             "spark.sql.adaptive.skewJoin.enabled": "true",
             # One ingest generates more than the default 100 classes, and a stream repeats it.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

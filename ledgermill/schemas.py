@@ -16,13 +16,15 @@ class Table:
     """A table's name and column types.
 
     A ``by_month`` table has ``year`` and ``month`` columns and can be replaced month by month.
-    ``complete`` derives the columns that files written by another system lack.
+    ``complete`` derives the columns that files written by another system lack. No two rows have
+    the same ``key``, if there is one.
     """
 
     name: str
     columns: Mapping[str, str]
     by_month: bool = False
     complete: Callable[[DataFrame], DataFrame] | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -102,6 +104,7 @@ FACT_TRANSACTIONS = Table(
         "category_id": "bigint",
         "created_at": "timestamp_ntz",
     },
+    key=("raw_id",),
 )
 DIM_CATEGORIES = Table(
     "dim_categories",
@@ -114,6 +117,7 @@ DIM_CATEGORIES = Table(
         "sort_order": "int",
         "created_at": "timestamp_ntz",
     },
+    key=("category_id",),
 )
 CATEGORY_RULES = Table(
     "category_rules",
@@ -173,8 +177,15 @@ _CATEGORY_MONTH = {"account_id": "string", "year": "int", "month": "int", "categ
 _ACCOUNT_DAY = {"account_id": "string", "spend_date": "date", "year": "int", "month": "int"}
 
 LOADS = Table(
-    "statement_loads", {**STATEMENT_LOADS.columns, "file_id": "bigint", "lines_rejected": "bigint"}
+    "statement_loads",
+    {
+        **STATEMENT_LOADS.columns,
+        "file_id": "bigint",
+        "lines_rejected": "bigint",
+        "newest_first": "int",
+    },
 )
+WITHDRAWN = Table("withdrawn_loads", {**LOADS.columns, "withdrawn_at": "timestamp_ntz"})
 STAGED = Table(
     "staged_transactions",
     {
@@ -191,12 +202,15 @@ PROCESSED = Table("processed_rows", {"raw_id": "bigint", "load_id": "bigint"})
 REJECTS = Table(
     "rejected_lines", {"file_id": "bigint", "line_no": "int", "line": "string", "reason": "string"}
 )
+SEEN = Table(
+    "seen_files", {"inbox_name": "string", "modified_ns": "bigint", "listed_bytes": "bigint"}
+)
 ARCHIVED = Table(
     "archived_files",
     {
         "file_id": "bigint",
         "file_hash": "string",
-        "inbox_name": "string",
+        **SEEN.columns,
         "archive_name": "string",
         "run_no": "int",
     },
@@ -233,6 +247,7 @@ MONTHLY = Table(
         "mom_change_pct": RATIO,
     },
     by_month=True,
+    key=tuple(_CATEGORY_MONTH),
 )
 DAILY = Table(
     "agg_daily_spending",
@@ -247,6 +262,7 @@ DAILY = Table(
         "closing_transaction_id": "bigint",
     },
     by_month=True,
+    key=("account_id", "spend_date"),
 )
 ROLLING = Table(
     "agg_rolling_spend",
@@ -258,6 +274,7 @@ ROLLING = Table(
         "spending_velocity": TOTAL,
     },
     by_month=True,
+    key=("account_id", "spend_date"),
 )
 FORECASTS = Table(
     "current_forecasts",
@@ -270,6 +287,7 @@ FORECASTS = Table(
         "prediction_upper": TOTAL,
     },
     by_month=True,
+    key=tuple(_CATEGORY_MONTH),
 )
 MODEL_REGISTRY = Table(
     "model_registry",
@@ -303,6 +321,7 @@ TREND_FITS = Table(
         "variance_linear": "array<double>",
         "variance_quadratic": "double",
         "variance_cubic": "double",
+        "degrees_of_freedom": "double",
         "train_mae": "double",
     },
 )

@@ -1,20 +1,24 @@
 """CSV exports that spreadsheets open correctly and that read back without loss.
 
-Each export is written to a numbered folder of its own. The highest finished number is *the*
-export, so a new one replaces the old one at once and a failed one replaces nothing.
+The export's folder only ever holds one export, so a spreadsheet can import all that is in it. A new
+one is drafted in a history folder beside it, and changes places with the old one once it is whole.
+Nothing is deleted: the history is left to a retention policy.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.runtime import utc_now
 from ledgermill.schemas import Table
 from ledgermill.sources.filesystem import Folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_CURRENT = "export"
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -27,30 +31,27 @@ _DIALECT = {
 }
 
 
-def export_csv(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as the folder's new export and return where its files are."""
+def export_csv(rows: DataFrame, folder: str, history: str | None = None) -> str:
+    """Let ``rows`` replace the folder's export, and return where the files are.
+
+    ``history`` must be on the same file system; by default it is ``<folder>-history``.
+    """
     exports = Folder(rows.sparkSession, folder)
-    target = f"{exports.path}/{_export_name(_next_number(exports))}"
+    earlier = Folder(rows.sparkSession, history or f"{exports.path}-history")
+    stamp = f"{utc_now():%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
     # Every file starts with the first column's name, which can therefore carry the mark.
-    first = rows.columns[0]
-    rows.withColumnRenamed(first, BYTE_ORDER_MARK + first).write.options(**_DIALECT).csv(target)
-    return target
+    marked = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
+    marked.write.options(**_DIALECT).csv(f"{earlier.path}/draft-{stamp}")
+    if exports.exists(_CURRENT):
+        exports.move(_CURRENT, earlier, f"replaced-{stamp}")
+    earlier.move(f"draft-{stamp}", exports, _CURRENT)
+    return f"{exports.path}/{_CURRENT}"
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The folder's current export. Empty strings come back as null."""
+    """The folder's export. Empty strings come back as null."""
     exports = Folder(spark, folder)
-    for number in reversed(range(1, _next_number(exports))):
-        if exports.exists(f"{_export_name(number)}/_SUCCESS"):
-            reader = spark.read.schema(table.ddl).options(**_DIALECT)
-            path = f"{exports.path}/{_export_name(number)}"
-            return reader.csv(path, multiLine=True, mode="FAILFAST")
-    raise FileNotFoundError(f"No finished export in {folder}")
-
-
-def _export_name(number: int) -> str:
-    return f"export-{number:06d}"
-
-
-def _next_number(exports: Folder) -> int:
-    return next(number for number in count(1) if not exports.exists(_export_name(number)))
+    if not exports.exists(_CURRENT):
+        raise FileNotFoundError(f"No finished export in {folder}")
+    reader = spark.read.schema(table.ddl).options(**_DIALECT)
+    return reader.csv(f"{exports.path}/{_CURRENT}", multiLine=True, mode="FAILFAST")

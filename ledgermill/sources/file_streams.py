@@ -2,40 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from ledgermill.schemas import Table
 
 # By default a file stream skips files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
 
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
-    """A reader with a declared schema that takes files of any age."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that arrive in ``folder``."""
-    return file_stream(spark, table.ddl, files_per_batch).parquet(folder)
-
-
-@contextmanager
-def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
-    """While the block runs, streams look a batch's files up with a task per core, not per file."""
-    earlier = spark.conf.get(_LISTING_TASKS_SETTING, None)
-    spark.conf.set(_LISTING_TASKS_SETTING, earlier or spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if earlier is None:
-            spark.conf.unset(_LISTING_TASKS_SETTING)
+    """The rows of the Parquet files that arrive in ``folder``, however old they are."""
+    reader = spark.readStream.schema(table.ddl).option("maxFileAge", _ANY_AGE)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)

@@ -43,6 +43,13 @@ class Folder:
         if self._client.exists(target) or not self._client.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move(self, name: str, folder: Folder, new_name: str) -> None:
+        """Move an entry into another folder, under a name that is not taken there."""
+        source, target = self._entry(name), folder._entry(new_name)
+        self._client.mkdirs(folder._entry(""))
+        if self._client.exists(target) or not self._client.rename(source, target):
+            raise FileExistsError(f"{folder.path}/{new_name}")
+
     def _entry(self, name: str):
         return self._path_class(f"{self.path}/{name}")
 

@@ -4,7 +4,8 @@ Spark writes every change to a new folder. A job ends by adding one numbered com
 the folders of each table, and readers follow the newest such file. A job that stops early leaves
 only folders that nobody reads, and nothing is ever overwritten or deleted.
 
-One job writes at a time. A second writer is refused at its commit and can simply run again.
+Jobs may overlap. One is refused at its commit, and can simply run again, only if another has
+changed a table or mark that it used.
 """
 
 from __future__ import annotations
@@ -19,14 +20,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import row_period
-from ledgermill.operators.relational import union_all
+from ledgermill.operators.relational import join_null_safe, top_per_group, union_all
 from ledgermill.runtime import scratch_folder
 from ledgermill.schemas import Table
 from ledgermill.sources.filesystem import Folder
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job committed to the store while this one was running."""
+    """Another job changed what this one used while it was running."""
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,8 @@ class Part:
     """One folder of a table, and the commit that added it.
 
     ``months`` are the periods for which the folder is current. It ``is_trimmed`` once it also holds
-    rows of months that a later commit replaced.
+    rows of months that a later commit replaced. It ``is_foreign`` if its rows came from another
+    system. With a ``revision`` above 0, its rows supersede earlier ones with the same key.
     """
 
     path: str
@@ -42,6 +44,8 @@ class Part:
     months: Collection[int] = ()
     is_trimmed: bool = False
     is_adopted: bool = False
+    is_foreign: bool = False
+    revision: int = 0
 
 
 class Snapshot:
@@ -50,8 +54,8 @@ class Snapshot:
     def __init__(self, store: Store, version: int, commit: dict):
         self.store = store
         self.version = version
-        self._schemas: dict[str, str] = commit.get("schemas", {})
-        self._marks: dict[str, int] = commit.get("marks", {})
+        self._schemas: dict[str, str] = dict(commit.get("schemas", {}))
+        self._marks: dict[str, int] = dict(commit.get("marks", {}))
         self._parts = {
             name: [Part(**part) for part in parts]
             for name, parts in commit.get("parts", {}).items()
@@ -73,7 +77,14 @@ class Snapshot:
         self, table: Table, months: Collection[int] | None = None, after: int = 0
     ) -> DataFrame:
         """The table's rows, optionally only those of some periods or of later commits."""
-        return self._read_parts(table, self.parts(table, after), months)
+        parts = self.parts(table, after)
+        rows = self._read_parts(table, [part for part in parts if not part.revision], months)
+        if not (revisions := [part for part in parts if part.revision]):
+            return rows
+        revised = self._read_parts(_with_revisions(table), revisions, months)
+        newest = top_per_group(revised, table.key, [F.desc("revision"), "is_removed"], 1, "age")
+        untouched = join_null_safe(rows, revised.select(*table.key), table.key, "left_anti")
+        return untouched.union(newest.where(~F.col("is_removed")).select(*table.columns))
 
     def _read_parts(
         self, table: Table, parts: list[Part], months: Collection[int] | None = None
@@ -107,10 +118,25 @@ class Snapshot:
 class Transaction(Snapshot):
     """The next commit in the making. It reads its own changes; nobody else does yet."""
 
-    is_changed = False
+    def __init__(self, store: Store, version: int, commit: dict):
+        super().__init__(store, version, commit)
+        self.is_changed = False
+        self._base = Snapshot(store, version - 1, commit)
+        self._used_tables: set[str] = set()
+        self._used_marks: set[str] = set()
+        self._own_marks: set[str] = set()
+
+    def mark(self, name: str, default: int = 0) -> int:
+        self._used_marks.add(name)
+        return super().mark(name, default)
+
+    def parts(self, table: Table, after: int = 0) -> list[Part]:
+        self._used_tables.add(table.name)
+        return super().parts(table, after)
 
     def create(self, table: Table) -> None:
         """Declare a table, unless it exists."""
+        self._used_tables.add(table.name)
         self._parts.setdefault(table.name, [])
         if table.name not in self._schemas:
             self._schemas[table.name] = table.ddl
@@ -118,10 +144,16 @@ class Transaction(Snapshot):
 
     def set_mark(self, name: str, value: int) -> None:
         """Set a number that commits with the tables."""
+        self._used_marks.add(name)
         if self._marks.get(name) != value:
             self._marks[name] = value
             self.is_changed = True
 
+    def mark_this_commit(self, name: str) -> None:
+        """Set a mark to the number that this commit gets."""
+        self._own_marks.add(name)
+        self.set_mark(name, self.version)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
         part = self._write(table, rows)
@@ -132,6 +164,40 @@ class Transaction(Snapshot):
         self._add(table, part)
         return written
 
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        months: Collection[int],
+        outdated: DataFrame | None = None,
+    ) -> None:
+        """Let ``rows``, which lie in ``months``, supersede those with their key; write no others.
+
+        ``outdated`` rows are removed unless one of ``rows`` takes their place.
+        """
+        revision = max((part.revision + 1 for part in self.parts(table)), default=0)
+        rows = table.conform(rows).withColumn("is_removed", F.lit(False))
+        if revision and outdated is not None:
+            removed = outdated.select(*{*table.key, "year", "month"})
+            rows = rows.unionByName(removed.withColumn("is_removed", F.lit(True)), True)
+            rows = top_per_group(rows, table.key, ["is_removed"], 1, "place")
+        layout = _with_revisions(table) if revision else table
+        part = self._write(layout, rows.withColumn("revision", F.lit(revision)))
+        self._add(table, replace(part, months=sorted(months), revision=revision))
+
+    def remove_rows(self, table: Table, keys: DataFrame) -> None:
+        """Remove the rows that match ``keys`` in all its columns; rewrite only their folders."""
+        parts = self.parts(table)
+        scans = [self._read_parts(table, [part]) for part in parts]
+        if not scans:
+            return
+        placed = union_all(rows.withColumn("place", F.lit(n)) for n, rows in enumerate(scans))
+        for (n,) in placed.join(keys, keys.columns, "semi").select("place").distinct().collect():
+            kept = self._write(table, scans[n].join(keys, keys.columns, "anti"))
+            origin = {"is_adopted": False, "is_foreign": parts[n].is_adopted or parts[n].is_foreign}
+            self._parts[table.name][n] = replace(parts[n], path=kept.path, **origin)
+            self.is_changed = True
+
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
         """Let ``rows`` take the place of everything that the table holds for these periods."""
         added = self._write(table, rows.where(_in_months(months)))
@@ -156,12 +222,36 @@ class Transaction(Snapshot):
             self._parts[table.name] = [part for part in held if part.path not in paths]
             self._add(table, merged)
 
+    def merge_revisions(self, table: Table) -> None:
+        """Rewrite the months that have revisions with only their current rows."""
+        revisions = [part for part in self.parts(table) if part.revision]
+        if months := {period for part in revisions for period in part.months}:
+            self.replace_months(table, self.read(table, months), months)
+
     def adopt(self, table: Table, path: str, months: Collection[int] = ()) -> None:
         """Count existing Parquet files as part of a table, without copying or changing them."""
         location = Folder(self.store.spark, path).path
         if all(part.path != location for part in self.parts(table)):
             self._add(table, Part(location, self.version, sorted(months), is_adopted=True))
 
+    def follow(self, other: Snapshot) -> None:
+        """Become the commit after ``other``, which came first, if it changed nothing used here."""
+        base, version = self._base, other.version + 1
+        changed = [n for n in self._used_tables if other._parts.get(n) != base._parts.get(n)]
+        changed += [n for n in self._used_marks if other._marks.get(n) != base._marks.get(n)]
+        if changed:
+            raise ConcurrentWriteError(f"Another job changed {', '.join(sorted(changed))}")
+
+        def renumbered(part: Part) -> Part:
+            return replace(part, version=version) if part.version == self.version else part
+
+        tables, marks = self._used_tables & {*self._parts}, self._used_marks & {*self._marks}
+        self._parts = other._parts | {n: list(map(renumbered, self._parts[n])) for n in tables}
+        self._marks = other._marks | {name: self._marks[name] for name in marks}
+        self._marks |= dict.fromkeys(self._own_marks, version)
+        self._schemas = other._schemas | self._schemas
+        self._base, self.version = other, version
+
     def as_commit(self) -> dict:
         """The content of the commit file."""
         parts = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
@@ -210,11 +300,15 @@ class Store:
         newest = self._newest_version()
         transaction = Transaction(self, newest + 1, self._read_commit(newest))
         yield transaction
-        if transaction.is_changed:
+        while transaction.is_changed:
             try:
-                self._commits.create_json(_commit_name(newest + 1), transaction.as_commit())
-            except FileExistsError as clash:
-                raise ConcurrentWriteError(f"{self.root} changed during this job") from clash
+                name = _commit_name(transaction.version)
+                self._commits.create_json(name, transaction.as_commit())
+                return
+            except FileExistsError:
+                if (other := self.snapshot()).version < transaction.version:
+                    raise
+                transaction.follow(other)
 
     def _read_commit(self, version: int) -> dict:
         return self._commits.read_json(_commit_name(version)) if version else {}
@@ -230,6 +324,10 @@ class Store:
         return version
 
 
+def _with_revisions(table: Table) -> Table:
+    return replace(table, columns={**table.columns, "revision": "int", "is_removed": "boolean"})
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"
 

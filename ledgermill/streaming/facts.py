@@ -1,6 +1,6 @@
 """Streams of staged rows and facts that keep the mart and its aggregates current.
 
-Their state is the stored table itself. It is kept by month, so a batch rewrites only the months it
+Their state is the stored table itself. A batch writes rows only for the accounts and months that it
 affects, however far back they lie.
 """
 
@@ -17,7 +17,7 @@ from ledgermill.functions.money import expense_amount, total
 from ledgermill.operators.categories import RuleBook
 from ledgermill.operators.daily import DAY_KEY, with_rolling_sums
 from ledgermill.operators.ledger import months_of
-from ledgermill.plans.aggregates import fold_facts, widened
+from ledgermill.plans.aggregates import Touched, fold_facts, widened
 from ledgermill.plans.mart import reconcile
 from ledgermill.schemas import ROLLING
 from ledgermill.sources.store import Store, Transaction
@@ -57,8 +57,9 @@ def _fold_aggregates(tx: Transaction, facts: DataFrame) -> None:
 
 
 def _fold_rolling_spend(tx: Transaction, facts: DataFrame) -> None:
-    if affected := widened(months_of(facts), 0, _ROLLING_REACH_MONTHS):
-        stored = tx.read(ROLLING, widened(affected, _ROLLING_REACH_MONTHS, 0))
+    if months := months_of(facts):
+        touched, reach = Touched(facts, months), _ROLLING_REACH_MONTHS
+        stored = touched.stored(tx, ROLLING, reach, reach)
         arrived = facts.select(
             "account_id",
             F.col("transaction_date").alias("spend_date"),
@@ -71,4 +72,4 @@ def _fold_rolling_spend(tx: Transaction, facts: DataFrame) -> None:
             .agg(total("daily_spend").alias("daily_spend"))
         )
         rolling = with_rolling_sums(days).select("*", *year_and_month("spend_date"))
-        tx.replace_months(ROLLING, rolling, affected)
+        tx.upsert(ROLLING, touched.around(rolling, after=reach), widened(months, 0, reach))

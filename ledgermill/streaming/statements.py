@@ -2,25 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.categories import RuleBook
+from ledgermill.operators.relational import number_rows
 from ledgermill.operators.statements import fingerprint
 from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.staging import stage_statements
-from ledgermill.schemas import ARCHIVED
-from ledgermill.sources.file_streams import few_listing_tasks
+from ledgermill.schemas import ARCHIVED, SEEN
 from ledgermill.sources.filesystem import Workspace
-from ledgermill.sources.inbox import Archive, Inbox
+from ledgermill.sources.inbox import FILE_VERSION, Archive, Inbox
+from ledgermill.sources.pdf import Decoder
 from ledgermill.sources.store import Store
 from ledgermill.streaming.batches import start
 
-CATCH_UP_RUNS = "catch_up_runs"
-
 # The last commit whose handled files have left the inbox.
 ARCHIVED_THROUGH = "archived_through"
 
@@ -32,19 +31,24 @@ def watch_inbox(
     checkpoint: str,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    decoder: Decoder | None = None,
 ) -> StreamingQuery:
-    """Ingest each statement as it arrives. A path is read once, so every arrival needs its own.
+    """Ingest each statement as it arrives, also under a name that an earlier one had.
 
     A replayed batch adds nothing twice: the log knows its contents, and each step of the ingest
-    resumes where it stopped.
+    resumes where it stopped. A file that cannot be read is logged once and tried in every batch.
     """
 
-    def handle(files: DataFrame, _batch_id: int) -> None:
+    def handle(listed: DataFrame, _batch_id: int) -> None:
+        unseen = listed.join(store.read(SEEN), FILE_VERSION, "left_anti")
         with Workspace(store.spark) as work:
-            ingest_arrivals(store, work.hold(inbox.statements(files)), book, retry=False)
+            for arrivals in _in_batches(inbox, unseen, files_per_batch, work):
+                ingest_arrivals(store, arrivals, book, retry=False, decoder=decoder)
+                if not (handled := arrivals.where(F.isnull("read_error"))).isEmpty():
+                    with store.transaction() as tx:
+                        tx.append(SEEN, handled)
 
-    writer = inbox.stream(files_per_batch).writeStream.foreachBatch(handle)
-    return start(writer, checkpoint, interval)
+    return start(inbox.stream().writeStream.foreachBatch(handle), checkpoint, interval)
 
 
 def catch_up(
@@ -58,30 +62,25 @@ def catch_up(
     """Load and archive the statements waiting in the inbox, then stop. Return the run's number.
 
     A file is loaded first, then entered in the archive's table, and only then moved. The next run
-    completes whatever a stop interrupts. ``load`` stages by default and may do the whole ingest.
+    completes whatever a stop interrupts. A file that cannot be read is logged once and stays. A run
+    with nothing to do commits nothing. ``load`` stages by default and may do the whole ingest.
     """
-    with store.transaction() as tx:
-        run_no = tx.mark(CATCH_UP_RUNS) + 1
-        tx.set_mark(CATCH_UP_RUNS, run_no)
+    runs = []
 
-    def handle(waiting: DataFrame) -> None:
+    def handle(listed: DataFrame, batch_id: int) -> None:
+        runs.append(batch_id + 1)
         with Workspace(store.spark) as work:
-            arrivals = work.hold(waiting)
-            load(store, arrivals, retry=False)
-            named = archive.with_free_names(arrivals)
-            with store.transaction() as tx:
-                tx.append(ARCHIVED, named.withColumn("run_no", F.lit(run_no)))
-        _move_handled_files(store, inbox, archive)
+            for arrivals in _in_batches(inbox, listed, files_per_batch, work):
+                load(store, arrivals, retry=False)
+                if not (handled := arrivals.where(F.isnull("read_error"))).isEmpty():
+                    named = archive.with_free_names(handled)
+                    with store.transaction() as tx:
+                        tx.append(ARCHIVED, named.withColumn("run_no", F.lit(runs[-1])))
+                    _move_handled_files(store, inbox, archive)
 
     _move_handled_files(store, inbox, archive)
-    writer = inbox.stream(files_per_batch).writeStream
-    writer = writer.foreachBatch(lambda files, _batch_id: handle(inbox.statements(files)))
-    with few_listing_tasks(store.spark):
-        start(writer, checkpoint, None).awaitTermination()
-    # A file stream never reads a path twice, so it misses a new file under an archived one's name.
-    if inbox.listing():
-        handle(inbox.read())
-    return run_no
+    start(inbox.stream().writeStream.foreachBatch(handle), checkpoint, None).awaitTermination()
+    return runs[-1]
 
 
 def pass_new_contents(
@@ -97,9 +96,20 @@ def pass_new_contents(
     return start(writer.option("path", output), checkpoint, interval)
 
 
+def _in_batches(
+    inbox: Inbox, listed: DataFrame, files_per_batch: int | None, work: Workspace
+) -> Iterator[DataFrame]:
+    """The listed files as arrivals, the oldest first. Each file is read once."""
+    by_age = ["modified_ns", "inbox_name"]
+    numbered, count = number_rows(work.hold(listed), by_age, "n", 0, work.hold)
+    size = files_per_batch or max(count, 1)
+    for before in range(0, count, size):
+        yield work.hold(inbox.read(numbered.where(F.col("n").between(before + 1, before + size))))
+
+
 def _move_handled_files(store: Store, inbox: Inbox, archive: Archive) -> None:
     with store.transaction() as tx:
         moved = tx.mark(ARCHIVED_THROUGH)
         if tx.parts(ARCHIVED, after=moved):
             archive.move_in(inbox, tx.read(ARCHIVED, after=moved))
-            tx.set_mark(ARCHIVED_THROUGH, tx.version)
+            tx.mark_this_commit(ARCHIVED_THROUGH)

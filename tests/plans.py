@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter
 
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -15,3 +19,23 @@ def assert_plan_scales(rows: DataFrame) -> None:
     """The plan neither pairs all rows nor calls Python one row at a time."""
     plan = plan_of(rows)
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+
+
+@contextmanager
+def plans_run(example: DataFrame) -> Iterator[list[str]]:
+    """Gather the plan of every frame like ``example`` that is collected or written in the block."""
+    plans, collect, write = [], type(example).collect, DataFrameWriter.parquet
+
+    def note_and_collect(rows: DataFrame) -> list:
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with (
+        patch.object(type(example), "collect", note_and_collect),
+        patch.object(DataFrameWriter, "parquet", note_and_write),
+    ):
+        yield plans

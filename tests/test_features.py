@@ -9,10 +9,10 @@ from ledgermill.models.training_data import TrainingData, lag_features
 from ledgermill.operators.aggregates import daily_cashflow, monthly_spending, with_month_over_month
 from ledgermill.operators.cashflow import monthly_cashflow, total_month_over_month
 from ledgermill.operators.distributions import calendar_heatmap
-from ledgermill.operators.features import enrich
+from ledgermill.operators.features import enrich, enrich_each_statement
 from ledgermill.operators.ledger import as_one_ledger
 from ledgermill.operators.rankings import merchant_leaderboard
-from tests.builders import fact, facts_frame, values
+from tests.builders import ACCOUNT, fact, facts_frame, values
 
 # Day of the month, amount, balance and category. The third balance does not add up, on purpose.
 MONTH = (
@@ -56,6 +56,12 @@ def test_every_feature_of_a_six_row_ledger(spark):
     assert sizes == ["small", "small", "major", "medium", "micro", "micro"]
 
 
+def test_a_statement_can_be_a_ledger_of_its_own(spark):
+    rows = [fact(n, f"2026-04-0{n}", -n, load_id=n // 2) for n in (1, 2, 3)]
+    enriched = enrich_each_statement(facts_frame(spark, rows))
+    assert values(enriched, "rolling_7d_spend", "account_id") == [(n, ACCOUNT) for n in (1, 2, 5)]
+
+
 def test_lags_need_one_earlier_month_and_training_needs_three(spark):
     data = TrainingData.from_monthly(monthly_spending(ledger(spark, 1, 2, 3, 4)))
     totals = {"BEAUTY": 30, "DINING": 7, "GROCERIES": 150, "TRANSPORT": 6}

@@ -6,6 +6,7 @@ import codecs
 import csv
 import uuid
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,14 +15,17 @@ from ledgermill import schemas
 from ledgermill.operators import cashflow, rankings
 from ledgermill.operators.aggregates import daily_cashflow
 from ledgermill.operators.forecasts import current_forecasts
-from ledgermill.plans.publish import publish_mart, sync_database
-from ledgermill.plans.reports import write_reports
+from ledgermill.plans.publish import add_published_facts, publish_mart, publish_rolling_view
+from ledgermill.plans.reports import STANDARD_REPORTS, write_reports
 from ledgermill.plans.setup import import_facts
+from ledgermill.plans.sync import SYNCED_TABLES, sync_changes, sync_database
+from ledgermill.runtime import StepsFailed, materialize, run_together
 from ledgermill.sources.csv_export import export_csv, read_export
 from ledgermill.sources.database import Database
 from ledgermill.sources.tables import TableFolder
 from tests.builders import fact, facts_frame, values
 from tests.compare import assert_same_rows
+from tests.plans import plans_run
 
 # Made-up texts that CSV writers and readers tend to damage.
 FRAGILE_TEXTS = (
@@ -58,6 +62,19 @@ def test_a_failing_report_is_named_and_the_others_are_written(spark, tmp_path):
     run = write_reports(facts_frame(spark, [fact(1, "2026-04-01", -1)]), str(tmp_path), reports)
     assert "no luck" in run.failures["broken"]
     assert values(run.row_counts(), "report", "row_count") == [("cashflow", 1)]
+    with pytest.raises(StepsFailed, match="broken failed"):
+        run.complete()
+
+
+def test_the_suite_scans_the_facts_five_times_and_equals_its_reports(spark, awkward_dir, tmp_path):
+    facts = TableFolder(spark, awkward_dir).facts
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    with plans_run(facts) as plans:
+        written = write_reports(facts, str(tmp_path)).complete().written
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert sum(plan.count("fact_transactions.parquet") for plan in plans) == 5
+    pairs = ((written[name], report(facts)) for name, report in STANDARD_REPORTS.items())
+    run_together(spark, *(partial(assert_same_rows, *pair) for pair in pairs))
 
 
 def test_an_export_loses_nothing_for_spark_or_for_other_readers(spark, tmp_path):
@@ -84,6 +101,7 @@ def test_a_finished_export_replaces_the_last_one_and_a_failed_one_does_not(spark
         export_csv(spark.range(1).select(F.raise_error("no luck").cast("int")), str(tmp_path))
     exported = read_export(spark, str(tmp_path), schemas.FACT_TRANSACTIONS)
     assert values(exported, "raw_id", "city") == [(2, None)]
+    assert sum(len(path.read_text().splitlines()) - 1 for path in tmp_path.rglob("*.csv")) == 1
 
 
 def test_published_views_equal_the_reports_and_follow_their_tables(spark, awkward_dir, tmp_path):
@@ -103,6 +121,37 @@ def test_published_views_equal_the_reports_and_follow_their_tables(spark, awkwar
     assert counted[0] == tables.facts.count() + 1
 
 
+def test_the_rolling_view_follows_a_late_fact_under_any_filter(spark, tmp_path):
+    schema, categories = f"mart_{uuid.uuid4().hex}", schemas.DIM_CATEGORIES.empty(spark)
+    rows = [fact(n, f"2026-04-{n:02d}", -n, account_id=None) for n in (1, 23, 24, 30)]
+    publish_mart(facts_frame(spark, rows[1:]), categories, str(tmp_path), schema)
+    view = publish_rolling_view(spark, schema)
+    add_published_facts(facts_frame(spark, rows[:1]), schema)
+    last = spark.table(view).where("transaction_date = '2026-04-30'")
+    assert values(last, "rolling_7d_spend", "rolling_30d_spend") == [(54, 78)]
+    assert last.columns[:-2] == list(schemas.FACTS.columns)
+
+
+def test_the_marts_rows_win_after_a_replay_and_a_withdrawal(spark):
+    no_rows = {table.name: table.empty(spark) for table in SYNCED_TABLES}
+    others = no_rows["dim_categories"], no_rows["current_forecasts"]
+    rows = [fact(n, f"2026-0{2 * n}-01", -n, load_id=n) for n in (1, 2, 3)]
+    first = sync_changes(no_rows, facts_frame(spark, rows), *others)
+    held = {name: materialize(changes.drop("change")) for name, changes in first.items()}
+
+    # Fact 1 was filed anew, fact 2 withdrawn, and fact 3 was only ever in the database.
+    mart = facts_frame(spark, [rows[0] | {"category_code": "DINING"}])
+    changes = sync_changes(held, mart, *others, withdrawn=spark.sql("SELECT 2L AS load_id"))
+    facts, _, monthly, daily, _ = changes.values()
+    assert values(facts, "raw_id", "change") == [(1, "update"), (2, "delete")]
+    assert values(daily, "month", "change") == [(4, "delete")]
+    assert values(monthly, "month", "category_code", "change") == [
+        (2, "DINING", "insert"),
+        (2, "GROCERIES", "delete"),
+        (4, "GROCERIES", "delete"),
+    ]
+
+
 def test_a_sync_sends_only_what_the_database_lacks(spark, awkward_dir, database):
     tables = TableFolder(spark, awkward_dir)
 
@@ -123,11 +172,12 @@ def test_a_sync_sends_only_what_the_database_lacks(spark, awkward_dir, database)
     assert_same_rows(database.read(schemas.DAILY), daily_cashflow(tables.facts))
 
 
-def test_an_upsert_replaces_by_key_and_survives_a_task_that_wrote_twice(spark, database):
-    for amount in (-1, -2):
+def test_changes_apply_by_key_and_survive_a_task_that_wrote_twice(spark, database):
+    for change, amount, held in [("insert", -1, [-1]), ("update", -2, [-2]), ("delete", -2, [])]:
         day = daily_cashflow(facts_frame(spark, [fact(1, "2026-04-01", amount, account_id=None)]))
-        assert database.upsert(schemas.DAILY, day.union(day), ["account_id", "spend_date"]) == 1
-    assert values(database.read(schemas.DAILY), "net_flow") == [-2]
+        twice = day.union(day).withColumn("change", F.lit(change))
+        assert database.apply(schemas.DAILY, twice) == len(held)
+        assert values(database.read(schemas.DAILY), "net_flow") == held
 
 
 def test_a_single_account_database_becomes_the_start_of_a_store(spark, store, database):

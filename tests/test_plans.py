@@ -5,11 +5,17 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermill.operators.relational import id_ranges
+from ledgermill.operators.statements import parse_transactions
+from ledgermill.plans.staging import stage_statements
 from ledgermill.queries import categories, features, reports, staging, statements
-from ledgermill.schemas import FACTS
-from tests.builders import add_facts, fact
-from tests.plans import plan_of
+from ledgermill.schemas import FACTS, STATEMENT_FILES
+from ledgermill.sources.inbox import arrivals_from_table
+from ledgermill.sources.tables import TableFolder
+from tests.builders import add_facts, debit, fact, frame, statement
+from tests.plans import plan_of, plans_run
 
 
 @pytest.mark.parametrize(
@@ -44,6 +50,28 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir):
 def test_rules_are_matched_once_although_a_filter_uses_the_category(spark, sample_dir):
     plan = plan_of(categories.staged_monthly_spending(spark, sample_dir))
     assert plan.count("ArrowEvalPython") == 1
+    assert re.search(r"PushedFilters: .*LessThan\(amount_pln", plan)
+
+
+def test_staging_parses_the_statements_in_one_pass(spark, bare_store, sample_dir):
+    files = TableFolder(spark, sample_dir).files
+    with plans_run(files) as plans:
+        stage_statements(bare_store, arrivals_from_table(files))
+    assert sum("split(" in plan for plan in plans) == 1
+
+
+def test_a_huge_statement_is_spread_over_tasks_even_in_a_large_input(spark, monkeypatch):
+    monkeypatch.setattr("ledgermill.runtime._SPREAD_BYTES_PER_CORE", 0)
+    huge = {"file_id": 1, "file_text": statement(*[debit(1)] * 8000)}
+    parsed = parse_transactions(frame(spark, STATEMENT_FILES, [huge]))
+    per_task = [count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 8000 and max(per_task) <= 2048
+
+
+def test_one_late_id_does_not_widen_a_batch_to_the_whole_mart(spark):
+    batch = spark.range(900_000, 901_000).union(spark.range(7, 8))
+    same_ids = id_ranges(batch, "id", 7, 900_999)
+    assert spark.range(1_000_000).where(same_ids).count() == 1001
 
 
 def test_reading_one_month_of_a_store_prunes_folders_and_pages(bare_store, capsys):

@@ -53,6 +53,22 @@ def test_the_slower_of_two_writers_is_refused(bare_store):
     assert bare_store.snapshot().mark("load_id") == 2
 
 
+def test_writers_of_different_tables_both_commit(spark, bare_store):
+    with bare_store.transaction() as slower:
+        slower.append(schemas.DIM_CATEGORIES, read_categories(spark))
+        slower.mark_this_commit("seeded")
+        add_facts(bare_store, [fact(1, "2026-04-01", -1)])
+    state = bare_store.snapshot()
+    assert (state.version, state.mark("seeded")) == (2, 2)
+    assert state.parts(schemas.FACTS) and state.parts(schemas.DIM_CATEGORIES, after=1)
+
+
+def test_a_writer_is_refused_if_what_it_read_has_changed(bare_store):
+    with pytest.raises(ConcurrentWriteError), bare_store.transaction() as slower:
+        slower.set_mark("facts_counted", len(slower.parts(schemas.FACTS)))
+        add_facts(bare_store, [fact(1, "2026-04-01", -1)])
+
+
 def test_the_newest_of_many_commits_is_found(bare_store):
     for number in range(1, 20):
         with bare_store.transaction() as tx:

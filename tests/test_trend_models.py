@@ -35,6 +35,11 @@ def shapes_dir(tmp_path_factory) -> str:
             f"noisy {number}": {month: random.gauss(500, 40) for month in range(30)}
             for number in range(NOISY_SERIES)
         },
+        # A model leaves out its series' first month, so these are fitted on three to five.
+        **{
+            f"short {number}": {month: random.gauss(500, 40) for month in range(4 + number % 3)}
+            for number in range(NOISY_SERIES)
+        },
     }
     rows = [
         fact(0, date(2024 + month // 12, month % 12 + 1, 9), f"-{spend:.2f}", account_id=account)
@@ -93,9 +98,10 @@ def test_a_season_is_told_from_the_trend_once_there_is_a_year_of_history(fits):
     assert {(row.has_seasonality, row.seasonal_value) for row in fits["bend"]} == {(0, 0)}
 
 
-def test_about_four_in_five_future_values_lie_within_the_bounds(forecasts):
+@pytest.mark.parametrize("kind", ["noisy", "short"])
+def test_about_four_in_five_future_values_lie_within_the_bounds(forecasts, kind):
     random = Random(5)
-    rows = [row for number in range(NOISY_SERIES) for row in forecasts[f"noisy {number}"]]
+    rows = [row for number in range(NOISY_SERIES) for row in forecasts[f"{kind} {number}"]]
     assert all(row.prediction_lower <= row.predicted_spend <= row.prediction_upper for row in rows)
     bounds = [(row.prediction_lower, row.prediction_upper) for row in rows]
     hits = sum(lower <= random.gauss(500, 40) <= upper for lower, upper in bounds)
