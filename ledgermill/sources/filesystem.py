@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import uuid
 from typing import Any, Self
 
@@ -40,7 +41,13 @@ class Folder:
             stream.write(bytearray(json.dumps(content, indent=1).encode()))
         finally:
             stream.close()
-        if self._client.exists(target) or not self._client.rename(draft, target):
+        if self.path.startswith("file:"):
+            # Here a rename would overwrite, but of two links only one can succeed.
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+            finally:
+                self._client.delete(draft, False)
+        elif self._client.exists(target) or not self._client.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
     def move(self, name: str, folder: Folder, new_name: str) -> None:

@@ -8,20 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.relational import id_ranges
-from ledgermill.operators.statements import parse_transactions
+from ledgermill.operators.statements import parse_transactions, statement_lines
 from ledgermill.plans.staging import stage_statements
-from ledgermill.queries import categories, features, reports, staging, statements
+from ledgermill.queries import categories, features, reports, staging
 from ledgermill.schemas import FACTS, STATEMENT_FILES
 from ledgermill.sources.inbox import arrivals_from_table
 from ledgermill.sources.tables import TableFolder
-from tests.builders import add_facts, debit, fact, frame, statement
+from tests.builders import add_facts, debit, fact, frame
 from tests.plans import plan_of, plans_run
 
 
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
-        (statements.statement_lines, 0),
         (categories.category_lookup, 0),
         (features.calendar_features, 0),
         (categories.categorize, 1),
@@ -60,12 +59,14 @@ def test_staging_parses_the_statements_in_one_pass(spark, bare_store, sample_dir
     assert sum("split(" in plan for plan in plans) == 1
 
 
-def test_a_huge_statement_is_spread_over_tasks_even_in_a_large_input(spark, monkeypatch):
+@pytest.mark.parametrize("read", [parse_transactions, statement_lines])
+def test_of_a_large_input_only_a_huge_statement_is_spread_over_tasks(spark, monkeypatch, read):
     monkeypatch.setattr("ledgermill.runtime._SPREAD_BYTES_PER_CORE", 0)
-    huge = {"file_id": 1, "file_text": statement(*[debit(1)] * 8000)}
-    parsed = parse_transactions(frame(spark, STATEMENT_FILES, [huge]))
+    huge = {"file_id": 1, "file_text": "\n".join([debit(1)] * 8000)}
+    parsed = read(frame(spark, STATEMENT_FILES, [huge, {"file_id": 2, "file_text": debit(2)}]))
     per_task = [count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 8000 and max(per_task) <= 2048
+    assert sum(per_task) == 8001 and max(per_task) <= 2048
+    assert plan_of(parsed).count("Exchange ") == 1
 
 
 def test_one_late_id_does_not_widen_a_batch_to_the_whole_mart(spark):
