@@ -24,6 +24,7 @@ from ledgermill.llm.components import LINK_SUMMARY, LinkSummary, duplicate_class
 from ledgermill.llm.frames import (
     Hold,
     all_slots,
+    fetch_by_id,
     hash_slot,
     join_summary,
     per_group,
@@ -87,8 +88,7 @@ def embedding_classes(
         )
         tiles = _tiles(originals, matcher, block_rows, hold)
         doubtful = hold(per_group(tiles, _TILE, matcher.screen, tiles.schema))
-        fetched = vectors.drop("group").join(doubtful, "id", "semi").dropDuplicates(["id"])
-        with_vectors = doubtful.join(fetched, "id")
+        with_vectors = doubtful.join(fetch_by_id(vectors.drop("group"), doubtful), "id")
         summaries = hold(per_group(with_vectors, _TILE, matcher.recompute, LINK_SUMMARY))
 
         copies = originals.select(*_CONTENT, F.col("id").alias("original"), "copies")

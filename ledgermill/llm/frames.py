@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ Hold = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A filter of ids has this many bits for each, but never more than 32 MiB.
+_FILTER_BITS_PER_ID, _MOST_FILTER_WORDS = 32, 1 << 22
+
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Hold]:
@@ -71,6 +75,30 @@ def join_summary(
     return join_null_safe(rows, summary, keys, how)
 
 
+def fetch_by_id(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One of ``rows`` for each ``id`` of the held table ``wanted``.
+
+    A bit filter of bounded size keeps most other rows out of the join's shuffle. With very many
+    ids it fills up and lets more through, which the exact join then removes.
+    """
+    ids = wanted.select("id")
+    words = min(ids.count() * _FILTER_BITS_PER_ID // 64 + 1, _MOST_FILTER_WORDS)
+    slot = hash_slot(64 * words, "id")
+    by_word = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64"))
+    places, masks = by_word.agg(F.expr("bit_or(shiftleft(1L, slot % 64))")).toArrow().columns
+    bits = np.zeros(words, np.int64)
+    bits[places.to_numpy()] = masks.to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
+
+    def is_set(slots: pa.Array) -> pa.Array:
+        word, bit = np.divmod(slots.to_numpy(), 64)
+        return pa.array(shared.value[word] >> bit & 1 == 1)
+
+    # Spark would copy a deterministic filter on the key to the other side of the join.
+    likely = rows.where(F.arrow_udf(is_set, "boolean").asNondeterministic()(slot))
+    return likely.join(ids, "id", "semi").dropDuplicates(["id"])
+
+
 def per_group(
     rows: DataFrame,
     keys: Sequence[str],

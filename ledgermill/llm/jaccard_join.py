@@ -27,6 +27,7 @@ from ledgermill.llm.components import LINK_SUMMARY, LinkSummary, duplicate_class
 from ledgermill.llm.frames import (
     Hold,
     all_slots,
+    fetch_by_id,
     hash_slot,
     join_summary,
     numbered_texts,
@@ -95,8 +96,7 @@ def jaccard_classes(
         candidates = hold(_candidates(sets, exact).join(originals, "id"))
         places = hold(_places(candidates, exact, tree_tokens, hold))
 
-        fetched = texts.join(places.select("id"), "id", "semi").dropDuplicates(["id"])
-        cells = fetched.join(places, "id")
+        cells = fetch_by_id(texts, places).join(places, "id")
         summaries = hold(per_group(cells, ["host", "tree", "part"], joiner.search, LINK_SUMMARY))
         members = join_summary(members, copies, ["digest"], "left")
         named = F.col("id").alias(id_column), F.col("size").alias("n_shingles")

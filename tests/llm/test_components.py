@@ -8,10 +8,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.llm.components import LinkSummary, connected_components
-from ledgermill.llm.frames import join_summary, working_tables
+from ledgermill.llm.frames import fetch_by_id, join_summary, working_tables
 from tests.plans import plan_of
 
 
@@ -34,6 +35,14 @@ def test_a_summary_counts_partners_with_their_copies():
     assert summary.table().to_pydict() == expected
 
 
+@pytest.mark.parametrize("most_words", [1, 1 << 22])
+def test_fetching_is_exact_even_when_the_filter_is_full(spark, monkeypatch, most_words):
+    monkeypatch.setattr("ledgermill.llm.frames._MOST_FILTER_WORDS", most_words)
+    rows = spark.range(-2000, 2000).union(spark.range(100))
+    fetched = fetch_by_id(rows, spark.range(-700, 2700, 7)).collect()
+    assert sorted(row.id for row in fetched) == list(range(-700, 2000, 7))
+
+
 def test_a_join_with_a_summary_splits_a_hot_key(spark):
     session = spark.newSession()
     for setting, value in {
