@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.operators.relational import join_null_safe
+from ledgermill.runtime import shuffle_partitions
 from ledgermill.sources.filesystem import Workspace
 
 Hold = Callable[[DataFrame], DataFrame]
@@ -110,8 +111,7 @@ def per_group(
     Such groups cost much for their bytes, so the number of tasks is fixed; adaptive execution
     would merge them by size.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = rows.repartition(tasks, *keys).groupBy(*keys)
+    groups = rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
     return groups.applyInArrow(lambda group: function(group), schema)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from ledgermill.llm.arrays import small_batches, sorted_distinct, text_slices
 from ledgermill.llm.words import SpanHashes, Words
+from ledgermill.runtime import shuffle_partitions
 
 _STRIPE_CELLS = 1 << 14
 _STRIPES = "stripe long, counts binary"
@@ -41,9 +42,9 @@ def frequency_classes(texts: DataFrame, ngram: int, cells: int) -> np.ndarray:
         for stripe, total in totals.items():
             yield pa.record_batch({"stripe": [stripe], "counts": [np.float32(total).tobytes()]})
 
-    # One table per core is shuffled, however many texts there are.
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tables = texts.select("text").coalesce(cores).mapInArrow(count, _STRIPES)
+    # Each task shuffles a whole table, so many small files are read by fewer tasks.
+    tasks = shuffle_partitions(texts.sparkSession)
+    tables = texts.select("text").coalesce(tasks).mapInArrow(count, _STRIPES)
     totals = np.zeros((stripes, _STRIPE_CELLS), np.float32)
     for stripe, part in tables.repartition("stripe").mapInArrow(add_up, _STRIPES).collect():
         totals[stripe] = np.frombuffer(part, np.float32)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.frames import hash_slot, pack, unpack
+from ledgermill.runtime import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -90,7 +91,7 @@ def _host_key(host: str) -> Column:
 
 def _range_bounds(urls: DataFrame) -> list[str]:
     """Keys that cut the URLs into even ranges, from a fixed number of keys per range."""
-    ranges = int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(urls.sparkSession)
     share = min(1.0, ranges * _SAMPLED_KEYS_PER_RANGE / max(urls.count(), 1))
     sample = urls.select(F.substring("key", 1, _BOUND_CHARACTERS)).sample(share, seed=0)
     keys = sorted(key for (key,) in sample.collect())

@@ -33,7 +33,7 @@ from ledgermill.llm.warc_records import (
     split_message,
     whole_number,
 )
-from ledgermill.runtime import materialize, utc_now
+from ledgermill.runtime import materialize, shuffle_partitions, utc_now
 from ledgermill.sources.filesystem import Folder
 
 RESPONSE, REVISIT, DAMAGED = "response", "revisit", "damaged"
@@ -134,7 +134,7 @@ def read_archives(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame
     n_splits = files.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0] or 1
     starts = F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(split_bytes))
     splits = files.select("path", F.explode(starts).alias("start"))
-    tasks = min(n_splits, 16 * archives.sparkSession.sparkContext.defaultParallelism)
+    tasks = min(n_splits, shuffle_partitions(archives.sparkSession))
     read = partial(_read_splits, split_bytes=split_bytes)
     return splits.repartition(tasks).mapInArrow(read, from_arrow_schema(_RECORDS))
 
