@@ -93,8 +93,7 @@ def mix_sources(
     """The mix itself: each row, unchanged, as often as ``plan_mix`` says with these settings."""
     rows = pack(docs, id=id_column, source=source_column, size=size)
     planned = plan_mix(rows, weights, "size", "id", "source", **settings)
-    repeats = F.array_repeat(F.lit(0), F.col("copies").cast("int"))
-    return unpack(planned.select("row", F.explode(repeats)))
+    return planned.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
 def _copies(seed: int) -> Column:
