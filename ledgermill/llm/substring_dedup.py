@@ -62,8 +62,11 @@ def remove_repeated_passages(
     if window < 1:
         raise ValueError("A window needs at least one word")
     texts = numbered_texts(docs, id_column, text_column)
-    # All three passes read this one shuffle. Its order makes a repeated task settle the same rows.
-    ordered = texts.where("id IS NOT NULL").repartition("id").sortWithinPartitions("id")
+    # All three passes read this one shuffle. Spark reuses it only if their plans are equal, and it
+    # drops an alias that changes no name in some of them only, so the text gets a new one.
+    shuffled = texts.where("id IS NOT NULL").toDF("id", "shuffled_text").repartition("id")
+    # The order makes a repeated task settle the same rows.
+    ordered = shuffled.toDF("id", "text").sortWithinPartitions("id")
 
     def sight_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _settle(_Anchors(batch, window).contexts() for batch in small_batches(batches))

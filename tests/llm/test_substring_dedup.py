@@ -7,12 +7,14 @@ import random
 import numpy as np
 import pytest
 
+from ledgermill.llm.queries import repeated_passages
 from ledgermill.llm.substring_dedup import (
     DIFFERENCE_COVERS,
     _settle_batch,
     remove_repeated_passages,
 )
 from tests.llm.corpus import DOCS, edited, invented_words, words_of
+from tests.plans import plan_of
 
 
 def removed_by_brute_force(docs: dict[int, str], window: int) -> dict[int, set[int]]:
@@ -87,3 +89,9 @@ def test_a_key_in_every_document_leaves_two_sightings_open():
     ids = np.arange(10_000)
     settled = _settle_batch(np.stack([np.zeros_like(ids), ids % 100, ids]))
     assert settled.num_rows == len(ids) and settled["repeated"].null_count == 2
+
+
+def test_the_texts_are_shuffled_once_for_all_passes(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert plan_of(repeated_passages(session, sample_dir)).count("DataFilters: [isnotnull") == 1
