@@ -1,6 +1,6 @@
 """An exact Jaccard self-join on word n-grams, with prefix trees.
 
-1. All n-grams are put in one order, the rarest first, and equal sets are merged.
+1. All n-grams are put in one order, the rarest first. Of equal sets, one stands for all.
 2. Similar sets must share several of their first n-grams, so Spark groups the sets by those.
    Most share too few and are done. Each of the others joins one *family*, named after the most
    widely shared of its first n-grams. That keeps near copies together, however many they are.
@@ -92,8 +92,8 @@ def jaccard_classes(
             .agg(F.min("id").alias("original"), F.count("*").alias("copies"))
         )
         originals = copies.select(F.col("original").alias("id"), "copies")
-        sets = profiles.drop("digest").join(originals, "id", "semi")
-        candidates = hold(_candidates(sets, exact).join(originals, "id"))
+        # Copies are left out afterwards; before, that would take a shuffle of all prefixes.
+        candidates = hold(_candidates(profiles, exact).join(originals, "id"))
         places = hold(_places(candidates, exact, tree_tokens, hold))
 
         cells = fetch_by_id(texts, places).join(places, "id")
@@ -136,7 +136,7 @@ def _witnesses(size: Column, threshold: Fraction) -> Column:
 
 def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that can have a partner, with their ``family`` and ``shared`` prefix tokens."""
-    postings = sets.select("id", "size", F.explode("prefix").alias("token"))
+    postings = sets.where("id IS NOT NULL").select("id", "size", F.explode("prefix").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
     family = F.max(F.struct("count", "token")).alias("family")
     return (
