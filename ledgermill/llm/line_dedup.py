@@ -53,12 +53,15 @@ def remove_boilerplate(
         .withColumn("found", found)
         .withColumn("kept", F.when(F.size("found") > 0, others).otherwise(F.col("lines")))
     )
-    return unpack(
+    result = unpack(
         cleaned,
         **{text_column: F.when(text.isNotNull(), F.array_join("kept", "\n"))},
         n_lines=F.size("lines").cast("long"),
         n_lines_removed=(F.size("lines") - F.size("kept")).cast("long"),
     )
+    # Spark would copy these expressions into a later filter, and there compute ``found`` anew for
+    # every line. It moves no filter past a generator.
+    return result.select(F.inline(F.array(F.struct("*"))))
 
 
 def _line_hash(line: Column) -> Column:

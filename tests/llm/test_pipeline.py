@@ -46,6 +46,21 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table):
     assert Counter(decoded.collect()) == Counter((r.doc_id, r.text.encode()) for r in mixed)
 
 
+def test_each_stage_takes_null_empty_and_very_long_texts(spark, table):
+    rng = random.Random(17)
+    long = prose(rng, 30_000)
+    rows = [(n, f"{prose(rng, 5)}\n{FOOTER}") for n in range(5)]
+    docs = table([*rows, (5, f"{long}\n{FOOTER}"), (6, None), (7, "")], DOCUMENTS)
+    good, stripped, distinct, mixed, encoded = (
+        {row.doc_id: row for row in stage(spark, docs, "unused").collect()}
+        for _, stage in corpus_pipeline.STAGES
+    )
+    assert good.keys() == set(range(6))
+    assert [stripped[n].text for n in (5, 6, 7)] == [long, None, ""]
+    assert distinct.keys() == mixed.keys() == set(range(8))
+    assert [encoded[n].n_tokens > 0 for n in (5, 6, 7)] == [True, False, False]
+
+
 def test_an_empty_corpus_runs_through(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
