@@ -45,11 +45,12 @@ def remove_boilerplate(
     lines = F.when(F.octet_length(text) > 0, F.split(text, "\n")).otherwise(F.array())
     by_site = _boilerplate_by_site(rows.select("site", lines.alias("lines")), max_ratio, min_pages)
 
-    found = F.array_intersect(F.ifnull("boilerplate", F.array()), F.transform("lines", _line_hash))
-    others = F.filter("lines", lambda line: ~F.array_contains("found", _line_hash(line)))
+    found = F.sort_array(F.array_intersect(F.ifnull("boilerplate", F.array()), "hashes"))
+    others = F.filter("lines", lambda _, place: ~_in_sorted("found", F.get("hashes", place)))
     cleaned = (
         join_summary(rows, materialize(by_site), ["site"], "left")
         .withColumn("lines", lines)
+        .withColumn("hashes", F.transform("lines", _line_hash))
         .withColumn("found", found)
         .withColumn("kept", F.when(F.size("found") > 0, others).otherwise(F.col("lines")))
     )
@@ -68,6 +69,17 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
+def _in_sorted(values: str, wanted: Column) -> Column:
+    """``array_contains`` by bisection, for a long page can have as much boilerplate as lines."""
+
+    def advance(place: Column, bit: Column) -> Column:
+        ahead = place + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(values, ahead) <= wanted, ahead).otherwise(place)
+
+    bits = F.sequence(F.log2(F.size(values)).cast("int"), F.lit(0))
+    return F.get(values, F.aggregate(bits, F.lit(0), advance)) == wanted
+
+
 def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     """The hashes of each site's boilerplate lines, as one array.
 
