@@ -20,6 +20,7 @@ def remove_boilerplate(
     text_column: str = "text",
     max_ratio: float = 0.02,
     min_pages: int = 5,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Drop boilerplate from each text, and add ``n_lines`` and ``n_lines_removed`` to every row.
 
@@ -37,13 +38,18 @@ def remove_boilerplate(
         site: the host of each page, such as ``url_host("url")``, or any column that stands for it.
         min_pages: a line on fewer pages always stays. Without this, every line of a site with a
             handful of pages would exceed the ratio.
+        count_copies: without it, the rows of a site with equal texts count as one page, so that a
+            document is not taken for boilerplate just because it has many copies.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")
     rows = pack(pages, site=site)
     text = F.col("row")[text_column]
     lines = F.when(F.octet_length(text) > 0, F.split(text, "\n")).otherwise(F.array())
-    by_site = _boilerplate_by_site(rows.select("site", lines.alias("lines")), max_ratio, min_pages)
+    hashes = F.array_except(F.transform(lines, _line_hash), F.array(_line_hash(F.lit(""))))
+    counted = rows.select("site", hashes.alias("hashes"), F.xxhash64(text).alias("content"))
+    counted = counted if count_copies else materialize(counted.distinct())
+    by_site = _boilerplate_by_site(counted, max_ratio, min_pages)
 
     found = F.sort_array(F.array_intersect(F.ifnull("boilerplate", F.array()), "hashes"))
     others = F.filter("lines", lambda _, place: ~_in_sorted("found", F.get("hashes", place)))
@@ -81,14 +87,13 @@ def _in_sorted(values: str, wanted: Column) -> Column:
 
 
 def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """The hashes of each site's boilerplate lines, as one array.
+    """Each site's boilerplate as one array, from the distinct line ``hashes`` of its pages.
 
     However many pages a site has, the array is shorter than the lines of its average page
     divided by ``max_ratio``.
     """
-    hashes = F.array_except(F.transform("lines", _line_hash), F.array(_line_hash(F.lit(""))))
     repeated = (
-        pages.select("site", F.explode(hashes).alias("line"))
+        pages.select("site", F.explode("hashes").alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)

@@ -19,6 +19,7 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, table):
     rng = random.Random(16)
     clean = {n: prose(rng, 25) for n in range(90)} | {90: prose(rng, 400), None: prose(rng, 9)}
     copies = {100: clean[1], 101: f"{clean[2]} An el.", 102: clean[3].upper().capitalize()}
+    copies |= dict.fromkeys(range(103, 160), clean[4])
     junk = {n: prose(rng, 9).replace(" ", "### ") for n in range(200, 215)} | {215: None, 216: ""}
     with_footers = {n: f"{clean[n]}\n{FOOTER}" for n in range(30, 60)} | {300: FOOTER}
     texts = clean | copies | junk | with_footers
