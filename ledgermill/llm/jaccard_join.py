@@ -8,6 +8,10 @@
    sets, and for those of the smaller families that share enough first n-grams with it.
 
 Two sets meet in one tree at most, and a task returns one row per set, never the pairs.
+
+If only the classes are wanted, one tree of each large family is searched first. A large group that
+this connects is a *core*, whose sets need not meet again. The classes stay exact, and a group of
+near copies costs its size instead of the square of it.
 """
 
 from __future__ import annotations
@@ -23,7 +27,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import lists_of, small_batches
-from ledgermill.llm.components import LINK_SUMMARY, LinkSummary, duplicate_classes
+from ledgermill.llm.components import (
+    LINK_SUMMARY,
+    LinkSummary,
+    connected_components,
+    duplicate_classes,
+)
 from ledgermill.llm.frames import (
     Hold,
     all_slots,
@@ -38,6 +47,7 @@ from ledgermill.llm.frames import (
 )
 from ledgermill.llm.set_trie import SetTrie
 from ledgermill.llm.shingles import frequency_classes, ordered_sets
+from ledgermill.operators.relational import union_all
 from ledgermill.runtime import materialize
 
 # A prefix is lengthened so that similar sets share 2 of its tokens, and 1 more per 64 of the set.
@@ -47,6 +57,9 @@ _WITNESSES, _TOKENS_PER_WITNESS = 2, 64
 _TREE_SETS = 256
 _PROBES_PER_STORED_TOKEN = 4
 
+# Up to this many trees, searching a family whole costs no more than finding its cores.
+_FEW_TREES = 4
+
 _PROFILES = "id long, size long, digest binary, prefix array<long>"
 
 
@@ -58,6 +71,7 @@ def jaccard_classes(
     text_column: str = "text",
     tree_tokens: int = 1 << 17,
     frequency_cells: int = 1 << 22,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -74,6 +88,8 @@ def jaccard_classes(
         tree_tokens: about how many shingles one prefix tree stores.
         frequency_cells: the size of the broadcast table that orders the shingles, at a byte per
             cell. Neither this nor ``tree_tokens`` affects the result.
+        count_links: without it, the result is the same but for lacking ``n_links``, and large
+            groups of near copies cost far less.
     """
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
@@ -94,14 +110,24 @@ def jaccard_classes(
         originals = copies.select(F.col("original").alias("id"), "copies")
         # Copies are left out afterwards; before, that would take a shuffle of all prefixes.
         candidates = hold(_candidates(profiles, exact).join(originals, "id"))
-        places = hold(_places(candidates, exact, tree_tokens, hold))
 
-        cells = fetch_by_id(texts, places).join(places, "id")
-        summaries = hold(per_group(cells, ["host", "tree", "part"], joiner.search, LINK_SUMMARY))
+        def search(places: DataFrame) -> DataFrame:
+            places = hold(places)
+            cells = fetch_by_id(texts, places).join(places, "id")
+            return hold(per_group(cells, ["host", "tree", "part"], joiner.search, LINK_SUMMARY))
+
+        summaries, routes = [], _routes(candidates, exact, tree_tokens, hold)
+        crowded = routes.where(F.col("trees") > _FEW_TREES)
+        if not count_links and not crowded.isEmpty():
+            summaries.append(search(_places(candidates, crowded, last_tree_only=True)))
+            candidates = hold(_with_cores(candidates, summaries[0], tree_tokens, hold))
+            routes = _routes(candidates, exact, tree_tokens, hold)
+        summaries.append(search(_places(candidates, routes)))
+
         members = join_summary(members, copies, ["digest"], "left")
-        named = F.col("id").alias(id_column), F.col("size").alias("n_shingles")
-        classes = duplicate_classes(members, summaries, hold)
-        return materialize(classes.select(*named, "component_id", "n_links"))
+        named = F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id"
+        classes = duplicate_classes(members, union_all(summaries), hold).select(*named, "n_links")
+        return materialize(classes if count_links else classes.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -115,7 +141,7 @@ def drop_near_duplicates(
 
     A repeated row stays once. Documents without words and rows without an id all stay.
     """
-    classes = jaccard_classes(docs, ngram, threshold, id_column, text_column)
+    classes = jaccard_classes(docs, ngram, threshold, id_column, text_column, count_links=False)
     doc_id = F.col(id_column)
     others = classes.where(doc_id != F.col("component_id")).select(doc_id.alias("id"))
     rows = pack(docs.where(doc_id.isNotNull()), id=doc_id.cast("long"))
@@ -138,11 +164,11 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The sets that can have a partner, with their ``family`` and ``shared`` prefix tokens."""
     postings = sets.where("id IS NOT NULL").select("id", "size", F.explode("prefix").alias("token"))
     shared = postings.groupBy("token").count().where("count > 1")
-    family = F.max(F.struct("count", "token")).alias("family")
+    family = F.max(F.struct("count", "token")).withField("core", F.lit(None).cast("long"))
     return (
         join_summary(postings, shared, ["token"])
         .groupBy("id", "size")
-        .agg(family, F.collect_set("token").alias("shared"))
+        .agg(family.alias("family"), F.collect_set("token").alias("shared"))
         .where(F.size("shared") >= _witnesses(_least_overlap(F.col("size"), threshold), threshold))
     )
 
@@ -172,37 +198,84 @@ def _neighbours(candidates: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _places(candidates: DataFrame, threshold: Fraction, tree_tokens: int, hold: Hold) -> DataFrame:
-    """Where each set goes: to a ``tree`` of a ``host``, ``stored`` or as a probe.
+def _load(tree_tokens: int) -> tuple[Column, Column]:
+    """The room that a group takes in trees, where short sets count for more, and its sets."""
+    weight = F.sum(F.greatest("size", F.lit(tree_tokens // _TREE_SETS)))
+    return weight.alias("weight"), F.count("*").alias("sets")
+
+
+def _with_cores(
+    candidates: DataFrame, summaries: DataFrame, tree_tokens: int, hold: Hold
+) -> DataFrame:
+    """Split the families by ``core``: a connected group that is too large for one tree."""
+    components = connected_components(summaries.select("id", "root"), hold)
+    known = candidates.join(components, "id", "left")
+    known = known.withColumn("component", F.coalesce("component", "id"))
+    cores = (
+        known.groupBy("component")
+        .agg(*_load(tree_tokens))
+        .where((F.col("weight") > tree_tokens) & (F.col("sets") > 1))
+        .select("component", F.col("component").alias("core"))
+    )
+    return (
+        join_summary(known, cores, ["component"], "left")
+        .withColumn("family", F.col("family").withField("core", F.col("core")))
+        .select(candidates.columns)
+    )
+
+
+def _must_meet() -> Column:
+    """Whether a family's sets are compared with its host's: not if both lie in one core."""
+    return F.ifnull(F.col("family.core") != F.col("host.core"), F.lit(True))
+
 
-    A host's probes come in parts of bounded size, and each tree is built once for every part.
-    Within one family, a set probes only the trees after its own.
+def _routes(candidates: DataFrame, threshold: Fraction, tree_tokens: int, hold: Hold) -> DataFrame:
+    """Each ``family`` with every ``host`` that it goes to, which includes itself.
+
+    A host is stored in ``trees``, and its probes come in ``parts``, both of bounded size.
     """
-    weight = F.sum(F.greatest("size", F.lit(tree_tokens // _TREE_SETS))).alias("weight")
-    families = candidates.groupBy("family").agg(weight, F.count("*").alias("sets"))
+    families = candidates.groupBy("family").agg(*_load(tree_tokens))
     own = families.select("family", F.col("family").alias("host"))
-    visits = hold(join_summary(_neighbours(candidates, threshold).union(own), families, ["family"]))
-    at_home = F.col("family") == F.col("host")
-    layouts = visits.groupBy("host").agg(
-        F.ceil(F.sum(F.when(at_home, F.col("weight"))) / tree_tokens).alias("trees"),
-        F.ceil(F.sum("weight") / (_PROBES_PER_STORED_TOKEN * tree_tokens)).alias("parts"),
-        F.sum("sets").alias("sets"),
+    others = _neighbours(candidates, threshold).where(_must_meet())
+    visits = hold(join_summary(others.union(own), families, ["family"]))
+    stored = F.sum(F.when(F.col("family") == F.col("host"), F.col("weight")))
+    probing = F.sum(F.when(_must_meet(), F.col("weight")))
+    layouts = (
+        visits.groupBy("host")
+        .agg(
+            F.ceil(stored / tree_tokens).alias("trees"),
+            F.ceil(probing / (_PROBES_PER_STORED_TOKEN * tree_tokens)).alias("parts"),
+            F.sum("sets").alias("sets"),
+        )
+        .where("sets > 1 AND parts > 0")
     )
-    routes = join_summary(visits.select("family", "host"), layouts.where("sets > 1"), ["host"])
+    return join_summary(visits.select("family", "host"), layouts, ["host"])
 
-    def place(tree: Column, part: Column, stored: bool) -> Column:
-        return F.struct(tree.alias("tree"), part.alias("part"), F.lit(stored).alias("stored"))
 
-    trees, parts = F.col("trees"), F.col("parts")
+def _places(candidates: DataFrame, routes: DataFrame, last_tree_only: bool = False) -> DataFrame:
+    """Where each set goes: to a ``tree`` of a ``host``, ``stored`` there or ``probing`` it.
+
+    Each tree is built once for every part of the probes, and with the first it is searched for its
+    own sets too. Within one family a set probes only the trees after its own, so all meet the last.
+    """
+    trees, parts, at_home = F.col("trees"), F.col("parts"), F.col("family") == F.col("host")
     own_tree, own_part = hash_slot(trees, "id"), hash_slot(parts, "size", "id")
-    storing = F.filter(all_slots(parts), lambda _: at_home)
-    probed = F.filter(all_slots(trees), lambda tree: ~at_home | (tree > own_tree))
-    places = F.concat(
+    last = (trees - 1).cast("int")
+    first = last if last_tree_only else F.lit(0)
+
+    def place(tree: Column, part: Column, stored: bool) -> Column:
+        probing = _must_meet() & (part == 0) if stored else F.lit(True)
+        role = F.lit(stored).alias("stored"), probing.alias("probing")
+        return F.struct(tree.alias("tree"), part.alias("part"), *role)
+
+    storing = F.when(at_home & (own_tree >= first), all_slots(parts))
+    later = F.filter(F.sequence(first, last), lambda tree: ~at_home | (tree > own_tree))
+    places = F.array(
         F.transform(storing, lambda part: place(own_tree, part, True)),
-        F.transform(probed, lambda tree: place(tree, own_part, False)),
+        F.transform(F.when(_must_meet(), later), lambda tree: place(tree, own_part, False)),
     )
     routed = join_summary(candidates, routes, ["family"])
-    return routed.select("id", "copies", "host", F.inline(places))
+    return routed.select("id", "copies", "host", F.inline(F.flatten(F.array_compact(places))))
 
 
 class _Joiner:
@@ -230,13 +303,12 @@ class _Joiner:
             )
 
     def search(self, cell: pa.Table) -> pa.Table:
-        """Search one tree for one part of its probes; with the first part, for its own sets too."""
+        """Search one tree for one part of its probes."""
         summary = LinkSummary(cell["id"].to_numpy(), cell["copies"].to_numpy())
         is_stored = cell["stored"].to_numpy()
-        if is_stored.any():
+        stored, probes = np.flatnonzero(is_stored), np.flatnonzero(cell["probing"].to_numpy())
+        if len(stored) and len(probes):
             sets = ordered_sets(cell["text"], self._ngram, self._order.value)
-            stored = np.flatnonzero(is_stored)
-            probes = np.flatnonzero(~is_stored | (cell["part"].to_numpy() == 0))
             trie = SetTrie([sets[row] for row in stored])
             for first in range(0, len(probes), _TREE_SETS):
                 some = probes[first : first + _TREE_SETS]

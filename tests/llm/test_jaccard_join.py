@@ -8,6 +8,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from ledgermill.llm import jaccard_join
+from ledgermill.llm.frames import per_group
 from ledgermill.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from ledgermill.llm.set_trie import SetTrie
 from tests.llm.corpus import DOCS, classes_by_brute_force, edited, invented_words, words_of
@@ -58,6 +60,28 @@ def test_classes_and_links_agree_with_brute_force(table, ngram, threshold, tree_
     expected = classes_by_brute_force(sets, lambda left, right: are_similar(left, right, exact))
     assert {row.doc_id: (row.n_links, row.component_id) for row in found} == expected
     assert all(row.n_shingles == len(sets[row.doc_id]) for row in found)
+    uncounted = jaccard_classes(rows, ngram, float(threshold), tree_tokens=700, count_links=False)
+    assert sorted(uncounted.collect()) == sorted(row[:3] for row in found)
+
+
+def test_without_counts_near_copies_meet_few_trees_and_no_link_is_lost(table, monkeypatch):
+    rng, searched = random.Random(18), []
+
+    def counting(cells, *arguments):
+        searched.append(cells.count())
+        return per_group(cells, *arguments)
+
+    popular = invented_words(rng, 150)
+    texts = [edited(rng, popular, 1) for _ in range(900)]
+    # Each of these is close enough to a single one of the near copies, or to very few.
+    texts += [text + invented_words(rng, 35) for text in texts[:3]]
+    texts.append(popular + invented_words(rng, 45))
+    docs = dict(enumerate(map(" ".join, reversed(texts))))
+
+    monkeypatch.setattr(jaccard_join, "per_group", counting)
+    found = jaccard_classes(table(docs.items(), DOCS), tree_tokens=3000, count_links=False)
+    assert dict(found.select("doc_id", "component_id").collect()) == {n: min(n, 1) for n in docs}
+    assert sum(searched) < 4 * len(docs)
 
 
 def test_odd_documents(table):
