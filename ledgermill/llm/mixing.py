@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from ledgermill.llm.frames import as_column, hash_slot, join_summary, pack, unpack
 from ledgermill.runtime import materialize
 
-_CELL = ["source", "size", "slice"]
+# Rows leave in this order, and the slice is a hash, so sources and sizes alternate. In order of
+# size they would mislead a Parquet writer, which plans its pages by the rows that it has seen.
+_CELL = ["slice", "source", "size"]
 
 
 def cyclic_weights(
@@ -77,8 +79,9 @@ def plan_mix(
     cells = counts.withColumn("earlier", _count_before(["source", "size"], "slice"))
     cells = join_summary(cells.drop("count"), sizes, ["source", "size"])
     shuffled = Window.partitionBy(_CELL).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
-    place = F.col("smaller") + F.col("earlier") + F.row_number().over(shuffled)
-    placed = rows.join(cells, _CELL).withColumn("place", place)
+    # The join reuses the window's shuffle and its sort.
+    numbered = rows.withColumn("place", F.row_number().over(shuffled)).join(cells, _CELL)
+    placed = numbered.withColumn("place", F.col("smaller") + F.col("earlier") + F.col("place"))
     return unpack(placed, "size", "source_size", "target", copies=_copies(seed))
 
 

@@ -31,6 +31,14 @@ def separate_partitions(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def no_broadcasts(spark) -> Iterator[None]:
+    """Join small tables as large ones are joined."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def table(spark) -> Callable[[Iterable[tuple], str], DataFrame]:
     """Builds a table from rows and a schema, with all ``CLASHING`` columns besides."""
