@@ -3,6 +3,8 @@
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are called. An empty table
 passes through every stage as an empty table, and texts of any length are processed whole.
+
+The stages that run Python limit the session's Arrow batches, unless their size is already set.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.byte_bpe import encode_texts
-from ledgermill.llm.frames import pack, unpack, working_tables
+from ledgermill.llm.frames import limit_batches, pack, unpack, working_tables
 from ledgermill.llm.jaccard_join import drop_near_duplicates
 from ledgermill.llm.line_dedup import remove_boilerplate
 from ledgermill.llm.mixing import cyclic_weights, mix_sources
@@ -26,6 +28,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Repeated rows all stay or all go.
     """
+    limit_batches(spark)
     return unpack(classify_quality(pack(docs, text="text")).where("kept"))
 
 
@@ -48,6 +51,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A repeated row stays once. Documents without words or without an id are in no group and stay.
     """
+    limit_batches(spark)
     return drop_near_duplicates(docs, ngram=5, threshold=0.8)
 
 
@@ -62,6 +66,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``token_ids`` and ``n_tokens`` for every row, repeats too; null has no tokens."""
+    limit_batches(spark)
     encoded = encode_texts(docs, multilingual_vocabulary())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 

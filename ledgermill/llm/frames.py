@@ -18,6 +18,7 @@ from ledgermill.sources.filesystem import Workspace
 Hold = Callable[[DataFrame], DataFrame]
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A filter of ids has this many bits for each, but never more than 32 MiB.
 _FILTER_BITS_PER_ID, _MOST_FILTER_WORDS = 32, 1 << 22
@@ -39,6 +40,15 @@ def working_tables(spark: SparkSession) -> Iterator[Hold]:
         spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
+def limit_batches(spark: SparkSession, size: str = "2m") -> None:
+    """Keep the batches that the session sends to Python small, unless their size is already set.
+
+    A batch lies outside the heap in both processes, and their allocators hold on to that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, size)
+
+
 def as_column(column: Column | str) -> Column:
     """A column that may be given by its name."""
     return F.col(column) if isinstance(column, str) else column
