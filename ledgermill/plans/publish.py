@@ -20,6 +20,11 @@ from ledgermill.sources.filesystem import Folder
 
 DEFAULT_SCHEMA = "ledger_mart"
 
+# The columns by which a published table is laid out in folders, for clients' filters to prune.
+_FOLDER_COLUMNS = {FACTS.name: ("year", "month")}
+
+_CATALOG_LISTS_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
+
 # Views are stored as SQL so that they outlive the session and follow their tables.
 VIEWS = {
     "v_monthly_cashflow": """
@@ -115,7 +120,8 @@ def publish_mart(
     """Publish three tables and three views in a catalog schema; return their control totals.
 
     The data goes to a new folder below ``folder`` and the tables are then pointed at it, so
-    clients keep reading the previous publication until the new one is complete.
+    clients keep reading the previous publication until the new one is complete. The facts lie in
+    one folder per ``year`` and ``month``.
     """
     spark = facts.sparkSession
     root = Folder(spark, folder).path
@@ -125,8 +131,7 @@ def publish_mart(
         (DIM_CATEGORIES, categories),
         (MONTHLY, with_month_over_month(monthly_spending(facts))),
     ]
-    writes = (partial(t.conform(rows).write.parquet, f"{edition}/{t.name}") for t, rows in tables)
-    run_together(spark, *writes)
+    run_together(spark, *(partial(_write, t, rows, f"{edition}/{t.name}") for t, rows in tables))
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": root})
     for table, _ in tables:
         _point_table_at(spark, f"{schema}.{table.name}", table, f"{edition}/{table.name}")
@@ -153,7 +158,9 @@ def publish_rolling_view(spark: SparkSession, schema: str = DEFAULT_SCHEMA) -> s
 
 def add_published_facts(facts: DataFrame, schema: str = DEFAULT_SCHEMA) -> None:
     """Append facts to the published fact table. Its views follow; the monthly table does not."""
-    FACTS.conform(with_row_features(facts)).write.insertInto(f"{schema}.{FACTS.name}")
+    name = f"{schema}.{FACTS.name}"
+    rows = _laid_out(FACTS, with_row_features(facts))
+    rows.select(facts.sparkSession.table(name).columns).write.insertInto(name)
 
 
 def control_totals(name: str, rows: DataFrame, **labels: str | int) -> DataFrame:
@@ -167,7 +174,25 @@ def control_totals(name: str, rows: DataFrame, **labels: str | int) -> DataFrame
     )
 
 
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Gather each folder's rows for files of an even size; Spark splits a large month."""
+    columns = _FOLDER_COLUMNS.get(table.name)
+    return table.conform(rows).hint("rebalance", *columns) if columns else table.conform(rows)
+
+
+def _write(table: Table, rows: DataFrame, folder: str) -> None:
+    _laid_out(table, rows).write.parquet(folder, partitionBy=_FOLDER_COLUMNS.get(table.name))
+
+
 def _point_table_at(spark: SparkSession, name: str, table: Table, folder: str) -> None:
-    at = {"folder": folder}
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING parquet LOCATION :folder", at)
+    at, columns = {"folder": folder}, _FOLDER_COLUMNS.get(table.name)
+    layout = f"PARTITIONED BY ({', '.join(columns)})" if columns else ""
+    definition = f"{name} ({table.ddl}) USING parquet {layout}"
+    # Partitions that the catalog lists would stay in the old folder when the table moves.
+    before = spark.conf.get(_CATALOG_LISTS_PARTITIONS)
+    spark.conf.set(_CATALOG_LISTS_PARTITIONS, "false")
+    try:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION :folder", at)
+    finally:
+        spark.conf.set(_CATALOG_LISTS_PARTITIONS, before)
     spark.sql(f"ALTER TABLE {name} SET LOCATION :folder", at)

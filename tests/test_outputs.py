@@ -129,7 +129,21 @@ def test_the_rolling_view_follows_a_late_fact_under_any_filter(spark, tmp_path):
     add_published_facts(facts_frame(spark, rows[:1]), schema)
     last = spark.table(view).where("transaction_date = '2026-04-30'")
     assert values(last, "rolling_7d_spend", "rolling_30d_spend") == [(54, 78)]
-    assert last.columns[:-2] == list(schemas.FACTS.columns)
+    in_files = [name for name in schemas.FACTS.columns if name not in ("year", "month")]
+    assert last.columns[:-2] == [*in_files, "year", "month"]
+
+
+def test_a_clients_month_filter_opens_no_other_month(spark, tmp_path):
+    schema, categories = f"mart_{uuid.uuid4().hex}", schemas.DIM_CATEGORIES.empty(spark)
+    rows = [fact(n, f"2026-0{n}-01", -n) for n in (1, 2, 3)]
+    for published in (rows[:1], rows[1:]):
+        publish_mart(facts_frame(spark, published), categories, str(tmp_path), schema)
+    facts = spark.table(f"{schema}.fact_transactions")
+    assert values(facts, "raw_id", "year", "month") == [(2, 2026, 2), (3, 2026, 3)]
+    (march,) = tmp_path.glob("*/fact_transactions/year=2026/month=3/*.parquet")
+    # Made-up damage, which a scan of this file would trip over.
+    march.write_bytes(bytes(march.stat().st_size))
+    assert values(facts.where("month = 2"), "raw_id") == [2]
 
 
 def test_the_marts_rows_win_after_a_replay_and_a_withdrawal(spark):
