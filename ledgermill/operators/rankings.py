@@ -82,6 +82,19 @@ def category_trend(facts: DataFrame, k: int = TREND_CATEGORIES) -> DataFrame:
     )
 
 
+def category_trend_wide(facts: DataFrame, k: int = TREND_CATEGORIES) -> DataFrame:
+    """The trend with a row per month: ``category_1``, ``spend_1`` and so on, largest first.
+
+    The columns go by rank, since each account has its own categories. Unused ranks are null.
+    """
+    by_rank = (
+        F.max(F.when(F.col("spend_rank") == rank, F.col(column))).alias(f"{name}_{rank}")
+        for rank in range(1, k + 1)
+        for name, column in (("category", "category_code"), ("spend", "total_spend"))
+    )
+    return category_trend(facts, k).groupBy("account_id", "period_label").agg(*by_rank)
+
+
 def category_drilldown(facts: DataFrame, k: int = DRILLDOWN_MERCHANTS) -> DataFrame:
     """Per account and category: its expense figures and a list of its ``k`` largest merchants."""
     named = facts.where(F.col("merchant_name").isNotNull())

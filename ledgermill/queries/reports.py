@@ -71,6 +71,11 @@ def calendar_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.calendar_heatmap(TableFolder(spark, data_dir).facts)
 
 
+def calendar_heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's yearly spend with a row per weekday and a column per week."""
+    return distributions.calendar_heatmap_wide(TableFolder(spark, data_dir).facts)
+
+
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's expenses by day of the week."""
     return distributions.weekday_profile(TableFolder(spark, data_dir).facts)
@@ -117,6 +122,11 @@ def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.category_trend(TableFolder(spark, data_dir).facts)
 
 
+def category_trend_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row per account and month, with its eight largest categories side by side."""
+    return rankings.category_trend_wide(TableFolder(spark, data_dir).facts)
+
+
 def category_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category of each account with its figures and its ten largest merchants."""
     return rankings.category_drilldown(TableFolder(spark, data_dir).facts)

@@ -145,6 +145,14 @@ FROM (
 GROUP BY ALL
 """
 
+_WEEK_COLUMNS = ", ".join(
+    f"max(total_spend) FILTER (week_of_year = {week}) AS week_{week:02d}" for week in range(1, 54)
+)
+
+CALENDAR_HEATMAP_WIDE = f"""
+SELECT account_id, year, day_of_week, {_WEEK_COLUMNS} FROM ({CALENDAR_HEATMAP}) GROUP BY ALL
+"""
+
 WEEKDAY_PROFILE = f"""
 SELECT account_id, weekday::INT AS day_of_week,
        dayname(DATE '2024-01-01' + weekday::INT) AS day_name,
@@ -201,6 +209,16 @@ FROM ({CATEGORY_TOTALS}) t JOIN {LEDGER} f ON t.account_id IS NOT DISTINCT FROM
 WHERE expense AND spend_rank <= 8 GROUP BY ALL
 """
 
+_RANK_COLUMNS = ", ".join(
+    f"max(category_code) FILTER (spend_rank = {rank}) AS category_{rank},"
+    f" max(total_spend) FILTER (spend_rank = {rank}) AS spend_{rank}"
+    for rank in range(1, 9)
+)
+
+CATEGORY_TREND_WIDE = f"""
+SELECT account_id, period_label, {_RANK_COLUMNS} FROM ({CATEGORY_TREND}) GROUP BY ALL
+"""
+
 _MERCHANT_TOTALS = f"""(
     SELECT account_id, merchant_name, category_code, sum(spend)::DECIMAL(22, 2) AS total_spent
     FROM {LEDGER} WHERE expense AND merchant_name IS NOT NULL GROUP BY ALL
