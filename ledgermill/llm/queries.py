@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm.byte_bpe import Vocabulary, decode_tokens, encode_texts, read_vocabulary
 from ledgermill.llm.embedding_dedup import embedding_classes
+from ledgermill.llm.frames import limit_batches
 from ledgermill.llm.hamming_search import nearest_codes, sign_code
 from ledgermill.llm.jaccard_join import jaccard_classes
 from ledgermill.llm.line_dedup import remove_boilerplate
 from ledgermill.llm.mixing import cyclic_weights, plan_mix
+from ledgermill.llm.periodic_runs import collapse_periodic_runs
 from ledgermill.llm.quality import classify_quality
 from ledgermill.llm.substring_dedup import remove_repeated_passages
+from ledgermill.llm.token_counts import MergeRules, count_tokens, read_merge_rules
 from ledgermill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from ledgermill.llm.warc import read_archives, write_archives
 from ledgermill.llm.words import word_count
@@ -36,6 +39,7 @@ URL_RULES = (
 SOURCE_WEIGHTS = (1, 2, 3)
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+MERGES_FILE = "byte_bpe_50k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,6 +52,11 @@ def multilingual_vocabulary(folder: str | None = None) -> Vocabulary:
     return read_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS_FILE))
 
 
+def standard_merge_rules(folder: str | None = None) -> MergeRules:
+    """The merges of the public 50k byte-level tokenizer, from ``folder`` or ``TOKENIZER_DIR``."""
+    return read_merge_rules(os.path.join(folder or os.environ["TOKENIZER_DIR"], MERGES_FILE))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host and path, the longest rule that fits and its verdict; else allow."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -108,9 +117,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in 50 which an earlier one has, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), window=50)
-    spaced = F.regexp_replace(F.ifnull("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
-    digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+    return cleaned.select("doc_id", "n_words", "n_removed", _digest_of_words().alias("kept_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,3 +127,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = plan_mix(sized, cyclic_weights(sized, SOURCE_WEIGHTS), "size", max_epochs=3)
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    limit_batches(spark)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, standard_merge_rules(), limit=1024).drop("text")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's runs of 24 words and three periods: their number, the one that repeats most
+    often, and digests of all runs and of the words that are left.
+
+    Of runs that repeat equally often, that with the smallest start and then period is shown.
+    """
+
+    def more_repeated(best: Column, run: Column) -> Column:
+        return F.when(run.length * best.period > best.length * run.period, run).otherwise(best)
+
+    def as_line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n"))
+
+    collapsed = collapse_periodic_runs(docs.select("doc_id", "text"), min_length=24, min_repeats=3)
+    return collapsed.withColumn("top", F.aggregate("runs", F.get("runs", 0), more_repeated)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "top.*",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", as_line), ""), 256).alias("runs_sha256"),
+        _digest_of_words().alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words() -> Column:
+    """The SHA-256 of the words of ``text``, joined by one space."""
+    spaced = F.regexp_replace(F.ifnull("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return F.sha2(F.trim(spaced), 256)
