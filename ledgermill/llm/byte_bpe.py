@@ -10,24 +10,26 @@ scans do not meet, that piece runs on, so the ids are always those of one pass o
 from __future__ import annotations
 
 import base64
+import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
-from typing import NamedTuple
+from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermill.functions.text import SPACE_CHARACTERS
 from ledgermill.llm.arrays import lists_of, small_batches, value_bytes
 
+if TYPE_CHECKING:
+    import tiktoken
+
 # The pre-tokenisation of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -35,7 +37,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _UNSURE_BOUNDARIES = 2
 
 # tiktoken's own scanner runs out of stack on a long enough run of white space.
-_LONGEST_SCAN = 100_000
+_HUGE_SPACE = re.compile(f"(?<![{SPACE_CHARACTERS}])[{SPACE_CHARACTERS}]{{100000,}}")
 
 _ROWS_AT_ONCE = 256
 
@@ -49,7 +51,8 @@ _ENCODED_CHUNKS = (
 class Vocabulary(NamedTuple):
     """The bytes of each token by its id, which is also its merge rank, and the split pattern.
 
-    The pattern must match every character, not look behind, and look ahead only from white space.
+    The pattern must match every character, not look behind, and look ahead only from white space,
+    a run of which is one pre-token but for its last character before other text.
     """
 
     tokens: tuple[bytes | None, ...]
@@ -165,6 +168,8 @@ class ChunkEncoder:
     """Pre-tokenises, encodes and stitches chunks."""
 
     def __init__(self, vocabulary: Vocabulary, overlap_chars: int):
+        import regex
+
         self._tokens, self._overlap = vocabulary.tokens, overlap_chars
         self._pattern = regex.compile(vocabulary.pattern)
 
@@ -198,10 +203,14 @@ class ChunkEncoder:
         return [match.end() for match in self._pattern.finditer(text)][:-_UNSURE_BOUNDARIES]
 
     def _ids(self, piece: str) -> np.ndarray:
-        if len(piece) <= _LONGEST_SCAN:
-            return self._splitting.encode_to_numpy(piece, disallowed_special=()).view(np.int32)
-        ids = (self._merging.encode_ordinary(match[0]) for match in self._pattern.finditer(piece))
-        return np.fromiter(chain.from_iterable(ids), np.int32)
+        stretches, done = [], 0
+        for space in _HUGE_SPACE.finditer(piece):
+            start, stop = space.start(), space.end() - (space.end() < len(piece))
+            stretches += [(self._splitting, piece[done:start]), (self._merging, piece[start:stop])]
+            done = stop
+        stretches.append((self._splitting, piece[done:]))
+        ids = [coder.encode_to_numpy(text, disallowed_special=()) for coder, text in stretches]
+        return np.concatenate(ids).view(np.int32)
 
     @cached_property
     def _splitting(self) -> tiktoken.Encoding:
@@ -212,6 +221,8 @@ class ChunkEncoder:
         return self._encoding(r"[\s\S]+")
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        import tiktoken
+
         ranks = {token: rank for rank, token in enumerate(self._tokens) if token is not None}
         return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from itertools import product
 
 import pytest
 import tiktoken
@@ -62,6 +63,16 @@ def test_pre_tokens_far_longer_than_a_chunk_survive(table, vocabulary):
     assert max(found).token_ids == single_pass(vocabulary).encode_ordinary(texts[2])
 
 
+@pytest.mark.parametrize("repeats", [20_000, 60_000])
+def test_the_newest_letters_are_split_alike_after_a_pre_token_of_any_length(vocabulary, repeats):
+    encoder, whole = ChunkEncoder(vocabulary, 256), single_pass(vocabulary)
+    for run, letter in product(["ab", " \n", "\n "], ["\u088f", "\U000323b0"]):
+        text = f"x{run * repeats}{letter}'s end{run * repeats}"
+        chunks = cut_text(text, 16_384, 256)
+        encoded = (encoder.encode(c, n == 0, n == len(chunks) - 1) for n, c in enumerate(chunks))
+        assert encoder.stitch(encoded).tolist() == whole.encode_ordinary(text)
+
+
 def test_decoding_gives_raw_bytes_or_null(table, vocabulary):
     half_a_letter = vocabulary.tokens.index(b"\xc3")
     cases = [([half_a_letter], b"\xc3"), ([], b""), (None, None), ([1, None], None)]
