@@ -2,7 +2,8 @@
 
 Every record is a gzip member of its own, so a file needs no index to be split: each task scans its
 range of bytes for the gzip magic, validates the candidates by decoding them, and owns the records
-that start inside the range. Tasks open the files with Arrow's file systems.
+that start inside the range. A file that was gzipped as one member cannot be split, and streams
+through the task that owns its start. Tasks list and open the files with Arrow's file systems.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from typing import Any
 from urllib.parse import quote
 
@@ -25,14 +26,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgermill.llm.arrays import text_slices
-from ledgermill.llm.frames import join_summary
+from ledgermill.llm.frames import join_summary, working_tables
 from ledgermill.llm.warc_records import (
     ArchiveScanner,
-    Member,
+    Record,
     pack_record,
     split_message,
     whole_number,
 )
+from ledgermill.operators.relational import union_all
 from ledgermill.runtime import materialize, shuffle_partitions, utc_now
 from ledgermill.sources.filesystem import Folder
 
@@ -98,7 +100,7 @@ def write_archives(
         F.col(url_column).cast("string").alias("url"),
         F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
-    repeated = materialize(
+    repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
         .agg(F.max("page_id").alias("response_id"), F.min("page_id").alias("first_id"))
@@ -106,18 +108,31 @@ def write_archives(
         .drop("first_id")
     )
     refers_to = F.when(F.col("page_id") < F.col("response_id"), F.col("response_id"))
-    records = join_summary(rows, repeated, ["content"], "left").select(
-        "page_id", "url", "payload", refers_to.alias("refers_to")
-    )
     date = (captured_at or utc_now()).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_partition, folder=target.path, date=date, level=level)
-    return materialize(records.mapInArrow(write, "path string, length long"))
+    with working_tables(pages.sparkSession) as hold:
+        records = join_summary(rows, hold(repeated), ["content"], "left").select(
+            "page_id", "url", "payload", refers_to.alias("refers_to")
+        )
+        return materialize(records.mapInArrow(write, "path string, length long"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of every ``.warc.gz`` file in and below a folder."""
-    reader = spark.read.options(pathGlobFilter=f"*{_SUFFIX}", recursiveFileLookup=True)
-    return reader.format("binaryFile").load(folder).select("path", "length")
+    """The ``path`` and ``length`` of every ``.warc.gz`` file in and below a folder.
+
+    Tasks list each level of subfolders. Spark's own listing would pass over names that start with
+    ``_`` or ``.``.
+    """
+    top = Folder(spark, folder)
+    if not top.exists():
+        raise FileNotFoundError(top.path)
+    levels, folders = [], spark.range(1).select(F.lit(top.path).alias("path"))
+    with working_tables(spark) as hold:
+        while count := folders.count():
+            dealt = folders.repartition(min(count, shuffle_partitions(spark)))
+            levels.append(hold(dealt.mapInArrow(_list_folders, "path string, length long")))
+            folders = levels[-1].where("length IS NULL")
+        return materialize(union_all(levels).where("length IS NOT NULL"))
 
 
 def read_archives(archives: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
@@ -199,27 +214,42 @@ def _write_partition(
     yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length]})
 
 
+def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The archives in some folders, and their subfolders, which have no length."""
+    for folder in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
+        system, path = _locate(folder)
+        wanted = (
+            entry
+            for entry in system.get_file_info(fs.FileSelector(path))
+            if entry.type == fs.FileType.Directory or entry.is_file and entry.path.endswith(_SUFFIX)
+        )
+        for entries in batched(wanted, _BATCH_ROWS):
+            paths = [f"{folder}/{entry.base_name}" for entry in entries]
+            lengths = [entry.size if entry.is_file else None for entry in entries]
+            yield pa.record_batch({"path": paths, "length": pa.array(lengths, pa.int64())})
+
+
 def _read_splits(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.RecordBatch]:
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         system, path = _locate(split["path"])
         with system.open_input_file(path) as file:
-            members = ArchiveScanner(file).members(split["start"], split["start"] + split_bytes)
-            yield from _in_batches({"path": split["path"], **_record_row(m)} for m in members)
+            records = ArchiveScanner(file).records(split["start"], split["start"] + split_bytes)
+            yield from _in_batches({"path": split["path"], **_record_row(r)} for r in records)
 
 
-def _record_row(member: Member | int) -> dict[str, Any]:
-    if isinstance(member, int):
-        return {"offset": member, "record_type": DAMAGED}
-    headers = member.headers
+def _record_row(record: Record | int) -> dict[str, Any]:
+    if isinstance(record, int):
+        return {"offset": record, "record_type": DAMAGED}
+    headers = record.headers
     is_http = headers.get("content-type", "").startswith("application/http")
-    http_headers, payload = split_message(member.block) if is_http else ({}, member.block)
+    http_headers, payload = split_message(record.block) if is_http else ({}, record.block)
     if headers["warc-type"] == REVISIT:
         payload, length = None, whole_number(http_headers.get("content-length"))
         digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
     else:
         length, digest = len(payload), _digest(payload)
     return {
-        "offset": member.offset,
+        "offset": record.offset,
         "record_type": headers["warc-type"],
         "record_id": headers.get("warc-record-id"),
         "url": headers.get("warc-target-uri"),

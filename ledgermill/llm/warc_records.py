@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -16,24 +16,37 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_WINDOW_BITS = 31
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/"
+_LINE_ENDS = re.compile(rb"[\r\n]*")
 _LINE_BREAKING = re.compile(r"[\x00-\x1f\x7f]")
 
 # Deflate copies at most this many bytes unchanged before it puts in a block header.
 _LONGEST_STORED_BLOCK = 65_535
 
+_LONGEST_HEAD = 1 << 24
 _READ_BYTES = 1 << 20
 _INFLATE_BYTES = 1 << 13
 
 
-class Member(NamedTuple):
-    """A valid record and the bytes of the file that it takes. Header names are in lower case."""
+class Record(NamedTuple):
+    """A valid record and the offset of its gzip member. Header names are in lower case."""
 
     offset: int
-    end: int
     headers: dict[str, str]
     block: bytes
 
 
+class _Member(NamedTuple):
+    """The bytes of the file that a valid gzip member takes, and its record if it has just one."""
+
+    offset: int
+    end: int
+    only_record: Record | None
+
+
+class _NoRecord(ValueError):
+    """The bytes at an offset are no gzip member of whole WARC records."""
+
+
 def pack_record(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     """One record as a gzip member. Null headers are left out and control characters escaped."""
     lines = [
@@ -65,8 +78,8 @@ class ArchiveScanner:
         self._file, self._size = file, file.size()
         self._buffer, self._buffer_offset = b"", 0
 
-    def members(self, start: int, stop: int) -> Iterator[Member | int]:
-        """The members that start in ``[start, stop)``, however far they reach.
+    def records(self, start: int, stop: int) -> Iterator[Record | int]:
+        """The records of the members that start in ``[start, stop)``, however far those reach.
 
         Where no valid member follows one of them, or opens the file, that offset is given
         instead, and reading goes on at the next valid member.
@@ -77,12 +90,13 @@ class ArchiveScanner:
         while member and member.offset < stop:
             following = self._member_at(member.end)
             if member.offset >= start:
-                yield member
+                only = member.only_record
+                yield from [only] if only else _MemberReader(self._read, member.offset)
                 if following is None and member.end < self._size:
                     yield member.end
             member = following or self._next_member(member.end, stop)
 
-    def _entry_point(self, start: int, stop: int) -> Member | None:
+    def _entry_point(self, start: int, stop: int) -> _Member | None:
         """The range's first member, or an earlier one if that might lie inside another record."""
         member, step_back = self._next_member(start, stop), 2 * _LONGEST_STORED_BLOCK
         while member and start > 0 and not self._is_outermost(member):
@@ -90,14 +104,14 @@ class ArchiveScanner:
             member = self._next_member(start, stop)
         return member
 
-    def _is_outermost(self, member: Member) -> bool:
+    def _is_outermost(self, member: _Member) -> bool:
         """A crawled archive can show through its record, but only for one stored block."""
         far_enough = min(member.offset + _LONGEST_STORED_BLOCK + 1, self._size)
         while member and member.end < far_enough:
             member = self._member_at(member.end)
         return member is not None
 
-    def _next_member(self, offset: int, stop: int) -> Member | None:
+    def _next_member(self, offset: int, stop: int) -> _Member | None:
         while offset < min(stop, self._size):
             found = self._read(offset, _INFLATE_BYTES + len(GZIP_MAGIC) - 1).find(GZIP_MAGIC)
             if found < 0:
@@ -108,23 +122,18 @@ class ArchiveScanner:
                 offset += found + 1
         return None
 
-    def _member_at(self, offset: int) -> Member | None:
-        """The record here, if it inflates, has WARC headers, their length and a true checksum."""
-        inflater, record, end = zlib.decompressobj(_GZIP_WINDOW_BITS), bytearray(), offset
-        while not inflater.eof:
-            packed = self._read(end, _INFLATE_BYTES)
-            try:
-                record += inflater.decompress(packed)
-            except zlib.error:
-                return None
-            if not packed or not _VERSION_START.startswith(record[: len(_VERSION_START)]):
-                return None
-            end += len(packed) - len(inflater.unused_data)
-        headers, rest = split_message(bytes(record))
-        length = whole_number(headers.get("content-length"))
-        if length is None or not 0 <= length <= len(rest) or rest[length:].strip(b"\r\n"):
+    def _member_at(self, offset: int) -> _Member | None:
+        """The member here, if it inflates to records of their stated lengths and a true checksum.
+
+        Several records are not kept but inflated again later, for they may be a whole archive.
+        """
+        reader = _MemberReader(self._read, offset)
+        records = iter(reader)
+        try:
+            first, others = next(records, None), sum(1 for _ in records)
+        except (zlib.error, _NoRecord):
             return None
-        return Member(offset, end, headers, rest[:length]) if "warc-type" in headers else None
+        return first and _Member(offset, reader.end, None if others else first)
 
     def _read(self, offset: int, length: int) -> bytes:
         length = min(length, self._size - offset)
@@ -132,3 +141,42 @@ class ArchiveScanner:
             self._buffer, self._buffer_offset = self._file.read_at(_READ_BYTES, offset), offset
         at = offset - self._buffer_offset
         return self._buffer[at : at + length]
+
+
+class _MemberReader:
+    """The records of one gzip member, inflated one at a time. After the last, it knows its end."""
+
+    def __init__(self, read: Callable[[int, int], bytes], offset: int):
+        self._read, self._offset, self.end = read, offset, offset
+        self._pending = bytearray()
+
+    def __iter__(self) -> Iterator[Record]:
+        inflater = zlib.decompressobj(_GZIP_WINDOW_BITS)
+        while not inflater.eof:
+            if not (packed := self._read(self.end, _INFLATE_BYTES)):
+                raise _NoRecord("The member is cut off")
+            self._pending += inflater.decompress(packed)
+            self.end += len(packed) - len(inflater.unused_data)
+            yield from iter(self._take_record, None)
+        if self._pending:
+            raise _NoRecord("The last record is cut off")
+
+    def _take_record(self) -> Record | None:
+        """Remove the first record from the inflated bytes, if all of it is there."""
+        pending = self._pending
+        del pending[: _LINE_ENDS.match(pending).end()]
+        if not _VERSION_START.startswith(pending[: len(_VERSION_START)]):
+            raise _NoRecord("No WARC version line")
+        if (head_end := pending.find(_BLANK_LINE)) < 0:
+            if len(pending) > _LONGEST_HEAD:
+                raise _NoRecord("The headers do not end")
+            return None
+        headers, _ = split_message(bytes(pending[:head_end]))
+        start, length = head_end + len(_BLANK_LINE), whole_number(headers.get("content-length"))
+        if length is None or length < 0 or "warc-type" not in headers:
+            raise _NoRecord("No length or type")
+        if len(pending) < start + length:
+            return None
+        block = bytes(pending[start : start + length])
+        del pending[: start + length]
+        return Record(self._offset, headers, block)
