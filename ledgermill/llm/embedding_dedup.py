@@ -1,8 +1,8 @@
 """Find classes of near-duplicate embeddings from their binary codes.
 
 1. Every vector gets randomly rotated sign codes with correction factors; copies are merged.
-2. The codes are dealt to tiles of bounded size. A group of many blocks is first bucketed by bands
-   of code bits, so that the work grows little faster than the group.
+2. Two codes are candidates if they agree in one of several bands of their bits. The buckets of
+   each band are dealt to tiles of bounded size: small ones together, a large one in blocks.
 3. A tile estimates its cosines from the codes. A pair is open if its upper confidence bound
    reaches the threshold; most rows are in no such pair.
 4. Only the other rows fetch their vectors, and the open pairs are recomputed exactly.
@@ -35,8 +35,8 @@ from ledgermill.runtime import materialize
 
 _CODED = "dimensions int, digest binary, code binary, factors array<float>"
 _CONTENT = ["group", "dimensions", "digest"]
-_BUCKET = ["scope", "band", "bucket"]
-_TILE = [*_BUCKET, "left_block", "right_block"]
+_SHELF = ["scope", "band", "shelf"]
+_TILE = [*_SHELF, "left_block", "right_block"]
 _ROWS_AT_ONCE = 256
 
 
@@ -47,6 +47,7 @@ def embedding_classes(
     vector_column: str = "embedding",
     group_column: str | None = None,
     miss_rate: float = 1e-4,
+    band_bits: int = 8,
     block_rows: int = 4096,
     seed: int = 0,
 ) -> DataFrame:
@@ -64,12 +65,15 @@ def embedding_classes(
     Args:
         group_column: only vectors with equal values here are compared; None compares all.
         miss_rate: the chance allowed that a pair right at the threshold is overlooked, for any
-            size of group. Closer pairs are far safer.
-        block_rows: about how many rows each side of a tile holds.
+            size of group. Closer pairs are far safer. With 0 the result is exact: all pairs of a
+            group are recomputed, tile by tile.
+        band_bits: each further bit halves the candidates of a band, but calls for more bands. About
+            log2 of the largest group's blocks is best; 0 lets the bounds screen all pairs.
+        block_rows: about how many rows each side of a tile holds. It does not affect the result.
     """
-    if not 0 < threshold <= 1 or not 0 < miss_rate < 1:
-        raise ValueError("The threshold must be in (0, 1] and the miss rate in (0, 1)")
-    matcher = _Matcher(threshold, miss_rate / 2, seed)
+    if not 0 < threshold <= 1 or not 0 <= miss_rate < 1:
+        raise ValueError("The threshold must be in (0, 1] and the miss rate in [0, 1)")
+    matcher = _Matcher(threshold, miss_rate / 2, band_bits if miss_rate else 0, seed)
     vectors = embeddings.select(
         F.col(id_column).cast("long").alias("id"),
         (F.col(group_column) if group_column else F.lit(0)).alias("group"),
@@ -100,21 +104,20 @@ def embedding_classes(
 
 def _tiles(originals: DataFrame, matcher: _Matcher, block_rows: int, hold: Hold) -> DataFrame:
     """Deal the codes to tiles. Two codes of one bucket meet in exactly one tile of that bucket."""
-    band_bits = F.greatest(F.floor(F.log2(F.count("*") / block_rows)), F.lit(0)).cast("int")
-    groups = originals.groupBy("group", "dimensions").agg(
-        F.min("id").alias("scope"), band_bits.alias("band_bits")
-    )
-    in_bands = F.posexplode(F.arrow_udf(matcher.buckets, "array<long>")("code", "band_bits"))
+    shelves = F.ceil(2 * F.count("*") / block_rows).alias("shelves")
+    groups = originals.groupBy("group", "dimensions").agg(F.min("id").alias("scope"), shelves)
+    in_bands = F.posexplode(F.arrow_udf(matcher.buckets, "array<long>")("code"))
     banded = hold(
         join_summary(originals, groups, ["group", "dimensions"])
-        .drop("group", "digest")
         .select("*", in_bands.alias("band", "bucket"))
+        .withColumn("shelf", F.col("bucket") % F.col("shelves"))
+        .drop("group", "digest", "shelves")
     )
-    # Near copies share most buckets, so a bucket can still be of any size.
-    sizes = banded.groupBy(_BUCKET).count().where("count > 1")
+    # Near copies share most buckets, so a shelf of buckets can still be of any size.
+    sizes = banded.groupBy(_SHELF).count().where("count > 1")
     blocks = F.ceil(F.col("count") / block_rows)
     return (
-        join_summary(banded, sizes, _BUCKET)
+        join_summary(banded, sizes, _SHELF)
         .withColumn("block", hash_slot(blocks, "id"))
         .withColumn("other", F.explode(all_slots(blocks)))
         .withColumn("left_block", F.least("block", "other"))
@@ -126,8 +129,9 @@ def _tiles(originals: DataFrame, matcher: _Matcher, block_rows: int, hold: Hold)
 class _Matcher:
     """The steps that run in tasks, with the settings that they share."""
 
-    def __init__(self, threshold: float, miss_rate: float, seed: int):
+    def __init__(self, threshold: float, miss_rate: float, band_bits: int, seed: int):
         self._threshold, self._miss_rate, self._seed = threshold, miss_rate, seed
+        self._band_bits, self._bands = band_bits, band_count(band_bits, threshold, miss_rate)
         self._codecs: dict[int, RotationCodec] = {}
 
     def encode(self, vectors: pa.Array) -> pa.Array:
@@ -145,14 +149,12 @@ class _Matcher:
         columns = [pa.array(column, kind) for column, kind in zip(coded, kinds)]
         return pa.StructArray.from_arrays(columns, ["dimensions", "digest", "code", "factors"])
 
-    def buckets(self, codes: pa.Array, band_bits: pa.Array) -> pa.Array:
+    def buckets(self, codes: pa.Array) -> pa.Array:
         """Each code's bucket in every band."""
-        shapes = np.stack([band_bits.to_numpy(), pc.binary_length(codes).to_numpy()], axis=1)
-        buckets = np.empty(len(codes), object)
-        for shape in np.unique(shapes, axis=0):
-            rows, bits = np.flatnonzero((shapes == shape).all(axis=1)), int(shape[0])
-            bands = band_count(bits, self._threshold, self._miss_rate)
-            keys = band_keys(byte_matrix(codes.take(rows)), bits, bands, self._seed)
+        lengths, buckets = pc.binary_length(codes).to_numpy(), np.empty(len(codes), object)
+        for length in np.unique(lengths):
+            rows = np.flatnonzero(lengths == length)
+            keys = self._band_keys(byte_matrix(codes.take(rows)), self._bands)
             buckets[rows] = np.fromiter(keys.T.tolist(), object)
         return pa.array(buckets, pa.list_(pa.int64()))
 
@@ -180,27 +182,43 @@ class _Matcher:
         return summary.table()
 
     def _open_pairs(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs that the codes cannot rule out, and that share no bucket of an earlier band."""
+        """The pairs that first share a bucket in this band, and that the codes cannot rule out."""
         head = tile.slice(0, 1).to_pylist()[0]
         codec, codes = self._codec(head["dimensions"]), byte_matrix(tile["code"])
-        ids, blocks = tile["id"].to_numpy(), tile["block"].to_numpy()
+        ids, blocks, buckets = (tile[name].to_numpy() for name in ("id", "block", "bucket"))
         factors = pc.list_flatten(tile["factors"]).to_numpy().reshape(-1, 2)
-        earlier_bands = band_keys(codes, head["band_bits"], head["band"], self._seed)
-        lefts = np.flatnonzero(blocks == head["left_block"])
-        rights = np.flatnonzero(blocks == head["right_block"])
-        theirs, their_errors = codec.decode(codes[rights], factors[rights], 1)
-        worst = their_errors.max(initial=0)
-        for first in range(0, len(lefts), _ROWS_AT_ONCE):
-            some = lefts[first : first + _ROWS_AT_ONCE]
-            ours, errors = codec.decode(codes[some], factors[some], 0)
-            margins = codec.margin(errors, worst, self._threshold, self._miss_rate)
-            row, column = np.nonzero(ours @ theirs.T >= self._threshold - margins[:, None])
-            left, right = some[row], rights[column]
-            is_new = (ids[left] < ids[right]) | (blocks[left] != blocks[right])
+        (ours, errors), (theirs, their_errors) = (codec.decode(codes, factors, n) for n in (0, 1))
+        earlier_bands, by_bucket = self._band_keys(codes, head["band"]), np.lexsort((ids, buckets))
+        bucket_ends = np.searchsorted(buckets[by_bucket], buckets, "right")
+        is_one_block = head["left_block"] == head["right_block"]
+        # The smaller id always gives the first code, so the tiling cannot change an estimate.
+        for first in range(0, len(ids), _ROWS_AT_ONCE):
+            some = by_bucket[first : first + _ROWS_AT_ONCE]
+            later = by_bucket[first : bucket_ends[some[-1]]]
+            lowest = self._lowest_estimate(codec, errors[some].max(), their_errors[later].max())
+            estimates = ours[some] @ theirs[later].T
+            row, column = np.nonzero(estimates >= lowest)
+            left, right = some[row], later[column]
+            lowest = self._lowest_estimate(codec, errors[left], their_errors[right])
+            is_new = (buckets[left] == buckets[right]) & (ids[left] < ids[right])
+            is_new &= is_one_block | (blocks[left] != blocks[right])
+            is_new &= estimates[row, column] >= lowest
             for keys in earlier_bands:
-                is_new &= keys[left] != keys[right]
+                left, right = left[is_new], right[is_new]
+                is_new = keys[left] != keys[right]
             yield left[is_new], right[is_new]
 
+    def _lowest_estimate(
+        self, codec: RotationCodec, left_error: np.ndarray, right_error: np.ndarray
+    ) -> np.ndarray | float:
+        if not self._miss_rate:
+            return -np.inf
+        margin = codec.margin(left_error, right_error, self._threshold, self._miss_rate)
+        return self._threshold - margin
+
+    def _band_keys(self, codes: np.ndarray, bands: int) -> np.ndarray:
+        return band_keys(codes, self._band_bits, bands, self._seed)
+
     def _codec(self, dimensions: int) -> RotationCodec:
         if dimensions not in self._codecs:
             self._codecs[dimensions] = RotationCodec(dimensions, self._seed)

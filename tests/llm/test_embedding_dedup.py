@@ -34,6 +34,32 @@ def test_classes_agree_with_brute_force_in_one_tile_and_across_bands(table, bloc
     assert all(row.kept == (row.vec_id == row.component_id) for row in found)
 
 
+def pairs_just_above(cosine: float, count: int) -> list[tuple]:
+    rng = np.random.default_rng(4)
+    firsts, others = unit(rng.normal(size=(2, count, 64)))
+    others = unit(others - firsts * (others * firsts).sum(axis=1, keepdims=True))
+    cosines = rng.uniform(cosine + 1e-6, cosine + 0.005, (count, 1))
+    seconds = cosines * firsts + np.sqrt(1 - cosines**2) * others
+    return [(n, vector, 0) for n, vector in enumerate(np.r_[firsts, seconds])]
+
+
+def test_a_large_group_keeps_to_the_miss_rate_with_all_pairs_at_the_threshold(table):
+    classes = embedding_classes(table(pairs_just_above(0.93, 8500), VECTORS))
+    assert classes.where("NOT kept").count() >= 8500 - 3
+
+
+def test_the_tiles_change_no_link_and_a_miss_rate_of_zero_is_exact(table):
+    vectors = table(pairs_just_above(0.93, 400), VECTORS)
+
+    def dropped(**settings) -> list:
+        return sorted(embedding_classes(vectors, **settings).where("NOT kept").collect())
+
+    careless = dropped(miss_rate=0.9, band_bits=3)
+    assert 100 < len(careless) < 400
+    assert careless == dropped(miss_rate=0.9, band_bits=3, block_rows=50)
+    assert len(dropped(miss_rate=0, block_rows=300)) == 400
+
+
 def test_odd_vectors_link_with_nothing_and_a_tie_links(table):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [1.0, np.inf]] * 2
     rows = [(n, vector, 0) for n, vector in enumerate(useless)]
