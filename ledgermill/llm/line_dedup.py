@@ -9,25 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.frames import join_summary, pack, unpack
+from ledgermill.llm.frames import Hold, join_summary, pack, unpack, working_tables
 from ledgermill.llm.words import WHITE_SPACE
 from ledgermill.runtime import materialize
 
+# The HTML elements that start a line of their own.
+BLOCK_ELEMENTS = (
+    "head|title|meta|link|style|script|body|header|nav|main|section|article|aside|footer|div|p|br"
+    "|hr|h[1-6]|ul|ol|li|dl|dt|dd|table|tr|form|pre|blockquote"
+)
+
 
 def remove_boilerplate(
     pages: DataFrame,
     site: Column | str,
     text_column: str = "text",
-    max_ratio: float = 0.02,
-    min_pages: int = 5,
+    max_ratio: float = 0.05,
     count_copies: bool = True,
 ) -> DataFrame:
     """Drop boilerplate from each text, and add ``n_lines`` and ``n_lines_removed`` to every row.
 
-    Lines end at line feeds and are compared without the white space around them. A line is
-    boilerplate on a site if the pages that contain it, divided by all pages of the site, exceed
-    ``max_ratio``; a line right at the ratio stays. A page counts once for a line, but loses all
-    its occurrences. Blank lines stay, and so does every other byte.
+    Lines end at line feeds and are compared without the white space around them. A line that a
+    site repeats is boilerplate if the pages that contain it, divided by all pages of the site,
+    exceed ``max_ratio``; a line right at the ratio stays. A page counts once for a line, but loses
+    all its occurrences. Blank lines stay, and so does every other byte.
 
     Every row is a page, also a repeated one and one with a null or empty text, which comes back
     unchanged with no lines. Rows with a null site form one site. Texts of any length are read
@@ -36,28 +41,30 @@ def remove_boilerplate(
 
     Args:
         site: the host of each page, such as ``url_host("url")``, or any column that stands for it.
-        min_pages: a line on fewer pages always stays. Without this, every line of a site with a
-            handful of pages would exceed the ratio.
-        count_copies: without it, the rows of a site with equal texts count as one page, so that a
-            document is not taken for boilerplate just because it has many copies.
+        count_copies: without it, a page that would lose over half of its bytes is taken for a copy
+            or near copy, and a line must also exceed the ratio among the site's other pages. A
+            much copied article then stays whole for deduplication, and still loses its footer.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("The ratio must be above 0 and at most 1")
     rows = pack(pages, site=site)
     text = F.col("row")[text_column]
     lines = F.when(F.octet_length(text) > 0, F.split(text, "\n")).otherwise(F.array())
-    hashes = F.array_except(F.transform(lines, _line_hash), F.array(_line_hash(F.lit(""))))
-    counted = rows.select("site", hashes.alias("hashes"), F.xxhash64(text).alias("content"))
-    counted = counted if count_copies else materialize(counted.distinct())
-    by_site = _boilerplate_by_site(counted, max_ratio, min_pages)
+    outlines = rows.withColumn("lines", lines).select(
+        "site",
+        F.transform("lines", _line_hash).alias("hashes"),
+        F.transform("lines", lambda line: F.octet_length(line)).alias("sizes"),
+    )
+    with working_tables(pages.sparkSession) as hold:
+        counted = outlines if count_copies else _originals(hold(outlines), max_ratio, hold)
+        by_site = materialize(_boilerplate_by_site(counted, max_ratio))
 
-    found = F.sort_array(F.array_intersect(F.ifnull("boilerplate", F.array()), "hashes"))
     others = F.filter("lines", lambda _, place: ~_in_sorted("found", F.get("hashes", place)))
     cleaned = (
-        join_summary(rows, materialize(by_site), ["site"], "left")
+        join_summary(rows, by_site, ["site"], "left")
         .withColumn("lines", lines)
         .withColumn("hashes", F.transform("lines", _line_hash))
-        .withColumn("found", found)
+        .withColumn("found", _boilerplate_on_page())
         .withColumn("kept", F.when(F.size("found") > 0, others).otherwise(F.col("lines")))
     )
     result = unpack(
@@ -71,6 +78,30 @@ def remove_boilerplate(
     return result.select(F.inline(F.array(F.struct("*"))))
 
 
+def html_lines(html: Column | str) -> Column:
+    """The page with a line feed before each block element, so that minified HTML has lines too."""
+    return F.regexp_replace(html, rf"(?i)<(?:{BLOCK_ELEMENTS})[\x20\x09-\x0D/>]", "\n$0")
+
+
+def _originals(outlines: DataFrame, max_ratio: float, hold: Hold) -> DataFrame:
+    """The pages that are at least half their own, with the ``hashes`` of their frequent lines."""
+
+    def signed_size(line: Column, size: Column) -> Column:
+        return F.when(_in_sorted("found", line), -size).otherwise(size)
+
+    own_surplus = F.aggregate(F.zip_with("hashes", "sizes", signed_size), F.lit(0), F.try_add)
+    weighed = hold(
+        join_summary(outlines, hold(_boilerplate_by_site(outlines, max_ratio)), ["site"], "left")
+        .withColumn("found", _boilerplate_on_page())
+        .select("site", "found", F.when(F.size("found") > 0, own_surplus < 0).alias("is_copy"))
+    )
+    return weighed.where("is_copy IS NOT TRUE").select("site", F.col("found").alias("hashes"))
+
+
+def _boilerplate_on_page() -> Column:
+    return F.sort_array(F.array_intersect(F.ifnull("boilerplate", F.array()), "hashes"))
+
+
 def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(WHITE_SPACE)))
 
@@ -86,17 +117,18 @@ def _in_sorted(values: str, wanted: Column) -> Column:
     return F.get(values, F.aggregate(bits, F.lit(0), advance)) == wanted
 
 
-def _boilerplate_by_site(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """Each site's boilerplate as one array, from the distinct line ``hashes`` of its pages.
+def _boilerplate_by_site(pages: DataFrame, max_ratio: float) -> DataFrame:
+    """Each site's boilerplate as one array, from the line ``hashes`` of its pages.
 
     However many pages a site has, the array is shorter than the lines of its average page
     divided by ``max_ratio``.
     """
+    distinct = F.array_except("hashes", F.array(_line_hash(F.lit(""))))
     repeated = (
-        pages.select("site", F.explode("hashes").alias("line"))
+        pages.select("site", F.explode(distinct).alias("line"))
         .groupBy("site", "line")
         .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .where("pages > 1")
     )
     totals = pages.groupBy("site").agg(F.count("*").alias("site_pages"))
     return (

@@ -16,13 +16,13 @@ from ledgermill.llm.embedding_dedup import embedding_classes
 from ledgermill.llm.frames import limit_batches
 from ledgermill.llm.hamming_search import nearest_codes, sign_code
 from ledgermill.llm.jaccard_join import jaccard_classes
-from ledgermill.llm.line_dedup import remove_boilerplate
+from ledgermill.llm.line_dedup import html_lines, remove_boilerplate
 from ledgermill.llm.mixing import cyclic_weights, plan_mix
 from ledgermill.llm.periodic_runs import collapse_periodic_runs
 from ledgermill.llm.quality import classify_quality
 from ledgermill.llm.substring_dedup import remove_repeated_passages
 from ledgermill.llm.token_counts import MergeRules, count_tokens, read_merge_rules
-from ledgermill.llm.url_filter import ALLOW, BLOCK, judge_urls
+from ledgermill.llm.url_filter import ALLOW, BLOCK, judge_urls, url_host
 from ledgermill.llm.warc import read_archives, write_archives
 from ledgermill.llm.words import word_count
 from ledgermill.runtime import materialize, scratch_folder
@@ -90,6 +90,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "quality_score", "kept")
 
 
+def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's HTML, a block element to a line, without the lines that its host repeats."""
+    cut = url_host("url").alias("host"), html_lines("html").alias("html")
+    pages = read_table(spark, data_dir, "pages").select("page_id", *cut)
+    return remove_boilerplate(pages, site="host", text_column="html")
+
+
 def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that its site repeats; a document's source is its site."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
@@ -98,7 +105,9 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents whose sets of four-word shingles agree by 85 percent or more."""
-    return jaccard_classes(read_table(spark, data_dir, "documents"), ngram=4, threshold=0.85)
+    limit_batches(spark)
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_classes(docs, ngram=4, threshold=0.85, count_links=False)
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus queries with a fixed result, stated by brute force in DuckDB's SQL."""
 
+from ledgermill.llm import line_dedup
+
 URL_VERDICTS = r"""
 WITH rules(host, path, verdict) AS (
     VALUES ('org', '/', 'allow'), ('example.org', '/es/', 'block'),
@@ -83,28 +85,41 @@ SELECT vec_id, coalesce(n_links, 0) AS n_links, coalesce(smallest, vec_id) AS co
 FROM embeddings LEFT JOIN classes ON vec_id = id
 """
 
-TEXTS_WITHOUT_BOILERPLATE = r"""
-WITH pages AS (
-    SELECT doc_id, source, text, if(text <> '', string_split(text, chr(10)), []) AS lines,
-        count(*) OVER (PARTITION BY source) AS site_pages
-    FROM documents
+_WITHOUT_BOILERPLATE = r"""
+cut AS (
+    SELECT *, if(text <> '', string_split(text, chr(10)), []) AS lines,
+        count(*) OVER (PARTITION BY site) AS site_pages
+    FROM given
 ), lines AS (
     SELECT *, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS bare
     FROM (
-        SELECT doc_id, source, site_pages, unnest(lines) AS line,
-            generate_subscripts(lines, 1) AS place
-        FROM pages
+        SELECT id, site, site_pages, unnest(lines) AS line, generate_subscripts(lines, 1) AS place
+        FROM cut
     )
 ), counted AS (
-    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, bare) AS line_pages FROM lines
+    SELECT *, count(DISTINCT id) OVER (PARTITION BY site, bare) AS line_pages FROM lines
 ), kept AS (
-    SELECT doc_id, string_agg(line, chr(10) ORDER BY place) AS kept_text, count(*) AS kept_lines
-    FROM counted WHERE bare = '' OR line_pages < 5 OR line_pages * 50 <= site_pages
-    GROUP BY doc_id
-)
-SELECT doc_id, if(text IS NULL, NULL, coalesce(kept_text, '')) AS text, len(lines) AS n_lines,
-    len(lines) - coalesce(kept_lines, 0) AS n_lines_removed
-FROM pages LEFT JOIN kept USING (doc_id)
+    SELECT id, string_agg(line, chr(10) ORDER BY place) AS kept_text, count(*) AS kept_lines
+    FROM counted WHERE bare = '' OR line_pages = 1 OR line_pages * 20 <= site_pages
+    GROUP BY id
+), cleaned AS (
+    SELECT id, site, if(text IS NULL, NULL, coalesce(kept_text, '')) AS text,
+        len(lines) AS n_lines, len(lines) - coalesce(kept_lines, 0) AS n_lines_removed
+    FROM cut LEFT JOIN kept USING (id)
+)"""
+
+TEXTS_WITHOUT_BOILERPLATE = f"""
+WITH given AS (SELECT doc_id AS id, source AS site, text FROM documents), {_WITHOUT_BOILERPLATE}
+SELECT id AS doc_id, text, n_lines, n_lines_removed FROM cleaned
+"""
+
+PAGES_WITHOUT_BOILERPLATE = rf"""
+WITH given AS (
+    SELECT page_id AS id, host AS site, regexp_replace(
+        html, '(?i)<({line_dedup.BLOCK_ELEMENTS})[\x20\x09-\x0D/>]', chr(10) || '\0', 'g') AS text
+    FROM pages JOIN ({URL_VERDICTS}) USING (page_id)
+), {_WITHOUT_BOILERPLATE}
+SELECT id AS page_id, site AS host, text AS html, n_lines, n_lines_removed FROM cleaned
 """
 
 SIMILAR_DOCUMENTS = rf"""
@@ -131,8 +146,7 @@ WITH RECURSIVE split AS (
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
     HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
 ), {_CLASSES}
-SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS component_id,
-    coalesce(n_links, 0) AS n_links
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(smallest, doc_id) AS component_id
 FROM documents LEFT JOIN sizes USING (doc_id) LEFT JOIN classes ON doc_id = id
 """
 

@@ -51,7 +51,7 @@ def remove_repeated_passages(
     """For each row: its id, the text that is left, ``n_words``, ``n_removed``, ``removed_spans``.
 
     A word is removed if it lies in ``window`` consecutive words that a document with a smaller id
-    also has, compared unchanged and by 128 bits of hash. All windows are judged on the input, over
+    also has, compared unchanged by a 64-bit hash of each. All windows are judged on the input, over
     whole texts. Spans count words from 0, without their ``stop``. The white space after a removed
     word goes with it; all other bytes stay.
 

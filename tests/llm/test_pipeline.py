@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ledgermill.llm.byte_bpe import decode_tokens
 from ledgermill.llm.queries import multilingual_vocabulary
@@ -62,6 +64,20 @@ def test_each_stage_takes_null_empty_and_very_long_texts(spark, table):
     assert [encoded[n].n_tokens > 0 for n in (5, 6, 7)] == [True, False, False]
 
 
+@pytest.mark.parametrize("near_copies", [5, 100])
+def test_one_near_copy_of_an_article_reaches_the_tokens_whole(spark, table, tmp_path, near_copies):
+    rng = random.Random(18)
+    article = prose(rng, 40)
+    texts = [f"{article}\n{prose(rng, 1)}" for _ in range(near_copies)]
+    texts += [prose(rng, 8) for _ in range(200)]
+    rows = [(n, f"{text}\n{FOOTER}", "en", "news") for n, text in enumerate(texts)]
+    table(rows, DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    decoded = tokens.select("doc_id", decode_tokens("token_ids", multilingual_vocabulary()))
+    kept = [(n, text.encode()) for n, text in enumerate(texts) if not 0 < n < near_copies]
+    assert sorted(decoded.collect()) == kept
+
+
 def test_an_empty_corpus_runs_through(spark, table, tmp_path):
     table([], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
