@@ -35,9 +35,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that a source repeats, and count ``n_chars`` anew where any went.
 
-    A document that was nothing but such lines goes. Repeated rows and other exact copies all stay
-    but count as one page, so a much copied document reaches the next stage whole. Null and empty
-    texts pass unchanged, and null is a source of its own.
+    A document that was nothing but such lines goes. Repeated rows, copies and near copies all stay
+    but make no line boilerplate, so a much copied article reaches the next stage whole. Null and
+    empty texts pass unchanged, and null is a source of its own.
     """
     cleaned = remove_boilerplate(pack(docs, text="text", site="source"), "site", count_copies=False)
     is_changed = F.col("n_lines_removed") > 0
