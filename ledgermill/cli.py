@@ -21,17 +21,19 @@ from ledgermill.operators.integrity import integrity_check
 from ledgermill.operators.ledger import as_one_ledger
 from ledgermill.plans import compaction, full_run, mart, prediction, setup, training
 from ledgermill.plans.aggregates import refresh_aggregates
+from ledgermill.plans.change_feed import changes_since
 from ledgermill.plans.ingest import ingest_arrivals, ingest_folder
 from ledgermill.plans.publish import DEFAULT_SCHEMA, publish_mart, publish_rolling_view
+from ledgermill.plans.renewal import current_report, renew_reports
 from ledgermill.plans.replay import replay_categories
-from ledgermill.plans.reports import write_reports
-from ledgermill.plans.sync import sync_database
+from ledgermill.plans.reports import STANDARD_REPORTS, write_reports
+from ledgermill.plans.sync import sync_store
 from ledgermill.plans.withdrawal import withdraw_loads
 from ledgermill.runtime import StepsFailed, build_session
 from ledgermill.sources.csv_export import export_csv
 from ledgermill.sources.database import Database
 from ledgermill.sources.inbox import Archive, Inbox
-from ledgermill.sources.pdf import Decoder
+from ledgermill.sources.pdf import Decoder, Decoders
 from ledgermill.sources.settings_files import read_categories, read_rule_book
 from ledgermill.sources.store import ConcurrentWriteError, Store
 from ledgermill.sources.tables import TableFolder
@@ -76,12 +78,20 @@ def run(
     return full_run.run_everything(store, inbox, book, categories, **settings).complete().accounts
 
 
-def watch(store: Store, inbox: str, rules: str, decoder: Decoder | None, interval: str) -> None:
+def watch(
+    store: Store,
+    inbox: str,
+    rules: str,
+    decoder: Decoder | None,
+    interval: str,
+    move_to: str | None,
+    renew: bool,
+) -> None:
     """Ingest statements as they arrive, until stopped."""
     folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
-    progress = f"{store.root}/_sweeps/watch"
-    watching = statements.watch_inbox(store, folder, book, progress, interval, decoder=decoder)
-    watching.awaitTermination()
+    settings = {"decoder": decoder, "archive": _archive(store, move_to), "renew": renew}
+    progress = f"{store.root}/_arrivals/watch"
+    statements.watch_inbox(store, folder, book, progress, interval, **settings).awaitTermination()
 
 
 def catch_up(
@@ -90,11 +100,29 @@ def catch_up(
     """Ingest the statements that are waiting, move them to the archive, and stop."""
     spark, before = store.spark, store.snapshot().version
     load = partial(ingest_arrivals, book=read_rule_book(spark, rules), decoder=decoder)
-    progress = f"{store.root}/_sweeps/catch-up"
+    progress = f"{store.root}/_arrivals/catch-up"
     statements.catch_up(store, Inbox(spark, inbox), Archive(spark, archive), progress, load)
     return store.snapshot().read(schemas.ARCHIVED, after=before)
 
 
+def set_aside(store: Store) -> DataFrame:
+    """List the files that wait for a retry, with their errors. Only reads."""
+    return store.read(schemas.SET_ASIDE)
+
+
+def retry(
+    store: Store, inbox: str, rules: str, decoder: Decoder | None, move_to: str | None
+) -> DataFrame:
+    """Ingest the files that were set aside, and show those that still fail."""
+    folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
+    return statements.retry_set_aside(store, folder, book, decoder, _archive(store, move_to))
+
+
+def failures(store: Store) -> DataFrame:
+    """List the steps that failed while watching, the latest first. Only reads."""
+    return store.read(schemas.FAILED_STEPS).orderBy(F.desc("failed_at"))
+
+
 def withdraw(store: Store, loads: Sequence[int]) -> DataFrame:
     """Take loads back out of the log, staging and the mart, and show the facts that went."""
     named = store.read(schemas.LOADS).where(F.col("load_id").isin(*loads))
@@ -112,7 +140,7 @@ def refresh(store: Store) -> None:
 
 
 def compact(store: Store) -> None:
-    """Merge the small folders that the loads since the last compaction left."""
+    """Merge the small folders that recent loads left, and drop the rows of withdrawn loads."""
     compaction.compact(store)
 
 
@@ -139,6 +167,12 @@ def reports(store: Store, combined: bool) -> DataFrame:
     return written.complete().written["kpi_summary"]
 
 
+def report(store: Store, name: str) -> DataFrame:
+    """Renew the reports of the accounts that changed, and show one report for all accounts."""
+    renew_reports(store)
+    return current_report(store.snapshot(), name)
+
+
 def train(store: Store, if_due: bool, trees: int) -> None:
     """Retrain, assess and save all models."""
     if if_due and not training.is_retrain_due(store):
@@ -167,17 +201,29 @@ def publish(store: Store, schema: str) -> DataFrame:
 
 def sync(store: Store, url: str, user: str | None) -> DataFrame:
     """Bring a relational database up to date with the mart."""
-    tables = (schemas.FACTS, schemas.DIM_CATEGORIES, schemas.FORECASTS, schemas.WITHDRAWN)
-    return sync_database(_database(store, url, user), *map(store.snapshot().read, tables))
+    return sync_store(store, _database(store, url, user))
+
+
+def changes(store: Store, since: int, folder: str) -> None:
+    """Write the rows that changed after a position, and print the new position. Only reads."""
+    found = changes_since(store, since)
+    for name, rows in found.tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+    print(found.position)
 
 
+_SOURCE = ("--inbox", "--rules", "--decoder", "--text-decoder")
+
 COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     init: ("--categories", "--tables"),
     migrate: ("--url", "--user"),
-    ingest: ("--inbox", "--rules", "--decoder"),
-    run: ("--inbox", "--rules", "--decoder", "--retrain", "--trees"),
-    watch: ("--inbox", "--rules", "--decoder", "--interval"),
-    catch_up: ("--inbox", "--rules", "--decoder", "--archive"),
+    ingest: _SOURCE,
+    run: (*_SOURCE, "--retrain", "--trees"),
+    watch: (*_SOURCE, "--interval", "--move-to", "--renew"),
+    catch_up: (*_SOURCE, "--archive"),
+    set_aside: (),
+    retry: (*_SOURCE, "--move-to"),
+    failures: (),
     withdraw: ("--loads",),
     resume: ("--rules",),
     refresh: (),
@@ -186,11 +232,13 @@ COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     health: ("--combined",),
     check: (),
     reports: ("--combined",),
+    report: ("--name",),
     train: ("--if-due", "--trees"),
     predict: ("--months", "--model-version"),
     export: ("--folder",),
     publish: ("--schema",),
     sync: ("--url", "--user"),
+    changes: ("--since", "--folder"),
 }
 
 OPTIONS = {
@@ -198,17 +246,22 @@ OPTIONS = {
     "--categories": {"help": "Parquet table of categories, in place of the standard ones"},
     "--combined": {"action": "store_true", "help": "treat all accounts as one ledger"},
     "--decoder": {"type": resolve_name, "help": "module:function that unpacks a PDF's words"},
-    "--folder": {"required": True, "help": "folder that holds the export"},
+    "--folder": {"required": True, "help": "folder to write to"},
     "--if-due": {"action": "store_true", "help": "only if enough new transactions have arrived"},
     "--inbox": {"required": True, "help": "folder of statement files"},
     "--interval": {"default": "1 minute", "help": "how often to look for new files"},
     "--loads": {"type": int, "nargs": "+", "required": True, "help": "ids from the load log"},
     "--model-version": {"help": "use the models of this version, or the last ones before it"},
     "--months": {"type": int, "default": HORIZON_MONTHS, "help": "months to forecast"},
+    "--move-to": {"help": "archive for handled statements; without it they stay in the inbox"},
+    "--name": {"required": True, "choices": STANDARD_REPORTS, "help": "the report to show"},
+    "--renew": {"action": "store_true", "help": "keep reports and forecasts current as well"},
     "--retrain": {"action": "store_true", "help": "retrain the models before forecasting"},
     "--rules": {"required": True, "help": "category rules, as a JSON file or a Parquet table"},
     "--schema": {"default": DEFAULT_SCHEMA, "help": "catalog schema to publish in"},
+    "--since": {"type": int, "default": 0, "help": "the position that the last call printed"},
     "--tables": {"help": "folder with an existing load log, staging and mart to continue from"},
+    "--text-decoder": {"type": resolve_name, "help": "module:function that decodes other files"},
     "--trees": {"type": int, "default": BoostingSettings.trees, "help": "trees in the spend model"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--user": {"help": f"database user; the password is taken from ${PASSWORD_VARIABLE}"},
@@ -219,6 +272,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = vars(_parser().parse_args(arguments))
     command, root, output = (options.pop(name) for name in ("command", "store", "output"))
+    if "decoder" in options:
+        options["decoder"] = Decoders(options["decoder"], options.pop("text_decoder"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("ledgermill").setLevel(logging.INFO)
     store = Store(build_session(), root)
@@ -250,6 +305,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _archive(store: Store, folder: str | None) -> Archive | None:
+    return Archive(store.spark, folder) if folder else None
+
+
 def _database(store: Store, url: str, user: str | None) -> Database:
     login = {"user": user, "password": os.environ.get(PASSWORD_VARIABLE)}
     return Database(store.spark, url, {key: value for key, value in login.items() if value})

@@ -6,7 +6,7 @@ facts behind those rows again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import period_of, row_period, year_and_month
@@ -44,32 +44,42 @@ def monthly_spending(facts: DataFrame, earlier: DataFrame | None = None) -> Data
         .agg(
             spend.alias("total_spend"),
             count.alias("transaction_count"),
-            rounded_ratio(spend, count, 2, MONEY).alias("avg_transaction"),
+            average_transaction(spend, count).alias("avg_transaction"),
             F.max("max_transaction").alias("max_transaction"),
             F.min("min_transaction").alias("min_transaction"),
         )
     )
 
 
+def average_transaction(spend: Column, count: Column) -> Column:
+    """A month's mean expense, to the cent."""
+    return rounded_ratio(spend, count, 2, MONEY)
+
+
+def changes_from(previous: Column) -> dict[str, Column]:
+    """The two columns that compare ``total_spend`` with that of the month before."""
+    change = (F.col("total_spend") - previous).cast(TOTAL)
+    return {"mom_change_abs": change, "mom_change_pct": rounded_ratio(change * 100, previous)}
+
+
+def day_columns() -> list[Column]:
+    """The daily table's calendar columns for ``spend_date``. Its weekdays run from Sunday 0."""
+    return [*year_and_month("spend_date"), (F.dayofweek("spend_date") - 1).alias("day_of_week")]
+
+
 def with_month_over_month(monthly: DataFrame) -> DataFrame:
     """Add the change against the previous calendar month; null if that month has no row."""
     series = Window.partitionBy("account_id", "category_code").orderBy("year", "month")
     follows_directly = F.lag(row_period()).over(series) == row_period() - 1
-    previous = F.col("_previous")
-    change = F.col("total_spend") - previous
     return (
         monthly.withColumn("_previous", F.when(follows_directly, F.lag("total_spend").over(series)))
-        .withColumn("mom_change_abs", change.cast(TOTAL))
-        .withColumn("mom_change_pct", rounded_ratio(change * 100, previous))
+        .withColumns(changes_from(F.col("_previous")))
         .drop("_previous")
     )
 
 
 def daily_cashflow(facts: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Cash flow and closing balance per account and day, added to any ``earlier`` rows.
-
-    Weekdays run from Sunday 0 in this table.
-    """
+    """Cash flow and closing balance per account and day, added to any ``earlier`` rows."""
     rows = facts.select(
         "account_id",
         F.col("transaction_date").alias("spend_date"),
@@ -84,8 +94,7 @@ def daily_cashflow(facts: DataFrame, earlier: DataFrame | None = None) -> DataFr
         _together(rows, earlier)
         .groupBy(*DAY_KEY)
         .agg(
-            *year_and_month("spend_date"),
-            (F.dayofweek("spend_date") - 1).alias("day_of_week"),
+            *day_columns(),
             *(total(name).alias(name) for name in ("total_expenses", "total_income", "net_flow")),
             F.sum("transaction_count").alias("transaction_count"),
             F.max_by("closing_balance", "closing_transaction_id").alias("closing_balance"),

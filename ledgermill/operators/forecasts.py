@@ -24,9 +24,11 @@ FALLBACK_BOUNDS = {"prediction_lower": Decimal("0.8"), "prediction_upper": Decim
 RETRAIN_THRESHOLD = 30
 
 
-def current_forecasts(published: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+def current_forecasts(
+    published: DataFrame, earlier: DataFrame | None = None, *carried: str
+) -> DataFrame:
     """The newest forecast per account, month and category, from a log and ``earlier`` winners."""
-    newest_first = ("predicted_at", "forecast_id", *FORECAST_VALUES)
+    newest_first = ("predicted_at", "forecast_id", *FORECAST_VALUES, *carried)
     rows = published.where(F.col("predicted_spend").isNotNull()).select(
         "account_id", *year_and_month("target_month"), "category_code", *newest_first
     )

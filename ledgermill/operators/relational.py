@@ -42,7 +42,10 @@ def join_null_safe(
 
 
 def row_changes(held: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows to insert, update or delete, named in ``change``, so that one table is the other."""
+    """The rows to insert, update or delete, named in ``change``, so that one table is the other.
+
+    ``previous`` is the whole row as it was held.
+    """
     old, new = (
         rows.select(*key, F.struct(*wanted.columns).alias(name))
         for name, rows in (("old", held), ("new", wanted))
@@ -51,22 +54,28 @@ def row_changes(held: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
     return (
         join_null_safe(new, old, key, "full")
         .where(~F.equal_null("old", "new"))
-        .select(F.coalesce("new", "old").alias("row"), change.alias("change"))
-        .select("row.*", "change")
+        .select(F.coalesce("new", "old").alias("row"), change.alias("change"), "old")
+        .select("row.*", "change", F.col("old").alias("previous"))
     )
 
 
 def id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> Column:
-    """A filter of a few ranges that covers the rows' ids, for a Parquet reader to prune by.
+    """A filter of a few ranges that covers the rows' ids, for a Parquet reader to prune by."""
+    block = F.shiftright(name, ((highest - lowest) // _ID_BLOCKS).bit_length())
+    spans = [span[1:] for span in rows.groupBy(block).agg(F.min(name), F.max(name)).collect()]
+    return covering_ranges(name, spans, _ID_RANGES)
 
-    The widest gaps between the ids are left out, so one stray id does not make a scan whole.
+
+def covering_ranges(name: str, spans: Iterable[tuple[int, int]], at_most: int) -> Column:
+    """A filter of ``at_most`` ranges that covers disjoint spans, given by their first and last.
+
+    The widest gaps between them are left out, so one stray value does not make a scan whole.
     """
-    block = F.shiftright(name, ((highest - lowest) // _ID_BLOCKS).bit_length())
-    spans = sorted(span[1:] for span in rows.groupBy(block).agg(F.min(name), F.max(name)).collect())
+    spans = sorted(spans)
     by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
-    cuts = sorted([0, *by_gap[: _ID_RANGES - 1], len(spans)])
-    ranges = (f"{name} BETWEEN {spans[a][0]} AND {spans[b - 1][1]}" for a, b in pairwise(cuts))
-    return F.expr(" OR ".join(ranges))
+    cuts = sorted({0, *by_gap[: at_most - 1], len(spans)})
+    ranges = (f"{name} >= {spans[a][0]} AND {name} <= {spans[b - 1][1]}" for a, b in pairwise(cuts))
+    return F.expr(" OR ".join(ranges) or "false")
 
 
 def top_per_group(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import descriptions
 from ledgermill.functions.money import or_zero, parse_amount
 from ledgermill.functions.text import null_if_empty, squeeze
+from ledgermill.operators.relational import id_ranges, join_null_safe
 from ledgermill.operators.skew import Groups
 
 SUCCESS, PARTIAL, FAILED = LOAD_STATUSES = ("SUCCESS", "PARTIAL", "FAILED")
@@ -18,15 +19,26 @@ def once_each(staged: DataFrame, *columns: str) -> DataFrame:
     return staged.select("raw_id", *columns).distinct()
 
 
+def earlier_attempts(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
+    """The log rows with the content of one of the ``arrivals``, which should be a stored table.
+
+    Spark then knows its size. It sends the hashes of a small batch to the scan of the log, which
+    is never shuffled, and joins a large batch as usual.
+    """
+    return loads.join(arrivals.select("file_hash").distinct(), "file_hash", "semi")
+
+
 def new_files(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
-    """The first arrival of each content that the log does not have, or has only as failed."""
+    """The first arrival of each content that the log does not have, or has only as failed.
+
+    The arrivals come without their content, and are read twice.
+    """
+    order = ("arrived_at", "file_id")
+    others = (name for name in arrivals.columns if name not in (*order, "file_hash"))
     contents = arrivals.groupBy("file_hash").agg(
-        F.min(F.struct("arrived_at", "file_id", "file_name")).alias("first"),
-        F.count("*").alias("arrival_count"),
-    )
-    logged = loads.groupBy("file_hash").agg(
-        F.bool_or(F.col("load_status") != FAILED).alias("is_loaded")
+        F.min(F.struct(*order, *others)).alias("first"), F.count("*").alias("arrival_count")
     )
+    logged = earlier_attempts(arrivals, loads).groupBy("file_hash").agg(_is_loaded())
     return (
         contents.join(logged, "file_hash", "left")
         .where(~F.col("is_loaded").eqNullSafe(True))
@@ -39,6 +51,21 @@ def new_files(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
+def with_decoding_errors(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add ``error_message`` where the content is not loaded and could not be read when last tried.
+
+    It is null for every other arrival, also for a readable file without transactions.
+    """
+    error = F.when(F.col("is_unreadable") == 1, F.col("error_message"))
+    unreadable = (
+        earlier_attempts(arrivals, loads)
+        .groupBy("file_hash")
+        .agg(_is_loaded(), F.max_by(error, "load_id").alias("error_message"))
+        .where("NOT is_loaded AND error_message IS NOT NULL")
+    )
+    return join_null_safe(arrivals, unreadable.drop("is_loaded"), ["file_hash"], "left")
+
+
 def with_type_and_number(rows: DataFrame) -> DataFrame:
     """Add ``transaction_type`` and ``reference_number``, read from ``raw_description``."""
     return (
@@ -82,6 +109,15 @@ def repair_amounts(staged: DataFrame) -> DataFrame:
     return distinct.withColumn("is_repaired", complete.cast("int"))
 
 
+def of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    """The rows of a few stored ``loads``. The scan skips the files that hold only other loads."""
+    lowest, highest = loads.agg(F.min("load_id"), F.max("load_id")).first()
+    if lowest is None:
+        return rows.limit(0)
+    nearby = rows.where(id_ranges(loads, "load_id", lowest, highest))
+    return nearby.join(loads, "load_id", "semi").select(rows.columns)
+
+
 def of_logged_loads(staged: DataFrame, loads: DataFrame) -> DataFrame:
     """The staged rows whose load is in the log. The others come from a load that never finished."""
     logged = loads.select("load_id", F.lit(True).alias("_is_logged"))
@@ -136,3 +172,7 @@ def staging_summary(loads: DataFrame, staged: DataFrame) -> DataFrame:
         .fillna(0, ["rows_in_staging", "rows_processed"])
         .withColumns({name: or_zero(name) for name in ("total_expenses", "total_income")})
     )
+
+
+def _is_loaded() -> Column:
+    return F.bool_or(F.col("load_status") != FAILED).alias("is_loaded")

@@ -2,7 +2,8 @@
 
 Appended facts are *folded* into the rows they touch, which reads no earlier fact. Facts that may
 have been seen or changed before make the job *rebuild* the touched rows, which is safe to repeat.
-Either way rows are written only for the accounts and months that the facts touch.
+Either way rows are written only for the accounts and months that the facts touch, and the scans
+skip the folders and pages of the others.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ from ledgermill.operators.aggregates import (
     with_month_over_month,
 )
 from ledgermill.operators.daily import DAY_KEY
-from ledgermill.operators.ledger import months_of
 from ledgermill.operators.relational import join_null_safe
+from ledgermill.plans.accounts import Accounts
 from ledgermill.runtime import run_together
 from ledgermill.schemas import DAILY, FACTS, MONTHLY, Table
+from ledgermill.sources.layout import account_bucket
 from ledgermill.sources.store import Snapshot, Store, Transaction
 
 # The last commit whose facts are counted in the aggregate tables.
@@ -33,10 +35,20 @@ AGGREGATED_THROUGH = "aggregated_through"
 
 @dataclass(frozen=True)
 class Touched:
-    """The accounts and months in which some facts lie; ``months`` are their periods."""
+    """The accounts and months in which some facts lie, with their periods and account buckets."""
 
     facts: DataFrame
     months: Collection[int]
+    buckets: Collection[int]
+
+    @classmethod
+    def by(cls, facts: DataFrame) -> Touched:
+        """Look where the facts lie. The calendar and the layout bound what is fetched."""
+        places = map(F.collect_set, (period_of("transaction_date"), account_bucket()))
+        return cls(facts, *facts.agg(*places).first())
+
+    def __bool__(self) -> bool:
+        return bool(self.months)
 
     def around(self, rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
         """The rows of a touched account and month, or of that account in a month nearby."""
@@ -51,9 +63,13 @@ class Touched:
         days = self.facts.select("account_id", "transaction_date").toDF(*DAY_KEY).distinct()
         return join_null_safe(rows, days, DAY_KEY, "left_semi")
 
-    def stored(self, snapshot: Snapshot, table: Table, before: int, after: int) -> DataFrame:
-        """A table's rows ``around`` the touched ones. No other month is scanned."""
-        return self.around(snapshot.read(table, widened(self.months, before, after)), before, after)
+    def scan(self, snapshot: Snapshot, table: Table, reach: int = 0) -> DataFrame:
+        """A table's pages that hold the touched rows, and those up to ``reach`` months away."""
+        return snapshot.read(table, widened(self.months, reach, reach), buckets=self.buckets)
+
+    def stored(self, snapshot: Snapshot, table: Table, reach: int = 0) -> DataFrame:
+        """A table's rows ``around`` the touched ones."""
+        return self.around(self.scan(snapshot, table, reach), reach, reach)
 
     def _keys(self, before: int, after: int) -> DataFrame:
         own = self.facts.select("account_id", period_of("transaction_date").alias("at")).distinct()
@@ -70,60 +86,65 @@ def refresh_aggregates(store: Store) -> None:
 def fold_uncounted_facts(tx: Transaction) -> None:
     """Bring both tables up to date with the facts, as part of a transaction."""
     counted = tx.mark(AGGREGATED_THROUGH)
-    if parts := tx.parts(FACTS, after=counted):
-        months = {period for part in parts for period in part.months}
-        fold_facts(tx, tx.read(FACTS, after=counted), months)
+    if tx.parts(FACTS, after=counted):
+        fold_facts(tx, tx.read(FACTS, after=counted))
         tx.mark_this_commit(AGGREGATED_THROUGH)
 
 
-def current_monthly_spending(snapshot: Snapshot) -> DataFrame:
+def current_monthly_spending(snapshot: Snapshot, accounts: Accounts = Accounts()) -> DataFrame:
     """Monthly spend over all facts: the stored table plus the facts it does not count yet."""
-    uncounted = snapshot.read(FACTS, after=snapshot.mark(AGGREGATED_THROUGH))
-    return monthly_spending(uncounted, snapshot.read(MONTHLY))
-
-
-def fold_facts(tx: Transaction, facts: DataFrame, months: Collection[int]) -> None:
-    """Add facts that lie in ``months`` and have not been counted yet to both tables."""
-    touched = Touched(facts, months)
-    monthly = monthly_spending(facts, touched.stored(tx, MONTHLY, 1, 1))
-    daily = daily_cashflow(facts, touched.on_days(tx.read(DAILY, months)))
-    run_together(
-        tx.store.spark,
-        lambda: _write_monthly(tx, monthly, touched),
-        lambda: tx.upsert(DAILY, daily, months),
+    uncounted = accounts.read(snapshot, FACTS, after=snapshot.mark(AGGREGATED_THROUGH))
+    return monthly_spending(uncounted, accounts.read(snapshot, MONTHLY))
+
+
+def current_fact_counts(snapshot: Snapshot, accounts: Accounts = Accounts()) -> DataFrame:
+    """Each account's ``transaction_count``, from the daily table as far as that is current."""
+    uncounted = accounts.read(snapshot, FACTS, after=snapshot.mark(AGGREGATED_THROUGH))
+    counts = accounts.read(snapshot, DAILY).select("account_id", "transaction_count")
+    return (
+        counts.union(uncounted.select("account_id", F.lit(1)))
+        .groupBy("account_id")
+        .agg(F.sum("transaction_count").alias("transaction_count"))
     )
 
 
-def rebuild_aggregates(tx: Transaction, facts: DataFrame, changed: DataFrame) -> None:
-    """Recompute both tables from ``facts`` where the ``changed`` ones lie, or lay.
+def fold_facts(tx: Transaction, facts: DataFrame) -> None:
+    """Add facts that have not been counted yet to both tables."""
+    if touched := Touched.by(facts):
+        monthly = monthly_spending(facts, touched.stored(tx, MONTHLY, reach=1))
+        daily = daily_cashflow(facts, touched.on_days(touched.scan(tx, DAILY)))
+        run_together(
+            tx.store.spark,
+            lambda: _write_monthly(tx, monthly, touched),
+            lambda: tx.upsert(DAILY, daily, touched.months),
+        )
+
+
+def rebuild_aggregates(tx: Transaction, changed: DataFrame) -> None:
+    """Recompute both tables from the store's facts where the ``changed`` ones lie, or lay.
 
     The tables must have been current before this transaction changed the facts.
     """
-    run_together(
-        tx.store.spark,
-        lambda: rebuild_monthly(tx, facts, changed),
-        lambda: rebuild_daily(tx, facts, changed),
-    )
-    tx.mark_this_commit(AGGREGATED_THROUGH)
+    if touched := Touched.by(changed):
+        facts = touched.scan(tx, FACTS)
+        run_together(
+            tx.store.spark,
+            lambda: _rebuild_monthly(tx, facts, touched),
+            lambda: _rebuild_daily(tx, facts, touched),
+        )
+        tx.mark_this_commit(AGGREGATED_THROUGH)
 
 
 def rebuild_monthly(tx: Transaction, facts: DataFrame, received: DataFrame) -> None:
     """Recompute from ``facts`` the accounts and months in which the ``received`` ones lie."""
-    if months := months_of(received):
-        touched, rebuilt = Touched(received, months), monthly_spending(_within(facts, months))
-        if tx.parts(MONTHLY):
-            neighbours = touched.outside(touched.stored(tx, MONTHLY, 1, 1))
-            rebuilt = touched.around(rebuilt).union(neighbours.select(*rebuilt.columns))
-        _write_monthly(tx, rebuilt, touched, outdated=touched.stored(tx, MONTHLY, 0, 0))
+    if touched := Touched.by(received):
+        _rebuild_monthly(tx, facts, touched)
 
 
 def rebuild_daily(tx: Transaction, facts: DataFrame, received: DataFrame) -> None:
     """Recompute from ``facts`` the accounts and days on which the ``received`` ones lie."""
-    if months := months_of(received):
-        touched, rebuilt = Touched(received, months), daily_cashflow(_within(facts, months))
-        if tx.parts(DAILY):
-            rebuilt = touched.on_days(rebuilt)
-        tx.upsert(DAILY, rebuilt, months, outdated=touched.on_days(tx.read(DAILY, months)))
+    if touched := Touched.by(received):
+        _rebuild_daily(tx, facts, touched)
 
 
 def widened(months: Collection[int], before: int, after: int) -> set[int]:
@@ -131,6 +152,23 @@ def widened(months: Collection[int], before: int, after: int) -> set[int]:
     return {period + step for period in months for step in range(-before, after + 1)}
 
 
+def _rebuild_monthly(tx: Transaction, facts: DataFrame, touched: Touched) -> None:
+    rebuilt = monthly_spending(_within(facts, touched.months))
+    if not tx.parts(MONTHLY):
+        return _write_monthly(tx, rebuilt, touched)
+    stored = touched.scan(tx, MONTHLY, reach=1)
+    neighbours = touched.outside(touched.around(stored, 1, 1))
+    rebuilt = touched.around(rebuilt).union(neighbours.select(*rebuilt.columns))
+    return _write_monthly(tx, rebuilt, touched, outdated=touched.around(stored))
+
+
+def _rebuild_daily(tx: Transaction, facts: DataFrame, touched: Touched) -> None:
+    rebuilt = daily_cashflow(_within(facts, touched.months))
+    if tx.parts(DAILY):
+        rebuilt = touched.on_days(rebuilt)
+    tx.upsert(DAILY, rebuilt, touched.months, outdated=touched.on_days(touched.scan(tx, DAILY)))
+
+
 def _write_monthly(
     tx: Transaction, totals: DataFrame, touched: Touched, outdated: DataFrame | None = None
 ) -> None:

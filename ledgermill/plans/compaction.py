@@ -2,41 +2,51 @@
 
 from __future__ import annotations
 
+from ledgermill import schemas
 from ledgermill.plans.aggregates import AGGREGATED_THROUGH
 from ledgermill.plans.mart import LOADED_THROUGH
-from ledgermill.schemas import (
-    DAILY,
-    FACTS,
-    LOADS,
-    MONTHLY,
-    PROCESSED,
-    REJECTS,
-    ROLLING,
-    SEEN,
-    STAGED,
-)
-from ledgermill.sources.store import Store
+from ledgermill.sources.store import PURGED_THROUGH, Store, Transaction
 
 # The last commit whose folders have been merged.
 COMPACTED_THROUGH = "compacted_through"
 
+_OF_LOADS = (schemas.LOADS, schemas.STAGED, schemas.PROCESSED, schemas.REJECTS, schemas.FACTS)
+_APPENDED = (*_OF_LOADS, schemas.SEEN, schemas.FAILED_STEPS)
+_REVISED = (
+    schemas.MONTHLY,
+    schemas.DAILY,
+    schemas.ROLLING,
+    schemas.FORECASTS,
+    schemas.SET_ASIDE,
+    schemas.REPORT_EDITIONS,
+)
+
 
 def compact(store: Store) -> None:
-    """Merge what the loads since the last compaction appended. No row changes.
+    """Merge what the loads since the last compaction appended. No reader sees a row change.
 
     Each appended row is rewritten once. Loads that have not reached the aggregates yet wait for a
-    later run. The aggregates lose their superseded rows, which every read has to pass over.
+    later run. Superseded rows and those of withdrawn loads go, which every read has to pass over.
     """
     with store.transaction() as tx:
         unfinished = [
-            *tx.parts(STAGED, after=tx.mark(LOADED_THROUGH)),
-            *tx.parts(FACTS, after=tx.mark(AGGREGATED_THROUGH)),
+            *tx.parts(schemas.STAGED, after=tx.mark(LOADED_THROUGH)),
+            *tx.parts(schemas.FACTS, after=tx.mark(AGGREGATED_THROUGH)),
         ]
         first_unfinished = min((part.version for part in unfinished), default=tx.version)
         settled = range(tx.mark(COMPACTED_THROUGH) + 1, first_unfinished)
-        for table in (LOADS, STAGED, PROCESSED, REJECTS, FACTS, SEEN):
+        for table in _APPENDED:
             tx.merge_parts(table, settled)
         if tx.is_changed:
             tx.set_mark(COMPACTED_THROUGH, settled[-1])
-        for table in (MONTHLY, DAILY, ROLLING):
+        _purge_withdrawn(tx)
+        for table in _REVISED:
             tx.merge_revisions(table)
+
+
+def _purge_withdrawn(tx: Transaction) -> None:
+    if withdrawals := tx.parts(schemas.WITHDRAWN, after=tx.mark(PURGED_THROUGH)):
+        loads = tx.read_parts(schemas.WITHDRAWN, withdrawals).select("load_id")
+        for table in _OF_LOADS:
+            tx.remove_rows(table, loads)
+        tx.set_mark(PURGED_THROUGH, max(part.version for part in withdrawals))

@@ -60,7 +60,7 @@ def _rewrite(store: Store, book: RuleBook, changes: DataFrame, months: set[int])
         facts = _refiled(tx.read(FACTS, months), book, tx.read(DIM_CATEGORIES))
         tx.replace_months(FACTS, with_row_features(facts), months)
         if is_aggregated:
-            rebuild_aggregates(tx, tx.read(FACTS, months), changes)
+            rebuild_aggregates(tx, changes)
 
 
 def _refiled(facts: DataFrame, book: RuleBook, categories: DataFrame) -> DataFrame:

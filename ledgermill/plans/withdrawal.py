@@ -1,44 +1,33 @@
-"""Taking faulty loads back out of a store, so that their statements can be loaded again."""
+"""Taking faulty loads back out of a store, so that their statements can be loaded again.
 
-from __future__ import annotations
+A withdrawal rewrites no log row, staged row or fact. It adds the loads to the table of withdrawn
+loads, whose rows every reader leaves out until a compaction removes them from the files.
+"""
 
-from functools import partial
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from ledgermill.functions.dates import timestamp_literal
-from ledgermill.operators.ledger import months_of
+from ledgermill.operators.staging import of_loads
 from ledgermill.plans.aggregates import fold_uncounted_facts, rebuild_aggregates
-from ledgermill.runtime import materialize, run_together, utc_now
-from ledgermill.schemas import FACTS, LOADS, PROCESSED, REJECTS, STAGED, WITHDRAWN
+from ledgermill.runtime import materialize, utc_now
+from ledgermill.schemas import FACTS, LOADS, WITHDRAWN
 from ledgermill.sources.filesystem import Workspace
-from ledgermill.sources.store import Store, Transaction
+from ledgermill.sources.store import Store
 
 
 def withdraw_loads(store: Store, loads: DataFrame) -> DataFrame:
     """Remove the logged loads with these ``load_id`` values; return the facts that went.
 
     Their log rows, staged rows, rejected lines and facts go in one commit, which also corrects the
-    aggregates and keeps the log rows in a table of withdrawn loads. Safe to repeat.
+    aggregates of their accounts and months. Safe to repeat.
     """
     with store.transaction() as tx, Workspace(store.spark) as work:
         fold_uncounted_facts(tx)
         logged = work.hold(tx.read(LOADS).join(loads.select("load_id"), "load_id", "semi"))
-        ids = logged.select("load_id")
-        removed = materialize(tx.read(FACTS).join(ids, "load_id", "semi"))
+        removed = materialize(of_loads(tx.read(FACTS), logged))
         if not logged.isEmpty():
-            stamped = logged.withColumn("withdrawn_at", timestamp_literal(utc_now()))
-            run_together(
-                store.spark,
-                *(partial(tx.remove_rows, table, ids) for table in (LOADS, STAGED, PROCESSED)),
-                lambda: tx.remove_rows(REJECTS, logged.select("file_id")),
-                lambda: tx.append(WITHDRAWN, stamped),
-                lambda: _remove_facts(tx, ids, removed),
-            )
+            tx.append(WITHDRAWN, logged.withColumn("withdrawn_at", timestamp_literal(utc_now())))
+            rebuild_aggregates(tx, removed)
     return removed
-
-
-def _remove_facts(tx: Transaction, ids: DataFrame, removed: DataFrame) -> None:
-    if months := months_of(removed):
-        tx.replace_months(FACTS, tx.read(FACTS, months).join(ids, "load_id", "anti"), months)
-        rebuild_aggregates(tx, tx.read(FACTS, months), removed)

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.functions.dates import timestamp_literal
-from ledgermill.functions.money import or_zero, total
+from ledgermill.functions.money import TOTAL, or_zero, total
 from ledgermill.operators import aggregates, features
-from ledgermill.operators.relational import join_null_safe
+from ledgermill.operators.relational import DELETE, join_null_safe, union_all
 from ledgermill.operators.staging import PARTIAL
 from ledgermill.plans import mart, publish, replay, withdrawal
-from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly
+from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_aggregates
+from ledgermill.plans.change_feed import Changes, changes_since
 from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.reports import write_reports
 from ledgermill.plans.setup import adopt_tables, init_store
@@ -117,8 +118,7 @@ def chronological_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdraw all partial loads; per account and month that lost facts, what is left of it."""
     store = store_over(TableFolder(spark, data_dir), schemas.LOADS, schemas.STAGED, schemas.FACTS)
-    faulty = store.read(schemas.LOADS).where(F.col("load_status") == PARTIAL)
-    removed = withdrawal.withdraw_loads(store, faulty)
+    removed = _withdraw_partial_loads(store)
     key, count = aggregates.MONTH_KEY, F.count("*")
     spend = total("total_spend").alias("total_spend")
     closing_balance = F.max_by("closing_balance", "spend_date").alias("closing_balance")
@@ -132,6 +132,19 @@ def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fillna(0, ["facts_left", "category_rows", "total_spend", "active_days"])
 
 
+def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a client that holds the mart is told after a load, and then after a withdrawal."""
+    tables = TableFolder(spark, data_dir)
+    store = store_over(tables, schemas.LOADS, schemas.STAGED, schemas.FACTS, schemas.DIM_CATEGORIES)
+    refresh_aggregates(store)
+    position = store.snapshot().version
+    mart.load_mart(store, tables.rule_book())
+    refresh_aggregates(store)
+    first = changes_since(store, position)
+    _withdraw_partial_loads(store)
+    return _poll_report(1, first).union(_poll_report(2, changes_since(store, first.position)))
+
+
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finish the loads that a stop left between staging and the mart; one row per staged load."""
     tables = TableFolder(spark, data_dir)
@@ -207,6 +220,34 @@ def store_over(tables: TableFolder, *adopted: schemas.Table) -> Store:
     return store
 
 
+def _withdraw_partial_loads(store: Store) -> DataFrame:
+    faulty = store.read(schemas.LOADS).where(F.col("load_status") == PARTIAL)
+    return withdrawal.withdraw_loads(store, faulty)
+
+
+def _poll_report(poll_no: int, changes: Changes) -> DataFrame:
+    """The changed rows of all tables side by side, each with its date and its main amount."""
+    shown = (
+        (schemas.FACTS, "transaction_date", "category_code", "raw_id", "amount_pln"),
+        (schemas.MONTHLY, "make_date(year, month, 1)", "category_code", "NULL", "total_spend"),
+        (schemas.DAILY, "spend_date", "NULL", "NULL", "net_flow"),
+    )
+    return union_all(
+        changes.tables[table.name].select(
+            F.lit(poll_no).alias("poll_no"),
+            F.lit(table.name).alias("table_name"),
+            "account_id",
+            F.expr(date).alias("row_date"),
+            F.expr(category).cast("string").alias("category_code"),
+            F.expr(raw_id).cast("long").alias("raw_id"),
+            F.col("change").alias("change_kind"),
+            F.col("previous")[amount].cast(TOTAL).alias("old_amount"),
+            F.when(F.col("change") != DELETE, F.col(amount)).cast(TOTAL).alias("new_amount"),
+        )
+        for table, date, category, raw_id, amount in shown
+    )
+
+
 def _split_off_last_day(facts: DataFrame) -> tuple[DataFrame, DataFrame]:
     latest = facts.agg(F.max("created_at")).first()[0] or utc_now()
     is_recent = F.col("created_at") >= timestamp_literal(latest - REFRESH_WINDOW)

@@ -1,7 +1,14 @@
 """What the batch jobs must leave behind, computed from scratch in DuckDB SQL."""
 
 from ledgermill.queries import reports_sql
-from ledgermill.queries.common_sql import IS_EXPENSE, LEDGER, categorized, ledger, spend_over
+from ledgermill.queries.common_sql import (
+    IS_EXPENSE,
+    LEDGER,
+    categorized,
+    ledger,
+    monthly_with_change,
+    spend_over,
+)
 from ledgermill.queries.staging_sql import PENDING_ROWS, PROCESSED_FLAG
 from ledgermill.queries.statements_sql import (
     NEW_FILES,
@@ -170,6 +177,50 @@ FROM (
 GROUP BY 1, 2, 3 HAVING facts_removed > 0
 """
 
+
+def _mart_rows(facts: str) -> str:
+    """The rows of all three tables, with their main amount and what else can differ in them.
+
+    A poll follows only a load or only a withdrawal, so a day that changes has another count.
+    """
+    return f"""
+        SELECT 'fact_transactions' AS table_name, account_id, transaction_date AS row_date,
+               category_code, raw_id, amount_pln AS amount, [] AS others
+        FROM {facts}
+        UNION ALL
+        SELECT 'agg_monthly_spending', account_id, make_date(year, month, 1), category_code, NULL,
+               total_spend, [transaction_count, max_transaction, min_transaction, mom_change_abs]
+        FROM ({monthly_with_change(ledger(facts))})
+        UNION ALL
+        SELECT 'agg_daily_spending', account_id, transaction_date, NULL, NULL, sum(amount_pln),
+               [count(*)]
+        FROM {facts} GROUP BY account_id, transaction_date
+    """
+
+
+MART_CHANGE_FEED = f"""
+WITH loaded AS (
+    FROM fact_transactions UNION ALL BY NAME SELECT * EXCLUDE (abs_amount) FROM ({MART_LOAD})
+),
+withdrawn AS (
+    FROM loaded
+    WHERE load_id NOT IN (SELECT load_id FROM statement_loads WHERE load_status = 'PARTIAL')
+),
+states AS (
+    SELECT 0 AS state, * FROM ({_mart_rows("fact_transactions")})
+    UNION ALL SELECT 1, * FROM ({_mart_rows("loaded")})
+    UNION ALL SELECT 2, * FROM ({_mart_rows("withdrawn")})
+)
+SELECT poll_no, table_name, account_id, row_date, category_code, raw_id,
+       CASE WHEN count(*) = 2 THEN 'update' WHEN max(state) = poll_no THEN 'insert'
+            ELSE 'delete' END AS change_kind,
+       (max(amount) FILTER (state < poll_no))::DECIMAL(22, 2) AS old_amount,
+       (max(amount) FILTER (state = poll_no))::DECIMAL(22, 2) AS new_amount
+FROM (SELECT *, unnest([state, state + 1]) AS poll_no FROM states)
+WHERE poll_no IN (1, 2)
+GROUP BY 1, 2, 3, 4, 5, 6 HAVING count(DISTINCT (amount, others)) = count(*)
+"""
+
 PUBLISH_ROLLING_VIEW = f"""
 SELECT transaction_id, account_id, transaction_date, amount_pln, category_code,
        expense::INT AS is_expense, {spend_over(6, day="transaction_date")} AS rolling_7d_spend,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators import staging, statements
 from ledgermill.plans.staging import quarantine_rejects
+from ledgermill.runtime import materialize
 from ledgermill.schemas import REJECTS
 from ledgermill.sources.inbox import arrivals_from_table
 from ledgermill.sources.store import Store
@@ -32,10 +33,12 @@ def statement_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the dated lines that cannot be read, so that no money goes missing unnoticed."""
     store = Store.scratch(spark)
     quarantine_rejects(store, TableFolder(spark, data_dir).files)
-    return store.read(REJECTS)
+    return store.read(REJECTS).drop("load_id")
 
 
 def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statements still to be loaded: one per content, whatever names it came under."""
     tables = TableFolder(spark, data_dir)
-    return staging.new_files(arrivals_from_table(tables.files), tables.loads).drop("arrived_at")
+    identity = "file_hash", "file_id", "file_name", "arrived_at"
+    arrivals = materialize(arrivals_from_table(tables.files).select(*identity))
+    return staging.new_files(arrivals, tables.loads).drop("arrived_at")

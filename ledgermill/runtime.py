@@ -69,9 +69,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def unique_name(purpose: str) -> str:
+    """A name for a new folder."""
+    return f"{purpose}-{uuid.uuid4().hex}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder below the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -80,7 +85,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     Later steps read only the columns they need, and Spark plans their joins by the true size.
     """
     spark = rows.sparkSession
-    path = f"{folder or shared_folder(spark)}/table-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(spark)}/{unique_name('table')}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

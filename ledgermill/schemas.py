@@ -10,19 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill.functions.money import MONEY, RATIO, TOTAL
 from ledgermill.operators.ledger import with_row_features
 
+# The folders that each hold the accounts of one range of hashes.
+ACCOUNT_GROUP = "account_group"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's name and column types.
 
-    A ``by_month`` table has ``year`` and ``month`` columns and can be replaced month by month.
-    ``complete`` derives the columns that files written by another system lack. No two rows have
-    the same ``key``, if there is one.
+    Attributes:
+        by_month: it has ``year`` and ``month`` columns and can be replaced month by month.
+        by_account: a store lays it out so that some accounts can be read without the others.
+        by_load: its rows have a ``load_id`` and vanish when that load is withdrawn.
+        folders: what a store partitions it by: a column, or ``ACCOUNT_GROUP``.
+        complete: derives the columns that files written by another system lack.
+        key: columns in which no two rows agree, if there are any.
     """
 
     name: str
     columns: Mapping[str, str]
     by_month: bool = False
+    by_account: bool = False
+    by_load: bool = False
+    folders: str | None = None
     complete: Callable[[DataFrame], DataFrame] | None = None
     key: tuple[str, ...] = ()
 
@@ -175,6 +185,7 @@ MODEL_VERSIONS = Table(
 
 _CATEGORY_MONTH = {"account_id": "string", "year": "int", "month": "int", "category_code": "string"}
 _ACCOUNT_DAY = {"account_id": "string", "spend_date": "date", "year": "int", "month": "int"}
+_AGGREGATE_LAYOUT = {"by_month": True, "by_account": True, "folders": ACCOUNT_GROUP}
 
 LOADS = Table(
     "statement_loads",
@@ -183,7 +194,9 @@ LOADS = Table(
         "file_id": "bigint",
         "lines_rejected": "bigint",
         "newest_first": "int",
+        "is_unreadable": "int",
     },
+    by_load=True,
 )
 WITHDRAWN = Table("withdrawn_loads", {**LOADS.columns, "withdrawn_at": "timestamp_ntz"})
 STAGED = Table(
@@ -197,10 +210,19 @@ STAGED = Table(
         "merchant_raw": "string",
         "city_raw": "string",
     },
+    by_load=True,
 )
-PROCESSED = Table("processed_rows", {"raw_id": "bigint", "load_id": "bigint"})
+PROCESSED = Table("processed_rows", {"raw_id": "bigint", "load_id": "bigint"}, by_load=True)
 REJECTS = Table(
-    "rejected_lines", {"file_id": "bigint", "line_no": "int", "line": "string", "reason": "string"}
+    "rejected_lines",
+    {
+        "file_id": "bigint",
+        "line_no": "int",
+        "line": "string",
+        "reason": "string",
+        "load_id": "bigint",
+    },
+    by_load=True,
 )
 SEEN = Table(
     "seen_files", {"inbox_name": "string", "modified_ns": "bigint", "listed_bytes": "bigint"}
@@ -215,6 +237,22 @@ ARCHIVED = Table(
         "run_no": "int",
     },
 )
+SET_ASIDE = Table(
+    "set_aside_files",
+    {
+        **SEEN.columns,
+        "file_id": "bigint",
+        "file_name": "string",
+        "file_hash": "string",
+        "cause": "string",
+        "error_message": "string",
+        "failed_at": "timestamp_ntz",
+    },
+    key=tuple(SEEN.columns),
+)
+FAILED_STEPS = Table(
+    "failed_steps", {"failed_at": "timestamp_ntz", "step": "string", "error_message": "string"}
+)
 FACTS = Table(
     "fact_transactions",
     {
@@ -232,7 +270,11 @@ FACTS = Table(
         "is_month_end": "int",
     },
     by_month=True,
+    by_account=True,
+    by_load=True,
+    folders="year",
     complete=with_row_features,
+    key=FACT_TRANSACTIONS.key,
 )
 MONTHLY = Table(
     "agg_monthly_spending",
@@ -246,8 +288,8 @@ MONTHLY = Table(
         "mom_change_abs": TOTAL,
         "mom_change_pct": RATIO,
     },
-    by_month=True,
     key=tuple(_CATEGORY_MONTH),
+    **_AGGREGATE_LAYOUT,
 )
 DAILY = Table(
     "agg_daily_spending",
@@ -261,8 +303,8 @@ DAILY = Table(
         "closing_balance": MONEY,
         "closing_transaction_id": "bigint",
     },
-    by_month=True,
     key=("account_id", "spend_date"),
+    **_AGGREGATE_LAYOUT,
 )
 ROLLING = Table(
     "agg_rolling_spend",
@@ -273,10 +315,10 @@ ROLLING = Table(
         "rolling_30d_spend": TOTAL,
         "spending_velocity": TOTAL,
     },
-    by_month=True,
     key=("account_id", "spend_date"),
+    **_AGGREGATE_LAYOUT,
 )
-FORECASTS = Table(
+CURRENT_FORECASTS = Table(
     "current_forecasts",
     {
         **_CATEGORY_MONTH,
@@ -289,6 +331,17 @@ FORECASTS = Table(
     by_month=True,
     key=tuple(_CATEGORY_MONTH),
 )
+# What a forecast made here was based on; null for one that was imported.
+FORECAST_BASIS = {"bounds_source": "string", "facts_seen": "bigint", "lag_1m_spend": TOTAL}
+FORECASTS = Table(
+    "current_forecasts",
+    {**CURRENT_FORECASTS.columns, **FORECAST_BASIS},
+    key=CURRENT_FORECASTS.key,
+    **_AGGREGATE_LAYOUT,
+)
+REPORT_EDITIONS = Table(
+    "report_editions", {"account_id": "string", "edition": "string"}, key=("account_id",)
+)
 MODEL_REGISTRY = Table(
     "model_registry",
     {
@@ -326,5 +379,7 @@ TREND_FITS = Table(
     },
 )
 TREND_MODELS = Table(
-    "trend_models", {**TREND_FITS.columns, "model_version": "string", "trained_at": "timestamp_ntz"}
+    "trend_models",
+    {**TREND_FITS.columns, "model_version": "string", "trained_at": "timestamp_ntz"},
+    by_account=True,
 )

@@ -6,24 +6,33 @@ only folders that nobody reads, and nothing is ever overwritten or deleted.
 
 Jobs may overlap. One is refused at its commit, and can simply run again, only if another has
 changed a table or mark that it used.
+
+The rows of a withdrawn load stay in their files until a compaction; readers leave them out.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import row_period
 from ledgermill.operators.relational import join_null_safe, top_per_group, union_all
 from ledgermill.runtime import scratch_folder
-from ledgermill.schemas import Table
+from ledgermill.schemas import WITHDRAWN, Table
 from ledgermill.sources.filesystem import Folder
+from ledgermill.sources.layout import bucketed_ddl, in_buckets, in_months, write_folder
+
+log = logging.getLogger(__name__)
+
+# The last commit whose withdrawn loads have been removed from the files.
+PURGED_THROUGH = "purged_through"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,14 +44,16 @@ class Part:
     """One folder of a table, and the commit that added it.
 
     ``months`` are the periods for which the folder is current. It ``is_trimmed`` once it also holds
-    rows of months that a later commit replaced. It ``is_foreign`` if its rows came from another
-    system. With a ``revision`` above 0, its rows supersede earlier ones with the same key.
+    rows of months for which a later one ``is_replacement``. It ``is_foreign`` if its rows came from
+    another system. With a ``revision`` above 0, its rows supersede earlier ones with the same key.
     """
 
     path: str
     version: int
     months: Collection[int] = ()
     is_trimmed: bool = False
+    is_replacement: bool = False
+    is_bucketed: bool = False
     is_adopted: bool = False
     is_foreign: bool = False
     revision: int = 0
@@ -74,41 +85,71 @@ class Snapshot:
         return {self._location(part) for parts in self._parts.values() for part in parts}
 
     def read(
-        self, table: Table, months: Collection[int] | None = None, after: int = 0
+        self,
+        table: Table,
+        months: Collection[int] | None = None,
+        after: int = 0,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
-        """The table's rows, optionally only those of some periods or of later commits."""
+        """The table's rows, optionally only those of some periods or of later commits.
+
+        With account ``buckets``, the rows of most other accounts are left out as well.
+        """
         parts = self.parts(table, after)
-        rows = self._read_parts(table, [part for part in parts if not part.revision], months)
+        rows = self._visible(table, [part for part in parts if not part.revision], months, buckets)
         if not (revisions := [part for part in parts if part.revision]):
             return rows
-        revised = self._read_parts(_with_revisions(table), revisions, months)
+        revised = self.read_parts(_with_revisions(table), revisions, months, buckets)
         newest = top_per_group(revised, table.key, [F.desc("revision"), "is_removed"], 1, "age")
         untouched = join_null_safe(rows, revised.select(*table.key), table.key, "left_anti")
         return untouched.union(newest.where(~F.col("is_removed")).select(*table.columns))
 
-    def _read_parts(
-        self, table: Table, parts: list[Part], months: Collection[int] | None = None
+    def read_parts(
+        self,
+        table: Table,
+        parts: list[Part],
+        months: Collection[int] | None = None,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
+        """The rows of some folders as they were written, even if superseded or withdrawn since."""
         scans = defaultdict(list)
         for part in parts:
             wanted = frozenset(part.months).intersection(part.months if months is None else months)
             if months is None or wanted:
                 whole = not part.is_trimmed and len(wanted) == len(part.months)
-                scans[part.is_adopted, None if whole else wanted].append(self._location(part))
-        frames = [self._scan(table, paths, *kind) for kind, paths in scans.items()]
+                layout = part.is_adopted, part.is_bucketed, part.revision > 0
+                scans[layout, None if whole else wanted].append(part)
+        frames = [self._scan(table, alike, own, buckets) for (_, own), alike in scans.items()]
         return union_all(frames) if frames else table.empty(self.store.spark)
 
+    def _visible(self, table: Table, parts: list[Part], *scope: Collection | None) -> DataFrame:
+        rows = self.read_parts(table, parts, *scope)
+        if not table.by_load or not parts:
+            return rows
+        since = max(self.mark(PURGED_THROUGH), min(part.version for part in parts) - 1)
+        if not self.parts(WITHDRAWN, after=since):
+            return rows
+        withdrawn = self.read(WITHDRAWN, after=since).select("load_id")
+        return rows.join(withdrawn, "load_id", "anti").selectExpr(*table.columns)
+
     def _scan(
-        self, table: Table, paths: list[str], is_adopted: bool, months: Collection[int] | None
+        self,
+        table: Table,
+        alike: list[Part],
+        months: Collection[int] | None,
+        buckets: Collection[int] | None,
     ) -> DataFrame:
-        reader = self.store.spark.read.schema(table.ddl)
+        is_adopted, is_bucketed = alike[0].is_adopted, alike[0].is_bucketed
+        reader = self.store.spark.read.schema(bucketed_ddl(table) if is_bucketed else table.ddl)
         if not is_adopted:
             reader = reader.option("basePath", f"{self.store.root}/{table.name}")
-        rows = reader.parquet(*paths)
+        rows = reader.parquet(*map(self._location, alike))
         if is_adopted and table.complete:
             rows = table.complete(rows)
         if months is not None:
-            rows = rows.where(_in_months(months))
+            rows = rows.where(in_months(months))
+        if buckets is not None and is_bucketed:
+            rows = rows.where(in_buckets(table, buckets))
         return rows.selectExpr(*table.columns)
 
     def _location(self, part: Part) -> str:
@@ -157,7 +198,7 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as read back."""
         part = self._write(table, rows)
-        written = self._read_parts(table, [part])
+        written = self.read_parts(table, [part])
         if table.by_month:
             periods = written.select(row_period()).distinct().collect()
             part = replace(part, months=sorted(period for (period,) in periods))
@@ -168,7 +209,7 @@ class Transaction(Snapshot):
         self,
         table: Table,
         rows: DataFrame,
-        months: Collection[int],
+        months: Collection[int] = (),
         outdated: DataFrame | None = None,
     ) -> None:
         """Let ``rows``, which lie in ``months``, supersede those with their key; write no others.
@@ -178,7 +219,7 @@ class Transaction(Snapshot):
         revision = max((part.revision + 1 for part in self.parts(table)), default=0)
         rows = table.conform(rows).withColumn("is_removed", F.lit(False))
         if revision and outdated is not None:
-            removed = outdated.select(*{*table.key, "year", "month"})
+            removed = outdated.select(*{*table.key, *(("year", "month") if months else ())})
             rows = rows.unionByName(removed.withColumn("is_removed", F.lit(True)), True)
             rows = top_per_group(rows, table.key, ["is_removed"], 1, "place")
         layout = _with_revisions(table) if revision else table
@@ -186,28 +227,29 @@ class Transaction(Snapshot):
         self._add(table, replace(part, months=sorted(months), revision=revision))
 
     def remove_rows(self, table: Table, keys: DataFrame) -> None:
-        """Remove the rows that match ``keys`` in all its columns; rewrite only their folders."""
+        """Remove the rows that match ``keys``; rewrite only their months of their folders."""
         parts = self.parts(table)
-        scans = [self._read_parts(table, [part]) for part in parts]
-        if not scans:
+        if not parts:
             return
+        scans = (self.read_parts(table, [part]) for part in parts)
         placed = union_all(rows.withColumn("place", F.lit(n)) for n, rows in enumerate(scans))
-        for (n,) in placed.join(keys, keys.columns, "semi").select("place").distinct().collect():
-            kept = self._write(table, scans[n].join(keys, keys.columns, "anti"))
-            origin = {"is_adopted": False, "is_foreign": parts[n].is_adopted or parts[n].is_foreign}
-            self._parts[table.name][n] = replace(parts[n], path=kept.path, **origin)
-            self.is_changed = True
+        periods = F.collect_set(row_period() if table.by_month else F.lit(None).cast("int"))
+        hits = dict(placed.join(keys, keys.columns, "semi").groupBy("place").agg(periods).collect())
+        self._parts[table.name] = []
+        for place, part in enumerate(parts):
+            if (months := hits.get(place)) is None:
+                self._parts[table.name].append(part)
+                continue
+            rows = self.read_parts(table, [part], months or None).join(keys, keys.columns, "anti")
+            origin = {"version": part.version, "is_foreign": part.is_adopted or part.is_foreign}
+            self._parts[table.name] += _without_months([part], months)
+            self._add(table, replace(self._write(table, rows), months=sorted(months), **origin))
 
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[int]) -> None:
         """Let ``rows`` take the place of everything that the table holds for these periods."""
-        added = self._write(table, rows.where(_in_months(months)))
-        kept = []
-        for part in self.parts(table):
-            if remaining := sorted(set(part.months).difference(months)):
-                is_trimmed = part.is_trimmed or len(remaining) < len(part.months)
-                kept.append(replace(part, months=remaining, is_trimmed=is_trimmed))
-        self._parts[table.name] = kept
-        self._add(table, replace(added, months=sorted(months)))
+        added = self._write(table, rows.where(in_months(months)))
+        self._parts[table.name] = _without_months(self.parts(table), months)
+        self._add(table, replace(added, months=sorted(months), is_replacement=True))
 
     def merge_parts(self, table: Table, versions: range) -> None:
         """Rewrite the store's own folders from these commits as one, as old as their newest."""
@@ -215,18 +257,18 @@ class Transaction(Snapshot):
         small = [part for part in held if part.version in versions and not part.is_adopted]
         if len(small) > 1:
             clustering = ("year", "month") if table.by_month else ()
-            rows = self._read_parts(table, small).hint("rebalance", *clustering)
-            months = sorted({period for part in small for period in part.months})
-            merged = Part(self._write(table, rows).path, max(p.version for p in small), months)
+            merged = self._write(table, self._visible(table, small).hint("rebalance", *clustering))
             paths = {part.path for part in small}
             self._parts[table.name] = [part for part in held if part.path not in paths]
-            self._add(table, merged)
+            self._add(table, _in_place_of(merged, small))
 
     def merge_revisions(self, table: Table) -> None:
-        """Rewrite the months that have revisions with only their current rows."""
-        revisions = [part for part in self.parts(table) if part.revision]
-        if months := {period for part in revisions for period in part.months}:
-            self.replace_months(table, self.read(table, months), months)
+        """Rewrite what has revisions with only its current rows, as old as the newest of those."""
+        if revisions := [part for part in self.parts(table) if part.revision]:
+            months = {period for part in revisions for period in part.months}
+            merged = self._write(table, self.read(table, months if table.by_month else None))
+            self._parts[table.name] = _without_months(self.parts(table), months)
+            self._add(table, _in_place_of(merged, revisions))
 
     def adopt(self, table: Table, path: str, months: Collection[int] = ()) -> None:
         """Count existing Parquet files as part of a table, without copying or changing them."""
@@ -258,13 +300,9 @@ class Transaction(Snapshot):
         return {"schemas": self._schemas, "marks": self._marks, "parts": parts}
 
     def _write(self, table: Table, rows: DataFrame) -> Part:
-        part = Part(f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}", self.version)
-        rows = table.conform(rows)
-        writer = rows.write
-        if table.by_month:
-            writer = rows.sortWithinPartitions("year", "month").write.partitionBy("year")
-        writer.parquet(self._location(part))
-        return part
+        path = f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}"
+        write_folder(table, rows, f"{self.store.root}/{path}")
+        return Part(path, self.version, is_bucketed=table.by_account)
 
     def _add(self, table: Table, part: Part) -> None:
         self.create(table)
@@ -324,19 +362,36 @@ class Store:
         return version
 
 
+def retry_refused[T](job: Callable[[], T], attempts: int = 5) -> T:
+    """Run a job that is safe to repeat, and again each time that its commit is refused."""
+    for _ in range(attempts - 1):
+        try:
+            return job()
+        except ConcurrentWriteError as error:
+            log.warning("%s; trying again", error)
+    return job()
+
+
 def _with_revisions(table: Table) -> Table:
-    return replace(table, columns={**table.columns, "revision": "int", "is_removed": "boolean"})
+    """Revisions are frequent and small, so they are not spread over folders."""
+    columns = {**table.columns, "revision": "int", "is_removed": "boolean"}
+    return replace(table, columns=columns, folders=None)
 
 
-def _commit_name(version: int) -> str:
-    return f"{version:012d}.json"
+def _without_months(parts: list[Part], months: Collection[int]) -> list[Part]:
+    """The parts that have other months than these, trimmed to those."""
+    kept = []
+    for part in parts:
+        if remaining := sorted(set(part.months).difference(months)):
+            is_trimmed = part.is_trimmed or len(remaining) < len(part.months)
+            kept.append(replace(part, months=remaining, is_trimmed=is_trimmed))
+    return kept
+
 
+def _in_place_of(merged: Part, parts: list[Part]) -> Part:
+    months = sorted({period for part in parts for period in part.months})
+    return replace(merged, version=max(part.version for part in parts), months=months)
 
-def _in_months(periods: Collection[int]) -> Column:
-    """A filter on plain ``year`` and ``month`` values, which prunes folders and Parquet pages."""
-    by_year = defaultdict(list)
-    for period in sorted(periods):
-        year, months_into_year = divmod(period - 1, 12)
-        by_year[year].append(str(months_into_year + 1))
-    clauses = [f"(year = {year} AND month IN ({', '.join(m)}))" for year, m in by_year.items()]
-    return F.expr(" OR ".join(clauses) or "false")
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

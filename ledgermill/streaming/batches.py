@@ -4,35 +4,58 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgermill.sources.filesystem import Folder
-from ledgermill.sources.store import Store, Transaction
+from ledgermill.sources.store import Store, Transaction, retry_refused
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+STREAM_SETTINGS = {
+    # No state ever expires, so it lies on disk, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Without this, a run on a Python source would end after replaying an unfinished batch.
+    "spark.sql.streaming.triggerAvailableNowWrapper.enabled": "true",
+}
 
-def start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Start a query that looks for input every ``interval``, or else ends once it has caught up."""
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    """Start a query that looks for input every ``interval``, or else ends once it has caught up.
+
+    The session gets those of the ``STREAM_SETTINGS`` that it has not set itself.
+    """
+    for name, value in STREAM_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def progress_mark(spark: SparkSession, checkpoint: str) -> str:
+    """The name under which a store notes how far the query with this checkpoint has come."""
+    return f"stream:{Folder(spark, checkpoint).read_json('metadata')['id']}"
+
+
 def exactly_once(
     store: Store, checkpoint: str, apply: Callable[[Transaction, DataFrame], None]
 ) -> BatchHandler:
     """A ``foreachBatch`` handler that commits the batch's number together with its changes.
 
-    Spark replays the last batch after a stop. The store recognizes its number and skips it.
+    Spark replays the last batch after a stop. The store recognizes its number and skips it. A batch
+    whose commit is refused, say because a compaction came first, is applied again.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        query_id = Folder(store.spark, checkpoint).read_json("metadata")["id"]
-        progress = f"stream:{query_id}"
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        progress = progress_mark(store.spark, checkpoint)
         with store.transaction() as tx:
             if batch_id > tx.mark(progress, default=-1):
                 apply(tx, batch)
                 tx.set_mark(progress, batch_id)
 
-    return handle
+    return lambda batch, batch_id: retry_refused(lambda: commit(batch, batch_id))

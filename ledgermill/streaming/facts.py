@@ -1,7 +1,7 @@
 """Streams of staged rows and facts that keep the mart and its aggregates current.
 
-Their state is the stored table itself. A batch writes rows only for the accounts and months that it
-affects, however far back they lie.
+The aggregates are keyed streaming state in update mode. A batch looks up only the cells that its
+facts affect, however far back they lie, and writes their rows without reading the tables.
 """
 
 from __future__ import annotations
@@ -12,19 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgermill.functions.dates import year_and_month
-from ledgermill.functions.money import expense_amount, total
+from ledgermill.functions.dates import row_period
 from ledgermill.operators.categories import RuleBook
-from ledgermill.operators.daily import DAY_KEY, with_rolling_sums
-from ledgermill.operators.ledger import months_of
-from ledgermill.plans.aggregates import Touched, fold_facts, widened
 from ledgermill.plans.mart import reconcile
-from ledgermill.schemas import ROLLING
+from ledgermill.runtime import run_together, unique_name
+from ledgermill.schemas import Table
+from ledgermill.sources.filesystem import Folder, Workspace
 from ledgermill.sources.store import Store, Transaction
-from ledgermill.streaming.batches import exactly_once, start
+from ledgermill.streaming.batches import exactly_once, progress_mark, start
+from ledgermill.streaming.totals import MONTHS_AND_DAYS, ROLLING_SPEND, Totals
 
-# Thirty days reach at most two months away: from 31 January to 1 March.
-_ROLLING_REACH_MONTHS = 2
+_ORIGIN_FILE = "origin.json"
 
 
 def feed_mart(
@@ -32,44 +30,70 @@ def feed_mart(
 ) -> StreamingQuery:
     """Insert each row of a stream of staged rows into the mart once, despite copies and stops."""
     handler = exactly_once(store, checkpoint, partial(reconcile, book=book))
-    return start(staged.writeStream.foreachBatch(handler), checkpoint, interval)
+    return start(store.spark, staged.writeStream.foreachBatch(handler), checkpoint, interval)
 
 
 def maintain_aggregates(
     store: Store, facts: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Fold a stream of facts into the store's monthly and daily tables."""
-    handler = exactly_once(store, checkpoint, _fold_aggregates)
-    return start(facts.writeStream.foreachBatch(handler), checkpoint, interval)
+    """Add a stream of facts to the store's monthly and daily tables.
+
+    A new checkpoint starts from what the tables hold. From then on they are the stream's: it stops
+    rather than overwrite what another job changes in them. Compaction may run at any time.
+    """
+    return _maintain(store, MONTHS_AND_DAYS, facts, checkpoint, interval)
 
 
 def maintain_rolling_spend(
     store: Store, facts: DataFrame, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each day's 7-day and 30-day spend current; a late fact corrects the days after it."""
-    handler = exactly_once(store, checkpoint, _fold_rolling_spend)
-    return start(facts.writeStream.foreachBatch(handler), checkpoint, interval)
-
-
-def _fold_aggregates(tx: Transaction, facts: DataFrame) -> None:
-    if months := months_of(facts):
-        fold_facts(tx, facts, months)
-
-
-def _fold_rolling_spend(tx: Transaction, facts: DataFrame) -> None:
-    if months := months_of(facts):
-        touched, reach = Touched(facts, months), _ROLLING_REACH_MONTHS
-        stored = touched.stored(tx, ROLLING, reach, reach)
-        arrived = facts.select(
-            "account_id",
-            F.col("transaction_date").alias("spend_date"),
-            expense_amount().alias("daily_spend"),
-        )
-        days = (
-            stored.select(*arrived.columns)
-            .unionByName(arrived)
-            .groupBy(*DAY_KEY)
-            .agg(total("daily_spend").alias("daily_spend"))
-        )
-        rolling = with_rolling_sums(days).select("*", *year_and_month("spend_date"))
-        tx.upsert(ROLLING, touched.around(rolling, after=reach), widened(months, 0, reach))
+    """Keep each day's 7-day and 30-day spend current; a late fact corrects the days after it.
+
+    The table is the stream's own, as in ``maintain_aggregates``.
+    """
+    return _maintain(store, ROLLING_SPEND, facts, checkpoint, interval)
+
+
+def _maintain(
+    store: Store, totals: Totals, facts: DataFrame, checkpoint: str, interval: str | None
+) -> StreamingQuery:
+    spark, origin = store.spark, _origin(store, totals, Folder(store.spark, checkpoint))
+    shares = totals.of_facts(facts)
+    if origin["shares"]:
+        reader = spark.readStream.schema(origin["schema"])
+        shares = shares.unionByName(reader.parquet(f"{checkpoint}/{origin['shares']}"))
+
+    def write(tx: Transaction, cells: DataFrame) -> None:
+        last_write = f"{progress_mark(spark, checkpoint)}:commit"
+        for table in totals.tables:
+            if tx.parts(table, after=tx.mark(last_write, default=origin["commit"])):
+                raise RuntimeError(f"Another job changed {table.name}, which this stream keeps")
+        tables = zip(totals.tables, totals.as_tables(cells))
+        run_together(spark, *(partial(_upsert, tx, table, rows) for table, rows in tables))
+        tx.mark_this_commit(last_write)
+
+    def handle(cells: DataFrame, batch_id: int) -> None:
+        # Computing the batch is what advances the state, so even a replayed one is computed once.
+        with Workspace(spark) as work:
+            exactly_once(store, checkpoint, write)(work.hold(cells), batch_id)
+
+    writer = totals.merge(shares).writeStream.outputMode("update").foreachBatch(handle)
+    return start(spark, writer, checkpoint, interval)
+
+
+def _origin(store: Store, totals: Totals, checkpoint: Folder) -> dict:
+    """The commit at which the stream first started, and the shares that the tables held then."""
+    if not checkpoint.exists(_ORIGIN_FILE):
+        state = store.snapshot()
+        origin = {"commit": state.version, "shares": None}
+        if any(state.parts(table) for table in totals.tables):
+            shares = totals.of_tables(*map(state.read, totals.tables))
+            origin |= {"shares": unique_name("origin"), "schema": shares.schema.toDDL()}
+            shares.write.parquet(f"{checkpoint.path}/{origin['shares']}")
+        checkpoint.create_json(_ORIGIN_FILE, origin)
+    return checkpoint.read_json(_ORIGIN_FILE)
+
+
+def _upsert(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    if months := rows.agg(F.collect_set(row_period())).first()[0]:
+        tx.upsert(table, rows, months)

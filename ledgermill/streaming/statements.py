@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.operators.categories import RuleBook
-from ledgermill.operators.relational import number_rows
 from ledgermill.operators.statements import fingerprint
 from ledgermill.plans.ingest import ingest_arrivals
+from ledgermill.plans.renewal import forecast_from_now_on, renew_forecasts, renew_reports
 from ledgermill.plans.staging import stage_statements
-from ledgermill.schemas import ARCHIVED, SEEN
-from ledgermill.sources.filesystem import Workspace
-from ledgermill.sources.inbox import FILE_VERSION, Archive, Inbox
+from ledgermill.runtime import raise_on
+from ledgermill.schemas import SET_ASIDE
+from ledgermill.sources.inbox import Archive, Inbox
 from ledgermill.sources.pdf import Decoder
 from ledgermill.sources.store import Store
 from ledgermill.streaming.batches import start
-
-# The last commit whose handled files have left the inbox.
-ARCHIVED_THROUGH = "archived_through"
+from ledgermill.streaming.watcher import Watcher
 
 
 def watch_inbox(
@@ -32,23 +30,24 @@ def watch_inbox(
     interval: str | None = None,
     files_per_batch: int | None = None,
     decoder: Decoder | None = None,
+    archive: Archive | None = None,
+    renew: bool = False,
 ) -> StreamingQuery:
     """Ingest each statement as it arrives, also under a name that an earlier one had.
 
     A replayed batch adds nothing twice: the log knows its contents, and each step of the ingest
-    resumes where it stopped. A file that cannot be read is logged once and tried in every batch.
-    """
+    resumes where it stopped. Files that cannot be decoded are set aside and watching goes on; they
+    are tried again every hour and at every start, so a mended ``decoder`` loads them.
 
-    def handle(listed: DataFrame, _batch_id: int) -> None:
-        unseen = listed.join(store.read(SEEN), FILE_VERSION, "left_anti")
-        with Workspace(store.spark) as work:
-            for arrivals in _in_batches(inbox, unseen, files_per_batch, work):
-                ingest_arrivals(store, arrivals, book, retry=False, decoder=decoder)
-                if not (handled := arrivals.where(F.isnull("read_error"))).isEmpty():
-                    with store.transaction() as tx:
-                        tx.append(SEEN, handled)
-
-    return start(inbox.stream().writeStream.foreachBatch(handle), checkpoint, interval)
+    With ``renew``, each batch also brings the reports up to date and forecasts the next month of
+    the accounts that it changed, from the saved models. Nothing is trained.
+    """
+    load = partial(ingest_arrivals, book=book, decoder=decoder)
+    follow_ups = {"forecasts": renew_forecasts, "reports": renew_reports} if renew else {}
+    if renew:
+        forecast_from_now_on(store)
+    watcher = Watcher(store, inbox, load, archive, files_per_batch, follow_ups)
+    return watcher.start(checkpoint, interval)
 
 
 def catch_up(
@@ -62,25 +61,28 @@ def catch_up(
     """Load and archive the statements waiting in the inbox, then stop. Return the run's number.
 
     A file is loaded first, then entered in the archive's table, and only then moved. The next run
-    completes whatever a stop interrupts. A file that cannot be read is logged once and stays. A run
-    with nothing to do commits nothing. ``load`` stages by default and may do the whole ingest.
+    completes whatever a stop interrupts. A file that cannot be decoded is logged once, stays, and
+    is tried by every run. A run with nothing to do commits nothing. ``load`` stages by default and
+    may do the whole ingest. A step that kept failing raises ``StepsFailed`` once the rest is done.
     """
-    runs = []
+    watcher = Watcher(store, inbox, load, archive, files_per_batch)
+    watcher.start(checkpoint).awaitTermination()
+    raise_on(watcher.failures)
+    return watcher.run_no
 
-    def handle(listed: DataFrame, batch_id: int) -> None:
-        runs.append(batch_id + 1)
-        with Workspace(store.spark) as work:
-            for arrivals in _in_batches(inbox, listed, files_per_batch, work):
-                load(store, arrivals, retry=False)
-                if not (handled := arrivals.where(F.isnull("read_error"))).isEmpty():
-                    named = archive.with_free_names(handled)
-                    with store.transaction() as tx:
-                        tx.append(ARCHIVED, named.withColumn("run_no", F.lit(runs[-1])))
-                    _move_handled_files(store, inbox, archive)
 
-    _move_handled_files(store, inbox, archive)
-    start(inbox.stream().writeStream.foreachBatch(handle), checkpoint, None).awaitTermination()
-    return runs[-1]
+def retry_set_aside(
+    store: Store,
+    inbox: Inbox,
+    book: RuleBook,
+    decoder: Decoder | None = None,
+    archive: Archive | None = None,
+) -> DataFrame:
+    """Ingest the files that were set aside, without their arriving again; return those still so."""
+    watcher = Watcher(store, inbox, partial(ingest_arrivals, book=book, decoder=decoder), archive)
+    watcher.sweep()
+    raise_on(watcher.failures)
+    return store.read(SET_ASIDE)
 
 
 def pass_new_contents(
@@ -88,28 +90,10 @@ def pass_new_contents(
 ) -> StreamingQuery:
     """Append to a Parquet table the first file with each content from a stream of file texts.
 
-    Texts are hashed before the shuffle. Spark's state store keeps the hashes without expiry.
+    Texts are hashed before the shuffle. RocksDB keeps the hashes on the executors' disks without
+    expiry, and a lost executor's share is rebuilt from the checkpoint.
     """
     identity = fingerprint("file_text")
     hashed = files.withColumns(identity).select(*identity, "file_id", "file_name")
     writer = hashed.dropDuplicates(["file_hash"]).writeStream.format("parquet")
-    return start(writer.option("path", output), checkpoint, interval)
-
-
-def _in_batches(
-    inbox: Inbox, listed: DataFrame, files_per_batch: int | None, work: Workspace
-) -> Iterator[DataFrame]:
-    """The listed files as arrivals, the oldest first. Each file is read once."""
-    by_age = ["modified_ns", "inbox_name"]
-    numbered, count = number_rows(work.hold(listed), by_age, "n", 0, work.hold)
-    size = files_per_batch or max(count, 1)
-    for before in range(0, count, size):
-        yield work.hold(inbox.read(numbered.where(F.col("n").between(before + 1, before + size))))
-
-
-def _move_handled_files(store: Store, inbox: Inbox, archive: Archive) -> None:
-    with store.transaction() as tx:
-        moved = tx.mark(ARCHIVED_THROUGH)
-        if tx.parts(ARCHIVED, after=moved):
-            archive.move_in(inbox, tx.read(ARCHIVED, after=moved))
-            tx.mark_this_commit(ARCHIVED_THROUGH)
+    return start(files.sparkSession, writer.option("path", output), checkpoint, interval)

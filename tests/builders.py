@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill.operators.categories import RuleBook
 from ledgermill.operators.ledger import with_row_features
-from ledgermill.schemas import FACT_TRANSACTIONS, FACTS, MODEL_VERSIONS, Table
+from ledgermill.plans.aggregates import refresh_aggregates
+from ledgermill.plans.withdrawal import withdraw_loads
+from ledgermill.schemas import FACT_TRANSACTIONS, FACTS, LOADS, MODEL_VERSIONS, Table
 from ledgermill.sources.store import Store
 
 ACCOUNT = "00000000000000111122223333"
@@ -119,6 +121,18 @@ def add_facts(store: Store, rows: Iterable[Mapping]) -> None:
         tx.append(FACTS, with_row_features(facts_frame(store.spark, rows)))
 
 
+def add_load(store: Store, load_id: int, rows: Iterable[dict]) -> None:
+    """Log a load with these facts, and refresh the aggregates."""
+    with store.transaction() as tx:
+        tx.append(LOADS, frame(store.spark, LOADS, [log_row(load_id)]))
+    add_facts(store, (row | {"load_id": load_id} for row in rows))
+    refresh_aggregates(store)
+
+
+def withdraw(store: Store, load_id: int) -> DataFrame:
+    return withdraw_loads(store, store.read(LOADS).where(f"load_id = {load_id}"))
+
+
 def statement(*lines: str, account: str = ACCOUNT) -> str:
     return "\n".join(["Transaction list", f"Account: {account[:2]} {account[2:]}", *lines])
 

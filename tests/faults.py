@@ -1,12 +1,13 @@
-"""Stopping a job at a chosen point, as a lost machine would."""
+"""Stopping or disturbing a job at a chosen commit, as a lost machine or another job would."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from ledgermill.schemas import Table
 from ledgermill.sources.store import Store
 
 
@@ -16,15 +17,38 @@ class Stop(Exception):
 
 @contextmanager
 def stop_at_commit(store: Store, number: int, *, just_after: bool = False) -> Iterator[None]:
-    """Raise ``Stop`` in place of the store's ``number``-th commit from now, or right after it."""
+    """Raise ``Stop`` in place of the store's ``number``-th commit from now, or right after it.
+
+    No later commit of the block succeeds either.
+    """
     commit, calls = store._commits.create_json, count(1)
 
     def commit_or_stop(name: str, content) -> None:
-        is_due = next(calls) == number
-        if just_after or not is_due:
+        call = next(calls)
+        if call < number + just_after:
             commit(name, content)
-        if is_due:
+        if call >= number:
             raise Stop("stopped on purpose")
 
     with patch.object(store._commits, "create_json", commit_or_stop):
         yield
+
+
+@contextmanager
+def before_commits_to(store: Store, table: Table, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run one of the actions ahead of each commit that writes to a table, until all have run."""
+    commit, waiting = store._commits.create_json, list(actions)
+
+    def act_and_commit(name: str, content) -> None:
+        versions = (part["version"] for part in content["parts"].get(table.name, ()))
+        if waiting and int(name.removesuffix(".json")) in versions:
+            waiting.pop(0)()
+        commit(name, content)
+
+    with patch.object(store._commits, "create_json", act_and_commit):
+        yield
+    assert not waiting
+
+
+def outage() -> None:
+    raise OSError("a made-up outage")

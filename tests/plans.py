@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from ledgermill.schemas import Table
+from ledgermill.sources.store import Snapshot
+
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
@@ -39,3 +43,26 @@ def plans_run(example: DataFrame) -> Iterator[list[str]]:
         patch.object(DataFrameWriter, "parquet", note_and_write),
     ):
         yield plans
+
+
+@contextmanager
+def store_scans() -> Iterator[list[tuple[str, DataFrame]]]:
+    """Gather every scan of a store's files that is set up in the block, with its table's name."""
+    scans, scan = [], Snapshot._scan
+
+    def note_and_scan(snapshot: Snapshot, table: Table, *others) -> DataFrame:
+        scans.append((table.name, rows := scan(snapshot, table, *others)))
+        return rows
+
+    with patch.object(Snapshot, "_scan", note_and_scan):
+        yield scans
+
+
+def rows_read(scans: list[tuple[str, DataFrame]]) -> Counter[str]:
+    """By table, how many rows those scans decode from Parquet before any filter drops some."""
+    counts = Counter()
+    for name, rows in scans:
+        plan = rows._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+        counts[name] += plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    return counts

@@ -44,6 +44,11 @@ def test_from_an_empty_folder_to_a_published_forecast(spark, inbox, tmp_path, ca
 
     assert call("train", "--if-due") == call("refresh") == call("compact") == 0
     assert len(list((tmp_path / "store" / "models").iterdir())) == 1
+    assert result("set-aside").isEmpty() and result("retry", *source).isEmpty()
+    assert result("failures").isEmpty()
+    assert values(result("report", "--name", "kpi_summary"), "total_expenses") == [241]
+    assert call("changes", "--since", 1, "--folder", tmp_path / "changes") == 0
+    assert spark.read.parquet(f"{tmp_path}/changes/fact_transactions").count() == 7
     assert call("export", "--folder", tmp_path / "csv") == 0
     published = result("publish", "--schema", f"mart_{uuid.uuid4().hex}")
     synced = result("sync", "--url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

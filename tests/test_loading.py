@@ -7,22 +7,27 @@ from __future__ import annotations
 
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermill import schemas
+from ledgermill.operators.aggregates import monthly_spending, with_month_over_month
 from ledgermill.operators.cashflow import key_figures
 from ledgermill.operators.categories import RuleBook
 from ledgermill.operators.features import with_ledger_steps
+from ledgermill.operators.ledger import with_row_features
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_aggregates
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.ingest import ingest_folder
 from ledgermill.plans.mart import load_mart, resume
 from ledgermill.plans.replay import replay_categories
 from ledgermill.plans.setup import adopt_tables, init_store
-from ledgermill.plans.staging import read_staging
+from ledgermill.plans.staging import read_staging, stage_statements
 from ledgermill.plans.withdrawal import withdraw_loads
-from ledgermill.runtime import run_together
+from ledgermill.runtime import materialize, run_together
+from ledgermill.sources.inbox import CHANGED_MEANWHILE, Inbox
 from ledgermill.sources.settings_files import read_categories
 from ledgermill.sources.store import Store
 from tests.builders import (
@@ -30,16 +35,20 @@ from tests.builders import (
     BOOK,
     CARD,
     add_facts,
+    add_load,
     deliver,
     fact,
+    facts_frame,
     log_row,
     staged_row,
     statement,
     values,
+    withdraw,
     write_table,
 )
 from tests.compare import assert_aggregates_are_current
 from tests.faults import Stop, stop_at_commit
+from tests.plans import plan_of, plans_run, rows_read, store_scans
 
 BREAD = f"2 Mar 2026 {CARD} 5.00 PLN PIEKARNIA K.1 ŁÓDŹ -5,00 PLN 95,00 PLN"
 PAY = "3 Mar 2026 Wynagrodzenie ref:007 1 000,00 PLN 1 095,00 PLN"
@@ -128,6 +137,80 @@ def test_a_withdrawn_load_leaves_no_trace_and_can_be_loaded_again(store, inbox):
     assert_aggregates_are_current(store)
 
 
+def test_a_withdrawal_rewrites_no_row_and_a_compaction_removes_them(spark, store, inbox):
+    def counts() -> list[int]:
+        return [store.read(table).count() for table in tables]
+
+    tables = (schemas.LOADS, schemas.STAGED, schemas.PROCESSED, schemas.REJECTS, schemas.FACTS)
+    deliver(inbox, "20260401T000000000000~1~faulty.pdf", BREAD, "31 Feb 2026 x -1,00 PLN 1,00 PLN")
+    deliver(inbox, "20260402T000000000000~2~sound.pdf", PAY, KIOSK)
+    ingest(store, inbox)
+    before = store.snapshot()
+    withdraw(store, 1)
+    assert all(store.snapshot().parts(table) == before.parts(table) for table in tables)
+    written = store.snapshot().folders_in_use() - before.folders_in_use()
+    # One withdrawn load, one day, and that day's month with the month after it.
+    assert sorted(spark.read.parquet(folder).count() for folder in written) == [1, 1, 2]
+    assert counts() == [1, 2, 2, 0, 2]
+
+    compact(store)
+    assert counts() == [1, 2, 2, 0, 2]
+    assert not any("Join" in plan_of(store.read(table)) for table in tables)
+    april, march = store.snapshot().parts(schemas.FACTS)
+    assert april.path == before.parts(schemas.FACTS)[0].path != march.path
+    resume(store, BOOK)
+    assert counts() == [1, 2, 2, 0, 2]
+    assert_aggregates_are_current(store)
+
+
+def test_rows_read_follow_the_touched_accounts(spark, bare_store):
+    one = facts_frame(spark, [fact(0, "2026-01-05", -1)])
+    many = one.withColumn("raw_id", F.explode(F.sequence(F.lit(1), F.lit(300_000)))).withColumns(
+        {
+            "account_id": F.expr("string(raw_id div 3)"),
+            "transaction_date": F.expr("add_months(transaction_date, raw_id % 3)"),
+        }
+    )
+    with bare_store.transaction() as tx:
+        tx.append(schemas.FACTS, with_row_features(many))
+    refresh_aggregates(bare_store)
+
+    # Of 300,000 rows, each account needs a page in three months and the two pages between those.
+    few_pages = 2 * 5 * 2048
+    late = [fact(-n, "2026-02-05", -9, account_id=str(n)) for n in (1, 2)]
+    for job in (partial(add_load, bare_store, 2, late), partial(withdraw, bare_store, 2)):
+        with store_scans() as scans:
+            job()
+        read = rows_read([scan for scan in scans if scan[0] != schemas.FACTS.name])
+        assert 0 < read[schemas.DAILY.name] < read[schemas.MONTHLY.name] <= few_pages
+        last_of_facts = schemas.FACTS.name, dict(scans)[schemas.FACTS.name]
+        assert 0 < rows_read([last_of_facts]).total() <= few_pages
+        rebuilt = with_month_over_month(monthly_spending(bare_store.read(schemas.FACTS)))
+        stored = bare_store.read(schemas.MONTHLY)
+        assert stored.count() == 300_000 and rebuilt.exceptAll(stored).isEmpty()
+
+
+def test_only_new_contents_are_fetched_and_none_is_copied_to_scratch(spark, store, inbox):
+    deliver(inbox, "march.pdf", BREAD)
+    for fetches in (1, 0):
+        with (
+            plans_run(spark.range(1)) as plans,
+            patch("ledgermill.sources.filesystem.materialize", wraps=materialize) as hold,
+        ):
+            ingest(store, inbox)
+        assert sum(plan.count("_fetch_files(") for plan in plans) == fetches
+        held = {name for call in hold.call_args_list for name in call.args[0].columns}
+        assert "file_hash" in held and not held & {"content", "file_text"}
+
+
+def test_a_file_replaced_after_it_was_hashed_is_not_loaded_under_that_hash(spark, store, inbox):
+    deliver(inbox, "march.pdf", BREAD)
+    arrivals = materialize(Inbox(spark, str(inbox)).identify())
+    deliver(inbox, "march.pdf", KIOSK)
+    logged = stage_statements(store, arrivals)
+    assert values(logged, "load_status", "error_message") == [("FAILED", CHANGED_MEANWHILE)]
+
+
 def test_a_refresh_writes_only_the_touched_accounts_until_a_compaction(spark, bare_store):
     days = [date(2024 + month // 12, month % 12 + 1, 5) for month in range(36)]
     add_facts(bare_store, [fact(1, day, -1, account_id=str(n)) for n in range(50) for day in days])

@@ -7,6 +7,7 @@ import csv
 import uuid
 from datetime import datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from ledgermill.operators.forecasts import current_forecasts
 from ledgermill.plans.publish import add_published_facts, publish_mart, publish_rolling_view
 from ledgermill.plans.reports import STANDARD_REPORTS, write_reports
 from ledgermill.plans.setup import import_facts
-from ledgermill.plans.sync import SYNCED_TABLES, sync_changes, sync_database
+from ledgermill.plans.sync import SYNCED_TABLES, sync_changes, sync_database, sync_store
 from ledgermill.runtime import StepsFailed, materialize, run_together
 from ledgermill.sources.csv_export import export_csv, read_export
 from ledgermill.sources.database import Database
 from ledgermill.sources.tables import TableFolder
-from tests.builders import fact, facts_frame, values
+from tests.builders import add_load, fact, facts_frame, values, withdraw
 from tests.compare import assert_same_rows
 from tests.plans import plans_run
 
@@ -186,6 +187,21 @@ def test_a_sync_sends_only_what_the_database_lacks(spark, awkward_dir, database)
     assert_same_rows(database.read(schemas.DAILY), daily_cashflow(tables.facts))
 
 
+def test_later_syncs_send_the_change_feed_and_read_only_their_position(store, database):
+    add_load(store, 1, [fact(1, "2026-03-01", -1), fact(2, "2026-08-01", -2)])
+    add_load(store, 2, [fact(3, "2026-04-01", -4)])
+    sync_store(store, database)
+    add_load(store, 3, [fact(4, "2026-03-01", -8)])
+    withdraw(store, 2)
+    with patch.object(Database, "read", autospec=True, side_effect=Database.read) as read:
+        assert values(sync_store(store, database), "rows_written") == [0, 0, 1, 1, 1]
+        assert values(sync_store(store, database), "rows_written") == [0] * 5
+    assert {call.args[1].name for call in read.call_args_list} == {"sync_positions"}
+    assert values(database.read(schemas.FACT_TRANSACTIONS), "raw_id") == [1, 2, 4]
+    for table in (schemas.MONTHLY, schemas.DAILY):
+        assert_same_rows(database.read(table), store.read(table))
+
+
 def test_changes_apply_by_key_and_survive_a_task_that_wrote_twice(spark, database):
     for change, amount, held in [("insert", -1, [-1]), ("update", -2, [-2]), ("delete", -2, [])]:
         day = daily_cashflow(facts_frame(spark, [fact(1, "2026-04-01", amount, account_id=None)]))

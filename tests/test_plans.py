@@ -8,13 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.relational import id_ranges
+from ledgermill.operators.staging import new_files
 from ledgermill.operators.statements import parse_transactions, statement_lines
 from ledgermill.plans.staging import stage_statements
 from ledgermill.queries import categories, features, reports, staging
+from ledgermill.runtime import materialize
 from ledgermill.schemas import FACTS, STATEMENT_FILES
 from ledgermill.sources.inbox import arrivals_from_table
 from ledgermill.sources.tables import TableFolder
-from tests.builders import add_facts, debit, fact, frame
+from tests.builders import add_facts, debit, fact, frame, write_table
 from tests.plans import plan_of, plans_run
 
 
@@ -60,13 +62,30 @@ def test_staging_parses_the_statements_in_one_pass(spark, bare_store, sample_dir
 
 
 @pytest.mark.parametrize("read", [parse_transactions, statement_lines])
-def test_of_a_large_input_only_a_huge_statement_is_spread_over_tasks(spark, monkeypatch, read):
-    monkeypatch.setattr("ledgermill.runtime._SPREAD_BYTES_PER_CORE", 0)
+def test_a_huge_statement_is_scanned_once_and_spread_over_tasks(spark, tmp_path, read):
     huge = {"file_id": 1, "file_text": "\n".join([debit(1)] * 8000)}
-    parsed = read(frame(spark, STATEMENT_FILES, [huge, {"file_id": 2, "file_text": debit(2)}]))
+    path = write_table(tmp_path / "files", STATEMENT_FILES, [huge, {"file_text": debit(2)}])
+    parsed = read(spark.read.parquet(path))
     per_task = [count for _, count in parsed.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 8001 and max(per_task) <= 2048
-    assert plan_of(parsed).count("Exchange ") == 1
+    assert plan_of(parsed).count("Exchange ") == plan_of(parsed).count("FileScan") == 1
+
+
+def test_a_million_blurred_credits_are_shared_by_all_tasks(spark):
+    # Only the balance before it tells that each amount is 100.00, not 11,100.00.
+    balances = (f"{100 * n:,}".replace(",", " ") for n in range(1_000_000))
+    text = "\n".join(f"1 Apr 2026 SHOP 11 100,00 PLN {balance},00 PLN" for balance in balances)
+    parsed = parse_transactions(frame(spark, STATEMENT_FILES, [{"file_id": 1, "file_text": text}]))
+    counted = parsed.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("amount_pln") == 100))
+    per_task = [count for _, count in counted.collect()]
+    assert sum(per_task) == 999_999 and max(per_task) < 130_000
+
+
+def test_a_small_batch_does_not_shuffle_a_large_log(spark):
+    loads = spark.range(10**9).selectExpr("sha2(string(id), 256) file_hash", "'FAILED' load_status")
+    files = frame(spark, STATEMENT_FILES, [{"file_id": 1, "file_name": "a.pdf", "file_text": "7"}])
+    plan = plan_of(new_files(materialize(arrivals_from_table(files).drop("content")), loads))
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n(.*(Project|Filter) .*\n)*.*Range \(", plan)
 
 
 def test_one_late_id_does_not_widen_a_batch_to_the_whole_mart(spark):
