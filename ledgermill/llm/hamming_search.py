@@ -1,31 +1,33 @@
 """Exact nearest neighbours of binary codes, by incremental multi-index hashing.
 
-A code is cut into ``m`` segments of 16 bits, each with a hash table. Step ``t`` of a search looks
-up segment ``t % m`` with exactly ``t // m`` bits flipped. By the pigeonhole principle, every code
-within distance ``t`` has then been seen, so the search ends once its k-th verified distance is at
-most ``t`` (Norouzi, Punjani and Fleet, 2014).
+A code is cut into ``m`` segments, each with a hash table. Once all have been looked up with up to
+``r`` bits flipped, the pigeonhole principle says that every code within distance
+``m * (r + 1) - 1`` has been seen. A query is settled when its k-th verified distance is no larger
+(Norouzi, Punjani and Fleet, 2014).
 
-The codes are dealt to shards that each fill their tables, and the queries visit them in blocks.
+The tables are partitioned by segment and value into cells, and segments grow with the number of
+codes. In each round, the unsettled queries are joined to only the cells that the next radii reach.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.llm.arrays import byte_matrix, finite_vectors, places_in_runs, sorted_distinct
-from ledgermill.llm.frames import all_slots, hash_slot, join_summary, working_tables
-from ledgermill.operators.relational import top_per_group
+from ledgermill.llm.arrays import byte_matrix, finite_vectors
+from ledgermill.llm.code_segments import BUCKET_BITS, Cell, Segments
+from ledgermill.llm.frames import all_slots, hash_slot, join_summary, per_group, working_tables
+from ledgermill.operators.relational import top_per_group, union_all
 from ledgermill.runtime import materialize
 
-_SEGMENT_VALUES = 1 << 16
-
-# Bounds the candidates of one step at this many times the rows of a shard.
-_QUERIES_AT_ONCE = 32
+_CELL = ["width", "cell"]
+_TASK = [*_CELL, "shard", "block"]
+_HITS = "code binary, id long, neighbour binary, distance int"
 
 
 def sign_code(vector: Column | str) -> Column:
@@ -50,7 +52,7 @@ def nearest_codes(
     k: int = 10,
     id_column: str = "vec_id",
     code_column: str = "code",
-    shard_rows: int = _SEGMENT_VALUES,
+    shard_rows: int = 1 << BUCKET_BITS,
     block_queries: int = 8192,
 ) -> DataFrame:
     """The ``k`` rows nearest to each query: ``query_id``, ``rank``, the row's id and ``distance``.
@@ -78,110 +80,78 @@ def nearest_codes(
         # Of equal codes, only the k smallest ids can be anyone's neighbours.
         indexed = hold(top_per_group(rows, ["code"], ["id"], k, "place").drop("place"))
         queries = hold(queries)
-        at_least = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
-        shards = max(at_least, math.ceil(indexed.count() / shard_rows))
-        blocks = max(at_least, math.ceil(queries.count() / block_queries))
-
-        # A cheap first pass flips one bit at most. It settles the queries with k close neighbours
-        # and tells the others how far any shard needs to look.
-        segments = F.ceil(F.length("code") / 2)
-        near = queries.select("code", (2 * segments - 1).alias("reach")).distinct()
-        found = hold(_search(indexed, near, k, shards, blocks))
-        kth = found.where(F.col("rank") == k).select("code", "distance")
-        bound = F.coalesce("distance", 8 * F.length("code"))
-        unsettled = near.join(kth, "code", "left").where(bound > F.col("reach"))
-        far = hold(unsettled.select("code", bound.alias("reach")))
-        nearest = found.join(far, "code", "anti").union(_search(indexed, far, k, shards, blocks))
-
-        answers = join_summary(queries.withColumnRenamed("id", "query_id"), nearest, ["code"])
+        segments = Segments(math.ceil(math.log2(max(indexed.count() / shard_rows, 2))))
+        entries = hold(_visits(indexed.withColumn("bound", _bits()), segments, range(1)))
+        shards = F.ceil(F.count("*") / shard_rows).alias("shards")
+        cells = entries.groupBy(_CELL).agg(shards)
+
+        searching = queries.select("code", _bits().alias("bound")).distinct()
+        settled, carried, radii = [], [], range(1)
+        while True:
+            dealt = _dealt(entries, cells, _visits(searching, segments, radii), block_queries)
+            search = partial(_search_cell, segments=segments, k=k, radii=radii)
+            hits = union_all([per_group(dealt, _TASK, search, _HITS), *carried])
+            best = hold(top_per_group(hits.distinct(), ["code"], ["distance", "id"], k, "rank"))
+            searching = hold(_unsettled(searching, best.where(F.col("rank") == k), segments, radii))
+            settled.append(best.join(searching, "code", "anti"))
+            if searching.isEmpty():
+                break
+            # Few queries get far, so each round takes one radius more than the one before.
+            carried = [best.join(searching, "code", "semi").drop("rank")]
+            radii = range(radii.stop, radii.stop + len(radii) + 1)
+
+        asked = queries.withColumnRenamed("id", "query_id")
+        answers = join_summary(asked, union_all(settled), ["code"])
         neighbour = F.col("id").alias(id_column)
         return materialize(answers.select("query_id", "rank", neighbour, "distance"))
 
 
-def _search(indexed: DataFrame, queries: DataFrame, k: int, shards: int, blocks: int) -> DataFrame:
-    """The best ``k`` rows seen for each query code; complete up to the distance ``reach``."""
-
-    def search_shard(rows: pa.Table, asked: pa.Table) -> pa.Table:
-        hits = [np.empty((3, 0), np.int64)]
-        if rows.num_rows and asked.num_rows:
-            rows = rows.sort_by("id")
-            index = MultiIndex(byte_matrix(rows["code"]))
-            codes, reaches = byte_matrix(asked["code"]), asked["reach"].to_numpy()
-            for first in range(0, len(codes), _QUERIES_AT_ONCE):
-                some = slice(first, first + _QUERIES_AT_ONCE)
-                query, row, distance = index.nearest(codes[some], k, reaches[some])
-                hits.append(np.stack([first + query, row, distance]))
-        query, row, distance = np.concatenate(hits, axis=1)
-        found = [asked["code"].take(query), rows["id"].take(row), distance.astype(np.int32)]
-        return pa.table(found, names=["code", "id", "distance"])
-
-    width, cell = F.length("code"), ["width", "shard", "block"]
-    dealt_rows = indexed.withColumns({"width": width, "shard": hash_slot(shards, "id")})
-    dealt_queries = queries.withColumns({"width": width, "block": hash_slot(blocks, "code")})
-    hits = (
-        dealt_rows.withColumn("block", F.explode(all_slots(blocks)))
-        .groupBy(cell)
-        .cogroup(dealt_queries.withColumn("shard", F.explode(all_slots(shards))).groupBy(cell))
-        .applyInArrow(search_shard, "code binary, id long, distance int")
+def _bits() -> Column:
+    return 8 * F.length("code")
+
+
+def _visits(rows: DataFrame, segments: Segments, radii: range) -> DataFrame:
+    schema = rows.schema.toNullable().add("cell", "long")
+    visits = rows.mapInArrow(partial(segments.visits, radii=radii), schema)
+    return visits.withColumn("width", F.length("code"))
+
+
+def _dealt(entries: DataFrame, cells: DataFrame, probes: DataFrame, per_block: int) -> DataFrame:
+    """The entries and probes of the probed cells; a probe has no id.
+
+    A cell with too many entries is cut into shards, and one with too many probes into blocks.
+    """
+    blocks = F.ceil(F.count("*") / per_block).alias("blocks")
+    layout = probes.groupBy(_CELL).agg(blocks).join(cells, _CELL)
+    stored = (
+        join_summary(entries, layout, _CELL)
+        .withColumn("shard", hash_slot(F.col("shards"), "id"))
+        .withColumn("block", F.explode(all_slots(F.col("blocks"))))
+    )
+    probing = (
+        join_summary(probes, layout, _CELL)
+        .withColumn("block", hash_slot(F.col("blocks"), "code"))
+        .withColumn("shard", F.explode(all_slots(F.col("shards"))))
+    )
+    return stored.unionByName(probing, allowMissingColumns=True).drop("shards", "blocks")
+
+
+def _search_cell(dealt: pa.Table, segments: Segments, k: int, radii: range) -> pa.Table:
+    rows, asked = dealt.drop_null().sort_by("id"), dealt.filter(dealt["id"].is_null())
+    query = row = distance = np.empty(0, np.int64)
+    if rows.num_rows and asked.num_rows:
+        cell = Cell(segments, rows["cell"][0].as_py(), byte_matrix(rows["code"]))
+        probes = byte_matrix(asked["code"]), asked["bound"].to_numpy()
+        query, row, distance = cell.nearest(*probes, min(k, rows.num_rows), radii)
+    hits = {"code": asked["code"].take(query), "id": rows["id"].take(row)}
+    return pa.table(hits | {"neighbour": rows["code"].take(row), "distance": np.int32(distance)})
+
+
+def _unsettled(searching: DataFrame, kth: DataFrame, segments: Segments, radii: range) -> DataFrame:
+    """The queries whose ``bound``, the k-th distance so far, is beyond what has been covered."""
+    covered = F.ceil(_bits() / (segments.cell_bits + BUCKET_BITS)) * radii.stop - 1
+    return (
+        searching.join(kth, "code", "left")
+        .select("code", F.ifnull("distance", "bound").alias("bound"))
+        .where(F.col("bound") > covered)
     )
-    return top_per_group(hits, ["code"], ["distance", "id"], k, "rank")
-
-
-class MultiIndex:
-    """The hash tables of one shard, over codes given as rows of bytes."""
-
-    def __init__(self, codes: np.ndarray):
-        self._size = len(codes)
-        self._words = _as_integers(codes, np.uint64).T.copy()
-        segments = _as_integers(codes, np.uint16).T
-        self._rows = np.argsort(segments, axis=1, kind="stable")
-        self._bucket_sizes = np.int32([np.bincount(s, minlength=_SEGMENT_VALUES) for s in segments])
-        self._bucket_starts = np.cumsum(self._bucket_sizes, axis=1) - self._bucket_sizes
-        masks = np.arange(_SEGMENT_VALUES, dtype=np.uint16)
-        self._flips = [masks[np.bitwise_count(masks) == radius] for radius in range(17)]
-
-    def nearest(self, codes: np.ndarray, k: int, reaches: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Query, row and distance of each query's ``k`` best rows; the earlier row wins a tie.
-
-        A search also ends when it has covered the query's reach, with what it has seen so far.
-        """
-        words, segments = _as_integers(codes, np.uint64).T, _as_integers(codes, np.uint16).T
-        # A score is distance * size + row, so that one comparison also breaks ties.
-        unseen = (8 * codes.shape[1] + 1) * self._size
-        best = unseen + np.tile(np.arange(min(k, self._size)), (len(codes), 1))
-        searching, step = np.arange(len(codes)), 0
-        while len(searching):
-            radius, segment = divmod(step, len(segments))
-            asker, rows = self._look_up(segment, segments[segment, searching], radius)
-            query = searching[asker]
-            differences = (mine[rows] ^ theirs[query] for mine, theirs in zip(self._words, words))
-            distances = sum(np.bitwise_count(bits).astype(np.int64) for bits in differences)
-            best = _keep_smallest(best, query, distances * self._size + rows)
-            needed = np.minimum(best[searching, -1] // self._size, reaches[searching])
-            searching, step = searching[needed > step], step + 1
-        query, place = np.nonzero(best < unseen)
-        distances, rows = np.divmod(best[query, place], self._size)
-        return query, rows, distances
-
-    def _look_up(self, segment: int, values: np.ndarray, radius: int) -> tuple[np.ndarray, ...]:
-        """Pairs of a value's place and a row whose segment differs from it in ``radius`` bits."""
-        buckets = (values[:, None] ^ self._flips[radius]).ravel()
-        filled = np.flatnonzero(self._bucket_sizes[segment, buckets])
-        sizes = self._bucket_sizes[segment, buckets[filled]]
-        entries = np.repeat(self._bucket_starts[segment, buckets[filled]], sizes)
-        rows = self._rows[segment, entries + places_in_runs(sizes)]
-        return np.repeat(filled // len(self._flips[radius]), sizes), rows
-
-
-def _as_integers(codes: np.ndarray, kind: type) -> np.ndarray:
-    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % np.dtype(kind).itemsize))).view(kind)
-
-
-def _keep_smallest(best: np.ndarray, query: np.ndarray, scores: np.ndarray) -> np.ndarray:
-    """Merge scores into each query's sorted row of distinct smallest scores."""
-    better = scores < best[query, -1]
-    floors = np.arange(len(best)) * (best.max() + 1)
-    newcomers = scores[better] + floors[query[better]]
-    merged = sorted_distinct(np.append(best + floors[:, None], newcomers))
-    places = np.searchsorted(merged, floors)[:, None] + np.arange(best.shape[1])
-    return merged[places] - floors[:, None]

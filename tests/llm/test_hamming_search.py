@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
-import numpy as np
+import pytest
 
-from ledgermill.llm.hamming_search import MultiIndex, nearest_codes, sign_code
+from ledgermill.llm import hamming_search
+from ledgermill.llm.hamming_search import nearest_codes, sign_code
 
 CODES = "vec_id long, code binary"
 
@@ -44,14 +45,42 @@ def test_either_table_may_be_empty(table):
     assert nearest_codes(some, none).collect() == nearest_codes(none, some).collect() == []
 
 
-def test_a_search_stops_as_soon_as_the_kth_distance_is_covered(monkeypatch):
-    codes = np.random.default_rng(5).integers(0, 256, (5000, 8), np.uint8)
-    codes[1] = codes[0] ^ np.uint8([1, 0, 3, 0, 1, 0, 1, 0])
-    index, steps = MultiIndex(codes), []
-    look_up = index._look_up
-    monkeypatch.setattr(index, "_look_up", lambda *step: steps.append(step[2]) or look_up(*step))
-    _, rows, distances = index.nearest(codes[:1], 2, np.array([64]))
-    assert (rows.tolist(), distances.tolist(), steps) == ([0, 1], [0, 5], [0, 0, 0, 0, 1, 1])
+@pytest.fixture
+def rounds(monkeypatch) -> list[tuple[range, int, int]]:
+    """For each round of a search: its radii, its queries, and all rows sent to cells."""
+    noted, per_group = [], hamming_search.per_group
+
+    def note(dealt, keys, search, schema):
+        queries = dealt.where("id IS NULL").select("code").distinct().count()
+        noted.append((search.keywords["radii"], queries, dealt.count()))
+        return per_group(dealt, keys, search, schema)
+
+    monkeypatch.setattr(hamming_search, "per_group", note)
+    return noted
+
+
+def test_a_search_stops_as_soon_as_the_kth_distance_is_covered(table, rounds):
+    rng = random.Random(5)
+    codes = [rng.getrandbits(64) for _ in range(3000)]
+    # With four segments, a distance of 3 is covered at radius 0 and one of 5 is not.
+    codes += [codes[0] ^ 0x0001_0001_0001_0000, codes[1] ^ 0x0100_0300_0100_0100]
+    rows = [(n, code.to_bytes(8)) for n, code in enumerate(codes)]
+    found = nearest_codes(table(rows, CODES), table(rows[:2], CODES), 2).where("rank = 2")
+    assert sorted(found.collect()) == [(0, 2, 3000, 3), (1, 2, 3001, 5)]
+    assert [noted[:2] for noted in rounds] == [(range(1), 2), (range(1, 3), 1)]
+
+
+def test_four_times_the_clustered_codes_send_at_most_six_times_the_rows(table, rounds):
+    rng, sent = random.Random(6), []
+    for clusters in (100, 400):
+        centres = sorted([rng.getrandbits(64) for _ in range(clusters)] * 25)
+        flipped = (centre ^ 1 << rng.randrange(64) ^ 1 << rng.randrange(64) for centre in centres)
+        rows = [(n, code.to_bytes(8)) for n, code in enumerate(flipped)]
+        sides = table(rows, CODES), table(rows[::50], CODES)
+        found = nearest_codes(*sides, shard_rows=200, block_queries=20)
+        assert sorted(map(tuple, found.collect())) == by_brute_force(rows, rows[::50], 10)
+        sent.append(sum(noted[2] for noted in rounds) - sum(sent))
+    assert sent[1] <= 6 * sent[0]
 
 
 def test_sign_codes(table):
