@@ -1,6 +1,7 @@
 """Tell prose from junk without any hand-made label.
 
-1. Overlapping heuristics vote on every document, and Spark counts the patterns of votes.
+1. Spark counts the pairs of bytes in the corpus. Overlapping heuristics, one of which uses those
+   counts, then vote on every document, and Spark counts the patterns of votes.
 2. Expectation-maximisation finds how accurate each heuristic is on either class from how they
    agree (Dawid and Skene, 1979). That gives every pattern a posterior probability of being good.
 3. The posteriors are the soft labels of a logistic scorer over hashed features, which also judges
@@ -22,10 +23,21 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import lists_of, small_batches, text_slices
 from ledgermill.llm.frames import hash_slot, per_group
-from ledgermill.llm.quality_signals import FEATURE_BITS, GOOD, JUNK, LABELLERS, TextSignals
+from ledgermill.llm.quality_signals import (
+    BYTE_PAIRS,
+    FEATURE_BITS,
+    GOOD,
+    JUNK,
+    LABELLERS,
+    TextSignals,
+    count_byte_pairs,
+    prior_weights,
+    surprise_table,
+)
 from ledgermill.operators.relational import top_per_group
 
 _BIAS = 1 << FEATURE_BITS
+_PATTERNS = "votes array<tinyint>, n long"
 
 # Before any evidence, a heuristic counts as right in 8 of 10 votes on either class.
 _PRIOR_RIGHT, _PRIOR_VOTES = 8.0, 10.0
@@ -51,8 +63,9 @@ class LabelModel(NamedTuple):
 
 
 class QualityModel(NamedTuple):
-    """The label model, and the scorer's weight for each hashed feature followed by its bias."""
+    """The surprise of each byte pair, the label model, and the scorer's weights and bias."""
 
+    surprise: np.ndarray
     labels: LabelModel
     weights: np.ndarray
 
@@ -85,32 +98,36 @@ def fit_quality_model(
     """Fit the label model on all documents, and the scorer on a sample with its posteriors.
 
     Texts without words teach nothing and are passed over. From an empty table comes a model that
-    scores every text with words at one half.
+    scores every text of plain words at one half.
 
     Args:
         max_training_docs: the most distinct texts that the scorer learns from. They are chosen by
             their hash, so the model does not depend on how the table is partitioned.
     """
-    texts = docs.select(F.col(text_column).cast("string").alias("text"))
+    texts = docs.select(_valid_text(text_column).alias("text"))
+    pair_counts = texts.mapInArrow(_byte_pairs, "pair long, n long").groupBy("pair").sum("n")
+    pairs, counts = (column.to_numpy() for column in pair_counts.toArrow().columns)
+    surprise = surprise_table(np.bincount(pairs, counts, BYTE_PAIRS))
+
     # There are at most 3 ** len(LABELLERS) patterns.
-    tally = texts.mapInArrow(_vote_patterns, "votes array<tinyint>, n long")
+    tally = texts.mapInArrow(partial(_vote_patterns, surprise=surprise), _PATTERNS)
     tally = sorted(tally.groupBy("votes").sum("n").collect())
     patterns = np.array([votes for votes, _ in tally], np.int8).reshape(-1, len(LABELLERS))
     counts = np.array([count for _, count in tally], float)
     labels = fit_label_model(patterns, counts)
 
     sample = _training_shards(texts, max(1, int(counts.sum())), max_training_docs, seed)
-    fit = partial(_fit_scorer, labels=labels)
+    fit = partial(_fit_scorer, surprise=surprise, labels=labels)
     totals = (
         per_group(sample, ["shard"], fit, "feature long, weight double")
         .groupBy("feature")
         .agg(F.sum("weight"), F.count("*"))
     )
     features, sums, shards = (column.to_numpy() for column in totals.toArrow().columns)
-    weights = np.zeros(_BIAS + 1, np.float32)
+    weights = np.append(prior_weights(), np.float32(0))
     # Every shard that has rows gives a bias, so the largest count is their number.
-    weights[features] = sums / shards.max(initial=1)
-    return QualityModel(labels, weights)
+    weights[features] += sums / shards.max(initial=1)
+    return QualityModel(surprise, labels, weights)
 
 
 def classify_quality(
@@ -129,7 +146,7 @@ def classify_quality(
         model: by default, one fitted on ``docs`` themselves.
     """
     model = model or fit_quality_model(docs, text_column)
-    score = _score(F.col(text_column).cast("string"), model.weights)
+    score = _score(_valid_text(text_column), model)
     scored = docs.withColumn("quality_score", score)
     return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
@@ -138,9 +155,22 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def _vote_patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _valid_text(column: str) -> Column:
+    return F.make_valid_utf8(F.col(column).cast("string"))
+
+
+def _byte_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(BYTE_PAIRS, np.int64)
     for batch in small_batches(batches):
-        signals = TextSignals(batch["text"])
+        counts += count_byte_pairs(batch["text"])
+    yield pa.record_batch({"pair": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+
+def _vote_patterns(
+    batches: Iterator[pa.RecordBatch], surprise: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        signals = TextSignals(batch["text"], surprise)
         votes = signals.votes()[signals.words.counts > 0]
         patterns, counts = np.unique(votes, axis=0, return_counts=True)
         as_lists = lists_of(patterns.ravel(), [len(LABELLERS)] * len(patterns))
@@ -156,9 +186,9 @@ def _training_shards(texts: DataFrame, n_texts: int, at_most: int, seed: int) ->
     return top_per_group(dealt, ["shard"], ["draw"], at_most // shards, "place")
 
 
-def _training_rows(texts: pa.Array, labels: LabelModel) -> pa.RecordBatch:
+def _training_rows(texts: pa.Array, surprise: np.ndarray, labels: LabelModel) -> pa.RecordBatch:
     """Each text's soft label, its distinct features and their counts per word."""
-    signals = TextSignals(texts)
+    signals = TextSignals(texts, surprise)
     sizes = signals.words.counts
     keys = signals.words.owners << FEATURE_BITS | signals.features()
     keys, counts = np.unique(keys, return_counts=True)
@@ -172,10 +202,10 @@ def _training_rows(texts: pa.Array, labels: LabelModel) -> pa.RecordBatch:
     return pa.record_batch(rows).filter(sizes > 0)
 
 
-def _fit_scorer(shard: pa.Table, labels: LabelModel) -> pa.Table:
-    """Minimise the cross-entropy with the soft labels, by full-batch steps of Adam."""
+def _fit_scorer(shard: pa.Table, surprise: np.ndarray, labels: LabelModel) -> pa.Table:
+    """What to add to the prior weights for the least cross-entropy, by full-batch steps of Adam."""
     batches = small_batches(shard.sort_by("place").to_batches())
-    rows = pa.Table.from_batches(_training_rows(batch["text"], labels) for batch in batches)
+    rows = pa.Table.from_batches(_training_rows(b["text"], surprise, labels) for b in batches)
     if not rows.num_rows:
         return pa.table({"feature": np.empty(0, np.int64), "weight": np.empty(0)})
     targets, values = rows["label"].to_numpy(), pc.list_flatten(rows["values"]).to_numpy()
@@ -184,8 +214,9 @@ def _fit_scorer(shard: pa.Table, labels: LabelModel) -> pa.Table:
     firsts = np.cumsum(lengths) - lengths
 
     weights, momentum, energy = np.zeros((3, len(features) + 1))
+    priors = np.add.reduceat(prior_weights()[features[columns]] * values, firsts)
     for step in range(1, _STEPS + 1):
-        logits = np.add.reduceat(weights[columns] * values, firsts) + weights[-1]
+        logits = np.add.reduceat(weights[columns] * values, firsts) + weights[-1] + priors
         errors = (_logistic(logits) - targets) / len(targets)
         slopes = np.bincount(columns, np.repeat(errors, lengths) * values) + _RIDGE * weights[:-1]
         slopes = np.append(slopes, errors.sum())
@@ -196,11 +227,13 @@ def _fit_scorer(shard: pa.Table, labels: LabelModel) -> pa.Table:
     return pa.table({"feature": np.append(features, _BIAS).astype(np.int64), "weight": weights})
 
 
-def _score(text: Column, weights: np.ndarray) -> Column:
+def _score(text: Column, model: QualityModel) -> Column:
+    surprise, _, weights = model
+
     def quality_score(texts: pa.Array) -> pa.Array:
         scores = np.zeros(len(texts))
         for rows in text_slices(texts):
-            signals = TextSignals(texts[rows])
+            signals = TextSignals(texts[rows], surprise)
             sizes, per_word = signals.words.counts, weights[signals.features()].sum(axis=0)
             totals = np.bincount(signals.words.owners, per_word, len(sizes))
             scores[rows] = (sizes > 0) * _logistic(totals / np.maximum(sizes, 1) + weights[_BIAS])

@@ -1,23 +1,25 @@
 """What the quality classifier sees of a text: heuristic votes and hashed features.
 
-The votes rest on the shapes of words, not on a language's vocabulary. Characters beyond ASCII count
-as letters without case.
+The votes rest on the Unicode categories of each word's characters, on repetition, and on how
+surprising a word is under the corpus's own pairs of bytes. None needs a language's vocabulary.
 """
 
 from __future__ import annotations
 
 import string
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from ledgermill.llm.arrays import mix, sorted_distinct
+from ledgermill.llm.arrays import mix, sorted_distinct, value_bytes
 from ledgermill.llm.words import SpanHashes, Words
 
 GOOD, ABSTAIN, JUNK = 1, 0, -1
 
 FEATURE_BITS = 18
+BYTE_PAIRS = 1 << 16
 
 
 class Labeller(NamedTuple):
@@ -35,43 +37,104 @@ LABELLERS = (
     Labeller("capitals", 0.15, 0.4, 3),
     Labeller("doubled_marks", 0.05, 0.2, 1),
     Labeller("stutter", 0.1, 0.3, 4),
-    Labeller("repeated_phrases", 0.1, 0.3, 12),
-    Labeller("not_prose", 0.2, 0.35, 1),
+    Labeller("repeated_phrases", 0.1, 0.5, 12),
+    Labeller("unpunctuated", 0.97, 0.995, 40),
+    Labeller("numbers", 0.3, 0.7, 8),
+    Labeller("garbled", 0.02, 0.1, 1),
+    Labeller("surprising", 0.2, 0.5, 8),
 )
 
-_LOWER, _UPPER, _UNCASED, _DIGIT, _PUNCTUATION, _SYMBOL = 1, 2, 4, 8, 16, 32
+_LOWER, _UPPER, _UNCASED, _DIGIT, _PUNCTUATION, _SYMBOL, _GARBLED = 1, 2, 4, 8, 16, 32, 64
+_LETTER = _LOWER | _UPPER | _UNCASED
 
+# The kinds of character by Unicode category or its first letter. Any other is garbled.
+_KINDS = {"Ll": _LOWER, "Lu": _UPPER, "L": _UNCASED, "Nd": _DIGIT, "P": _PUNCTUATION}
+_KINDS |= {"N": _SYMBOL, "S": _SYMBOL, "M": 0, "Z": 0, "Cf": 0}
 
-def _byte_classes() -> np.ndarray:
-    classes = np.full(256, _SYMBOL, np.uint8)
-    classes[128:] = _UNCASED
-    for characters, kind in (
-        (string.whitespace, 0),
-        (string.ascii_lowercase, _LOWER),
-        (string.ascii_uppercase, _UPPER),
-        (string.digits, _DIGIT),
-        (".,;:!?'\"()-", _PUNCTUATION),
-    ):
-        classes[list(characters.encode())] = kind
-    return classes
+# The only ASCII punctuation that prose has much of.
+_PROSE_MARKS = ".,;:!?'\"()-"
 
+# UTF-8 that was read as Windows-1252: what the commonest first bytes turn into, and the later ones.
+_MISREAD_FIRST = list(map(ord, "ÂÃÄÅÎÏÐÑØÙâã"))
+_MISREAD_LATER = list(map(ord, bytes(range(0x80, 0xC0)).decode("cp1252", "ignore")))
 
-_BYTE_CLASSES = _byte_classes()
+# A word is surprising if it costs this many times the corpus's bits per byte.
+_SURPRISING = 2.0
+
+# The classes of word: garbled, with a symbol, with a digit, without a letter, surprising and plain.
+# A scorer starts from these log-odds for a text of one class, and keeps them for any class of which
+# its sample has too few words to learn from.
+_CLASS_PRIORS = (-40, -8, -8, -8, -10, 0)
+_CLASSES = np.arange(1, len(_CLASS_PRIORS) + 1, dtype=np.uint64)
+
+
+def _kind(character: str) -> int:
+    if character in string.whitespace:
+        return 0
+    if character in string.punctuation:
+        return _PUNCTUATION if character in _PROSE_MARKS else _SYMBOL
+    category = unicodedata.category(character) if character != "\ufffd" else "C"
+    return _KINDS.get(category, _KINDS.get(category[0], _GARBLED))
+
+
+_ASCII_KINDS = np.uint8([_kind(chr(code)) for code in range(128)] + [0] * 128)
+_FOLDED = np.frombuffer(bytes(range(256)).lower().replace(b"\t\n\x0b\x0c\r", b" " * 5), np.uint8)
+
+
+def count_byte_pairs(texts: pa.Array) -> np.ndarray:
+    """How often each byte follows each other, without ASCII case and with one kind of space."""
+    return np.bincount(_byte_pairs(*value_bytes(texts)), minlength=BYTE_PAIRS)
+
+
+def surprise_table(pair_counts: np.ndarray) -> np.ndarray:
+    """For each pair, the bits that its second byte costs, in units of the corpus's average."""
+    counts = pair_counts.reshape(256, 256) + 0.01
+    bits = np.log2(counts.sum(axis=1, keepdims=True) / counts)
+    return np.float32(bits / np.average(bits, weights=counts)).ravel()
+
+
+def prior_weights() -> np.ndarray:
+    """The weight of each hashed feature before any training."""
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    weights[mix(_CLASSES) >> (64 - FEATURE_BITS)] = _CLASS_PRIORS
+    return weights
+
+
+def _byte_pairs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte with the one before it, which at the start of a text is a space."""
+    folded, before = _FOLDED[data], np.empty(len(data) + 1, np.uint16)
+    before[1:], before[offsets] = folded, ord(" ")
+    return before[:-1] << 8 | folded
+
+
+def _kinds_of_bytes(data: np.ndarray) -> np.ndarray:
+    """The kind of each character at the place of its first byte."""
+    kinds, firsts = _ASCII_KINDS[data], np.flatnonzero(data >= 0xC0)
+    codes = np.frombuffer(data[data >= 0x80].tobytes().decode().encode("utf-32-le"), "<u4")
+    distinct = sorted_distinct(codes)
+    of_distinct = np.uint8([_kind(chr(code)) for code in distinct.tolist()])
+    kinds[firsts] = of_distinct[np.searchsorted(distinct, codes)]
+    is_misread = np.isin(codes[:-1], _MISREAD_FIRST) & np.isin(codes[1:], _MISREAD_LATER)
+    kinds[firsts[:-1][is_misread & (np.diff(firsts) == 2)]] = _GARBLED
+    return kinds
 
 
 class TextSignals:
-    """The word shapes of a batch of texts."""
+    """The word shapes of a batch of texts, given the corpus's ``surprise_table``."""
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, surprise: np.ndarray):
         self.words = words = Words(texts)
         self._hashes = words.hashes()
-        self._kinds = np.bitwise_or.reduceat(_BYTE_CLASSES[words.data], words.starts)
+        self._kinds = np.bitwise_or.reduceat(_kinds_of_bytes(words.data), words.starts)
         self._lengths = words.ends - words.starts
         last = words.data[words.ends - 1]
-        self._marks = np.where(_BYTE_CLASSES[last] >= _PUNCTUATION, last, 0)
+        self._marks = np.where(_ASCII_KINDS[last] >= _PUNCTUATION, last, 0)
         doubled = (self._lengths > 1) & (words.data[words.ends - 2] == last)
         self._doubled_marks = doubled & (self._marks != 0) & (last != ord("."))
         self._stutters = (self._hashes == np.roll(self._hashes, 1)) & (words.places > 0)
+        costs = np.append(surprise[_byte_pairs(words.data, words.offsets)], np.float32(0))
+        of_words = np.add.reduceat(costs, np.stack([words.starts, words.ends], 1).ravel())[::2]
+        self._is_surprising = of_words > _SURPRISING * self._lengths
 
     def votes(self) -> np.ndarray:
         """For each text, the vote of each of ``LABELLERS``."""
@@ -84,26 +147,33 @@ class TextSignals:
         return votes
 
     def features(self) -> np.ndarray:
-        """Three rows of hashed features: each word, its shape, and that with the shape before."""
-        shapes = np.zeros(len(self._hashes), np.uint64)
+        """Four rows of hashed features: each word, its class, its shape, and that with the last."""
+        kinds = self._kinds
+        oddities = [kinds & kind != 0 for kind in (_GARBLED, _SYMBOL, _DIGIT)]
+        oddities += [kinds & _LETTER == 0, self._is_surprising]
+        shapes = classes = np.select(oddities, _CLASSES[:-1], _CLASSES[-1])
         length_class = np.searchsorted([1, 3, 12, 24], self._lengths)
-        for part in (self._kinds, self._marks, self._doubled_marks, self._stutters, length_class):
+        for part in (kinds, self._marks, self._doubled_marks, self._stutters, length_class):
             shapes = shapes << 8 | part.astype(np.uint64)
         shapes = mix(shapes)
         pairs = mix(3 * shapes + np.roll(shapes, 1) * (self.words.places > 0))
-        return (np.stack([self._hashes, shapes, pairs]) >> (64 - FEATURE_BITS)).astype(np.int64)
+        hashes = np.stack([self._hashes, mix(classes), shapes, pairs])
+        return (hashes >> (64 - FEATURE_BITS)).astype(np.int64)
 
     def _flawed_words(self) -> dict[str, np.ndarray]:
         """For each flaw, how many words of each text have it."""
         kinds, owners, texts = self._kinds, self.words.owners, len(self.words.counts)
         flaws = {
             "symbols": kinds & _SYMBOL != 0,
-            "no_letters": kinds & (_LOWER | _UPPER | _UNCASED | _DIGIT) == 0,
-            "capitals": (kinds & (_LOWER | _UPPER) == _UPPER) & (self._lengths > 2),
+            "no_letters": kinds & (_LETTER | _DIGIT) == 0,
+            "capitals": (kinds & _LETTER == _UPPER) & (self._lengths > 2),
             "doubled_marks": self._doubled_marks,
             "stutter": self._stutters,
+            "unpunctuated": kinds & _PUNCTUATION == 0,
+            "numbers": kinds & (_LETTER | _DIGIT) == _DIGIT,
+            "garbled": kinds & _GARBLED != 0,
+            "surprising": self._is_surprising,
         }
-        flaws["not_prose"] = np.logical_or.reduce(list(flaws.values()))
         counts = {flaw: np.bincount(owners[has], minlength=texts) for flaw, has in flaws.items()}
         return counts | {"repeated_phrases": self._repeated_phrases()}
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+import string
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from ledgermill.llm.quality import classify_quality, fit_label_model, fit_quality_model
+from ledgermill.llm.quality_signals import TextSignals
 from ledgermill.llm.queries import quality_scores, read_table
 from tests.llm.corpus import DOCS, prose
 
@@ -26,6 +31,57 @@ def test_the_label_model_recovers_accuracies_and_beats_a_majority_vote():
     assert np.mean((model.posterior(votes) >= 0.5) == is_good) > by_majority + 0.05
 
 
+def test_the_label_model_equals_a_plain_loop_over_the_documents():
+    rng = random.Random(1)
+    rows = [[rng.choice([kind] * 5 + [0, -kind]) for _ in range(4)] for kind in [1, 1, -1] * 60]
+    good = [0.25 ** row.count(-1) for row in rows]
+
+    def accuracy(labeller: int, kind: int) -> float:
+        weights = [(p if kind == 1 else 1 - p, row[labeller]) for p, row in zip(good, rows)]
+        right = sum(weight for weight, vote in weights if vote == kind)
+        return (right + 8) / (sum(weight for weight, vote in weights if vote) + 10)
+
+    for _ in range(200):
+        share = (sum(good) + 1) / (len(rows) + 2)
+        ratios = [{k: accuracy(n, k) / (1 - accuracy(n, -k)) for k in (1, -1)} for n in range(4)]
+        factors = ([ratio.get(vote, 1) ** vote for ratio, vote in zip(ratios, row)] for row in rows)
+        good = [1 / (1 + (1 - share) / share / math.prod(of_row)) for of_row in factors]
+    model = fit_label_model(*np.unique(rows, axis=0, return_counts=True))
+    assert model.posterior(np.array(rows)) == pytest.approx(good, abs=1e-6)
+
+
+def test_a_score_is_the_mean_weight_of_the_texts_own_words(spark, sample_dir):
+    docs = read_table(spark, sample_dir, "documents")
+    model = fit_quality_model(docs)
+    for row in classify_quality(docs, model).collect():
+        words = TextSignals(pa.array([row.text]), model.surprise).features().T.tolist()
+        mean = sum(float(model.weights[feature]) for word in words for feature in word) / len(words)
+        expected = 1 / (1 + math.exp(-mean - model.weights[-1]))
+        assert row.quality_score == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.parametrize("in_training", [0, 15])
+def test_emoji_mojibake_digits_and_mash_are_junk(spark, table, larger_sample_dir, in_training):
+    rng = random.Random(2)
+
+    def junk(count: int) -> list[tuple]:
+        texts = [prose(rng, 6).encode().decode("cp1252") for _ in range(count)]
+        for characters in ("😀🎉🔥🚀", string.digits, string.ascii_lowercase, "asdfghjkl") * count:
+            words = ("".join(rng.choices(characters, k=rng.randint(3, 9))) for _ in range(60))
+            texts.append(" ".join(words))
+        return list(enumerate(texts))
+
+    docs = read_table(spark, larger_sample_dir, "documents").select("text")
+    model = fit_quality_model(docs.union(table(junk(in_training), DOCS).select("text")))
+    assert classify_quality(table(junk(5), DOCS), model).where("kept").collect() == []
+
+
+def test_a_score_right_at_the_threshold_is_kept(table):
+    untrained = fit_quality_model(table([], DOCS))
+    judged = classify_quality(table([(1, "Some words.")], DOCS), untrained, threshold=0.5)
+    assert judged.select("quality_score", "kept").collect() == [(0.5, True)]
+
+
 def test_held_out_documents_are_judged_as_their_labels_say(spark, larger_sample_dir):
     docs, labels = (read_table(spark, larger_sample_dir, name) for name in ("documents", "labels"))
     model = fit_quality_model(docs.join(labels, "doc_id", "anti"), max_training_docs=500)
