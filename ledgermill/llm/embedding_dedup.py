@@ -27,6 +27,7 @@ from ledgermill.llm.frames import (
     fetch_by_id,
     hash_slot,
     join_summary,
+    one_per_id,
     per_group,
     working_tables,
 )
@@ -59,8 +60,8 @@ def embedding_classes(
 
     A vector links with nothing if it is null, empty or zero, has a null or non-finite component,
     or if its id or group is null. Vectors of different lengths are not compared. Copies are always
-    linked. Rows with one id must be copies and count as one vector. Other columns are ignored,
-    and an empty table gives an empty result.
+    linked. Rows with one id count as the one with the greatest group and vector. Other columns are
+    ignored, and an empty table gives an empty result.
 
     Args:
         group_column: only vectors with equal values here are compared; None compares all.
@@ -81,6 +82,7 @@ def embedding_classes(
     )
     comparable = F.when(F.col("id").isNotNull() & F.col("group").isNotNull(), F.col("vector"))
     with working_tables(embeddings.sparkSession) as hold:
+        vectors = one_per_id(vectors, ["group", "vector"], hold)
         coded = vectors.withColumn("coded", F.arrow_udf(matcher.encode, _CODED)(comparable))
         coded = hold(coded.select("id", "group", "coded.*").dropDuplicates(["id"]))
         first = F.min(F.struct("id", "code", "factors")).alias("first")

@@ -86,8 +86,26 @@ def join_summary(
     return join_null_safe(rows, summary, keys, how)
 
 
+def one_per_id(
+    rows: DataFrame, content: Sequence[str], hold: Hold, as_copies: bool = False
+) -> DataFrame:
+    """Of the rows that share an ``id``, one with the greatest content. Those without one all stay.
+
+    With ``as_copies``, that row takes the place of each of them. Only the ids are shuffled to find
+    such rows, and only those rows to choose.
+    """
+    repeated = rows.groupBy("id").count().where("count > 1 AND id IS NOT NULL").select("id")
+    if not repeated.count():
+        return rows
+    greatest = F.max_by(F.struct(*rows.columns), F.struct(*content)).alias("greatest")
+    rivals = rows.join(repeated, "id", "semi")
+    chosen = hold(rivals.groupBy("id").agg(greatest).select("greatest.*"))
+    substitutes = rows.select("id").join(chosen, "id") if as_copies else chosen
+    return rows.join(chosen, "id", "anti").unionByName(substitutes)
+
+
 def fetch_by_id(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One of ``rows`` for each ``id`` of the held table ``wanted``.
+    """The ``rows``, whose ids are unique, that have an ``id`` of the held table ``wanted``.
 
     A bit filter of bounded size keeps most other rows out of the join's shuffle. With very many
     ids it fills up and lets more through, which the exact join then removes.
@@ -107,7 +125,7 @@ def fetch_by_id(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     # Spark would copy a deterministic filter on the key to the other side of the join.
     likely = rows.where(F.arrow_udf(is_set, "boolean").asNondeterministic()(slot))
-    return likely.join(ids, "id", "semi").dropDuplicates(["id"])
+    return likely.join(ids, "id", "semi")
 
 
 def per_group(

@@ -40,6 +40,7 @@ from ledgermill.llm.frames import (
     hash_slot,
     join_summary,
     numbered_texts,
+    one_per_id,
     pack,
     per_group,
     unpack,
@@ -81,8 +82,8 @@ def jaccard_classes(
     linked directly, and ``component_id`` is the smallest id that links lead to.
 
     A null text, or one without words, has an empty set and links with nothing. Rows with one id
-    must be copies and count as one document; rows without an id are not compared and give one row
-    with a null component. Other columns are ignored, and an empty table gives an empty result.
+    are one document, with the greatest of their texts; rows without an id are not compared and give
+    one row with a null component. Other columns are ignored; an empty table gives an empty result.
 
     Args:
         tree_tokens: about how many shingles one prefix tree stores.
@@ -94,8 +95,8 @@ def jaccard_classes(
     if ngram < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be in (0, 1]")
     spark, exact = docs.sparkSession, Fraction(threshold).limit_denominator(10**6)
-    texts = numbered_texts(docs, id_column, text_column)
     with working_tables(spark) as hold:
+        texts = one_per_id(numbered_texts(docs, id_column, text_column), ["text"], hold)
         order = spark.sparkContext.broadcast(frequency_classes(texts, ngram, frequency_cells))
         joiner = _Joiner(ngram, exact, order)
         profiles = texts.mapInArrow(joiner.profile, _PROFILES)
@@ -139,13 +140,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with all its columns, of each class of ``jaccard_classes``: the smallest id.
 
-    A repeated row stays once. Documents without words and rows without an id all stay.
+    Of rows with one id, one with the greatest text stands for all, so a repeated row stays once.
+    Documents without words and rows without an id all stay.
     """
     classes = jaccard_classes(docs, ngram, threshold, id_column, text_column, count_links=False)
     doc_id = F.col(id_column)
     others = classes.where(doc_id != F.col("component_id")).select(doc_id.alias("id"))
-    rows = pack(docs.where(doc_id.isNotNull()), id=doc_id.cast("long"))
-    kept = rows.join(others, "id", "anti").dropDuplicates(["id"])
+    rows = pack(docs.where(doc_id.isNotNull()), id=doc_id.cast("long"), text=text_column)
+    kept = one_per_id(rows, ["text"], materialize).join(others, "id", "anti")
     return unpack(kept).union(docs.where(doc_id.isNull()))
 
 

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import covered, lists_of, mix, opens_run, run_starts, small_batches
-from ledgermill.llm.frames import numbered_texts
+from ledgermill.llm.frames import numbered_texts, one_per_id
 from ledgermill.llm.words import SpanHashes, Words
+from ledgermill.runtime import materialize
 
 # Smallest difference covers by their period: the perfect difference sets of projective planes.
 DIFFERENCE_COVERS = {
@@ -56,12 +57,13 @@ def remove_repeated_passages(
     word goes with it; all other bytes stay.
 
     Repeats within one document stay. A null text stays null and has no words. Rows with one id
-    must be copies, and each gets the same result. A row without an id is neither earlier nor later
-    than any, and comes back unchanged. Other columns are ignored; an empty table stays empty.
+    each get the result for the greatest of their texts. A row without an id is neither earlier nor
+    later than any, and comes back unchanged. Other columns are ignored; an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window needs at least one word")
-    texts = numbered_texts(docs, id_column, text_column)
+    given = numbered_texts(docs, id_column, text_column)
+    texts = one_per_id(given, ["text"], materialize, as_copies=True)
     # All three passes read this one shuffle. Spark reuses it only if their plans are equal, and it
     # drops an alias that changes no name in some of them only, so the text gets a new one.
     shuffled = texts.where("id IS NOT NULL").toDF("id", "shuffled_text").repartition("id")

@@ -67,6 +67,7 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(table):
     rows += [(23, [1.0, 0.0], 1), (24, [3.0, -4.0], 0), (None, [1.0, 0.0], 0)]
     expected = {n: (0, n) for n, _, _ in rows}
     rows += [(30, [1e-300, 0.0], 0), (31, [4.0, 3.0], 0), (31, [4.0, 3.0], 0)]
+    rows += [(24, [1.0, 0.0], 0)]
     rows += [(32, [3e200, 4e200], 0), (40, [1.0] * 600, 0), (41, [1.0] * 600, 0)]
     expected |= {30: (1, 30), 31: (2, 30), 32: (1, 30), 40: (1, 40), 41: (1, 40)}
 

@@ -118,5 +118,11 @@ def test_one_row_of_each_class_stays(table):
     assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_the_greatest_text_stands_for_an_id_with_several(table):
+    docs = table([(1, "a"), (1, "b"), (1, None), (2, "a"), (3, "b")], DOCS)
+    assert sorted(jaccard_classes(docs).collect()) == [(1, 1, 1, 1), (2, 1, 2, 0), (3, 1, 1, 1)]
+    assert sorted(row[:2] for row in drop_near_duplicates(docs).collect()) == [(1, "b"), (2, "a")]
+
+
 def test_an_empty_table_has_no_classes(table):
     assert jaccard_classes(table([], DOCS)).collect() == []

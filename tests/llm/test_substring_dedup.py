@@ -95,3 +95,9 @@ def test_the_texts_are_shuffled_once_for_all_passes(spark, sample_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     assert plan_of(repeated_passages(session, sample_dir)).count("DataFilters: [isnotnull") == 1
+
+
+def test_the_greatest_text_stands_for_an_id_with_several(table):
+    docs = table([(1, "a b"), (1, "c d"), (2, "a b c d")], DOCS)
+    cleaned = remove_repeated_passages(docs, window=2).select("doc_id", "text")
+    assert sorted(cleaned.collect()) == [(1, "c d"), (1, "c d"), (2, "a b ")]
