@@ -7,8 +7,10 @@ accounts thus opens only their folders, and there reads about a page per account
 
 from __future__ import annotations
 
+import operator
 from collections import defaultdict
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,10 @@ _BUCKET = "account_bucket"
 _BUCKETS, _BUCKETS_PER_GROUP = 1 << 16, 1 << 12
 
 _PAGE_ROWS = 2048
-_BUCKET_RANGES = 128
+
+# Parquet skips pages by ranges and row groups by lists, but a long filter is slow to plan. Beyond
+# these numbers of buckets, either would leave out too little to be worth it.
+_BUCKET_RANGES, _MOST_IN_RANGES, _MOST_IN_A_LIST = 32, 128, 4096
 
 
 def account_bucket() -> Column:
@@ -49,11 +54,15 @@ def bucketed_ddl(table: Table) -> str:
 
 
 def in_buckets(table: Table, buckets: Collection[int]) -> Column:
-    """A filter that keeps these buckets, and of very many also some that lie between them."""
-    in_pages = covering_ranges(_BUCKET, [(bucket, bucket) for bucket in buckets], _BUCKET_RANGES)
-    if table.folders != ACCOUNT_GROUP:
-        return in_pages
-    return in_pages & F.col(ACCOUNT_GROUP).isin({b // _BUCKETS_PER_GROUP for b in buckets})
+    """A filter that keeps these buckets, and of very many also others."""
+    filters = [F.lit(True)]
+    if table.folders == ACCOUNT_GROUP:
+        filters.append(F.col(ACCOUNT_GROUP).isin({b // _BUCKETS_PER_GROUP for b in buckets}))
+    if len(buckets) <= _MOST_IN_RANGES:
+        filters.append(covering_ranges(_BUCKET, zip(buckets, buckets), _BUCKET_RANGES))
+    if _BUCKET_RANGES < len(buckets) <= _MOST_IN_A_LIST:
+        filters.append(F.expr(f"{_BUCKET} IN ({', '.join(map(str, sorted(buckets)))})"))
+    return reduce(operator.and_, filters)
 
 
 def in_months(periods: Collection[int]) -> Column:
