@@ -106,20 +106,21 @@ def embedding_classes(
 
 def _tiles(originals: DataFrame, matcher: _Matcher, block_rows: int, hold: Hold) -> DataFrame:
     """Deal the codes to tiles. Two codes of one bucket meet in exactly one tile of that bucket."""
-    shelves = F.ceil(2 * F.count("*") / block_rows).alias("shelves")
-    groups = originals.groupBy("group", "dimensions").agg(F.min("id").alias("scope"), shelves)
+    groups = originals.groupBy("group", "dimensions").agg(
+        F.min("id").alias("scope"), F.count("*").alias("vectors")
+    )
     in_bands = F.posexplode(F.arrow_udf(matcher.buckets, "array<long>")("code"))
-    banded = hold(
-        join_summary(originals, groups, ["group", "dimensions"])
+    banded = (
+        join_summary(originals, groups.where("vectors > 1"), ["group", "dimensions"])
         .select("*", in_bands.alias("band", "bucket"))
-        .withColumn("shelf", F.col("bucket") % F.col("shelves"))
-        .drop("group", "digest", "shelves")
+        .withColumn("shelf", F.col("bucket") % F.ceil(2 * F.col("vectors") / block_rows))
+        .drop("group", "digest", "vectors")
     )
     # Near copies share most buckets, so a shelf of buckets can still be of any size.
-    sizes = banded.groupBy(_SHELF).count().where("count > 1")
-    blocks = F.ceil(F.col("count") / block_rows)
+    crowded = hold(banded.groupBy(_SHELF).count().where(F.col("count") > block_rows))
+    blocks = F.ifnull(F.ceil(F.col("count") / block_rows), F.lit(1))
     return (
-        join_summary(banded, sizes, _SHELF)
+        join_summary(banded, crowded, _SHELF, "left")
         .withColumn("block", hash_slot(blocks, "id"))
         .withColumn("other", F.explode(all_slots(blocks)))
         .withColumn("left_block", F.least("block", "other"))
