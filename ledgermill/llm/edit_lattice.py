@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heappop, heappush
 from itertools import product
 from typing import NamedTuple
@@ -62,24 +62,13 @@ def cheapest_repair(initials: str, faults: str, entry: int = START, exit: int =
 
     Unless the rows end the conversation, nothing is inserted after the last one.
     """
-    forward, reverse = _Search(_node(0, entry), 1), _Search(_node(len(faults), exit), -1)
-    for source, target, edit in _edges(initials, faults):
-        forward.edges[source].append((target, edit))
-        reverse.edges[target].append((source, edit))
-
-    # Going on while the radii equal the best cost finds every crossing that ties with it.
-    best, near, far = NO_REPAIR, forward, reverse
-    while near.heap and far.heap and near.radius + far.radius <= best.cost:
-        for node, path in near.settle_nearest():
-            if node in far.settled:
-                best = min(best, near.joined(path, far.paths[node]))
-        near, far = far, near
-    return best
+    return _Lattice(initials, faults).search(entry, exit)
 
 
 def crossings(initials: str, faults: str) -> list[Crossing]:
     """The best way through the rows for each pair of states that has one, least audit first."""
-    found = {ends: cheapest_repair(initials, faults, *ends) for ends in product(STATES, STATES)}
+    lattice = _Lattice(initials, faults)
+    found = {ends: lattice.search(*ends) for ends in product(STATES, STATES)}
     possible = (ends for ends, repair in found.items() if repair != NO_REPAIR)
     by_audit = sorted(possible, key=lambda ends: found[ends].audit)
     return [Crossing(*ends, found[ends].cost) for ends in by_audit]
@@ -116,6 +105,28 @@ def messages_after(audit: str, initials: str, state: int) -> list[tuple[int | No
     return messages
 
 
+class _Lattice:
+    """The edits between the nodes of some rows, listed at both of their ends."""
+
+    def __init__(self, initials: str, faults: str):
+        self._rows = len(faults)
+        self._leaving, self._arriving = defaultdict(list), defaultdict(list)
+        for source, target, cost, audit in _edges(initials, faults):
+            self._leaving[source].append((target, cost, audit))
+            self._arriving[target].append((source, cost, audit))
+
+    def search(self, entry: int, exit: int) -> Repair:
+        """The best path from a state before the first row to one after the last."""
+        near = _Search(_node(0, entry), self._leaving, 1)
+        far = _Search(_node(self._rows, exit), self._arriving, -1)
+        # Going on while the radii equal the best cost finds every crossing that ties with it.
+        best = NO_REPAIR
+        while near.heap and far.heap and near.radius + far.radius <= best.cost:
+            best = min([best, *near.settle_nearest(far.settled)])
+            near, far = far, near
+        return best
+
+
 class _Search:
     """One half of the search: Dijkstra from a node, along the edges or against them.
 
@@ -123,50 +134,47 @@ class _Search:
     to a node have been compared when it is settled.
     """
 
-    def __init__(self, origin: int, direction: int):
-        self._direction = direction
-        self.edges: dict[int, list[tuple[int, Repair]]] = defaultdict(list)
-        self.paths = {origin: Repair(0, "")}
-        self.settled: set[int] = set()
+    def __init__(self, origin: int, edges: Mapping[int, list[tuple]], direction: int):
+        self._edges, self._direction = edges, direction
+        self._paths: dict[int, tuple[int, str]] = {origin: (0, "")}
+        self.settled: dict[int, tuple[int, str]] = {}
         self.heap = [(0, direction * origin)]
 
     @property
-    def radius(self) -> float:
+    def radius(self) -> int:
         """Every node that costs less than this is settled."""
         return self.heap[0][0]
 
-    def joined(self, path: Repair, further: Repair) -> Repair:
-        """A path from the origin, continued away from it."""
-        first, second = (path, further)[:: self._direction]
-        return Repair(path.cost + further.cost, first.audit + second.audit)
-
-    def settle_nearest(self) -> list[tuple[int, Repair]]:
-        """Settle one node; return its neighbours with the paths that reach them through it."""
-        node = self._direction * heappop(self.heap)[1]
-        self.settled.add(node)
-        reached = [(other, self.joined(self.paths[node], edit)) for other, edit in self.edges[node]]
-        for other, path in reached:
-            if path < self.paths.get(other, NO_REPAIR):
-                self.paths[other] = path
-                heappush(self.heap, (path.cost, self._direction * other))
-        while self.heap and self._direction * self.heap[0][1] in self.settled:
-            heappop(self.heap)
-        return reached
-
-
-def _edges(initials: str, faults: str) -> Iterator[tuple[int, int, Repair]]:
+    def settle_nearest(self, beyond: Mapping[int, tuple[int, str]]) -> list[Repair]:
+        """Settle one node; return the whole paths that cross from it to one of those ``beyond``."""
+        heap, direction, met = self.heap, self._direction, []
+        node = direction * heappop(heap)[1]
+        cost, audit = self.settled[node] = self._paths[node]
+        for other, price, edit in self._edges[node]:
+            path = cost + price, audit + edit if direction > 0 else edit + audit
+            if path < self._paths.get(other, NO_REPAIR):
+                self._paths[other] = path
+                heappush(heap, (path[0], direction * other))
+            if rest := beyond.get(other):
+                met.append(Repair(path[0] + rest[0], "".join((path[1], rest[1])[::direction])))
+        while heap and direction * heap[0][1] in self.settled:
+            heappop(heap)
+        return met
+
+
+def _edges(initials: str, faults: str) -> Iterator[tuple[int, int, int, str]]:
     for (row, fault), state in product(enumerate(faults), STATES):
         here, after_due = _node(row, state), _NEXT_STATE[state, _role_due(state)[0]]
-        yield here, _node(row, after_due), Repair(EDIT_COSTS[INSERT], INSERT)
-        yield here, _node(row + 1, state), Repair(EDIT_COSTS[DELETE], DELETE)
+        yield here, _node(row, after_due), EDIT_COSTS[INSERT], INSERT
+        yield here, _node(row + 1, state), EDIT_COSTS[DELETE], DELETE
         if fault not in (BLANK, DUPLICATE):
             extra = TRUNCATION_COST * (fault == TRUNCATED)
-            yield here, _node(row + 1, after_due), Repair(EDIT_COSTS[REROLE] + extra, REROLE)
+            yield here, _node(row + 1, after_due), EDIT_COSTS[REROLE] + extra, REROLE
             if (after_own := _NEXT_STATE.get((state, initials[row]))) is not None:
-                yield here, _node(row + 1, after_own), Repair(EDIT_COSTS[KEEP] + extra, KEEP)
+                yield here, _node(row + 1, after_own), EDIT_COSTS[KEEP] + extra, KEEP
     for state, missing in _MISSING.items():
-        closing = Repair(EDIT_COSTS[INSERT] * missing, INSERT * missing)
-        yield _node(len(faults), state), _node(len(faults), END), closing
+        closing = EDIT_COSTS[INSERT] * missing, INSERT * missing
+        yield _node(len(faults), state), _node(len(faults), END), *closing
 
 
 def _node(row: int, state: int) -> int:
