@@ -5,8 +5,8 @@ transactions; it is archived, or noted as seen. One that could not be read or de
 batch kept failing, stays in the inbox and is listed in the table of files set aside. Those are
 tried again in a *sweep*: at every start, and then periodically.
 
-Every step is safe to repeat. The watcher stops only if the store cannot even note a failure; Spark
-has then not noted the batch either, so the next start takes it up again.
+Every step is safe to repeat. The watcher stops only if it cannot list a batch or note a failure.
+Spark has then not noted the batch either, so the next start takes it up again.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from ledgermill.functions.dates import timestamp_literal
 from ledgermill.operators.relational import number_rows, union_all
 from ledgermill.operators.staging import with_decoding_errors
 from ledgermill.plans.staging import stage_statements
-from ledgermill.runtime import utc_now
+from ledgermill.runtime import raise_on, utc_now
 from ledgermill.schemas import ARCHIVED, FAILED_STEPS, LOADS, SEEN, SET_ASIDE
 from ledgermill.sources.filesystem import Workspace
 from ledgermill.sources.inbox import Archive, Inbox, with_arrival_names
 from ledgermill.sources.inbox_listing import FILE_VERSION, sweep_number
-from ledgermill.sources.store import Store, retry_refused
+from ledgermill.sources.store import Snapshot, Store, retry_refused
 from ledgermill.streaming.batches import start
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,8 @@ class Watcher:
 
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Look for arrivals every ``interval``, or else handle those that wait and end."""
-        writer = self.inbox.stream(self.sweep_seconds).writeStream.foreachBatch(self._on_batch)
+        arrivals = self.inbox.stream(self.sweep_seconds, resend=self.archive is not None)
+        writer = arrivals.writeStream.foreachBatch(self._on_batch)
         self._swept = self._query = None
         self._query = start(self.store.spark, writer, checkpoint, interval)
         return self._query
@@ -110,6 +111,10 @@ class Watcher:
         if (number := sweep_number(self.sweep_seconds)) != self._swept:
             self._swept = number
             self._attempt("sweep", self._sweep)
+        if error := self._attempt("listing", partial(self._handle_new, listed), self.pauses):
+            raise_on({"listing": error})
+
+    def _handle_new(self, listed: DataFrame) -> None:
         with Workspace(self.store.spark) as work:
             listed = work.hold(listed)
             oldest, newest = listed.agg(F.min("modified_ns"), F.max("modified_ns")).first()
@@ -121,10 +126,7 @@ class Watcher:
     def _known_files(self) -> DataFrame:
         """The files that have been dealt with, but may still lie in the inbox."""
         state = self.store.snapshot()
-        if self.archive:
-            handled = state.read(ARCHIVED, after=state.mark(ARCHIVED_THROUGH))
-        else:
-            handled = state.read(SEEN)
+        handled = _planned_moves(state) if self.archive else state.read(SEEN)
         return union_all(rows.select(FILE_VERSION) for rows in (handled, state.read(SET_ASIDE)))
 
     def _handle(self, files: DataFrame, pieces: int = 1, is_retry: bool = False) -> None:
@@ -152,7 +154,8 @@ class Watcher:
             counts = dict(outcomes.groupBy(is_handled).count().collect())
             with self.store.transaction() as tx:
                 if counts.get(True) and self.archive:
-                    named = self.archive.with_free_names(outcomes.where(is_handled))
+                    handled = outcomes.where(is_handled)
+                    named = self.archive.with_free_names(handled, _planned_moves(tx))
                     tx.append(ARCHIVED, named.withColumn("run_no", F.lit(self.run_no)))
                 elif counts.get(True):
                     tx.append(SEEN, outcomes.where(is_handled))
@@ -201,5 +204,9 @@ class Watcher:
             tx.append(FAILED_STEPS, _stamped(self.store.spark.range(1).withColumns(failure)))
 
 
+def _planned_moves(state: Snapshot) -> DataFrame:
+    return state.read(ARCHIVED, after=state.mark(ARCHIVED_THROUGH))
+
+
 def _stamped(failures: DataFrame) -> DataFrame:
     return failures.withColumn("failed_at", timestamp_literal(utc_now()))

@@ -114,11 +114,13 @@ def test_a_file_that_brings_down_its_batch_ends_up_alone(spark, bare_store, inbo
 def test_an_archive_out_of_reach_is_reported_and_filled_later(spark, bare_store, inbox, tmp_path):
     folders = Inbox(spark, str(inbox)), Archive(spark, str(tmp_path / "mount" / "archive"))
     run = partial(catch_up, bare_store, *folders, str(tmp_path / "progress"))
-    deliver(inbox, "a.pdf", debit(1))
+    for n in (1, 2):
+        deliver(inbox, f"20260401T000000000000~{n}~same.pdf", debit(n))
     (tmp_path / "mount").symlink_to(tmp_path / "disk")
     with pytest.raises(StepsFailed, match="archive failed"):
-        run()
+        run(files_per_batch=1)
     (tmp_path / "disk").mkdir()
     run()
-    assert [file.name for file in (tmp_path / "disk" / "archive").iterdir()] == ["a.pdf"]
-    assert bare_store.read(schemas.ARCHIVED).count() == bare_store.read(schemas.STAGED).count() == 1
+    archived = sorted(file.name for file in (tmp_path / "disk" / "archive").iterdir())
+    assert archived == values(bare_store.read(schemas.ARCHIVED), "archive_name")
+    assert len(archived) == bare_store.read(schemas.STAGED).count() == 2
