@@ -17,6 +17,13 @@ def enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.enrich(materialize(categorized_staging(TableFolder(spark, data_dir), *columns)))
 
 
+def statement_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``enrich``, but each statement's features come from its own rows alone."""
+    columns = ("load_id", "account_id", "transaction_date", "amount_pln", "balance_pln")
+    staged = categorized_staging(TableFolder(spark, data_dir), *columns)
+    return features.enrich_each_statement(materialize(staged))
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar, payday and period columns for each fact."""
     return features.calendar_features(TableFolder(spark, data_dir).facts)

@@ -5,6 +5,7 @@ from ledgermill.queries.common_sql import (
     BUCKET_NAMES,
     BUCKET_NUMBER,
     LEDGER,
+    STAGED_ONCE,
     ledger,
     ratio,
     spend_over,
@@ -107,18 +108,29 @@ SELECT spend_date, daily_spend, {spend_over(6)} AS rolling_7d_spend,
 FROM ({_every_day(ledger("(SELECT * REPLACE ('all' AS account_id) FROM fact_transactions)"))})
 """
 
-_STAGED_AS_FACTS = f"""(
-    SELECT raw_id, raw_id AS transaction_id, account_id, transaction_date, category_code,
-           coalesce(amount_pln, 0) AS amount_pln, coalesce(balance_pln, 0) AS balance_pln
-    FROM {CATEGORIZED_STAGING}
-)"""
-
-ENRICH = f"""
-SELECT raw_id, account_id, transaction_date, amount_pln, balance_pln, category_code,
-       expense::INT AS is_expense, {_CALENDAR}, abs_amount,
-       {BUCKET_NAMES}[{BUCKET_NUMBER}] AS amount_bucket, {_ROLLING},
-       (rolling_7d_spend - {spend_over(13, 7, "transaction_date")})::DECIMAL(22, 2)
-           AS spending_velocity,
-       {_SHARE}, {_BALANCES}, days_since_prev_tx
-FROM {_in_order(ledger(_STAGED_AS_FACTS))}
+
+def _enriched(ledger_id: str) -> str:
+    """The staged rows with all features, taking each value of a column as one account."""
+    as_facts = f"""(
+        SELECT raw_id, raw_id AS transaction_id, {ledger_id} AS account_id, transaction_date,
+               category_code, coalesce(amount_pln, 0) AS amount_pln,
+               coalesce(balance_pln, 0) AS balance_pln
+        FROM {CATEGORIZED_STAGING}
+    )"""
+    return f"""
+        SELECT raw_id, account_id, transaction_date, amount_pln, balance_pln, category_code,
+               expense::INT AS is_expense, {_CALENDAR}, abs_amount,
+               {BUCKET_NAMES}[{BUCKET_NUMBER}] AS amount_bucket, {_ROLLING},
+               (rolling_7d_spend - {spend_over(13, 7, "transaction_date")})::DECIMAL(22, 2)
+                   AS spending_velocity,
+               {_SHARE}, {_BALANCES}, days_since_prev_tx
+        FROM {_in_order(ledger(as_facts))}
+    """
+
+
+ENRICH = _enriched("account_id")
+
+STATEMENT_FEATURES = f"""
+SELECT raw_id, load_id, staged.account_id, features.* EXCLUDE (raw_id, account_id)
+FROM {STAGED_ONCE} staged JOIN ({_enriched("load_id")}) features USING (raw_id)
 """
