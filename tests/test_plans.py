@@ -13,10 +13,10 @@ from ledgermill.operators.statements import parse_transactions, statement_lines
 from ledgermill.plans.staging import stage_statements
 from ledgermill.queries import categories, features, reports, staging
 from ledgermill.runtime import materialize
-from ledgermill.schemas import FACTS, STATEMENT_FILES
-from ledgermill.sources.inbox import arrivals_from_table
+from ledgermill.schemas import FACTS, STAGED, STATEMENT_FILES
+from ledgermill.sources.inbox import Inbox, arrivals_from_table
 from ledgermill.sources.tables import TableFolder
-from tests.builders import add_facts, debit, fact, frame, write_table
+from tests.builders import add_facts, debit, deliver, fact, frame, write_table
 from tests.plans import plan_of, plans_run
 
 
@@ -71,6 +71,18 @@ def test_a_huge_statement_is_scanned_once_and_spread_over_tasks(spark, tmp_path,
     assert plan_of(parsed).count("Exchange ") == plan_of(parsed).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("longest, is_shuffled", [(1100, False), (9000, True)])
+def test_only_a_dominant_file_shuffles_an_inbox(spark, bare_store, inbox, longest, is_shuffled):
+    for day, lines in enumerate([longest] + [1100] * 9, start=1):
+        deliver(inbox, f"{day}.pdf", *[debit(day)] * lines)
+    arrivals = materialize(Inbox(spark, str(inbox)).identify())
+    with plans_run(arrivals) as plans:
+        stage_statements(bare_store, arrivals)
+    (parse,) = (plan for plan in plans if "split(" in plan)
+    assert ("Exchange" in parse.partition("_fetch_files")[0]) == is_shuffled
+    assert bare_store.read(STAGED).count() == longest + 9900
+
+
 def test_a_million_blurred_credits_are_shared_by_all_tasks(spark):
     # Only the balance before it tells that each amount is 100.00, not 11,100.00.
     balances = (f"{100 * n:,}".replace(",", " ") for n in range(1_000_000))
