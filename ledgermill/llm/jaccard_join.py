@@ -110,7 +110,7 @@ def jaccard_classes(
         )
         originals = copies.select(F.col("original").alias("id"), "copies")
         # Copies are left out afterwards; before, that would take a shuffle of all prefixes.
-        candidates = hold(_candidates(profiles, exact).join(originals, "id"))
+        candidates = hold(_candidates(profiles, exact, hold).join(originals, "id"))
 
         def search(places: DataFrame) -> DataFrame:
             places = hold(places)
@@ -162,10 +162,11 @@ def _witnesses(size: Column, threshold: Fraction) -> Column:
     return F.least(_least_overlap(size, threshold), wanted)
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _candidates(sets: DataFrame, threshold: Fraction, hold: Hold) -> DataFrame:
     """The sets that can have a partner, with their ``family`` and ``shared`` prefix tokens."""
     postings = sets.where("id IS NOT NULL").select("id", "size", F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").count().where("count > 1")
+    # Held, the counts free their shuffle before the postings take theirs.
+    shared = hold(postings.groupBy("token").count().where("count > 1"))
     family = F.max(F.struct("count", "token")).withField("core", F.lit(None).cast("long"))
     return (
         join_summary(postings, shared, ["token"])
