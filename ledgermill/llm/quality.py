@@ -39,8 +39,9 @@ from ledgermill.operators.relational import top_per_group
 _BIAS = 1 << FEATURE_BITS
 _PATTERNS = "votes array<tinyint>, n long"
 
-# Before any evidence, a heuristic counts as right in 8 of 10 votes on either class.
-_PRIOR_RIGHT, _PRIOR_VOTES = 8.0, 10.0
+# Before any evidence, a heuristic counts as right in so many of ten votes on either class. Each
+# looks for one flaw, so it lets most kinds of junk pass.
+_PRIOR_RIGHT, _PRIOR_VOTES = {GOOD: 9.5, JUNK: 3.0}, 10.0
 
 _SHARD_DOCUMENTS = 1000
 _STEPS, _LEARNING_RATE, _RIDGE = 150, 0.5, 1e-6
@@ -74,17 +75,17 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Estimate the accuracies from rows of votes and how many documents got each row."""
     says_good, says_junk = patterns == GOOD, patterns == JUNK
 
-    def accuracy(documents: np.ndarray, is_right: np.ndarray) -> np.ndarray:
+    def accuracy(documents: np.ndarray, kind: int) -> np.ndarray:
         votes = documents @ (says_good | says_junk)
-        return (documents @ is_right + _PRIOR_RIGHT) / (votes + _PRIOR_VOTES)
+        return (documents @ (patterns == kind) + _PRIOR_RIGHT[kind]) / (votes + _PRIOR_VOTES)
 
     # Junk of one kind passes most heuristics, so a majority vote would be a poor start.
     good = 0.25 ** says_junk.sum(axis=1)
     for _ in range(500):
         model = LabelModel(
             good_share=float(counts @ good + 1) / float(counts.sum() + 2),
-            accuracy_on_good=accuracy(counts * good, says_good),
-            accuracy_on_junk=accuracy(counts * (1 - good), says_junk),
+            accuracy_on_good=accuracy(counts * good, GOOD),
+            accuracy_on_junk=accuracy(counts * (1 - good), JUNK),
         )
         before, good = good, model.posterior(patterns)
         if np.allclose(before, good, rtol=0, atol=1e-9):

@@ -39,7 +39,8 @@ def test_the_label_model_equals_a_plain_loop_over_the_documents():
     def accuracy(labeller: int, kind: int) -> float:
         weights = [(p if kind == 1 else 1 - p, row[labeller]) for p, row in zip(good, rows)]
         right = sum(weight for weight, vote in weights if vote == kind)
-        return (right + 8) / (sum(weight for weight, vote in weights if vote) + 10)
+        cast = sum(weight for weight, vote in weights if vote)
+        return (right + (9.5 if kind == 1 else 3)) / (cast + 10)
 
     for _ in range(200):
         share = (sum(good) + 1) / (len(rows) + 2)
