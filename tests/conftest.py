@@ -71,6 +71,18 @@ def tiny_tasks(spark) -> Iterator[None]:
     spark.conf.unset(TASK_ROWS_SETTING)
 
 
+@pytest.fixture
+def few_rows(spark) -> Iterator[None]:
+    """Spare jobs of many steps on a handful of rows the cost of compiling and of empty tasks."""
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.codegen.wholeStage": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def bare_store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -17,6 +17,8 @@ from tests.builders import add_load, fact, values, withdraw
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 def test_the_changes_of_a_load_come_from_its_own_commit(store):
     add_load(store, 1, [fact(1, "2026-03-01", -10), fact(2, "2026-03-05", -7, "RENT")])

@@ -6,9 +6,13 @@ import json
 import uuid
 from pathlib import Path
 
+import pytest
+
 from ledgermill.cli import main
 from tests.builders import ACCOUNT, deliver, values
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 RULES = Path(__file__).parents[1] / "examples" / "rules.json"
 
 

@@ -50,6 +50,8 @@ from tests.compare import assert_aggregates_are_current
 from tests.faults import Stop, stop_at_commit
 from tests.plans import plan_of, plans_run, rows_read, store_scans
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 BREAD = f"2 Mar 2026 {CARD} 5.00 PLN PIEKARNIA K.1 ŁÓDŹ -5,00 PLN 95,00 PLN"
 PAY = "3 Mar 2026 Wynagrodzenie ref:007 1 000,00 PLN 1 095,00 PLN"
 KIOSK = "1 Apr 2026 KIOSK -2,50 PLN 1 092,50 PLN"

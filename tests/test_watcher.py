@@ -23,6 +23,8 @@ from tests.faults import before_commits_to, outage
 from tests.plans import store_scans
 from tests.test_pdf import HEADER, WORDS, listed_words
 
+pytestmark = pytest.mark.usefixtures("few_rows")
+
 
 @pytest.fixture
 def watch(store, inbox, tmp_path):
