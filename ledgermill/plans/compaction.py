@@ -1,4 +1,4 @@
-"""Merging the many small folders that frequent loads leave in a store."""
+"""Merging the many small folders that frequent loads leave into few that are cheap to search."""
 
 from __future__ import annotations
 
@@ -22,11 +22,14 @@ _REVISED = (
 )
 
 
-def compact(store: Store) -> None:
+def compact(store: Store, adopted: bool = False) -> None:
     """Merge what the loads since the last compaction appended. No reader sees a row change.
 
     Each appended row is rewritten once. Loads that have not reached the aggregates yet wait for a
     later run. Superseded rows and those of withdrawn loads go, which every read has to pass over.
+
+    Every search of ``adopted`` files reads them whole. With that flag they are copied into the
+    store's layout too; they stay as they are, but only older snapshots still use them.
     """
     with store.transaction() as tx:
         unfinished = [
@@ -37,7 +40,10 @@ def compact(store: Store) -> None:
         settled = range(tx.mark(COMPACTED_THROUGH) + 1, first_unfinished)
         for table in _APPENDED:
             tx.merge_parts(table, settled)
-        if tx.is_changed:
+            for part in tx.parts(table):
+                if adopted and part.is_adopted:
+                    tx.cluster(table, [part])
+        if tx.is_changed and settled:
             tx.set_mark(COMPACTED_THROUGH, settled[-1])
         _purge_withdrawn(tx)
         for table in _REVISED:

@@ -25,6 +25,7 @@ class Table:
         folders: what a store partitions it by: a column, or ``ACCOUNT_GROUP``.
         complete: derives the columns that files written by another system lack.
         key: columns in which no two rows agree, if there are any.
+        order: what jobs look its rows up by, and a compaction sorts them by; by default the key.
     """
 
     name: str
@@ -35,6 +36,7 @@ class Table:
     folders: str | None = None
     complete: Callable[[DataFrame], DataFrame] | None = None
     key: tuple[str, ...] = ()
+    order: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

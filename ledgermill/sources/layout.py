@@ -3,6 +3,9 @@
 Rows are sorted by month and then by a hash of the account, its *bucket*, in small Parquet pages.
 Facts have a folder per year, and the aggregates one per *group* of buckets. A job that needs a few
 accounts thus opens only their folders, and there reads about a page per account and month.
+
+That is a page of every file, since a load's tasks each hold all accounts. A compaction *clusters*
+the rows: each file gets its own range of that order, so the cost no longer grows with the files.
 """
 
 from __future__ import annotations
@@ -23,6 +26,12 @@ _BUCKETS, _BUCKETS_PER_GROUP = 1 << 16, 1 << 12
 
 _PAGE_ROWS = 2048
 
+# Clustering by account mixes the loads, so each row group gets a Bloom filter of those it holds.
+_LOAD_FILTER = {
+    "parquet.bloom.filter.enabled#load_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 # Parquet skips pages by ranges and row groups by lists, but a long filter is slow to plan. Beyond
 # these numbers of buckets, either would leave out too little to be worth it.
 _BUCKET_RANGES, _MOST_IN_RANGES, _MOST_IN_A_LIST = 32, 128, 4096
@@ -33,18 +42,27 @@ def account_bucket() -> Column:
     return F.pmod(F.xxhash64("account_id"), F.lit(_BUCKETS)).cast("int")
 
 
-def write_folder(table: Table, rows: DataFrame, path: str) -> None:
-    """Write rows of a table to a new folder, in the table's layout."""
+def write_folder(table: Table, rows: DataFrame, path: str, clustered: bool = False) -> None:
+    """Write rows of a table to a new folder, in the table's layout.
+
+    The ranges of a ``clustered`` folder end in the table's own order, which cuts up a busy account.
+    """
     rows, order = table.conform(rows), ["year", "month"] if table.by_month else []
     if table.by_account:
         rows, order = rows.withColumn(_BUCKET, account_bucket()), [*order, _BUCKET]
     if table.folders == ACCOUNT_GROUP:
         group = F.expr(f"int({_BUCKET} div {_BUCKETS_PER_GROUP})")
-        rows = rows.withColumn(ACCOUNT_GROUP, group).hint("rebalance", ACCOUNT_GROUP)
-        order = [ACCOUNT_GROUP, *order]
+        rows, order = rows.withColumn(ACCOUNT_GROUP, group), [ACCOUNT_GROUP, *order]
+    if clustered:
+        order = list(dict.fromkeys([*order, *(table.order or table.key)]))
+        rows = rows.repartitionByRange(*order) if order else rows.hint("rebalance")
+    elif table.folders == ACCOUNT_GROUP:
+        rows = rows.hint("rebalance", ACCOUNT_GROUP)
     writer = (rows.sortWithinPartitions(*order) if order else rows).write
-    if table.by_account:
+    if table.by_account or clustered:
         writer = writer.option("parquet.page.row.count.limit", _PAGE_ROWS)
+    if table.by_account and table.by_load and clustered:
+        writer = writer.options(**_LOAD_FILTER)
     (writer.partitionBy(table.folders) if table.folders else writer).parquet(path)
 
 

@@ -252,21 +252,25 @@ class Transaction(Snapshot):
         self._add(table, replace(added, months=sorted(months), is_replacement=True))
 
     def merge_parts(self, table: Table, versions: range) -> None:
-        """Rewrite the store's own folders from these commits as one, as old as their newest."""
+        """Cluster the store's own folders from these commits, if there are several."""
         held = self.parts(table)
         small = [part for part in held if part.version in versions and not part.is_adopted]
         if len(small) > 1:
-            clustering = ("year", "month") if table.by_month else ()
-            merged = self._write(table, self._visible(table, small).hint("rebalance", *clustering))
-            paths = {part.path for part in small}
-            self._parts[table.name] = [part for part in held if part.path not in paths]
-            self._add(table, _in_place_of(merged, small))
+            self.cluster(table, small)
+
+    def cluster(self, table: Table, parts: list[Part]) -> None:
+        """Let one clustered folder with the same rows stand for some, as old as their newest."""
+        merged = self._write(table, self._visible(table, parts), clustered=True)
+        paths = {part.path for part in parts}
+        self._parts[table.name] = [part for part in self.parts(table) if part.path not in paths]
+        self._add(table, _in_place_of(merged, parts))
 
     def merge_revisions(self, table: Table) -> None:
         """Rewrite what has revisions with only its current rows, as old as the newest of those."""
         if revisions := [part for part in self.parts(table) if part.revision]:
             months = {period for part in revisions for period in part.months}
-            merged = self._write(table, self.read(table, months if table.by_month else None))
+            current = self.read(table, months if table.by_month else None)
+            merged = self._write(table, current, clustered=True)
             self._parts[table.name] = _without_months(self.parts(table), months)
             self._add(table, _in_place_of(merged, revisions))
 
@@ -299,9 +303,9 @@ class Transaction(Snapshot):
         parts = {name: [asdict(part) for part in parts] for name, parts in self._parts.items()}
         return {"schemas": self._schemas, "marks": self._marks, "parts": parts}
 
-    def _write(self, table: Table, rows: DataFrame) -> Part:
+    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> Part:
         path = f"{table.name}/part=v{self.version}-{uuid.uuid4().hex}"
-        write_folder(table, rows, f"{self.store.root}/{path}")
+        write_folder(table, rows, f"{self.store.root}/{path}", clustered)
         return Part(path, self.version, is_bucketed=table.by_account)
 
     def _add(self, table: Table, part: Part) -> None:
@@ -390,7 +394,9 @@ def _without_months(parts: list[Part], months: Collection[int]) -> list[Part]:
 
 def _in_place_of(merged: Part, parts: list[Part]) -> Part:
     months = sorted({period for part in parts for period in part.months})
-    return replace(merged, version=max(part.version for part in parts), months=months)
+    version = max(part.version for part in parts)
+    is_foreign = any(part.is_adopted or part.is_foreign for part in parts)
+    return replace(merged, version=version, months=months, is_foreign=is_foreign)
 
 
 def _commit_name(version: int) -> str:
