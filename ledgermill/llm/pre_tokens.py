@@ -8,6 +8,8 @@ follows from the few characters around it, so arrays of code points replace the
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,27 @@ _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 _SURROGATES = range(0xD800, 0xE000)
 
 
+class Bytes(NamedTuple):
+    """The alphabet of byte-level BPE, with the class of every code point."""
+
+    classes: np.ndarray
+
+    def normalize(self, texts: pa.Array) -> pa.Array:
+        """The texts as the tokenizer sees them: unchanged."""
+        return texts
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens, as ``cut_texts`` lists them."""
+        return cut_texts(texts, self._opens)
+
+    def spell(self, pre_token: bytes) -> bytes:
+        """The symbols that a pre-token starts as."""
+        return pre_token
+
+    def _opens(self, codes: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
+        return _opens_pre_token(codes, self.classes[codes], opens_text)
+
+
 def character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that ``tokenizers`` was built with."""
     from tokenizers import Regex, normalizers
@@ -35,17 +58,20 @@ def character_classes() -> np.ndarray:
     return classes
 
 
-def pre_tokens(texts: pa.Array, classes: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The bytes of all pre-tokens, and the number of each text's first; then the number of all.
+def cut_texts(
+    texts: pa.Array, opens: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> tuple[pa.Array, np.ndarray]:
+    """The bytes of all pieces, and the number of each text's first; then the number of all.
 
-    Null and empty texts have none.
+    ``opens`` marks where pieces start, given the code points and where texts do. Null and empty
+    texts have no piece.
     """
     data, offsets = value_bytes(texts)
     characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
     opens_text = np.zeros(len(characters), bool)
     opens_text[np.searchsorted(characters, offsets)] = True
     codes = _code_points(data.tobytes().decode())
-    starts = characters[_opens_pre_token(codes, classes[codes], opens_text)]
+    starts = characters[opens(codes, opens_text)]
     buffers = [None, pa.py_buffer(starts), pa.py_buffer(data)]
     pieces = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers)
     return pieces, np.searchsorted(starts, offsets)

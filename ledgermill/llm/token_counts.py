@@ -1,8 +1,9 @@
-"""Count the byte-level BPE tokens of texts without producing the tokens.
+"""Count the BPE tokens of texts without producing the tokens.
 
-A pre-token starts as a linked list of its bytes, with all adjacent pairs that have a merge rule in
-a heap. The pair with the lowest rank is popped and merged, and its two new pairs are pushed, until
-the heap is empty. The count is the number of bytes minus the number of merges.
+A pre-token starts as a linked list of symbols: its bytes, or its characters for a SentencePiece
+model. All adjacent pairs that have a merge rule are in a heap. The pair with the lowest rank is
+popped and merged, and its two new pairs are pushed, until the heap is empty. The count is the
+number of initial symbols minus the number of merges.
 
 Texts are counted where they lie, without a shuffle. A task merges each distinct pre-token once and
 remembers a bounded number of counts.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
 from pathlib import Path
 from typing import NamedTuple
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ledgermill.llm.arrays import text_slices
 from ledgermill.llm.frames import pack, unpack
-from ledgermill.llm.pre_tokens import character_classes, pre_tokens
+from ledgermill.llm.piece_models import Characters, read_piece_model
+from ledgermill.llm.pre_tokens import Bytes, character_classes
 
 # A task remembers the counts of this many pre-tokens, of up to this many bytes each.
 _REMEMBERED, _LONGEST_REMEMBERED = 1 << 19, 64
@@ -40,19 +42,38 @@ class MergeRules(NamedTuple):
 
     Attributes:
         ranks: for each symbol, the rank of its merge with each symbol that may follow it.
-        merged: for each rank, the symbol that the merge gives.
+        merged: likewise, the symbol that each merge gives.
         added: strings that are one token wherever they occur, such as the end of a text.
-        classes: the character class of every code point.
+        alphabet: how texts are cut into pre-tokens, and those spelled in symbols.
     """
 
     ranks: list[dict[int, int]]
-    merged: list[int]
+    merged: list[dict[int, int]]
     added: tuple[str, ...]
-    classes: np.ndarray
+    alphabet: Bytes | Characters
 
 
 def read_merge_rules(path: str | Path) -> MergeRules:
-    """Read a plain byte-level BPE from a ``tokenizers`` file. Executors do not need the file."""
+    """Read a SentencePiece BPE from a ``.model``, or a byte-level one from a ``tokenizers`` file.
+
+    One with settings that would change its counts is refused. Executors do not need the file.
+    """
+    return _piece_rules(path) if Path(path).suffix == ".model" else _byte_level_rules(path)
+
+
+def _piece_rules(path: str | Path) -> MergeRules:
+    """Any two pieces that make up a third merge into it. Equal scores share a rank."""
+    scores, symbols, added, alphabet = read_piece_model(path)
+    rank_of = {score: n for n, score in enumerate(sorted(set(scores.values()), reverse=True))}
+    ranks, merged = ([{} for _ in range(256 + len(symbols))] for _ in range(2))
+    for piece, score in scores.items():
+        for cut in range(1, len(piece)):
+            if (left := symbols.get(piece[:cut])) and (right := symbols.get(piece[cut:])):
+                ranks[left][right], merged[left][right] = rank_of[score], symbols[piece]
+    return MergeRules(ranks, merged, added, alphabet)
+
+
+def _byte_level_rules(path: str | Path) -> MergeRules:
     tokenizer = json.loads(Path(path).read_bytes())
     if features := _unsupported_features(tokenizer):
         raise ValueError(f"{path} is not a plain byte-level BPE; see its {', '.join(features)}")
@@ -63,13 +84,13 @@ def read_merge_rules(path: str | Path) -> MergeRules:
     for token in tokenizer["model"]["vocab"]:
         symbols.setdefault(token, len(symbols))
 
-    ranks, merged = [{} for _ in symbols], []
+    ranks, merged = [{} for _ in symbols], [{} for _ in symbols]
     for rank, pair in enumerate(tokenizer["model"]["merges"]):
         left, right = pair.split(" ") if isinstance(pair, str) else pair
         ranks[symbols[left]][symbols[right]] = rank
-        merged.append(symbols[left + right])
+        merged[symbols[left]][symbols[right]] = symbols[left + right]
     added = tuple(token["content"] for token in tokenizer["added_tokens"])
-    return MergeRules(ranks, merged, added, character_classes())
+    return MergeRules(ranks, merged, added, Bytes(character_classes()))
 
 
 def count_tokens(
@@ -77,16 +98,21 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` in UTF-8, ``n_tokens`` and whether those are ``over_limit`` to every row.
 
-    No token is added before or after a text, and each of the tokenizer's special strings within it
-    counts as one. Null and empty texts have no bytes and no tokens. Texts of any length are counted
-    whole, and one right at the limit is not over it. Bytes that are not valid UTF-8 are counted as
-    replacement characters. A repeated row gives a repeated result, and an empty table an empty one.
-    Other columns are kept, unless they have the name of one of the three results.
+    No token is added before or after a text. Each of the tokenizer's special strings within it
+    counts as one, but the control symbols of a SentencePiece model are ordinary text.
+
+    Null and empty texts have no bytes and no tokens. Texts of any length are counted whole, and one
+    right at the limit is not over it. Bytes that are not valid UTF-8 are counted as replacement
+    characters. A repeated row gives a repeated result, and an empty table an empty one. Other
+    columns are kept, unless they have the name of one of the three results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(rules))
+    # A broadcast holds plain values only, since executors need not have this package's classes.
+    alphabet_of, plain = type(rules.alphabet), rules._replace(alphabet=tuple(rules.alphabet))
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(plain))
 
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(MergeRules(*shared.value))
+        *tables, alphabet = shared.value
+        counter = TokenCounter(MergeRules(*tables, alphabet_of(*alphabet)))
         for texts in columns:
             counts = [counter.count(texts[rows]) for rows in text_slices(texts)]
             yield pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
@@ -111,21 +137,23 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
+        texts = self._rules.alphabet.normalize(texts.fill_null(""))
         if not self._added:
             return self._count_ordinary(texts)
-        stretches = pc.split_pattern_regex(texts.fill_null(""), self._added)
+        stretches = pc.split_pattern_regex(texts, self._added)
         with_separator = self._count_ordinary(stretches.values) + 1
         return _sums(with_separator, stretches.offsets.to_numpy()) - 1
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
-        pieces, firsts = pre_tokens(texts, self._rules.classes)
+        pieces, firsts = self._rules.alphabet.cut(texts)
         distinct, known = pieces.dictionary_encode(), self._known.get
         words = distinct.dictionary.to_numpy(zero_copy_only=False)
         counts = np.array([known(word) or self._learn(word) for word in words], np.int64)
         return _sums(counts[distinct.indices.to_numpy()], firsts)
 
     def _learn(self, word: bytes) -> int:
-        count = len(word) - count_merges(word, self._rules)
+        symbols = self._rules.alphabet.spell(word)
+        count = len(symbols) - count_merges(symbols, self._rules)
         if len(word) <= _LONGEST_REMEMBERED:
             if len(self._known) == _REMEMBERED:
                 self._known.clear()
@@ -133,10 +161,10 @@ class TokenCounter:
         return count
 
 
-def count_merges(word: bytes, rules: MergeRules) -> int:
+def count_merges(word: Sequence[int], rules: MergeRules) -> int:
     """How many merges a pre-token goes through: lowest rank first, and leftmost among equals."""
     ranks, merged, end = rules.ranks, rules.merged, len(word)
-    # A symbol lies at the place of its first byte. The empty last place is also place -1.
+    # A merged symbol lies at the place of its left part. The empty last place is also place -1.
     symbols: list[int | None] = [*word, None]
     following, preceding = list(range(1, end + 2)), list(range(-1, end))
     heap = [
@@ -152,7 +180,8 @@ def count_merges(word: bytes, rules: MergeRules) -> int:
         # An entry is stale once either of its symbols has gone into another merge.
         if symbols[left] is None or ranks[symbols[left]].get(symbols[right]) != rank:
             continue
-        before, after, symbol = preceding[left], following[right], merged[rank]
+        before, after = preceding[left], following[right]
+        symbol = merged[symbols[left]][symbols[right]]
         symbols[left], symbols[right], following[left], preceding[after] = symbol, None, after, left
         merges += 1
         if (rank := ranks[symbol].get(symbols[after])) is not None:
