@@ -63,14 +63,14 @@ def migrate(store: Store, url: str, user: str | None) -> None:
     refresh_aggregates(store)
 
 
-def ingest(store: Store, inbox: str, rules: str, decoder: Decoder | None) -> DataFrame:
+def ingest(store: Store, inbox: Inbox, rules: str, decoder: Decoder | None) -> DataFrame:
     """Load a folder of statements into staging, the facts and the aggregates."""
     book, categories = read_rule_book(store.spark, rules), store.read(schemas.DIM_CATEGORIES)
     return ingest_folder(store, inbox, book, categories, decoder)
 
 
 def run(
-    store: Store, inbox: str, rules: str, decoder: Decoder | None, retrain: bool, trees: int
+    store: Store, inbox: Inbox, rules: str, decoder: Decoder | None, retrain: bool, trees: int
 ) -> DataFrame:
     """Ingest, write the reports, retrain if asked to, and forecast the next month."""
     book, categories = read_rule_book(store.spark, rules), store.read(schemas.DIM_CATEGORIES)
@@ -80,7 +80,7 @@ def run(
 
 def watch(
     store: Store,
-    inbox: str,
+    inbox: Inbox,
     rules: str,
     decoder: Decoder | None,
     interval: str,
@@ -88,20 +88,20 @@ def watch(
     renew: bool,
 ) -> None:
     """Ingest statements as they arrive, until stopped."""
-    folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
+    book = read_rule_book(store.spark, rules)
     settings = {"decoder": decoder, "archive": _archive(store, move_to), "renew": renew}
     progress = f"{store.root}/_arrivals/watch"
-    statements.watch_inbox(store, folder, book, progress, interval, **settings).awaitTermination()
+    statements.watch_inbox(store, inbox, book, progress, interval, **settings).awaitTermination()
 
 
 def catch_up(
-    store: Store, inbox: str, rules: str, decoder: Decoder | None, archive: str
+    store: Store, inbox: Inbox, rules: str, decoder: Decoder | None, archive: str
 ) -> DataFrame:
     """Ingest the statements that are waiting, move them to the archive, and stop."""
     spark, before = store.spark, store.snapshot().version
     load = partial(ingest_arrivals, book=read_rule_book(spark, rules), decoder=decoder)
     progress = f"{store.root}/_arrivals/catch-up"
-    statements.catch_up(store, Inbox(spark, inbox), Archive(spark, archive), progress, load)
+    statements.catch_up(store, inbox, Archive(spark, archive), progress, load)
     return store.snapshot().read(schemas.ARCHIVED, after=before)
 
 
@@ -111,11 +111,11 @@ def set_aside(store: Store) -> DataFrame:
 
 
 def retry(
-    store: Store, inbox: str, rules: str, decoder: Decoder | None, move_to: str | None
+    store: Store, inbox: Inbox, rules: str, decoder: Decoder | None, move_to: str | None
 ) -> DataFrame:
     """Ingest the files that were set aside, and show those that still fail."""
-    folder, book = Inbox(store.spark, inbox), read_rule_book(store.spark, rules)
-    return statements.retry_set_aside(store, folder, book, decoder, _archive(store, move_to))
+    book = read_rule_book(store.spark, rules)
+    return statements.retry_set_aside(store, inbox, book, decoder, _archive(store, move_to))
 
 
 def failures(store: Store) -> DataFrame:
@@ -139,9 +139,9 @@ def refresh(store: Store) -> None:
     refresh_aggregates(store)
 
 
-def compact(store: Store) -> None:
+def compact(store: Store, adopted: bool) -> None:
     """Merge the small folders that recent loads left, and drop the rows of withdrawn loads."""
-    compaction.compact(store)
+    compaction.compact(store, adopted)
 
 
 def replay(store: Store, rules: str) -> DataFrame:
@@ -212,7 +212,7 @@ def changes(store: Store, since: int, folder: str) -> None:
     print(found.position)
 
 
-_SOURCE = ("--inbox", "--rules", "--decoder", "--text-decoder")
+_SOURCE = ("--inbox", "--subfolders", "--rules", "--decoder", "--text-decoder")
 
 COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     init: ("--categories", "--tables"),
@@ -227,7 +227,7 @@ COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
     withdraw: ("--loads",),
     resume: ("--rules",),
     refresh: (),
-    compact: (),
+    compact: ("--adopted",),
     replay: ("--rules",),
     health: ("--combined",),
     check: (),
@@ -242,6 +242,7 @@ COMMANDS: Mapping[Callable[..., DataFrame | None], Sequence[str]] = {
 }
 
 OPTIONS = {
+    "--adopted": {"action": "store_true", "help": "also copy in the tables given to 'init'"},
     "--archive": {"required": True, "help": "folder to which handled statements are moved"},
     "--categories": {"help": "Parquet table of categories, in place of the standard ones"},
     "--combined": {"action": "store_true", "help": "treat all accounts as one ledger"},
@@ -260,6 +261,7 @@ OPTIONS = {
     "--rules": {"required": True, "help": "category rules, as a JSON file or a Parquet table"},
     "--schema": {"default": DEFAULT_SCHEMA, "help": "catalog schema to publish in"},
     "--since": {"type": int, "default": 0, "help": "the position that the last call printed"},
+    "--subfolders": {"action": "store_true", "help": "also read the inbox's direct subfolders"},
     "--tables": {"help": "folder with an existing load log, staging and mart to continue from"},
     "--text-decoder": {"type": resolve_name, "help": "module:function that decodes other files"},
     "--trees": {"type": int, "default": BoostingSettings.trees, "help": "trees in the spend model"},
@@ -280,6 +282,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         if command is not init and not store.snapshot().version:
             raise FileNotFoundError(f"No store at {store.root}; create it with 'init'")
+        if "inbox" in options:
+            options["inbox"] = Inbox(store.spark, options["inbox"], options.pop("subfolders"))
         result = command(store, **options)
     except (FileNotFoundError, StepsFailed, ConcurrentWriteError) as error:
         log.error("%s", error)

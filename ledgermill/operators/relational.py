@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence, Set
 from functools import reduce
 from itertools import accumulate, pairwise
 
@@ -62,10 +62,17 @@ def row_changes(held: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataF
 def id_ranges(rows: DataFrame, name: str, lowest: int, highest: int) -> Column:
     """A filter of a few ranges that covers the rows' ids, for a Parquet reader to prune by."""
     block = F.shiftright(name, ((highest - lowest) // _ID_BLOCKS).bit_length())
-    spans = [span[1:] for span in rows.groupBy(block).agg(F.min(name), F.max(name)).collect()]
+    blocks = rows.dropna(subset=name).groupBy(block).agg(F.min(name), F.max(name))
+    spans = [span[1:] for span in blocks.collect()]
     return covering_ranges(name, spans, _ID_RANGES)
 
 
+def id_list(name: str, ids: Set[int]) -> Column:
+    """A filter for exactly these ids. Parquet skips row groups by the list, and pages by ranges."""
+    listed = F.expr(f"{name} IN ({', '.join(map(str, sorted(ids)))})" if ids else "false")
+    return covering_ranges(name, zip(ids, ids), _ID_RANGES) & listed
+
+
 def covering_ranges(name: str, spans: Iterable[tuple[int, int]], at_most: int) -> Column:
     """A filter of ``at_most`` ranges that covers disjoint spans, given by their first and last.
 

@@ -2,23 +2,41 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions import descriptions
 from ledgermill.functions.money import or_zero, parse_amount
 from ledgermill.functions.text import null_if_empty, squeeze
-from ledgermill.operators.relational import id_ranges, join_null_safe
+from ledgermill.operators.relational import id_list, id_ranges, join_null_safe
 from ledgermill.operators.skew import Groups
 
 SUCCESS, PARTIAL, FAILED = LOAD_STATUSES = ("SUCCESS", "PARTIAL", "FAILED")
 
+# Up to this many values are fetched and written into a scan's filter. More are joined instead.
+_LISTED_HASHES, _LISTED_LOADS = 128, 1024
+
 
 def once_each(staged: DataFrame, *columns: str) -> DataFrame:
     """``raw_id`` and ``columns``, with the exact copies that retried writes leave counted once."""
     return staged.select("raw_id", *columns).distinct()
 
 
+def log_for(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
+    """Enough of the log to judge the stored ``arrivals`` by: for a small batch, only their rows.
+
+    A compacted log is sorted by hash, so the scan then reads one page for each arrival.
+    """
+    some = arrivals.select("file_hash").limit(_LISTED_HASHES + 1).collect()
+    if len(some) > _LISTED_HASHES:
+        return loads
+    is_one = (F.col("file_hash") == file_hash for (file_hash,) in set(some))
+    return loads.where(reduce(operator.or_, is_one, F.lit(False)))
+
+
 def earlier_attempts(arrivals: DataFrame, loads: DataFrame) -> DataFrame:
     """The log rows with the content of one of the ``arrivals``, which should be a stored table.
 
@@ -110,10 +128,14 @@ def repair_amounts(staged: DataFrame) -> DataFrame:
 
 
 def of_loads(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    """The rows of a few stored ``loads``. The scan skips the files that hold only other loads."""
+    """The rows of some stored ``loads``. The scan skips the files that hold only other loads.
+
+    A few ids reach the scan as a list, which it checks against dictionaries and Bloom filters.
+    """
+    some = loads.select("load_id").dropna().limit(_LISTED_LOADS + 1).collect()
+    if len(some) <= _LISTED_LOADS:
+        return rows.where(id_list("load_id", {load_id for (load_id,) in some}))
     lowest, highest = loads.agg(F.min("load_id"), F.max("load_id")).first()
-    if lowest is None:
-        return rows.limit(0)
     nearby = rows.where(id_ranges(loads, "load_id", lowest, highest))
     return nearby.join(loads, "load_id", "semi").select(rows.columns)
 

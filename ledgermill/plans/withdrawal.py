@@ -25,7 +25,8 @@ def withdraw_loads(store: Store, loads: DataFrame) -> DataFrame:
     """
     with store.transaction() as tx, Workspace(store.spark) as work:
         fold_uncounted_facts(tx)
-        logged = work.hold(tx.read(LOADS).join(loads.select("load_id"), "load_id", "semi"))
+        named = work.hold(loads.selectExpr("bigint(load_id) AS load_id"))
+        logged = work.hold(of_loads(tx.read(LOADS), named))
         removed = materialize(of_loads(tx.read(FACTS), logged))
         if not logged.isEmpty():
             tx.append(WITHDRAWN, logged.withColumn("withdrawn_at", timestamp_literal(utc_now())))

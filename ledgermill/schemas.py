@@ -199,6 +199,7 @@ LOADS = Table(
         "is_unreadable": "int",
     },
     by_load=True,
+    order=("file_hash", "load_id"),
 )
 WITHDRAWN = Table("withdrawn_loads", {**LOADS.columns, "withdrawn_at": "timestamp_ntz"})
 STAGED = Table(
@@ -213,8 +214,11 @@ STAGED = Table(
         "city_raw": "string",
     },
     by_load=True,
+    order=("raw_id",),
+)
+PROCESSED = Table(
+    "processed_rows", {"raw_id": "bigint", "load_id": "bigint"}, by_load=True, order=("raw_id",)
 )
-PROCESSED = Table("processed_rows", {"raw_id": "bigint", "load_id": "bigint"}, by_load=True)
 REJECTS = Table(
     "rejected_lines",
     {
@@ -227,7 +231,9 @@ REJECTS = Table(
     by_load=True,
 )
 SEEN = Table(
-    "seen_files", {"inbox_name": "string", "modified_ns": "bigint", "listed_bytes": "bigint"}
+    "seen_files",
+    {"inbox_name": "string", "modified_ns": "bigint", "listed_bytes": "bigint"},
+    order=("modified_ns", "inbox_name"),
 )
 ARCHIVED = Table(
     "archived_files",

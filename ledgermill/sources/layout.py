@@ -29,6 +29,7 @@ _PAGE_ROWS = 2048
 # Clustering by account mixes the loads, so each row group gets a Bloom filter of those it holds.
 _LOAD_FILTER = {
     "parquet.bloom.filter.enabled#load_id": "true",
+    "parquet.bloom.filter.fpp#load_id": "0.0001",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.dates import timestamp_literal
 from ledgermill.operators.relational import number_rows, union_all
-from ledgermill.operators.staging import with_decoding_errors
+from ledgermill.operators.staging import log_for, with_decoding_errors
 from ledgermill.plans.staging import stage_statements
 from ledgermill.runtime import raise_on, utc_now
 from ledgermill.schemas import ARCHIVED, FAILED_STEPS, LOADS, SEEN, SET_ASIDE
@@ -76,6 +76,10 @@ class Watcher:
     _swept: int | None = field(default=None, init=False)
     _query: StreamingQuery | None = field(default=None, init=False)
 
+    def __post_init__(self) -> None:
+        if self.archive and self.inbox.lists(self.archive.path):
+            raise ValueError(f"Files moved to {self.archive.path} would arrive again")
+
     def start(self, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Look for arrivals every ``interval``, or else handle those that wait and end."""
         arrivals = self.inbox.stream(self.sweep_seconds, resend=self.archive is not None)
@@ -149,7 +153,8 @@ class Watcher:
         with Workspace(self.store.spark) as work:
             arrivals = work.hold(self.inbox.identify(files))
             self.load(self.store, arrivals, retry=False)
-            outcomes = work.hold(with_decoding_errors(arrivals, self.store.read(LOADS)))
+            logged = log_for(arrivals, self.store.read(LOADS))
+            outcomes = work.hold(with_decoding_errors(arrivals, logged))
             is_handled = F.isnull("error_message")
             counts = dict(outcomes.groupBy(is_handled).count().collect())
             with self.store.transaction() as tx:

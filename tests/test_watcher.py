@@ -126,3 +126,18 @@ def test_an_archive_out_of_reach_is_reported_and_filled_later(spark, bare_store,
     archived = sorted(file.name for file in (tmp_path / "disk" / "archive").iterdir())
     assert archived == values(bare_store.read(schemas.ARCHIVED), "archive_name")
     assert len(archived) == bare_store.read(schemas.STAGED).count() == 2
+
+
+def test_namesakes_in_subfolders_are_all_loaded_and_archived(spark, store, inbox, tmp_path):
+    for amount, folder in enumerate((inbox, inbox / "north", inbox / "year=2026"), start=1):
+        folder.mkdir(exist_ok=True)
+        deliver(folder, "march.pdf", debit(amount))
+    nested, progress = Inbox(spark, str(inbox), subfolders=True), f"{tmp_path}/progress"
+    assert nested.listing().count() == 3
+    with pytest.raises(ValueError, match="arrive again"):
+        catch_up(store, nested, Archive(spark, f"{inbox}/done"), progress)
+
+    catch_up(store, nested, Archive(spark, f"{tmp_path}/archive"), progress)
+    assert values(store.read(schemas.LOADS), "file_name") == ["march.pdf"] * 3
+    assert values(store.read(schemas.STAGED), "amount_pln") == [-3, -2, -1]
+    assert not list(inbox.rglob("*.pdf")) and len(list(tmp_path.glob("archive/march*.pdf"))) == 3
