@@ -17,6 +17,7 @@ from ledgermill.operators.staging import PARTIAL
 from ledgermill.plans import mart, publish, replay, withdrawal
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_aggregates
 from ledgermill.plans.change_feed import Changes, changes_since
+from ledgermill.plans.compaction import compact
 from ledgermill.plans.ingest import ingest_arrivals
 from ledgermill.plans.reports import write_reports
 from ledgermill.plans.setup import adopt_tables, init_store
@@ -132,6 +133,23 @@ def withdraw_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fillna(0, ["facts_left", "category_rows", "total_spend", "active_days"])
 
 
+def compact_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw all partial loads, then move the mart into the store's own layout without them.
+
+    The result is what the new files themselves hold for each account and month.
+    """
+    store = store_over(TableFolder(spark, data_dir), schemas.LOADS, schemas.FACTS)
+    _withdraw_partial_loads(store)
+    compact(store, adopted=True)
+    state = store.snapshot()
+    in_files = state.read_parts(schemas.FACTS, state.parts(schemas.FACTS))
+    return in_files.groupBy(*aggregates.MONTH_KEY).agg(
+        F.count("*").alias("fact_count"),
+        F.count_distinct("load_id").alias("load_count"),
+        total("amount_pln").alias("net_flow"),
+    )
+
+
 def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a client that holds the mart is told after a load, and then after a withdrawal."""
     tables = TableFolder(spark, data_dir)

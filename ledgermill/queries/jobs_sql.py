@@ -177,6 +177,14 @@ FROM (
 GROUP BY 1, 2, 3 HAVING facts_removed > 0
 """
 
+COMPACT_MART = f"""
+SELECT account_id, year, month, count(*) AS fact_count, count(DISTINCT load_id) AS load_count,
+       sum(amount_pln)::DECIMAL(22, 2) AS net_flow
+FROM {LEDGER}
+WHERE load_id NOT IN (SELECT load_id FROM statement_loads WHERE load_status = 'PARTIAL')
+GROUP BY ALL
+"""
+
 
 def _mart_rows(facts: str) -> str:
     """The rows of all three tables, with their main amount and what else can differ in them.

@@ -86,6 +86,11 @@ def amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.amount_histogram(TableFolder(spark, data_dir).facts)
 
 
+def equal_width_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's expenses in twenty equal bins up to its largest one."""
+    return distributions.equal_width_histogram(TableFolder(spark, data_dir).facts)
+
+
 def large_expense_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact amount from which an expense is in its account's largest tenth."""
     return distributions.large_expense_threshold(TableFolder(spark, data_dir).facts)

@@ -178,6 +178,24 @@ FROM (
 GROUP BY ALL
 """
 
+EQUAL_WIDTH_HISTOGRAM = f"""
+WITH spent AS (SELECT account_id, spend FROM {LEDGER} WHERE expense),
+bins AS (
+    SELECT account_id, bin::INT AS bin_no, ((bin - 1) * width)::DECIMAL(22, 2) AS lower_bound,
+           (bin * width)::DECIMAL(22, 2) AS upper_bound
+    FROM (
+        SELECT account_id, (((100 * max(spend))::BIGINT + 19) // 20) * 0.01 AS width
+        FROM spent GROUP BY ALL
+    ), range(1, 21) numbers(bin)
+)
+SELECT bins.*, count(spend) AS expense_count,
+       coalesce(sum(spend), 0)::DECIMAL(22, 2) AS total_spend
+FROM bins LEFT JOIN spent
+  ON bins.account_id IS NOT DISTINCT FROM spent.account_id
+ AND spend > lower_bound AND spend <= upper_bound
+GROUP BY ALL
+"""
+
 CATEGORY_TOTALS = f"""
 SELECT account_id, category_code, category_label, category_color, count(*) AS transaction_count,
        sum(spend)::DECIMAL(22, 2) AS total_spent, avg(spend) AS avg_transaction,
