@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermill.functions.dates import timestamp_literal
-from ledgermill.operators.relational import number_rows, union_all
+from ledgermill.operators.relational import id_ranges, number_rows, union_all
 from ledgermill.operators.staging import log_for, with_decoding_errors
 from ledgermill.plans.staging import stage_statements
 from ledgermill.runtime import raise_on, utc_now
@@ -123,7 +123,7 @@ class Watcher:
             listed = work.hold(listed)
             oldest, newest = listed.agg(F.min("modified_ns"), F.max("modified_ns")).first()
             if oldest is not None:
-                known = self._known_files().where(F.col("modified_ns").between(oldest, newest))
+                known = self._known_files().where(id_ranges(listed, "modified_ns", oldest, newest))
                 repeats = known.join(listed, FILE_VERSION, "semi")
                 self._handle(listed.join(repeats, FILE_VERSION, "anti"))
 

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from ledgermill.cli import main
+from ledgermill.sources.store import Store
 from tests.builders import ACCOUNT, deliver, values
 
 pytestmark = pytest.mark.usefixtures("few_rows")
@@ -39,8 +40,9 @@ def test_from_an_empty_folder_to_a_published_forecast(spark, inbox, tmp_path, ca
     assert json.loads(metadata.read_text())["categories"] == ["GROCERIES"]
     assert len(list((tmp_path / "store" / "reports").glob("*/*/_SUCCESS"))) == 10
 
-    deliver(inbox, "b.pdf", "5 Jul 2026 KIOSK -1,00 PLN 99,00 PLN")
-    archived = result("catch-up", *source, "--archive", tmp_path / "archive")
+    (inbox / "july").mkdir()
+    deliver(inbox / "july", "b.pdf", "5 Jul 2026 KIOSK -1,00 PLN 99,00 PLN")
+    archived = result("catch-up", *source, "--subfolders", "--archive", tmp_path / "archive")
     assert values(archived, "archive_name") == ["a.pdf", "b.pdf"]
     assert values(result("health", "--combined"), "account_id", "total_transactions") == [(None, 7)]
     assert set(values(result("check"), "violations")) == {0}
@@ -65,3 +67,6 @@ def test_a_store_continues_from_existing_tables(spark, sample_dir, tmp_path):
     assert main(["init", *store, "--tables", sample_dir]) == 0
     assert main(["resume", *store, "--rules", rules, "--output", str(tmp_path / "loads")]) == 0
     assert "RESUMED" in values(spark.read.parquet(str(tmp_path / "loads")), "action")
+    assert main(["compact", *store, "--adopted"]) == 0
+    in_use = Store(spark, store[1]).snapshot().folders_in_use()
+    assert not any(sample_dir in folder for folder in in_use)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.operators import staging
+from ledgermill.operators.relational import id_ranges
 from ledgermill.operators.staging import log_for, new_files, of_loads
 from ledgermill.plans.accounts import Accounts
 from ledgermill.plans.aggregates import refresh_aggregates
@@ -73,9 +74,8 @@ def test_an_account_or_a_load_is_found_in_one_file_and_a_busy_account_is_cut_up(
 
     one, path = facts_frame(spark, [fact(0, "2026-01-05", -1)]), str(tmp_path / "facts")
     accounts = "IF(raw_id % 3 = 0, 'busy', string(raw_id))"
-    numbered(one, "raw_id", load_id="raw_id", account_id=accounts).repartition(
-        FILES
-    ).write.parquet(path)
+    facts = numbered(one, "raw_id", load_id="raw_id", account_id=accounts)
+    facts.repartition(FILES).write.parquet(path)
     adopt_tables(bare_store, [(schemas.FACTS, path)])
     account = Accounts.of(spark.sql("SELECT '70001' AS account_id"), materialize)
     load = spark.sql("SELECT 70001L AS load_id")
@@ -105,11 +105,12 @@ def test_a_small_batch_reads_a_page_of_the_log_for_each_file(spark, bare_store,
         assert values(new_files(arrivals, loads), "file_id") == [ROWS + 1]
 
 
-def test_the_files_seen_are_found_by_their_time(spark, bare_store, separate_files):
+def test_one_old_file_does_not_make_all_files_seen_be_read(spark, bare_store, separate_files):
     seen = numbered(spark.range(1), "modified_ns", inbox_name="modified_ns", listed_bytes="1")
     append_and_compact(bare_store, schemas.SEEN, seen)
-    recent = bare_store.read(schemas.SEEN).where("modified_ns BETWEEN 70001 AND 70010")
-    assert recent.count() == 10 and decoded(recent) <= 2 * PAGE
+    listed = spark.sql(f"SELECT explode(array(1L, {ROWS})) AS modified_ns")
+    known = bare_store.read(schemas.SEEN).where(id_ranges(listed, "modified_ns", 1, ROWS))
+    assert known.count() == 2 and decoded(known) <= 2 * PAGE
 
 
 @pytest.mark.parametrize("listed", [0, 10])
