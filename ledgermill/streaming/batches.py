@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,16 @@ def start(
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def source_timed_out(query: StreamingQuery) -> bool:
+    """Wait for a new query's sources; return whether it ended as a Python one was slow to start.
+
+    Spark gives that process only a few seconds, which a busy machine can miss.
+    """
+    while query.isActive and query.status["message"].startswith("Initializing"):
+        time.sleep(0.05)
+    return "Python worker failed to connect back" in str(query.exception())
+
+
 def progress_mark(spark: SparkSession, checkpoint: str) -> str:
     """The name under which a store notes how far the query with this checkpoint has come."""
     return f"stream:{Folder(spark, checkpoint).read_json('metadata')['id']}"

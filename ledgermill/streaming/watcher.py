@@ -32,7 +32,7 @@ from ledgermill.sources.filesystem import Workspace
 from ledgermill.sources.inbox import Archive, Inbox, with_arrival_names
 from ledgermill.sources.inbox_listing import FILE_VERSION, sweep_number
 from ledgermill.sources.store import Snapshot, Store, retry_refused
-from ledgermill.streaming.batches import start
+from ledgermill.streaming.batches import source_timed_out, start
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class Watcher:
         archive: where handled files go; without one, they stay.
         follow_ups: steps to run after each batch and sweep. They find their work in the store, so
             one that fails is reported and catches up the next time.
-        pauses: the seconds to wait before each further attempt at a batch that failed.
+        pauses: the seconds to wait before each further attempt at a start or batch that failed.
         failures: the last error of each step that was given up since this watcher was made.
     """
 
@@ -84,8 +84,13 @@ class Watcher:
         """Look for arrivals every ``interval``, or else handle those that wait and end."""
         arrivals = self.inbox.stream(self.sweep_seconds, resend=self.archive is not None)
         writer = arrivals.writeStream.foreachBatch(self._on_batch)
-        self._swept = self._query = None
-        self._query = start(self.store.spark, writer, checkpoint, interval)
+        for pause in (0, *self.pauses):
+            time.sleep(pause)
+            self._swept = self._query = None
+            self._query = start(self.store.spark, writer, checkpoint, interval)
+            if not source_timed_out(self._query):
+                break
+            log.warning("The source of %s did not start in time", self.inbox.path)
         return self._query
 
     def sweep(self) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from functools import partial
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -141,3 +142,11 @@ def test_namesakes_in_subfolders_are_all_loaded_and_archived(spark, store, inbox
     assert values(store.read(schemas.LOADS), "file_name") == ["march.pdf"] * 3
     assert values(store.read(schemas.STAGED), "amount_pln") == [-3, -2, -1]
     assert not list(inbox.rglob("*.pdf")) and len(list(tmp_path.glob("archive/march*.pdf"))) == 3
+
+
+@pytest.mark.parametrize("error, starts", [("Python worker failed to connect back.", 3), ("x", 1)])
+def test_only_a_source_that_was_slow_to_start_is_started_again(error, starts):
+    ended = Mock(isActive=False, exception=lambda: RuntimeError(error))
+    with patch("ledgermill.streaming.watcher.start", return_value=ended) as start:
+        assert Watcher(Mock(), Mock(), pauses=(0, 0)).start("progress") is ended
+    assert start.call_count == starts
