@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from contextlib import AbstractContextManager
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,9 +12,9 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgermill.models.boosting import boost
 from ledgermill.operators.categories import RuleBook
 from ledgermill.operators.ledger import with_row_features
 from ledgermill.plans.aggregates import refresh_aggregates
@@ -148,10 +149,10 @@ def deliver(inbox: Path, name: str, *lines: str) -> None:
 def two_trees() -> AbstractContextManager:
     """Within the block, code that takes no boosting settings still trains only two trees."""
 
-    def learner(**settings) -> GBTRegressor:
-        return GBTRegressor(**settings).setMaxIter(2)
+    def learner(examples, key, edges, settings) -> list:
+        return boost(examples, key, edges, replace(settings, trees=2))
 
-    return patch("ledgermill.models.boosted.GBTRegressor", learner)
+    return patch("ledgermill.models.boosted.boost", learner)
 
 
 def values(rows: DataFrame, *columns: str) -> list:
