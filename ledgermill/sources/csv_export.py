@@ -17,6 +17,10 @@ from ledgermill.sources.filesystem import Folder
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+# Values may hold line breaks, so a file cannot be split and one task reads all of it. A spreadsheet
+# would also cut off a file of over a million rows.
+ROWS_PER_FILE = 250_000
+
 _CURRENT = "export"
 
 _DIALECT = {
@@ -41,7 +45,8 @@ def export_csv(rows: DataFrame, folder: str, history: str | None = None) -> str:
     stamp = f"{utc_now():%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}"
     # Every file starts with the first column's name, which can therefore carry the mark.
     marked = rows.withColumnRenamed(rows.columns[0], BYTE_ORDER_MARK + rows.columns[0])
-    marked.write.options(**_DIALECT).csv(f"{earlier.path}/draft-{stamp}")
+    writer = marked.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(f"{earlier.path}/draft-{stamp}")
     if exports.exists(_CURRENT):
         exports.move(_CURRENT, earlier, f"replaced-{stamp}")
     earlier.move(f"draft-{stamp}", exports, _CURRENT)

@@ -95,6 +95,14 @@ def test_an_export_loses_nothing_for_spark_or_for_other_readers(spark, tmp_path)
     assert sorted(texts) == sorted(FRAGILE_TEXTS)
 
 
+def test_a_large_partition_is_exported_as_several_whole_files(spark, tmp_path):
+    export_csv(spark.range(600_000, numPartitions=1), str(tmp_path))
+    files = [path.read_bytes().splitlines() for path in tmp_path.rglob("*.csv")]
+    assert {lines[0] for lines in files} == {codecs.BOM_UTF8 + b"id"}
+    assert max(len(lines) - 1 for lines in files) <= 250_000
+    assert sorted(int(line) for lines in files for line in lines[1:]) == list(range(600_000))
+
+
 def test_a_finished_export_replaces_the_last_one_and_a_failed_one_does_not(spark, tmp_path):
     for number in (1, 2):
         export_csv(facts_frame(spark, [fact(number, "2026-04-01", -1, city="")]), str(tmp_path))
