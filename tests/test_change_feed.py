@@ -7,13 +7,15 @@ from functools import partial
 import pytest
 
 from ledgermill import schemas
+from ledgermill.operators.aggregates import daily_cashflow, monthly_spending, with_month_over_month
 from ledgermill.operators.categories import RuleBook
+from ledgermill.plans.aggregates import Touched
 from ledgermill.plans.change_feed import MART_TABLES, apply_changes, changes_since
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.replay import replay_categories
 from ledgermill.runtime import run_together
 from ledgermill.sources.store import Store
-from tests.builders import add_load, fact, values, withdraw
+from tests.builders import add_load, fact, facts_frame, values, withdraw
 from tests.compare import assert_same_rows
 from tests.plans import plan_of
 
@@ -73,6 +75,35 @@ def test_a_client_catches_up_from_any_position(spark, store):
     assert all(rows.inputFiles() == [] for rows in over_the_compaction.tables.values())
 
 
+def test_a_change_to_many_accounts_leaves_their_other_months_out_of_its_joins(spark, store):
+    accounts = [None, *map(str, range(199))]
+
+    def spread_over_months(first_id: int, shift: int) -> list[dict]:
+        return [
+            fact(first_id + n, f"2025-{(n + shift) % 12 + 1:02d}-05", -first_id, account_id=account)
+            for n, account in enumerate(accounts)
+        ]
+
+    add_load(store, 1, [row for n in (0, 1, 6) for row in spread_over_months(1000 * n + 1, n)])
+    start, late = store.snapshot(), spread_over_months(9000, 0)
+    touched = Touched.by(facts_frame(spark, late))
+    assert touched.scan(start, schemas.DAILY).count() == len(accounts)
+
+    add_load(store, 2, late)
+    loaded = store.snapshot()
+    withdraw(store, 2)
+
+    def check(old, new) -> None:
+        facts = new.read(schemas.FACTS)
+        rebuilt = with_month_over_month(monthly_spending(facts)), daily_cashflow(facts)
+        changes = changes_since(store, old.version, until=new.version).tables
+        for table, rows in zip((schemas.MONTHLY, schemas.DAILY), rebuilt):
+            copy = apply_changes(old.read(table), changes[table.name], table)
+            assert_same_rows(copy, table.conform(rows))
+
+    run_together(spark, partial(check, start, loaded), partial(check, loaded, store.snapshot()))
+
+
 def test_a_position_of_another_store_is_refused(store):
     with pytest.raises(ValueError, match="Position 9"):
         changes_since(store, 9)
