@@ -8,11 +8,12 @@ from decimal import Decimal
 from ledgermill.models.training_data import TrainingData, lag_features
 from ledgermill.operators.aggregates import daily_cashflow, monthly_spending, with_month_over_month
 from ledgermill.operators.cashflow import monthly_cashflow, total_month_over_month
-from ledgermill.operators.distributions import calendar_heatmap
+from ledgermill.operators.distributions import calendar_heatmap, calendar_heatmap_wide
 from ledgermill.operators.features import enrich, enrich_each_statement
 from ledgermill.operators.ledger import as_one_ledger
 from ledgermill.operators.rankings import merchant_leaderboard
 from tests.builders import ACCOUNT, fact, facts_frame, values
+from tests.plans import plan_of
 
 # Day of the month, amount, balance and category. The third balance does not add up, on purpose.
 MONTH = (
@@ -102,6 +103,21 @@ def test_the_heatmap_pairs_the_calendar_year_with_the_iso_week(spark):
     assert values(filled, "year", "week_of_year", "day_of_week", "total_spend") == [(2024, 1, 0, 3)]
 
 
+def test_the_wide_heatmap_has_every_cell_without_pivoting_the_full_grid(spark):
+    days = ("2020-12-31", "2024-01-01", "2024-01-02", "2024-12-30")
+    rows = [fact(n, day, -n) for n, day in enumerate(days, start=1)]
+    facts = facts_frame(spark, [*rows, fact(9, "2024-03-03", -9, account_id=None)])
+    wide = calendar_heatmap_wide(facts)
+    assert "pivot" not in plan_of(wide).lower()
+    cells = [
+        (row.account_id, row.year, week, row.day_of_week, row[f"week_{week:02d}"])
+        for row in wide.collect()
+        for week in range(1, 54)
+    ]
+    assert len(cells) == 3 * 371
+    assert set(cells) == set(map(tuple, calendar_heatmap(facts).collect()))
+
+
 def test_all_accounts_can_be_taken_as_one_ledger(spark):
     rows = [fact(n, "2026-04-01", -n, account_id=str(n)) for n in (1, 2)]
     assert values(monthly_spending(as_one_ledger(facts_frame(spark, rows))), "total_spend") == [3]
