@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -52,6 +53,15 @@ def jobs_run(spark) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def aggregations_across_tasks() -> Iterator[Mock]:
+    with (
+        patch.object(boosting, "_MOST_ROWS_PER_TASK", 2000),
+        patch.object(RDD, "treeReduce", autospec=True, side_effect=RDD.treeReduce) as aggregations,
+    ):
+        yield aggregations
+
+
 def assert_like_mllib(model: SpendModel, mllib_model, vectors) -> None:
     scored = model.score(mllib_model.transform(vectors))
     assert scored.agg(F.max(F.abs(scored.prediction - scored.predicted_spend))).first()[0] < 1e-6
@@ -84,6 +94,19 @@ def test_several_tasks_grow_the_same_trees_as_one_and_leave_nothing_cached(spark
     assert set(cached()) <= before
 
 
+def test_no_tree_level_has_to_inflate_its_cached_blocks(data):
+    levels, aggregate = [], RDD.treeReduce
+
+    def note_and_aggregate(counted, *arguments):
+        levels.append(counted.prev.getStorageLevel())
+        return aggregate(counted, *arguments)
+
+    with aggregations_across_tasks() as aggregations:
+        aggregations.side_effect = note_and_aggregate
+        SpendModel.fit(data.matrix, data.categories, BoostingSettings(trees=2))
+    assert {(level.useDisk, level.deserialized) for level in levels} == {(True, True)}
+
+
 def test_a_small_table_takes_no_job_per_tree(spark, data):
     with jobs_run(spark) as jobs:
         model = SpendModel.fit(data.matrix, data.categories)
