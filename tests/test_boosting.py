@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.models import boosting
 from ledgermill.models.boosted import BoostingSettings, SpendModel, model_input
+from ledgermill.models.evaluation import cross_validate
 from ledgermill.models.training_data import FEATURES, LABEL, TrainingData
 from ledgermill.models.trees import Booster, Node
 from ledgermill.operators.aggregates import monthly_spending
@@ -94,6 +95,24 @@ def test_several_tasks_grow_the_same_trees_as_one_and_leave_nothing_cached(spark
     assert set(cached()) <= before
 
 
+@pytest.mark.parametrize("most_rows_per_task", [2000, 1_000_000])
+def test_models_fitted_together_equal_those_fitted_alone(data, most_rows_per_task):
+    settings, matrix = BoostingSettings(trees=3), data.matrix
+    without_a_split = matrix.where("month = 5").withColumn(LABEL, F.lit(7.0))
+    matrices = [matrix.where("month < 7"), without_a_split, matrix]
+    with patch.object(boosting, "_ROWS_PER_BLOCK", 1000):
+        alone = [SpendModel.fit(rows, data.categories, settings) for rows in matrices]
+        with patch.multiple(boosting, _MOST_ROWS_PER_TASK=most_rows_per_task, _TREES_PER_LINEAGE=2):
+            assert SpendModel.fit_together(matrices, data.categories, settings) == alone
+
+
+def test_all_folds_share_one_aggregation_per_tree_level(data):
+    settings = BoostingSettings(trees=2)
+    with aggregations_across_tasks() as aggregations:
+        cross_validate(data, settings)
+    assert aggregations.call_count == settings.trees * settings.depth
+
+
 def test_no_tree_level_has_to_inflate_its_cached_blocks(data):
     levels, aggregate = [], RDD.treeReduce
 
