@@ -20,7 +20,11 @@ from ledgermill.models.evaluation import cross_validate
 from ledgermill.models.training_data import FEATURES, LABEL, TrainingData
 from ledgermill.models.trees import Booster, Node
 from ledgermill.operators.aggregates import monthly_spending
+from ledgermill.plans.prediction import load_models
+from ledgermill.plans.training import retrain
+from ledgermill.queries.jobs import store_over
 from ledgermill.runtime import unique_name
+from ledgermill.schemas import FACTS
 from ledgermill.sources.filesystem import Folder
 from ledgermill.sources.tables import TableFolder
 
@@ -113,6 +117,17 @@ def test_all_folds_share_one_aggregation_per_tree_level(data):
     assert aggregations.call_count == settings.trees * settings.depth
 
 
+def test_a_retraining_grows_its_model_along_with_the_folds(spark, larger_sample_dir, data):
+    settings = BoostingSettings(trees=2)
+    store = store_over(TableFolder(spark, larger_sample_dir), FACTS)
+    with aggregations_across_tasks() as aggregations:
+        results = retrain(store, settings)["results"]["boosted"]
+    assert aggregations.call_count == settings.trees * settings.depth
+    saved, _ = load_models(store.snapshot())
+    assert saved == SpendModel.fit(data.matrix, data.categories, settings)
+    assert results["cv_mape"] == pytest.approx(cross_validate(data, settings).first().cv_mape)
+
+
 def test_no_tree_level_has_to_inflate_its_cached_blocks(data):
     levels, aggregate = [], RDD.treeReduce
 
