@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -141,6 +142,19 @@ def test_no_tree_level_has_to_inflate_its_cached_blocks(data):
     assert {(level.useDisk, level.deserialized) for level in levels} == {(True, True)}
 
 
+def test_a_worker_has_few_objects_to_scan_after_each_tree_level(data):
+    scanned, aggregate = [], RDD.treeReduce
+
+    def note_and_aggregate(counted, *arguments):
+        scanned.extend(counted.map(lambda _: len(gc.get_objects())).collect())
+        return aggregate(counted, *arguments)
+
+    with aggregations_across_tasks() as aggregations:
+        aggregations.side_effect = note_and_aggregate
+        SpendModel.fit(data.matrix, data.categories, BoostingSettings(trees=1))
+    assert max(scanned) < 21_000
+
+
 def test_a_small_table_takes_no_job_per_tree(spark, data):
     with jobs_run(spark) as jobs:
         model = SpendModel.fit(data.matrix, data.categories)
