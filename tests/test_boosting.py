@@ -19,7 +19,7 @@ from ledgermill.models import boosting
 from ledgermill.models.boosted import BoostingSettings, SpendModel, model_input
 from ledgermill.models.evaluation import cross_validate
 from ledgermill.models.training_data import FEATURES, LABEL, TrainingData
-from ledgermill.models.trees import Booster, Node
+from ledgermill.models.trees import Booster, Node, narrow_features
 from ledgermill.operators.aggregates import monthly_spending
 from ledgermill.plans.prediction import load_models
 from ledgermill.plans.training import retrain
@@ -170,6 +170,20 @@ def test_each_tree_draws_its_own_share_of_the_rows():
     assert len(set(drawn)) == 3
 
 
+def test_features_counted_together_get_their_own_exact_histograms():
+    widths, random = (200, 12, 1, 4, 14), np.random.default_rng(1)
+    bins = np.array([random.integers(width, size=5000) for width in widths], np.uint8)
+    residuals = random.integers(-99, 99, size=5000).astype(float)
+    narrow = narrow_features([range(width - 1) for width in widths])
+    assert narrow == {1: 12, 2: 1, 3: 4, 4: 14}
+    booster, tree = Booster(UNSAMPLED, 5, 200, 1.0, narrow), [Node(0.0, 1, 2), Node(), Node()]
+    measured = booster.histograms([(0, bins, residuals)], 0, tree, [1, 2])
+    for (rows, sums), is_in in zip(measured, (bins[1] <= 2, bins[1] > 2), strict=True):
+        columns, own = bins[:, is_in], residuals[is_in]
+        assert np.array_equal(rows, [np.bincount(column, None, 200) for column in columns])
+        assert np.array_equal(sums, [np.bincount(column, own, 200) for column in columns])
+
+
 def test_more_values_than_bins_are_cut_at_quantiles(spark):
     points = spark.range(100).selectExpr("array(double(id), id % 3, 7) AS point")
     assert boosting.bin_edges(points, 4) == [[24.5, 49.5, 74.5], [0.5, 1.5], []]
