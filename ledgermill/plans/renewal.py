@@ -13,7 +13,7 @@ from ledgermill.operators.relational import join_null_safe
 from ledgermill.plans.accounts import Accounts
 from ledgermill.plans.change_feed import changes_since
 from ledgermill.plans.prediction import predict
-from ledgermill.plans.reports import write_reports
+from ledgermill.plans.reports import REPORTED_COLUMNS, write_reports
 from ledgermill.runtime import StepsFailed, collect_bounded
 from ledgermill.schemas import FACTS, MODEL_REGISTRY, REPORT_EDITIONS, WITHDRAWN
 from ledgermill.sources.filesystem import Workspace
@@ -37,7 +37,7 @@ def renew_reports(store: Store) -> None:
             accounts = Accounts.of(facts, work.hold)
         else:
             accounts = _changed_accounts(state, since, work)
-            facts = work.hold(accounts.read(state, FACTS))
+            facts = work.hold(accounts.read(state, FACTS).select(*REPORTED_COLUMNS))
         edition = write_reports(facts, _report_folder(store)).complete().folder.rpartition("/")[2]
         with store.transaction() as tx:
             outdated = tx.read(REPORT_EDITIONS) if is_whole else None

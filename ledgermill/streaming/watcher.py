@@ -26,7 +26,7 @@ from ledgermill.functions.dates import timestamp_literal
 from ledgermill.operators.relational import id_ranges, number_rows, union_all
 from ledgermill.operators.staging import log_for, with_decoding_errors
 from ledgermill.plans.staging import stage_statements
-from ledgermill.runtime import raise_on, utc_now
+from ledgermill.runtime import raise_on, run_together, utc_now
 from ledgermill.schemas import ARCHIVED, FAILED_STEPS, LOADS, SEEN, SET_ASIDE
 from ledgermill.sources.filesystem import Workspace
 from ledgermill.sources.inbox import Archive, Inbox, with_arrival_names
@@ -56,8 +56,8 @@ class Watcher:
     Attributes:
         load: called with the store, the arrivals and ``retry=False``; it stages by default.
         archive: where handled files go; without one, they stay.
-        follow_ups: steps to run after each batch and sweep. They find their work in the store, so
-            one that fails is reported and catches up the next time.
+        follow_ups: independent steps to run side by side after each batch and sweep. They find
+            their work in the store, so one that fails is reported and catches up the next time.
         pauses: the seconds to wait before each further attempt at a start or batch that failed.
         failures: the last error of each step that was given up since this watcher was made.
     """
@@ -74,6 +74,7 @@ class Watcher:
     failures: dict[str, str] = field(default_factory=dict, init=False)
     run_no: int = field(default=0, init=False)
     _swept: int | None = field(default=None, init=False)
+    _is_follow_up_due: bool = field(default=False, init=False)
     _query: StreamingQuery | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
@@ -101,10 +102,15 @@ class Watcher:
         if self._query and self._query.isActive:
             raise RuntimeError("A running watcher sweeps by itself")
         self._query = None
-        self._sweep()
+        try:
+            self._sweep()
+        finally:
+            self._run_due_follow_ups()
 
     def _sweep(self) -> None:
-        self._follow_up()
+        """The follow-ups only become due, since a load that comes next would outdate their work."""
+        self._archive_handled_files()
+        self._is_follow_up_due = True
         state = self.store.snapshot()
         if not state.parts(SET_ASIDE) or (waiting := state.read(SET_ASIDE)).isEmpty():
             return
@@ -120,7 +126,9 @@ class Watcher:
         if (number := sweep_number(self.sweep_seconds)) != self._swept:
             self._swept = number
             self._attempt("sweep", self._sweep)
-        if error := self._attempt("listing", partial(self._handle_new, listed), self.pauses):
+        error = self._attempt("listing", partial(self._handle_new, listed), self.pauses)
+        self._run_due_follow_ups()
+        if error:
             raise_on({"listing": error})
 
     def _handle_new(self, listed: DataFrame) -> None:
@@ -178,10 +186,19 @@ class Watcher:
             tx.upsert(SET_ASIDE, _stamped(files), outdated=outdated)
 
     def _follow_up(self) -> None:
+        self._archive_handled_files()
+        self._is_follow_up_due = True
+        self._run_due_follow_ups()
+
+    def _run_due_follow_ups(self) -> None:
+        if self._is_follow_up_due:
+            self._is_follow_up_due = False
+            steps = ((step, partial(run, self.store)) for step, run in self.follow_ups.items())
+            run_together(self.store.spark, *(partial(self._attempt, *step) for step in steps))
+
+    def _archive_handled_files(self) -> None:
         if self.archive:
             self._attempt("archive", self._move_handled_files, self.pauses)
-        for step, action in self.follow_ups.items():
-            self._attempt(step, partial(action, self.store))
 
     def _move_handled_files(self) -> None:
         with self.store.transaction() as tx:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import time
 from functools import partial
+from threading import Barrier
 from unittest.mock import Mock, patch
 
 import pytest
@@ -114,6 +115,21 @@ def test_a_file_that_brings_down_its_batch_ends_up_alone(spark, bare_store, inbo
     assert values(bare_store.read(schemas.STAGED), "amount_pln") == [-1]
 
 
+def test_a_start_runs_its_follow_ups_once_and_side_by_side(spark, bare_store, inbox, tmp_path):
+    both_running, rows_seen = Barrier(2, timeout=30), []
+
+    def follow_up(store: Store) -> None:
+        both_running.wait()
+        rows_seen.append(store.read(schemas.STAGED).count())
+
+    deliver(inbox, "waiting.pdf", debit(1))
+    steps = {"one": follow_up, "another": follow_up}
+    watcher = Watcher(bare_store, Inbox(spark, str(inbox)), follow_ups=steps)
+    for starts in (1, 2):
+        watcher.start(str(tmp_path / "progress")).awaitTermination()
+        assert rows_seen == [1, 1] * starts and not watcher.failures
+
+
 def test_an_archive_out_of_reach_is_reported_and_filled_later(spark, bare_store, inbox, tmp_path):
     folders = Inbox(spark, str(inbox)), Archive(spark, str(tmp_path / "mount" / "archive"))
     run = partial(catch_up, bare_store, *folders, str(tmp_path / "progress"))
