@@ -19,7 +19,7 @@ from ledgermill.models import boosting
 from ledgermill.models.boosted import BoostingSettings, SpendModel, model_input
 from ledgermill.models.evaluation import cross_validate
 from ledgermill.models.training_data import FEATURES, LABEL, TrainingData
-from ledgermill.models.trees import Booster, Node, narrow_features
+from ledgermill.models.trees import Booster, Forest, Node, narrow_features, predict
 from ledgermill.operators.aggregates import monthly_spending
 from ledgermill.plans.prediction import load_models
 from ledgermill.plans.training import retrain
@@ -184,6 +184,20 @@ def test_features_counted_together_get_their_own_exact_histograms():
         assert np.array_equal(sums, [np.bincount(column, own, 200) for column in columns])
 
 
+@pytest.mark.parametrize("rows", [0, 9000])
+def test_a_forest_sums_the_leaves_that_its_trees_reach_at_any_depth(rows):
+    widths, random = (300, 12, 2), np.random.default_rng(2)
+
+    def full_tree(depth: int) -> list[Node]:
+        features = random.integers(len(widths), size=2**depth - 1).tolist()
+        splits = [Node(0.0, at, int(random.integers(widths[at] - 1))) for at in features]
+        return splits + [Node(float(value)) for value in random.integers(-99, 99, size=2**depth)]
+
+    grown = [full_tree(depth) for depth in (0, 1, 5, 5, 6, 8)]
+    bins = np.array([random.integers(width, size=rows) for width in widths], np.uint16)
+    assert np.array_equal(Forest(grown, widths).predict(bins), predict(grown, bins))
+
+
 def test_more_values_than_bins_are_cut_at_quantiles(spark):
     points = spark.range(100).selectExpr("array(double(id), id % 3, 7) AS point")
     assert boosting.bin_edges(points, 4) == [[24.5, 49.5, 74.5], [0.5, 1.5], []]
