@@ -10,7 +10,7 @@ from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -155,6 +155,18 @@ def test_a_worker_has_few_objects_to_scan_after_each_tree_level(data):
     assert max(scanned) < 21_000
 
 
+def test_earlier_trees_do_not_travel_with_the_jobs_that_follow(spark):
+    block = 0, np.array([[0, 1]], np.uint8), np.zeros(2)
+    labelled, sizes = spark.sparkContext.parallelize([(0, block)], 1), []
+    for count in (1, 200):
+        grown = [{0: [Node(0.0, 0, 0), Node(1.0), Node(-2.0)]} for _ in range(count)]
+        left = boosting._residuals(labelled, {0: Booster(UNSAMPLED, 1, 2, 1.0)}, grown)
+        ((_, (_, _, residuals)),) = left.collect()
+        assert residuals.tolist() == [-count, 2 * count]
+        sizes.append(len(cloudpickle.dumps(left.func)))
+    assert sizes[1] < sizes[0] + 100
+
+
 def test_a_small_table_takes_no_job_per_tree(spark, data):
     with jobs_run(spark) as jobs:
         model = SpendModel.fit(data.matrix, data.categories)
