@@ -6,6 +6,7 @@ import gc
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
+from decimal import Decimal
 from unittest.mock import Mock, patch
 
 import numpy as np
@@ -28,6 +29,7 @@ from ledgermill.runtime import unique_name
 from ledgermill.schemas import FACTS
 from ledgermill.sources.filesystem import Folder
 from ledgermill.sources.tables import TableFolder
+from tests.builders import fact, facts_frame
 
 UNSAMPLED = BoostingSettings(trees=4, row_sample=1.0, feature_sample=1.0)
 
@@ -167,6 +169,17 @@ def test_earlier_trees_do_not_travel_with_the_jobs_that_follow(spark):
     assert sizes[1] < sizes[0] + 100
 
 
+def test_features_are_held_in_compact_decimals_and_come_back_exact(spark):
+    largest, hold = Decimal("9999999999.99"), Mock(side_effect=lambda rows: rows)
+    facts = facts_frame(spark, (fact(n, f"2026-0{n % 2 + 1}-01", -largest) for n in range(6)))
+    features = TrainingData.from_monthly(monthly_spending(facts), hold).features
+    (held,) = hold.call_args.args
+    assert max(getattr(column.dataType, "precision", 0) for column in held.schema) <= 18
+    totals = features.select(LABEL, "lag_1m_spend", "total_monthly_spend", "lag_1m_total")
+    assert {kind for _, kind in totals.dtypes} == {"decimal(22,2)"}
+    assert totals.collect() == [(3 * largest,) * 4]
+
+
 def test_a_small_table_takes_no_job_per_tree(spark, data):
     with jobs_run(spark) as jobs:
         model = SpendModel.fit(data.matrix, data.categories)
