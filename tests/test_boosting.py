@@ -169,6 +169,44 @@ def test_earlier_trees_do_not_travel_with_the_jobs_that_follow(spark):
     assert sizes[1] < sizes[0] + 100
 
 
+def test_residuals_are_cached_every_other_tree_and_restart_from_the_last_restart(spark):
+    points = "array(double(id % 17), double(id % 5)) AS point", "id % 17 * (id % 7) AS label"
+    table = spark.range(4000).selectExpr("id", *points)
+    fit = [table], ["id"], [boosting.bin_edges(table, 32)], BoostingSettings(trees=10, depth=2)
+    with patch.multiple(boosting, _ROWS_PER_BLOCK=1000, _TREES_PER_LINEAGE=4):
+        in_one_task = boosting.boost(*fit)
+        with (
+            aggregations_across_tasks(),
+            patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as cachings,
+            patch.object(boosting, "_residuals", side_effect=boosting._residuals) as restarts,
+        ):
+            assert boosting.boost(*fit) == in_one_task
+    assert cachings.call_count == 5
+    assert [len(call.args[2]) for call in restarts.call_args_list] == [4, 4]
+    assert not any(call.args[0].is_cached for call in cachings.call_args_list)
+
+
+@pytest.mark.parametrize("depth", [0, 3, 9])
+def test_all_nodes_of_a_level_are_counted_at_once_less_the_pending_trees(depth):
+    widths, rows, random = (300, 12, 256, 4), 5001, np.random.default_rng(3)
+    bins = np.array([random.integers(width, size=rows) for width in widths], np.uint16)
+    labels = random.integers(-99, 99, size=rows).astype(float)
+    features = random.integers(len(widths), size=2**depth - 1).tolist()
+    places = range(len(features), 2 * len(features) + 1)
+    tree = [Node(0.0, at, int(random.integers(widths[at] - 1))) for at in features]
+    tree += [Node(float(place)) for place in places]
+    pending, asked = [[Node(0.0, 1, 4), Node(3.0), Node(-8.0)]], places[: 2**depth * 3 // 5 + 1]
+    booster = Booster(BoostingSettings(), len(widths), 300, 1.0, {1: 12, 3: 4})
+    measured = booster.histograms([(0, bins, labels)], 1, tree, asked, pending)
+    draws = np.random.default_rng([42, 1, 1]).integers(2**16, size=rows, dtype=np.uint16)
+    reached, residuals = predict([tree], bins), labels - predict(pending, bins)
+    for (counts, sums), place in zip(measured, asked, strict=True):
+        is_in = (reached == place) & (draws < 0.8 * 2**16)
+        columns, own = bins[:, is_in], residuals[is_in]
+        assert np.array_equal(counts, [np.bincount(column, None, 300) for column in columns])
+        assert np.array_equal(sums, [np.bincount(column, own, 300) for column in columns])
+
+
 def test_features_are_held_in_compact_decimals_and_come_back_exact(spark):
     largest, hold = Decimal("9999999999.99"), Mock(side_effect=lambda rows: rows)
     facts = facts_frame(spark, (fact(n, f"2026-0{n % 2 + 1}-01", -largest) for n in range(6)))
