@@ -83,6 +83,14 @@ def few_rows(spark) -> Iterator[None]:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def large_tables(spark) -> Iterator[None]:
+    """Make tables of a few thousand rows count as too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "2k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def bare_store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

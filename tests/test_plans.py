@@ -12,7 +12,7 @@ from ledgermill.operators.staging import new_files
 from ledgermill.operators.statements import parse_transactions, statement_lines
 from ledgermill.plans.staging import stage_statements
 from ledgermill.queries import categories, features, reports, staging
-from ledgermill.runtime import materialize
+from ledgermill.runtime import materialize, spread
 from ledgermill.schemas import FACTS, STAGED, STATEMENT_FILES
 from ledgermill.sources.inbox import Inbox, arrivals_from_table
 from ledgermill.sources.tables import TableFolder
@@ -112,3 +112,10 @@ def test_reading_one_month_of_a_store_prunes_folders_and_pages(bare_store, capsy
     plan = capsys.readouterr().out
     assert re.search(r"PartitionFilters: .*year#\d+ = 2026", plan)
     assert re.search(r"PushedFilters: .*EqualTo\(month,4\)", plan)
+
+
+@pytest.mark.parametrize("files, is_shuffled", [(1, True), (2, False)])
+def test_a_table_with_a_file_per_core_is_not_spread_again(spark, files, is_shuffled):
+    table = materialize(spark.range(100, numPartitions=files))
+    assert ("Exchange" in plan_of(spread(table, even_files=True))) == is_shuffled
+    assert "Exchange" in plan_of(spread(table))
