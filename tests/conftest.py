@@ -91,6 +91,14 @@ def large_tables(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def whole_paths(spark) -> Iterator[None]:
+    """Let plans show where their scans read, which Spark would cut short."""
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
 @pytest.fixture
 def bare_store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

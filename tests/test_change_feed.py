@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 import pytest
@@ -9,15 +10,15 @@ import pytest
 from ledgermill import schemas
 from ledgermill.operators.aggregates import daily_cashflow, monthly_spending, with_month_over_month
 from ledgermill.operators.categories import RuleBook
-from ledgermill.plans.aggregates import Touched
+from ledgermill.plans.aggregates import Touched, refresh_aggregates
 from ledgermill.plans.change_feed import MART_TABLES, apply_changes, changes_since
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.replay import replay_categories
 from ledgermill.runtime import run_together
 from ledgermill.sources.store import Store
-from tests.builders import add_load, fact, facts_frame, values, withdraw
-from tests.compare import assert_same_rows
-from tests.plans import plan_of
+from tests.builders import add_facts, add_load, fact, facts_frame, values, withdraw
+from tests.compare import assert_aggregates_are_current, assert_same_rows
+from tests.plans import plan_of, plans_run, scans_of
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -104,6 +105,54 @@ def test_a_change_to_many_accounts_leaves_their_other_months_out_of_its_joins(sp
     run_together(spark, partial(check, start, loaded), partial(check, loaded, store.snapshot()))
 
 
+def test_a_poll_reads_old_rows_once_and_only_the_columns_asked_for(store, whole_paths):
+    add_load(store, 1, [fact(1, "2026-03-01", -10)])
+    position = store.snapshot().version
+    add_load(store, 2, [fact(2, "2026-03-01", -5)])
+    changes = changes_since(store, position).tables
+    for table in (schemas.MONTHLY, schemas.DAILY):
+        (first,) = store.snapshot(position).parts(table)
+        assert scans_of(first.path, [plan_of(changes[table.name])]) == 1
+    amounts = changes[schemas.FACTS.name].select("amount_pln", "change")
+    assert re.search(r"ReadSchema: struct<amount_pln:decimal\(12,2\)>", plan_of(amounts))
+
+
+def test_refreshes_and_withdrawals_share_their_scans_of_the_facts(spark, store, whole_paths):
+    def fact_scans(job) -> int:
+        with plans_run(spark.range(1)) as plans:
+            job()
+        return scans_of(f"/{schemas.FACTS.name}/", plans)
+
+    add_facts(store, [fact(1, "2026-03-01", -10)])
+    assert fact_scans(partial(refresh_aggregates, store)) == 2
+    add_facts(store, [fact(2, "2026-03-01", -5)])
+    assert fact_scans(partial(refresh_aggregates, store)) == 4
+    add_load(store, 2, [fact(3, "2026-03-01", -2)])
+    assert fact_scans(partial(withdraw, store, 2)) == 2
+
+
+def test_one_poll_nets_several_revisions_of_null_keys_and_repeated_facts(store):
+    def nameless(number: int, day: int, amount: int) -> dict:
+        return fact(number, f"2026-03-0{day}", amount, account_id=None)
+
+    add_load(store, 1, [nameless(1, 1, -1)] * 2)
+    add_load(store, 2, [nameless(2, 1, -2), nameless(3, 2, -4)])
+    position = store.snapshot().version
+    add_load(store, 3, [nameless(4, 3, -8)])
+    add_load(store, 4, [nameless(5, 4, -16)] * 2)
+    withdraw(store, 2)
+    withdraw(store, 3)
+    _, monthly, daily = changes_since(store, position).tables.values()
+    daily = daily.withColumn("before", daily.previous.net_flow)
+    assert values(daily, "change", "account_id", "before", "net_flow") == [
+        ("delete", None, -4, -4),
+        ("insert", None, None, -32),
+        ("update", None, -4, -2),
+    ]
+    assert values(monthly, "change", "account_id", "total_spend") == [("update", None, 34)]
+    assert_aggregates_are_current(store)
+
+
 def test_a_position_of_another_store_is_refused(store):
     with pytest.raises(ValueError, match="Position 9"):
         changes_since(store, 9)

@@ -78,6 +78,30 @@ def test_the_suite_scans_the_facts_five_times_and_equals_its_reports(spark, awkw
     run_together(spark, *(partial(assert_same_rows, *pair) for pair in pairs))
 
 
+def test_the_suite_sums_each_day_and_month_once(spark, tmp_path):
+    facts = facts_frame(spark, [fact(1, "2026-04-01", -1)])
+    with plans_run(facts) as plans:
+        write_reports(facts, str(tmp_path)).complete()
+    assert sum("min_by(" in plan for plan in plans) == 1
+    (savings,) = (plan for plan in plans if "meets_goal" in plan)
+    assert "Exchange" not in savings
+
+
+def test_the_suite_equals_its_reports_on_nulls_and_repeated_facts(spark, tmp_path, tiny_tasks):
+    columns = ("account_id", "transaction_date", "amount_pln", "balance_pln", "category_code")
+    rows = [fact(n, f"2026-04-0{n}", -n) | {name: None} for n, name in enumerate(columns, start=1)]
+    rows += [fact(6, "2026-04-06", -6)] * 20
+    rows += [fact(7, "2026-04-06", 9), fact(8, "2026-05-03", 50, "INCOME")]
+    facts = facts_frame(spark, rows)
+    # A month without a date has no place in the category trend.
+    reports = {name: own for name, own in STANDARD_REPORTS.items() if name != "category_trend"}
+    written = write_reports(facts, str(tmp_path), reports).complete().written
+    pairs = ((written[name], report(facts)) for name, report in reports.items())
+    run_together(spark, *(partial(assert_same_rows, *pair) for pair in pairs))
+    figures = "total_transactions", "total_expenses", "total_income", "month_count", "max_expense"
+    assert values(written["kpi_summary"], *figures) == [(1, 1, 0, 1, 1), (26, 126, 59, 2, 6)]
+
+
 def test_an_export_loses_nothing_for_spark_or_for_other_readers(spark, tmp_path):
     moment = datetime(2026, 3, 29, 2, 30, 0, 123456)
     rows = [
