Stop reading back the load's own tables in mart_change_feed

Symptom: Loading adopted staging rows, as mart_change_feed does, read tables it had just written only to learn their id bounds, whether any row was waiting or unflagged, and the months of the new facts.
Evidence: At sf0.1 the load read 708,727 rows in 18 scans; four of those scans and 87,366 rows served only these questions.
Fix: Observe those figures while the intermediate tables are written, and hand the known months to the append of the facts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1794 -> 1517 s, shuffle 6.37 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.61 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 474 -> 487 MB; at 6 GB of input CPU 7507 -> 5982 s, shuffle 47.86 -> 38.07 GB, spill 0.00 -> 0.00 GB, read 38.74 -> 30.38 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1738 -> 1457 s, shuffle 6.30 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 5.88 -> 4.66 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 474 -> 487 MB.

@@ -7,7 +7,7 @@ import os
 import uuid
 from typing import Any, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ledgermill.runtime import materialize, scratch_folder
 
@@ -80,3 +80,10 @@ class Workspace(Folder):
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read back."""
         return materialize(rows, self.path)
+
+    def hold_and_measure(self, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+        """Like ``hold``, with some aggregates of the rows, taken while they are written."""
+        observed = Observation()
+        named = (aggregate.alias(f"figure_{n}") for n, aggregate in enumerate(aggregates))
+        held = self.hold(rows.observe(observed, *named))
+        return held, list(observed.get.values())

@@ -223,11 +223,11 @@ class Transaction(Snapshot):
         self._own_marks.add(name)
         self.set_mark(name, self.version)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as read back."""
-        part = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, months: Collection[int] = ()) -> DataFrame:
+        """Add rows, and return them as read back. Their ``months``, if known, spare a pass."""
+        part = replace(self._write(table, rows), months=sorted(months))
         written = self.read_parts(table, [part])
-        if table.by_month:
+        if table.by_month and not months:
             periods = written.select(row_period()).distinct().collect()
             part = replace(part, months=sorted(period for (period,) in periods))
         self._add(table, part)

@@ -22,7 +22,7 @@ from ledgermill.operators.ledger import with_row_features
 from ledgermill.plans.aggregates import rebuild_daily, rebuild_monthly, refresh_aggregates
 from ledgermill.plans.compaction import compact
 from ledgermill.plans.ingest import ingest_folder
-from ledgermill.plans.mart import load_mart, resume
+from ledgermill.plans.mart import load_mart, reconcile, resume
 from ledgermill.plans.replay import replay_categories
 from ledgermill.plans.setup import adopt_tables, init_store
 from ledgermill.plans.staging import read_staging, stage_statements
@@ -49,7 +49,7 @@ from tests.builders import (
 )
 from tests.compare import assert_aggregates_are_current
 from tests.faults import Stop, stop_at_commit
-from tests.plans import plan_of, plans_run, rows_read, store_scans
+from tests.plans import plan_of, plans_run, rows_read, scans_of, store_scans
 
 pytestmark = pytest.mark.usefixtures("few_rows")
 
@@ -374,3 +374,38 @@ def test_new_rules_move_facts_and_empty_the_months_they_leave(store):
     settled = store.snapshot().version
     assert replay_categories(store, book).isEmpty()
     assert store.snapshot().version == settled
+
+
+def test_a_load_learns_what_waits_while_it_compares(spark, store, tmp_path, whole_paths):
+    days = date(2026, 2, 1), date(2026, 3, 1), date(2026, 5, 1)
+    staged = [staged_row(n, transaction_date=day) for n, day in enumerate(days, start=1)]
+    adopt(store, tmp_path, [log_row(1)], staged, [fact(1, "2026-02-01", -7)])
+    with (
+        plans_run(spark.range(1)) as plans,
+        patch.object(type(spark.range(1)), "isEmpty", side_effect=AssertionError),
+    ):
+        assert load_mart(store, BOOK) == 2
+    assert scans_of(f"/{schemas.FACTS.name}/part=", plans) == 1
+    assert store.snapshot().parts(schemas.FACTS)[-1].months == [2026 * 12 + 3, 2026 * 12 + 5]
+    assert values(store.read(schemas.PROCESSED), "raw_id") == [1, 2, 3]
+
+
+@pytest.mark.parametrize(
+    ("staged", "months", "marked"),
+    [
+        ([], [], 0),
+        ([staged_row(1, load_id=2)], [], 0),
+        ([staged_row(1, transaction_date=None)] * 2, [[None]], 1),
+        ([staged_row(9, is_processed=None)], [], 0),
+        ([staged_row(9)], [], 1),
+    ],
+)
+def test_odd_staged_rows_add_only_the_folders_they_need(store, tmp_path, staged, months, marked):
+    adopt(store, tmp_path, [log_row(1)], staged, [fact(9, "2026-04-01", -7)])
+    before = store.snapshot().version
+    assert load_mart(store, BOOK) == len(months)
+    with store.transaction() as tx:
+        assert reconcile(tx, tx.read(schemas.STAGED), BOOK) == 0
+    state = store.snapshot()
+    assert [part.months for part in state.parts(schemas.FACTS, after=before)] == months
+    assert len(state.parts(schemas.PROCESSED)) == marked
